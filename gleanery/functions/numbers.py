@@ -31,11 +31,16 @@ def parse_unix_seconds(text: Column) -> Column:
     return F.when(text.rlike(UNIX_SECONDS), text.try_cast("bigint"))
 
 
-def rounded_ratio(ratio: Column) -> Column:
-    """A ratio at ``RATIO_DECIMALS``, without the decimal object that Spark builds per value."""
-    scale = 10.0**RATIO_DECIMALS
+def without_noise(number: Column, decimals: int) -> Column:
+    """Round summation error off a number of modest size; ``round`` builds an object per value."""
+    scale = 10.0**decimals
     # Adding zero turns a negative zero into zero.
-    return F.rint(ratio * scale) / scale + 0.0
+    return F.rint(number * scale) / scale + 0.0
+
+
+def rounded_ratio(ratio: Column) -> Column:
+    """A ratio at ``RATIO_DECIMALS``."""
+    return without_noise(ratio, RATIO_DECIMALS)
 
 
 def floor_time(instant: Column | str, seconds: int) -> Column:

@@ -58,10 +58,12 @@ class CurrentRatings:
     def _merge(self, versions: DataFrame) -> None:
         version = self._table.next_version()
         with scratch_scope(self._table.spark):
+            newest = newest_versions(versions)
             if version:
-                versions = store(versions)
-                versions = versions.unionByName(self._table.read(among=versions.select(*RATING_KEY)))
-            self._table.upsert(newest_versions(versions), version)
+                arrived = store(newest)
+                known = self._table.read(among=arrived.select(*RATING_KEY))
+                newest = newest_versions(arrived.unionByName(known))
+            self._table.upsert(newest, version)
 
 
 class RefreshedTable:

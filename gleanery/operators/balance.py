@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.sources.scratch import store_counted
 
 # The largest stored table, in bytes on disk, that is copied to every executor.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 # A key with more rows than this is hot, and its rows are dealt out in shares of this size.
 HOT_KEY_ROWS = 250_000
 # Only this many keys are treated as hot. Any other holds under a ten-thousandth of the rows.
@@ -21,8 +21,9 @@ SPREAD_TO_BYTES = 256 << 20
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table, scaled to the columns that it selects."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size of all files behind a table, however few of their rows and columns it selects."""
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,7 +57,7 @@ def row_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
-def hot_keys(loads: DataFrame) -> DataFrame:
+def _hot_keys(loads: DataFrame) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows whose ``row_count`` is too much for one task."""
     heavy = loads.where(F.col("row_count") > HOT_KEY_ROWS)
     return heavy.orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS)
@@ -75,7 +76,8 @@ def lookup(
     salted over several tasks and the table's rows for that key copied to each of them.
 
     Args:
-        table: read from files or returned by ``store``, so that its size is known.
+        table: rows and columns selected from files or from a result of ``store``, so that its
+            size is known.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         loads: the keys with roughly their number of facts as ``row_count``, if the caller has
             that at hand. It saves a pass over the facts.
@@ -86,16 +88,17 @@ def lookup(
 
     loads = row_counts(facts, *keys) if loads is None else loads
     share_count = F.ceil(F.col("row_count") / HOT_KEY_ROWS).alias("_shares")
-    hot, hot_count = store_counted(hot_keys(loads).select(*keys, share_count))
+    hot, hot_count = store_counted(_hot_keys(loads).select(*keys, share_count))
     if not hot_count:
         return facts.join(table, keys, how)
 
+    # The salt is the partition that a fact comes from. Unlike a hash of the fact it parts exact
+    # copies, and unlike a random number it is the same when a lost task is run again. A fact with
+    # a null key matches nothing and may go anywhere.
+    origin = F.spark_partition_id()
     shares = F.coalesce("_shares", F.lit(1))
-    # The salt depends on the row alone, so a task that is run again sends it to the same place.
-    # A fact with a null key matches nothing and may go anywhere.
-    row_hash = F.xxhash64(*facts.columns)
     has_null = reduce(or_, [F.isnull(key) for key in keys])
-    salt = F.when(has_null, row_hash).otherwise(F.pmod(row_hash, shares))
+    salt = F.when(has_null, origin).otherwise(origin % shares)
     every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
     salted = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
     copied = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt)

@@ -14,7 +14,7 @@ from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.ordering import number_rows, top_per_group
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.session import ship_library
-from gleanery.sources.scratch import store, store_measured
+from gleanery.sources.scratch import store, store_counted, store_measured
 
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
@@ -24,6 +24,7 @@ LANE_USERS = 2_048
 
 _CELLS_PER_BLOCK = 2_000_000
 _FEWEST_CELLS_PER_BLOCK = 50_000
+_TIERS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -174,7 +175,8 @@ def _score_visits(visits: DataFrame, slabs: DataFrame) -> DataFrame:
     )
     partitions = balance.full_width(visits)
     users = users.repartition(partitions, "slab", "lane").groupBy("slab", "lane")
-    items = items.repartition(partitions, "item_slab", "item_lane").groupBy("item_slab", "item_lane")
+    item_block = ["item_slab", "item_lane"]
+    items = items.repartition(partitions, *item_block).groupBy(*item_block)
     ship_library()
     schema = "user_id string, item_id string, score double"
     return users.cogroup(items).applyInArrow(_score_block, schema)
@@ -207,29 +209,38 @@ def recommend_by_factors(model: FactorModel, rated: DataFrame, limit: int = 10)
         return top_per_group(unrated, ["user_id"], [F.desc("score"), "item_id"], limit)
 
     first_visits = users.selectExpr("*", "0L AS slab", "double('-inf') AS bar")
-    first = store(best_unrated(_score_visits(first_visits, slabs)))
+    best = store(best_unrated(_score_visits(first_visits, slabs)))
 
-    bars = first.where(F.col("rank") == limit).selectExpr("user_id", "score AS bar")
+    bars = best.where(F.col("rank") == limit).selectExpr("user_id", "score AS bar")
     hopeful = users.join(bars, "user_id", "left").fillna(-math.inf, "bar")
-    later = _score_visits(store(_promising_visits(hopeful, slabs, typical)), slabs)
+    visits, visit_count = store_counted(_promising_visits(hopeful, slabs, typical))
+    if visit_count:
+        best = best_unrated(union_all([best.drop("rank"), _score_visits(visits, slabs)]))
 
-    best = best_unrated(union_all([first.drop("rank"), later]))
     predicted = _on_scale(model.mean + F.col("bias") + F.col("score")).alias("predicted")
     return best.join(model.users, "user_id").select("user_id", "rank", "item_id", predicted)
 
 
 def _promising_visits(users: DataFrame, slabs: DataFrame, typical: float) -> DataFrame:
-    """Each user with every later ``slab`` whose best possible score reaches the user's ``bar``."""
-    summaries = (
+    """Each user with every later ``slab`` that might hold a score to reach the user's ``bar``.
+
+    Slabs are bounded in tiers that grow geometrically, so even a huge catalog has few of them.
+    """
+    tier = F.floor(_TIERS_PER_DOUBLING * F.log2("slab")).alias("tier")
+    tiers = (
         slabs.where("slab > 0")
-        .groupBy("slab")
-        .agg(F.max("promise"), F.min("length"), F.max("length"))
+        .groupBy(tier)
+        .agg(F.min("slab"), F.max("slab"), F.max("promise"), F.min("length"), F.max("length"))
+        .drop("tier")
         .collect()
     )
-    if not summaries:
+    if not tiers:
         return users.withColumn("slab", F.lit(0).cast("bigint")).limit(0)
-    listed = ", ".join("struct({}L, {!r}D, {!r}D, {!r}D)".format(*row) for row in summaries)
+    listed = ", ".join("struct({}L, {}L, {!r}D, {!r}D, {!r}D)".format(*row) for row in tiers)
     excess = F.col("length") - typical
     bound = F.col("promise") + F.greatest(excess * F.col("shortest"), excess * F.col("longest"))
-    visits = users.selectExpr("*", f"inline(array({listed})) AS (slab, promise, shortest, longest)")
-    return visits.where(bound + 1e-9 >= F.col("bar")).select(*users.columns, "slab")
+    return (
+        users.selectExpr("*", f"inline(array({listed})) AS (low, high, promise, shortest, longest)")
+        .where(bound + 1e-9 >= F.col("bar"))
+        .selectExpr(*users.columns, "explode(sequence(low, high)) AS slab")
+    )

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import lookup, row_counts, union_all
+from gleanery.operators.balance import fits_broadcast, lookup, row_counts
 from gleanery.operators.itemsets import MIN_SUPPORT, mine
 from gleanery.operators.pruning import Interactions
 from gleanery.sources.scratch import store, store_counted, store_measured
 
+# This many small steps share one plan before their result is stored.
+_STEPS_PER_PLAN = 4
+
 
 def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their parents, where they have one."""
@@ -19,19 +22,20 @@ def _relabel(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 
 def _roots(edges: DataFrame) -> DataFrame:
-    """Hang each node on its lowest neighbor, then halve the paths until all point to a root."""
+    """Hang each node on its lowest neighbor, then shorten the paths until all point to a root."""
     ends = edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS parent")
     parents = store(ends.groupBy("node").agg(F.min("parent").alias("parent")))
     while True:
-        jumped = _relabel(parents.withColumn("before", F.col("parent")), "parent", parents)
-        parents, measured = store_measured(jumped, moved=F.expr("count_if(parent <> before)"))
+        once = _relabel(parents, "parent", parents).withColumn("before", F.col("parent"))
+        twice = _relabel(once, "parent", parents)
+        parents, measured = store_measured(twice, moved=F.expr("count_if(parent <> before)"))
         parents = parents.select("node", "parent")
         if not measured["moved"]:
             return parents
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``-``b``, with the lowest node that it reaches as ``component``.
+    """Each ``node`` of the edges ``a``-``b``, with the lowest node it reaches as ``component``.
 
     Every pass merges trees of neighbors into single nodes, so even a long chain takes a
     logarithmic number of passes.
@@ -68,30 +72,24 @@ def item_families(
     )
 
 
-def spread_scores(
-    edges: DataFrame, seeds: DataFrame, scores: Sequence[str], steps: int
-) -> DataFrame:
-    """Let every other node take the weighted mean of its neighbors' scores, ``steps`` times.
+def spread_scores(scores: DataFrame, hops: Sequence[DataFrame], steps: int) -> DataFrame:
+    """Let every node take the weighted mean of its neighbors' scores, ``steps`` times over.
 
     Args:
-        edges: ``node``, ``neighbor`` and ``weight``, listed in both directions.
-        seeds: ``node`` and the ``scores`` columns. Seeds keep theirs; all others start from 0.
-
-    Returns:
-        ``node`` and the scores of the seeds and of every node that they have reached.
+        scores: ``node`` and any number of score columns, for every node.
+        hops: tables of ``node``, ``neighbor`` and ``weight`` that each step applies in turn. A
+            node without neighbors drops out, and one that is its only neighbor keeps its scores.
     """
-    seeds = store(seeds)
-    edges = store(lookup(edges, seeds.select("node"), "node", "left_anti"))
-    degrees = store(
-        edges.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("row_count"))
-    )
-    pulls = lookup(edges, degrees.drop("row_count"), "node", loads=degrees)
-    pulls = store(pulls.selectExpr("node", "neighbor", "weight / total AS pull"))
-    loads = row_counts(pulls, "neighbor")
-    means = [F.expr(f"sum(pull * {score}) AS {score}") for score in scores]
-
-    current = seeds
-    for _ in range(steps):
-        heard = lookup(pulls, current.withColumnRenamed("node", "neighbor"), "neighbor", loads=loads)
-        current = store(union_all([seeds, heard.groupBy("node").agg(*means)]))
-    return current
+    names = [name for name in scores.columns if name != "node"]
+    means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in names]
+    stored = [store(hop) for hop in hops]
+    loads = [None if fits_broadcast(hop) else store(row_counts(hop, "neighbor")) for hop in stored]
+
+    for turn, (hop, hop_loads) in enumerate(list(zip(stored, loads)) * steps):
+        told = scores.withColumnRenamed("node", "neighbor")
+        if hop_loads is None:
+            heard = lookup(told if turn % _STEPS_PER_PLAN else store(told), hop, "neighbor")
+        else:
+            heard = lookup(hop, store(told), "neighbor", loads=hop_loads)
+        scores = heard.groupBy("node").agg(*means)
+    return scores

@@ -5,22 +5,22 @@ their last item make a candidate, and only a basket that holds both can hold it.
 therefore the same job: count the pairs of last items within each basket and shared prefix.
 Candidates that no basket holds are never formed.
 
-Up to ``min_support - 1`` baskets that would dwarf the others take no part in that. They cannot
-make a set frequent by themselves, so an ordinary basket always proposes it, and their share of
-its support is read from a bit mask that each item carries.
+The items of a few baskets that would dwarf the others are not paired at all. So few cannot make a
+pair frequent by themselves, and are asked only about the pairs that the others bring within reach.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import lookup, row_counts, union_all
-from gleanery.operators.pairs import tile_groups
-from gleanery.operators.pruning import Interactions
+from gleanery.operators.pairs import Tiles, probe_pairs
+from gleanery.operators.pruning import USER_COLUMNS, Interactions
 from gleanery.sources.scratch import store, store_counted
 
 MIN_SUPPORT = 10
@@ -29,62 +29,29 @@ MAX_SIZE = 4
 PREVIEW_SIGHTINGS = 250
 
 
-@dataclass(frozen=True)
-class _Counting:
-    """How support is counted: what a pair inherits from its halves, and the sum over baskets."""
-
-    inherited: dict[str, str]
-    totals: dict[str, str]
-
-    def over_members(self) -> list[Column]:
-        return self._totals({name: f"member_{name}" for name in self.inherited})
-
-    def over_pairs(self) -> list[Column]:
-        return self._totals(self.inherited)
-
-    def _totals(self, values: dict[str, str]) -> list[Column]:
-        return [F.expr(total.format(**values)).alias(name) for name, total in self.totals.items()]
-
-
-_BASKETS = _Counting({}, {"support": "count(*)"})
-_BASKETS_AND_MASK = _Counting(
-    {"mask": "left_mask & right_mask"},
-    {"support": "count(*) + bit_count(max({mask}))", "mask": "max({mask})"},
-)
-_REPEATS = _Counting(
-    {"weight": "left_weight * right_copies", "copies": "right_copies"},
-    {"support": "sum({weight})"},
-)
-
-
 @dataclass(frozen=True)
 class _Level:
     """The sets of one size by their code columns: all counted, those kept, and who holds those."""
 
     counted: DataFrame
     frequent: DataFrame
-    holders: DataFrame
+    holders: Callable[[], DataFrame]
+    can_grow: bool = True
 
 
 def _code_columns(size: int) -> list[str]:
     return [f"c{place}" for place in range(1, size + 1)]
 
 
-def _codes(size: int) -> Column:
-    return F.array(*_code_columns(size)).alias("codes")
-
-
 @dataclass(frozen=True)
 class Itemsets:
     """The outcome of ``mine``.
 
-    Sets are identified by ``codes``. Size 1 is available too, as the support of every item that
-    is part of a frequent set.
+    Sets are identified by ``codes``. Size 1 is available too, as the support of every kept item.
     """
 
     baskets: Interactions
     levels: dict[int, _Level]
-    masked_users: list
 
     @property
     def sizes(self) -> list[int]:
@@ -93,39 +60,124 @@ class Itemsets:
 
     def table(self, sizes: Iterable[int] | None = None) -> DataFrame:
         """``codes``, ascending ``items``, ``k`` and ``support`` of the frequent sets."""
-        parts = {
-            size: level.frequent.select(_codes(size), "support")
-            for size, level in self.levels.items()
-        }
-        return self.with_items(self._chosen(parts, sizes))
+        return self.with_items(self._gather(lambda level: level.frequent, sizes, "support"))
 
     def with_singles(self) -> DataFrame:
         """``table`` for every size from 1, stored: all the supports that rules need."""
         return store(self.table(self.levels))
 
+    def candidates(self, sizes: Iterable[int]) -> DataFrame:
+        """Like ``table``, for all sets that were counted."""
+        return self.with_items(self._gather(lambda level: level.counted, sizes, "support"))
+
     def holders(self, sizes: Iterable[int] | None = None) -> DataFrame:
-        """``codes`` and ``user_id`` for each frequent set and basket that holds all of it."""
-        return self._chosen({size: self._holders(size) for size in self.levels}, sizes)
+        """``codes`` and the ``USER_COLUMNS`` for each frequent set and basket that holds it."""
+        return self._gather(lambda level: level.holders(), sizes, *USER_COLUMNS)
 
     def with_items(self, sets: DataFrame) -> DataFrame:
-        """Add ascending ``items`` and their number ``k`` to rows with distinct ``codes``."""
-        members = sets.withColumn("member", F.explode("codes"))
-        named = self.baskets.with_item_id(members, "member", "item_id").repartition("codes")
-        items = F.sort_array(F.collect_list("item_id")).alias("items")
-        return named.groupBy(*sets.columns).agg(items).withColumn("k", F.size("codes"))
-
-    def _holders(self, size: int) -> DataFrame:
-        level = self.levels[size]
-        holders = level.holders.select(_codes(size), "user_id")
-        if not self.masked_users:
-            return holders
-        users = F.posexplode(F.lit(self.masked_users)).alias("bit", "user_id")
-        masked = level.frequent.select(_codes(size), "mask", users).where("bit_get(mask, bit) = 1")
-        return holders.unionByName(masked.select("codes", "user_id"))
-
-    def _chosen(self, parts: dict[int, DataFrame], sizes: Iterable[int] | None) -> DataFrame:
-        wanted = self.sizes if sizes is None else sizes
-        return union_all([parts[size] for size in wanted if size in parts] or [parts[2].limit(0)])
+        """Add ascending ``items`` and their number ``k`` to rows with ``codes``."""
+        names = [f"item{place}" for place in self.levels]
+        named = sets
+        for place, name in enumerate(names):
+            # A shorter set repeats its last code, so that no lookup meets a pile of nulls.
+            coded = named.selectExpr("*", f"codes[least({place}, size(codes) - 1)] AS code")
+            named = self.baskets.with_item_id(coded, "code", name)
+        items = f"sort_array(array_distinct(array({', '.join(names)}))) AS items"
+        return named.selectExpr(*sets.columns, items, "size(codes) AS k")
+
+    def _gather(
+        self, part: Callable[[_Level], DataFrame], sizes: Iterable[int] | None, *columns: str
+    ) -> DataFrame:
+        def of_size(size: int) -> DataFrame:
+            codes = f"array({', '.join(_code_columns(size))}) AS codes"
+            return part(self.levels[size]).selectExpr(codes, *columns)
+
+        mined = [size for size in (self.sizes if sizes is None else sizes) if size in self.levels]
+        return union_all([of_size(size) for size in mined] or [of_size(1).limit(0)])
+
+
+@dataclass(frozen=True)
+class _Miner:
+    """Finds the levels one after another.
+
+    When repeats count, a holder carries the ``weight`` that it adds to the set's support and its
+    ``copies`` of the set's last item.
+    """
+
+    baskets: Interactions
+    min_support: int
+    max_size: int | None
+    count_repeats: bool
+
+    def levels(self) -> Iterator[_Level]:
+        singles, level = self._singles_and_pairs()
+        yield from (singles, level)
+        for size in count(3):
+            if size - 1 == self.max_size or not level.can_grow:
+                return
+            tiles = self._tiles(level.holders(), size).with_pairs()
+            tiles = tiles if size == self.max_size else tiles.stored()
+            level = self._level(tiles, self._count(tiles, size), size)
+            yield level
+
+    def _singles_and_pairs(self) -> tuple[_Level, _Level]:
+        held = self.baskets.rows.selectExpr(*USER_COLUMNS, "item_code AS c1")
+        if self.count_repeats:
+            held = row_counts(held, *held.columns).withColumnRenamed("row_count", "copies")
+            held = held.withColumn("weight", F.col("copies"))
+        elif dominant := self.baskets.dominant_users(self.min_support // 2):
+            return self._singles_and_pairs_around(held, dominant)
+        tiles = self._tiles(held, 2).stored()
+        return self._singles(tiles.members("c1")), self._level(tiles, self._count(tiles, 2), 2)
+
+    def _singles_and_pairs_around(self, held: DataFrame, dominant: list) -> tuple[_Level, _Level]:
+        is_dominant = F.col("user_id").isin(dominant)
+        aside = store(held.where(is_dominant).distinct())
+        tiles = self._tiles(held.where(~is_dominant), 2).stored()
+
+        within_reach = F.col("support") + len(dominant) >= self.min_support
+        hopeful = store(self._count(tiles, 2).where(within_reach))
+        added = probe_pairs(hopeful, aside, USER_COLUMNS, "c1").withColumn("support", F.lit(1))
+        by_pair = union_all([hopeful, added]).groupBy("left", "right")
+        pairs = self._level(tiles, by_pair.agg(F.sum("support").alias("support")), 2, aside)
+        return self._singles(tiles.members("c1").unionByName(aside)), pairs
+
+    def _singles(self, holders: DataFrame) -> _Level:
+        support = F.sum("weight") if self.count_repeats else F.count("*")
+        singles = holders.groupBy("c1").agg(support.alias("support"))
+        return _Level(singles, singles, lambda: holders)
+
+    def _tiles(self, holders: DataFrame, size: int) -> Tiles:
+        *prefix, last = _code_columns(size - 1)
+        carry = ["weight", "copies"] if self.count_repeats else []
+        return self.baskets.tiles(holders, last, carry, by=prefix)
+
+    def _count(self, tiles: Tiles, size: int) -> DataFrame:
+        prefix = _code_columns(size - 2)
+        support = "sum(left_weight * right_copies)" if self.count_repeats else "count(*)"
+        is_hot = self.baskets.all_hot(*prefix, "left")
+        return tiles.totals(F.expr(f"{support} AS support"), by=prefix, is_hot=is_hot)
+
+    def _level(
+        self, tiles: Tiles, counted: DataFrame, size: int, aside: DataFrame | None = None
+    ) -> _Level:
+        *prefix, left, right = _code_columns(size)
+        as_codes = {"left": left, "right": right}
+        frequent, found = store_counted(counted.where(f"support >= {self.min_support}"))
+
+        @cache
+        def holders() -> DataFrame:
+            loads = frequent.withColumnRenamed("support", "row_count")
+            pairs = tiles.pairs_among(frequent, prefix, loads)
+            if aside is not None:
+                pairs = pairs.unionByName(probe_pairs(frequent, aside, USER_COLUMNS, "c1"))
+            if self.count_repeats:
+                weight = "left_weight * right_copies AS weight"
+                pairs = pairs.selectExpr("*", weight, "right_copies AS copies")
+            return pairs.withColumnsRenamed(as_codes)
+
+        coded = (sets.withColumnsRenamed(as_codes) for sets in (counted, frequent))
+        return _Level(*coded, holders, can_grow=found > 1)
 
 
 def mine(
@@ -139,71 +191,15 @@ def mine(
     Args:
         count_repeats: let a basket count as the product of its row counts for the set's items,
             rather than once. A set can then outweigh its subsets, and counts as frequent only if
-            the two subsets lacking one of its two greatest ids are.
+            the two subsets lacking one of its two greatest ids are. One basket can make a set
+            frequent, so even the largest is paired, spread over many tasks.
     """
-    if not count_repeats:
-        return _grow(baskets, min_support, max_size, baskets.dominant_users(min_support - 1))
-    baskets.require_id_order("counting repeats")
-    return _grow(baskets, min_support, max_size, [], count_repeats=True)
-
-
-def _first_members(
-    baskets: Interactions, masked_users: list, count_repeats: bool
-) -> tuple[DataFrame, _Counting]:
-    members = baskets.rows.selectExpr("user_id", "item_code AS member")
-    if count_repeats:
-        copies = row_counts(members, "user_id", "member").withColumnRenamed("row_count", "copies")
-        return copies.withColumn("weight", F.col("copies")), _REPEATS
-    if not masked_users:
-        return members, _BASKETS
-
-    is_masked = F.col("user_id").isin(masked_users)
-    bit = F.array_position(F.lit(masked_users), F.col("user_id")).cast("int") - 1
-    masked = members.where(is_masked).withColumn("bit", bit)
-    masks = store(masked.groupBy("member").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
-    loads = baskets.items.withColumnRenamed("item_code", "member")
-    ordinary = lookup(members.where(~is_masked), masks, "member", "left", loads=loads)
-    return ordinary.fillna(0, "mask"), _BASKETS_AND_MASK
-
-
-def _grow(
-    baskets: Interactions,
-    min_support: int,
-    max_size: int | None,
-    masked_users: list,
-    count_repeats: bool = False,
-) -> Itemsets:
     if min_support < 1 or (max_size is not None and max_size < 2):
         raise ValueError("min_support must be at least 1 and max_size at least 2")
-    members, counting = _first_members(baskets, masked_users, count_repeats)
-    inherited = [f"{value} AS {name}" for name, value in counting.inherited.items()]
-    most_rows = baskets.most_user_rows
-    levels = {}
-    for size in count(2):
-        *prefix, left, right = key = _code_columns(size)
-        as_codes = {"left": left, "right": right}
-        group = ["user_id", *prefix]
-        tiles = tile_groups(members, group, "member", list(counting.inherited), most_rows)
-        if size != max_size:
-            tiles = tiles.stored()
-        if size == 2:
-            held = tiles.members("member").withColumnRenamed("member", left)
-            singles = held.groupBy(left).agg(*counting.over_members())
-            levels[1] = _Level(singles, singles, held)
-
-        is_hot = baskets.all_hot(*prefix, "left")
-        counted = tiles.totals(*counting.over_pairs(), by=prefix, is_hot=is_hot)
-        counted = counted.withColumnsRenamed(as_codes)
-        frequent, found = store_counted(counted.where(f"support >= {min_support}"))
-        loads = frequent.withColumnRenamed("support", "row_count")
-        pairs = tiles.pairs().withColumnsRenamed(as_codes)
-        holders = lookup(pairs, frequent.select(*key), key, "left_semi", loads=loads)
-        levels[size] = _Level(counted, frequent, holders)
-
-        if size == max_size or found < 2:
-            return Itemsets(baskets, levels, masked_users)
-        members = holders.selectExpr(*group, left, f"{right} AS member", *inherited)
-        most_rows = min(most_rows, found)
+    if count_repeats:
+        baskets.require_id_order("counting repeats")
+    levels = _Miner(baskets, min_support, max_size, count_repeats).levels()
+    return Itemsets(baskets, dict(enumerate(levels, start=1)))
 
 
 def frequent_itemsets(
@@ -228,21 +224,15 @@ def item_support(baskets: Interactions) -> DataFrame:
 
 
 def held_candidates(
-    baskets: Interactions, min_support: int = MIN_SUPPORT, sizes: Iterable[int] = (3, 4)
+    baskets: Interactions, min_support: int = MIN_SUPPORT, max_size: int = MAX_SIZE
 ) -> DataFrame:
-    """The candidates that any basket holds, with their ``support`` and ``is_frequent``.
+    """The candidates beyond pairs that any basket holds, with ``support`` and ``is_frequent``.
 
-    Every pair is a candidate. A larger set is one if the two subsets lacking one of its two
-    greatest ids are frequent.
+    A set is a candidate if the two subsets lacking one of its two greatest ids are frequent.
     """
     baskets.require_id_order("listing candidates")
-    sizes = list(sizes)
-    mined = _grow(baskets, min_support, max(sizes), masked_users=[])
-    counted = union_all(
-        [mined.levels[size].counted.select(_codes(size), "support") for size in mined.sizes]
-    )
-    named = mined.with_items(counted.where(F.size("codes").isin(sizes)))
-    return named.selectExpr("items", "k", "support", f"support >= {min_support} AS is_frequent")
+    counted = mine(baskets, min_support, max_size).candidates(range(3, max_size + 1))
+    return counted.selectExpr("items", "k", "support", f"support >= {min_support} AS is_frequent")
 
 
 def itemset_holders(mined: Itemsets, size: int = MAX_SIZE) -> DataFrame:
@@ -269,9 +259,7 @@ def mining_summary(mined: Itemsets, max_size: int = MAX_SIZE) -> DataFrame:
 
     Candidates are not listed: ``n`` sets with the same prefix make ``n (n - 1) / 2`` of them.
     """
-    singles = mined.baskets.rows.select("item_id").distinct()
-    singles = singles.selectExpr("array(item_id) AS items", "1 AS k")
-    sets = mined.table().select("items", "k").unionByName(singles)
+    sets = mined.table(mined.levels)
     families = row_counts(sets.selectExpr("k", "slice(items, 1, k - 1) AS prefix"), "k", "prefix")
     counts = families.selectExpr(
         "stack(2, k, 0L, row_count, k + 1, row_count * (row_count - 1) DIV 2, 0L)"

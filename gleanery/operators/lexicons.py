@@ -36,6 +36,7 @@ LAYOUTS = {
     "affect": Layout(",", term=0, score=3),
 }
 EMOTION_LEXICONS = tuple(name for name, layout in LAYOUTS.items() if layout.emotion is not None)
+_FIELDS = ("term", "emotion", "score")
 
 
 def stop_words(lines: DataFrame) -> DataFrame:
@@ -43,13 +44,14 @@ def stop_words(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(F.split("line", ",")).alias("token")).distinct()
 
 
-def _field(name: str) -> Column:
+def _by_layout(template: str, setting: str) -> str:
+    """SQL that fills the template with that setting of each line's own layout."""
     cases = [
-        f"WHEN '{lexicon}' THEN get(split(line, '{layout.separator}'), {position})"
+        f"WHEN '{lexicon}' THEN {template.format(value)}"
         for lexicon, layout in LAYOUTS.items()
-        if (position := getattr(layout, name)) is not None
+        if (value := getattr(layout, setting)) is not None
     ]
-    return F.expr(f"CASE lexicon {' '.join(cases)} END").alias(name)
+    return f"CASE lexicon {' '.join(cases)} END"
 
 
 def lexicon_entries(lines: DataFrame) -> DataFrame:
@@ -58,9 +60,13 @@ def lexicon_entries(lines: DataFrame) -> DataFrame:
     In the emotion list the score is a flag, and only lines that set it count. In the polarity
     list every ``#`` is removed from the term.
     """
-    fields = lines.select("lexicon", "line_no", *map(_field, ["term", "emotion", "score"]))
+    # As a generator, the split is not copied into every later filter on a field.
+    split = f"explode(array({_by_layout('split(line, {!r})', 'separator')})) AS fields"
+    fields = [f"{_by_layout('get(fields, {})', name)} AS {name}" for name in _FIELDS]
     return (
-        fields.withColumn("term", F.expr("IF(lexicon = 'polarity', replace(term, '#'), term)"))
+        lines.selectExpr("lexicon", "line_no", split)
+        .selectExpr("lexicon", "line_no", *fields)
+        .withColumn("term", F.expr("IF(lexicon = 'polarity', replace(term, '#'), term)"))
         .withColumn("score", parse_decimal(F.col("score")))
         .where("term <> '' AND IF(lexicon = 'emotion', score = 1, score IS NOT NULL)")
         .withColumn("score", signed_score(F.col("emotion"), F.col("score")))

@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import HOUR_SECONDS, floor_time, utc_date
 from gleanery.functions.posts import hashtags, mentions
-from gleanery.functions.sentiment import (
-    EMOTIONS,
-    LEXICONS,
-    NEGATIVE_EMOTIONS,
-    VOTES,
-    lexicon_columns,
-)
+from gleanery.functions.sentiment import LEXICONS, VOTES, lexicon_columns
 from gleanery.operators.balance import lookup, row_counts, union_all
-from gleanery.operators.graph import spread_scores
 from gleanery.operators.ordering import top_per_group
-from gleanery.operators.pairs import tile_groups
 from gleanery.operators.posts import score_texts, valid_tokens
-from gleanery.sources.scratch import store, store_measured
+from gleanery.sources.scratch import store_measured
 
 SIGN_COLUMNS = tuple(f"{lexicon}_sign" for lexicon in LEXICONS)
 
@@ -49,7 +41,8 @@ def mood_by_topic_and_hour(scored: DataFrame, topics: Sequence[str]) -> DataFram
 def located_posts(posts: DataFrame) -> DataFrame:
     """The posts that lie on the globe, with their one-degree ``cell_lat`` and ``cell_lon``."""
     located = posts.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-    return located.selectExpr("*", "int(floor(latitude)) cell_lat", "int(floor(longitude)) cell_lon")
+    cell = ["int(floor(latitude)) AS cell_lat", "int(floor(longitude)) AS cell_lon"]
+    return located.selectExpr("*", *cell)
 
 
 def mood_by_hashtag(scored: DataFrame) -> DataFrame:
@@ -158,22 +151,3 @@ def emotion_profile(tokens: DataFrame, emotions: DataFrame) -> DataFrame:
         .groupBy("day", "emotion")
         .agg(F.sum("row_count").alias("token_count"), F.count("*").alias("post_count"))
     )
-
-
-def hashtag_polarity(posts: DataFrame, steps: int = 20) -> DataFrame:
-    """Spread ``positive`` and ``negative`` from the emotions' own hashtags through shared posts."""
-    tagged = posts.select("post_id", hashtags("text").alias("tags"))
-    tagged, measured = store_measured(tagged.where("size(tags) > 0"), most=F.max(F.size("tags")))
-    uses = tagged.select("post_id", F.explode("tags").alias("node"))
-    nodes = store(uses.select("node").distinct())
-
-    tiles = tile_groups(uses, ["post_id"], "node", most_rows=measured["most"] or 0)
-    edges = row_counts(tiles.pairs(), "left", "right").selectExpr(
-        "stack(2, `left`, `right`, `right`, `left`) AS (node, neighbor)", "row_count AS weight"
-    )
-    is_negative = F.col("node").isin([f"#{emotion}" for emotion in NEGATIVE_EMOTIONS])
-    seeds = nodes.where(F.col("node").isin([f"#{emotion}" for emotion in EMOTIONS])).withColumns(
-        {"positive": (~is_negative).cast("double"), "negative": is_negative.cast("double")}
-    )
-    reached = spread_scores(edges, seeds, ["positive", "negative"], steps)
-    return nodes.join(reached, "node", "left").fillna(0.0).withColumnRenamed("node", "hashtag")

@@ -3,6 +3,8 @@
 A group, such as a basket, is kept as tiles of bounded size, so a large one is spread over many
 tasks. Pairs are not shuffled one by one. Each member travels once per tile with the array of its
 partners, and the task that owns the member adds up its pairs and discards the weak ones.
+
+A group that is too large to be paired at all is asked about given pairs instead: ``probe_pairs``.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +13,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import expand_by_key, full_width, lookup, row_counts
-from gleanery.sources.scratch import store, store_counted
+from gleanery.operators.balance import expand_by_key, fits_broadcast, full_width, lookup, row_counts
+from gleanery.sources.scratch import store
 
 # A group with more members is cut into blocks of about this many; a tile pairs two blocks.
 BLOCK_SIZE = 2_048
 
+_SIEVE_BIT = "shiftleft(1L, pmod(hash(`right`), 64))"
+
 
 @dataclass(frozen=True)
 class Tiles:
@@ -25,7 +29,8 @@ class Tiles:
     Attributes:
         rows: the ``group`` columns and the arrays ``lefts`` and ``rights``. ``rights`` is null
             where a block is paired with itself, as in every group of ordinary size.
-        carry: the columns that accompany each member.
+        carry: the columns that accompany each member. A pair has a carried column ``x`` as
+            ``left_x`` and ``right_x``.
     """
 
     rows: DataFrame
@@ -36,15 +41,15 @@ class Tiles:
         """The same tiles, computed once for several uses."""
         return replace(self, rows=store(self.rows))
 
+    def with_pairs(self) -> "Tiles":
+        """Without the groups that have a single member."""
+        return replace(self, rows=self.rows.where("size(lefts) > 1 OR rights IS NOT NULL"))
+
     def members(self, name: str) -> DataFrame:
-        """One row per group and distinct member, which is called ``name``."""
+        """One row per group and distinct member, which is called ``name``, with what it carries."""
         blocks = self.rows.where("rights IS NULL")
-        entries = blocks.select(*self.group, F.explode("lefts").alias(name))
-        return entries.selectExpr(*self.group, *self._unpacked(name))
-
-    def pairs(self) -> DataFrame:
-        """Each group's pairs ``left < right``, for a join that keeps the few that matter."""
-        return self._expand(self._stripes(self.group, both_ways=False), both_ways=False)
+        entries = F.inline("lefts") if self.carry else F.explode("lefts")
+        return blocks.select(*self.group, entries.alias(name, *self.carry))
 
     def totals(
         self,
@@ -57,7 +62,6 @@ class Tiles:
         """Aggregate over the groups, per ``by`` columns, ``left`` and ``right``.
 
         Args:
-            aggregates: may refer to a carried column ``x`` as ``left_x`` and ``right_x``.
             is_hot: true for a ``left`` that is in too many groups for one task. Its pairs are
                 summed where they arise and only the partial sums are shuffled, by pair.
             both_ways: give every pair in both directions, not only with ``left < right``.
@@ -72,6 +76,28 @@ class Tiles:
 
         return expand_by_key(self._stripes(by, both_ways), owner, is_hot, total)
 
+    def pairs_among(
+        self, wanted: DataFrame, by: Sequence[str] = (), loads: DataFrame | None = None
+    ) -> DataFrame:
+        """Each group with those of its pairs that a stored table lists as ``left < right``.
+
+        If that table is too large to broadcast, each ``left`` first receives a 64-bit Bloom filter
+        of its wanted partners, so that few other pairs reach the shuffle.
+
+        Args:
+            loads: as for ``lookup``.
+        """
+        owner = [*by, "left"]
+        stripes = self._stripes(self.group, both_ways=False)
+        if fits_broadcast(wanted):
+            pairs = self._expand(stripes, both_ways=False)
+        else:
+            sieves = store(wanted.groupBy(*owner).agg(F.expr(f"bit_or({_SIEVE_BIT}) AS sieve")))
+            pairs = self._expand(lookup(stripes, sieves, owner), both_ways=False)
+            pairs = store(pairs.where(f"(sieve & {_SIEVE_BIT}) <> 0").drop("sieve"))
+        key = [*owner, "right"]
+        return lookup(pairs, wanted.select(*key), key, "left_semi", loads)
+
     def _unpacked(self, side: str) -> list[str]:
         if not self.carry:
             return [f"`{side}`"]
@@ -81,7 +107,7 @@ class Tiles:
     def _stripes(self, keep: Sequence[str], both_ways: bool) -> DataFrame:
         own_block = "lefts" if both_ways else "slice(lefts, place + 2, size(lefts))"
         partners = f"coalesce(rights, {own_block}) AS rights"
-        placed = self.rows.select("*", F.posexplode("lefts").alias("place", "left"))
+        placed = self.rows.selectExpr("*", "posexplode(lefts) AS (place, `left`)")
         return placed.selectExpr(*keep, *self._unpacked("left"), partners)
 
     def _expand(self, stripes: DataFrame, both_ways: bool) -> DataFrame:
@@ -97,46 +123,45 @@ def tile_groups(
     rows: DataFrame,
     group: Sequence[str],
     member: str,
-    carry: Sequence[str] = (),
-    most_rows: int | None = None,
+    carry: Sequence[str],
+    may_be_wide: Column | None,
 ) -> Tiles:
     """Gather the distinct members of each group into tiles.
 
     Args:
         carry: columns that are determined by the group and the member.
-        most_rows: an upper bound on the rows of any group, if known. Within ``BLOCK_SIZE`` it
-            saves measuring the groups.
+        may_be_wide: true for all rows of every group that may have more than ``BLOCK_SIZE`` rows,
+            or None if there is no such group. Only those groups are measured.
     """
-    entry = F.struct(F.col(member).alias("member"), *carry) if carry else F.col(member)
-    entries = rows.select(*group, entry.alias("entry"))
-    if most_rows is not None and most_rows <= BLOCK_SIZE:
-        return Tiles(_whole_groups(entries, group), tuple(group), tuple(carry))
-
-    entries = store(entries.distinct())
-    wide, wide_count = store_counted(row_counts(entries, *group).where(f"row_count > {BLOCK_SIZE}"))
-    if not wide_count:
-        return Tiles(_whole_groups(entries, group), tuple(group), tuple(carry))
-    narrow = _whole_groups(lookup(entries, wide, group, "left_anti", loads=wide), group)
-    split = _split_groups(lookup(entries, wide, group, loads=wide), group)
-    return Tiles(narrow.unionByName(split), tuple(group), tuple(carry))
+    packed = F.struct(F.col(member).alias("member"), *carry) if carry else F.col(member)
+    entry = packed.alias("entry")
+    if may_be_wide is None:
+        tiles = _whole_groups(rows.select(*group, entry), group)
+    else:
+        narrow = rows.where(~may_be_wide).select(*group, entry)
+        wide = store(rows.where(may_be_wide).select(*group, entry).distinct())
+        tiles = _whole_groups(narrow, group).unionByName(_split_groups(wide, group))
+    return Tiles(tiles, tuple(group), tuple(carry))
 
 
 def _whole_groups(entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    members = F.sort_array(F.collect_set("entry")).alias("lefts")
     # Partial sets would not shrink the shuffle, so the rows move first and are gathered once.
-    tiles = entries.repartition(*group).groupBy(*group).agg(members)
+    gathered = entries.repartition(*group).groupBy(*group)
+    tiles = gathered.agg(F.expr("sort_array(collect_set(entry)) AS lefts"))
     return tiles.withColumn("rights", F.lit(None).cast(tiles.schema["lefts"].dataType))
 
 
 def _split_groups(entries: DataFrame, group: Sequence[str]) -> DataFrame:
     """Lay each group's blocks out as a square and send every member along its row and column."""
+    sizes = store(row_counts(entries, *group))
     blocks = F.ceil(F.col("row_count") / BLOCK_SIZE)
     own = F.pmod(F.xxhash64("entry"), blocks)
     other = F.pmod(own + F.col("step"), blocks)
     on_left = F.col("step") >= 0
     tile = [*group, "left_block", "right_block"]
     return (
-        entries.withColumn("step", F.explode(F.sequence(1 - blocks, blocks - 1)))
+        lookup(entries, sizes, group, loads=sizes)
+        .withColumn("step", F.explode(F.sequence(1 - blocks, blocks - 1)))
         .withColumn("left_block", F.when(on_left, own).otherwise(other))
         .withColumn("right_block", F.when(on_left, other).otherwise(own))
         .repartition(full_width(entries), *tile)
@@ -147,3 +172,22 @@ def _split_groups(entries: DataFrame, group: Sequence[str]) -> DataFrame:
         )
         .selectExpr(*group, "lefts", "IF(left_block = right_block, NULL, rights) AS rights")
     )
+
+
+def probe_pairs(
+    wanted: DataFrame, rows: DataFrame, group: Sequence[str], member: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``Tiles.pairs_among``, but by looking both ends of each wanted pair up.
+
+    The cost follows the wanted pairs and not the size of the groups, which suits a few huge ones.
+
+    Args:
+        rows: a stored table with one row per group and member.
+    """
+
+    def end(side: str) -> DataFrame:
+        carried = [f"{name} AS {side}_{name}" for name in carry]
+        return rows.selectExpr(*group, f"{member} AS `{side}`", *carried)
+
+    with_left = lookup(wanted.select("left", "right"), end("left"), "left")
+    return lookup(with_left, end("right"), [*group, "right"])

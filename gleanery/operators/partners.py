@@ -7,8 +7,7 @@ from gleanery.functions.numbers import rounded_ratio
 from gleanery.operators.balance import lookup, row_counts
 from gleanery.operators.itemsets import item_support
 from gleanery.operators.ordering import number_rows, top_per_group
-from gleanery.operators.pairs import tile_groups
-from gleanery.operators.pruning import Interactions
+from gleanery.operators.pruning import USER_COLUMNS, Interactions
 from gleanery.sources.scratch import store, store_measured
 
 
@@ -16,7 +15,7 @@ def strongest_partners(cells: DataFrame, source: Interactions, limit: int) -> Da
     """The exact top partners of positive ``score`` per ``item_id``; ties go to the lowest id.
 
     Args:
-        cells: ``user_id``, ``item_code`` and optionally a ``value``, which is 1 if absent.
+        cells: the ``USER_COLUMNS``, ``item_code`` and optionally a ``value``, which is 1 if absent.
         source: the pruned rows that the cells come from.
 
     Returns:
@@ -32,7 +31,7 @@ def strongest_partners(cells: DataFrame, source: Interactions, limit: int) -> Da
         return top_per_group(scored.drop("dot"), ["left"], [F.desc("score"), "right"], limit)
 
     def totals_of(rows: DataFrame, **options) -> DataFrame:
-        tiles = tile_groups(rows, ["user_id"], "item_code", carry, source.most_user_rows)
+        tiles = source.tiles(rows, "item_code", carry)
         return tiles.totals(*aggregates, is_hot=source.all_hot("left"), both_ways=True, **options)
 
     if dominant := source.dominant_users(limit=1):
@@ -87,7 +86,7 @@ def _add_dominant_user(totals: DataFrame, own: DataFrame, limit: int) -> DataFra
 
 def also_held_items(baskets: Interactions, limit: int = 10) -> DataFrame:
     """Per item, the others that share most baskets with it, and that share as ``confidence``."""
-    partners = strongest_partners(baskets.rows.select("user_id", "item_code"), baskets, limit)
+    partners = strongest_partners(baskets.rows.select(*USER_COLUMNS, "item_code"), baskets, limit)
     return partners.join(item_support(baskets), "item_id").selectExpr(
         "item_id",
         "rank",

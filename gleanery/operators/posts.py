@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.functions.numbers import without_noise
 from gleanery.functions.posts import LANGUAGE, is_wanted, is_word, tokenize_post
 from gleanery.functions.sentiment import SCORE_COLUMNS, Vote, lexicon_columns, majority_vote
 from gleanery.operators.balance import lookup
@@ -75,13 +76,11 @@ def score_texts(
         F.when(is_word(F.col("token")), F.col("token")).alias("token"),
     )
     counts = "FILTER (WHERE is_stop_word IS NOT TRUE)"
+    totals = {name: F.expr(f"coalesce(sum({name}) {counts}, 0D)") for name in SCORE_COLUMNS}
     aggregates = [
-        *[f"any_value(`{name}`, true) AS `{name}`" for name in riders],
-        f"int(count(token) {counts}) AS token_count",
-        *[
-            f"round(coalesce(sum({score}) {counts}, 0D), {SCORE_DECIMALS}) AS {score}"
-            for score in SCORE_COLUMNS
-        ],
+        *[F.expr(f"any_value(`{name}`, true) AS `{name}`") for name in riders],
+        F.expr(f"int(count(token) {counts}) AS token_count"),
+        *[without_noise(total, SCORE_DECIMALS).alias(name) for name, total in totals.items()],
     ]
-    sums = lookup(pieces, vocabulary, "token", "left").groupBy(*key).agg(*map(F.expr, aggregates))
+    sums = lookup(pieces, vocabulary, "token", "left").groupBy(*key).agg(*aggregates)
     return sums.withColumn("vote", vote(lexicon_columns()))

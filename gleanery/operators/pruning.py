@@ -1,7 +1,8 @@
 """Cutting rare items and inactive users out of a table of ``user_id`` and ``item_id``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import cycle
 from operator import and_
 
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import is_finite
 from gleanery.operators import balance, pairs
-from gleanery.operators.balance import lookup, row_counts, union_all
+from gleanery.operators.balance import lookup, row_counts
 from gleanery.sources.scratch import store, store_counted, store_measured
 
 # A user behind at least this share of all item pairs is worth keeping out of the pair counting.
 DOMINANT_SHARE = 0.05
+# The columns that say whose a kept row is, and how many kept rows that user has.
+USER_COLUMNS = ("user_id", "user_rows")
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,8 @@ class Interactions:
     """Pruned rows, together with what pruning learned about their shape.
 
     Attributes:
-        rows: the kept rows, with an integer ``item_code`` that stands for ``item_id``.
+        rows: the kept rows, with an integer ``item_code`` that stands for ``item_id`` and their
+            user's number of them as ``user_rows``.
         items: ``item_id``, ``item_code`` and ``row_count`` before users were pruned.
         users: ``user_id`` and ``row_count`` of the kept users.
         squared_user_rows: the sum of the users' squared row counts, a measure of the pair work.
@@ -50,25 +54,22 @@ class Interactions:
     squared_user_rows: float
     in_id_order: bool
 
-    @cached_property
-    def _hot_codes(self) -> list[int]:
-        if self.most_item_rows <= balance.HOT_KEY_ROWS:
-            return []
-        return [row.item_code for row in balance.hot_keys(self.items).select("item_code").collect()]
-
     def all_hot(self, *code_columns: str) -> Column | None:
         """A test that all these columns hold codes of hot items; None if no item is hot."""
-        if not self._hot_codes:
+        if self.most_item_rows <= balance.HOT_KEY_ROWS:
             return None
-        codes = ", ".join(f"{code}L" for code in self._hot_codes)
-        return reduce(and_, [F.expr(f"`{name}` IN ({codes})") for name in code_columns])
+        return reduce(and_, [F.col(name) % 2 == 1 for name in code_columns])
 
     def is_hot_user(self) -> Column | None:
-        """A test that ``user_id`` has too many rows for one task; None if no user has."""
-        if self.most_user_rows <= balance.HOT_KEY_ROWS:
-            return None
-        hot = balance.hot_keys(self.users).select("user_id").collect()
-        return F.col("user_id").isin([row.user_id for row in hot])
+        """A test that ``user_rows`` is too much for one task; None if no user has so many."""
+        return self._has_more_rows(balance.HOT_KEY_ROWS)
+
+    def tiles(
+        self, rows: DataFrame, member: str, carry: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> pairs.Tiles:
+        """Tile rows that derive from the kept ones, as one group per user and ``by`` columns."""
+        may_be_wide = self._has_more_rows(pairs.BLOCK_SIZE)
+        return pairs.tile_groups(rows, [*USER_COLUMNS, *by], member, carry, may_be_wide)
 
     def dominant_users(self, limit: int) -> list:
         """Up to ``limit`` users with so many rows that their pairs would swamp the others'."""
@@ -90,6 +91,9 @@ class Interactions:
         loads = self.items.withColumnRenamed("item_code", code)
         return lookup(rows, names, code, loads=loads).drop(code)
 
+    def _has_more_rows(self, limit: int) -> Column | None:
+        return F.col("user_rows") > limit if self.most_user_rows > limit else None
+
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The rows whose rating is a finite number."""
@@ -118,11 +122,19 @@ def filter_popular_items(rows: DataFrame, min_rows: int) -> DataFrame:
 
 
 def _coded(items: DataFrame, in_id_order: bool) -> DataFrame:
-    serial = F.monotonically_increasing_id()
+    """Add a unique ``item_code``. It is odd for a hot item, so every task can tell one."""
+    code = 2 * F.monotonically_increasing_id()
+    code += (F.col("row_count") > balance.HOT_KEY_ROWS).cast("int")
     if in_id_order:
-        return items.orderBy("item_id").withColumn("item_code", serial)
+        return items.orderBy("item_id").withColumn("item_code", code)
     magnitude = F.floor(2 * F.log2("row_count"))
-    return items.withColumn("item_code", F.shiftleft(magnitude, 56) + serial)
+    return items.withColumn("item_code", F.shiftleft(magnitude, 56) + code)
+
+
+def _keep_matching(rows: DataFrame, ids: DataFrame, key: str, added: str) -> DataFrame:
+    """Join the rows to counted ids. If that takes a shuffle, the result is stored for reuse."""
+    matched = lookup(rows, ids.selectExpr(key, added), key, loads=ids)
+    return matched if balance.fits_broadcast(ids) else store(matched)
 
 
 def prune(
@@ -140,9 +152,7 @@ def prune(
     items, item_shape = store_measured(
         _coded(popular_items(rows, thresholds.item_rows), in_id_order), most_rows=most_rows
     )
-    popular = lookup(rows, items.drop("row_count"), "item_id", loads=items)
-    if not balance.fits_broadcast(items):
-        popular = store(popular)
+    popular = _keep_matching(rows, items, "item_id", "item_code")
     users, user_shape = store_measured(
         active_users(popular, thresholds.user_rows),
         user_count=F.count("*"),
@@ -150,7 +160,7 @@ def prune(
         squares=F.coalesce(F.sum(F.pow("row_count", 2)), F.lit(0.0)),
     )
     return Interactions(
-        rows=lookup(popular, users.select("user_id"), "user_id", "left_semi", loads=users),
+        rows=_keep_matching(popular, users, "user_id", "row_count AS user_rows"),
         items=items,
         users=users,
         user_count=user_shape["user_count"],
@@ -173,37 +183,37 @@ def holdings(rows: DataFrame) -> DataFrame:
 
 def pruning_stages(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Rows, users and items at the stages ``input``, ``popular_items`` and ``active_users``."""
-    items = store(popular_items(rows, thresholds.item_rows))
-    popular = items.select("item_id", F.lit(True).alias("is_popular"))
-    cells = row_counts(rows, "user_id", "item_id")
-    cells = store(lookup(cells, popular, "item_id", "left"))
-
-    # A row's depth is the number of pruning steps that it survives.
-    left_over = F.sum(F.when(F.col("is_popular"), F.col("row_count")))
-    is_active = F.col("user_id").isNotNull() & (left_over >= thresholds.user_rows)
-    user_depth = F.when(is_active, 2).when(left_over > 0, 1).otherwise(0)
+    rows = rows.select("user_id", "item_id")
+    is_popular = F.expr(f"item_id IS NOT NULL AND row_count >= {thresholds.item_rows}")
+    is_active = F.expr(f"user_id IS NOT NULL AND popular_rows >= {thresholds.user_rows}")
+    items, item_counts = store_measured(
+        row_counts(rows, "item_id"), input=F.count("item_id"), popular=F.count_if(is_popular)
+    )
+    popular = items.where(is_popular).selectExpr("item_id", "true AS is_popular")
+    marked = lookup(rows, popular, "item_id", "left", loads=items)
     users = store(
-        cells.groupBy("user_id").agg(
-            user_depth.alias("depth"), F.sum("row_count").alias("row_count")
+        marked.groupBy("user_id").agg(
+            F.expr("count(*) AS row_count"), F.expr("count(is_popular) AS popular_rows")
         )
     )
-    cells = lookup(cells, users.drop("row_count"), "user_id", "left", loads=users).withColumn(
-        "depth", F.when(F.col("is_popular"), F.coalesce("depth", F.lit(1))).otherwise(0)
-    )
-    stages = ("input", "popular_items", "active_users")
-    reached = F.explode(F.slice(F.lit(list(stages)), 1, F.col("depth") + 1)).alias("stage")
-    by_item = cells.select(reached, "item_id", "row_count").groupBy("stage", "item_id")
-    parts = [
-        by_item.agg(F.sum("row_count").alias("row_count")),
-        users.select(reached, "user_id"),
-        rows.sparkSession.range(1).select(F.explode(F.lit(list(stages))).alias("stage")),
-    ]
-    by_stage = union_all(parts).groupBy("stage")
-    return by_stage.agg(
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        F.count("user_id").alias("user_count"),
-        F.count("item_id").alias("item_count"),
+    active = users.where(is_active).select("user_id")
+    kept = lookup(marked.where("is_popular"), active, "user_id", "left_semi", loads=users)
+
+    def stage(name: str, user_rows: Column, item_count: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("stage"),
+            F.coalesce(F.sum(user_rows), F.lit(0)).alias("row_count"),
+            F.count(F.when(user_rows > 0, F.col("user_id"))).alias("user_count"),
+            item_count.cast("bigint").alias("item_count"),
+        )
+
+    stages = F.array(
+        stage("input", F.col("row_count"), F.lit(item_counts["input"])),
+        stage("popular_items", F.col("popular_rows"), F.lit(item_counts["popular"])),
+        stage("active_users", F.when(is_active, F.col("popular_rows")), F.count("item_id")),
     )
+    ids = balance.union_all([users, kept.select("item_id").distinct()])
+    return ids.agg(stages.alias("stages")).select(F.inline("stages"))
 
 
 def interaction_core(rows: DataFrame, thresholds: Thresholds = BASKET_THRESHOLDS) -> DataFrame:

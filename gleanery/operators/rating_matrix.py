@@ -1,10 +1,10 @@
 """The pruned item-by-user matrix that every recommender starts from, kept in long form."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_unix_seconds
@@ -12,6 +12,7 @@ from gleanery.operators.balance import lookup
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.pruning import (
     RECOMMENDER_THRESHOLDS,
+    USER_COLUMNS,
     Interactions,
     Thresholds,
     prune,
@@ -33,7 +34,8 @@ class RatingMatrix:
 
     Attributes:
         source: the pruned rows, before repeats were averaged.
-        cells: ``user_id``, ``item_id``, ``item_code``, ``rating`` and the averaged ``row_count``.
+        cells: the ``USER_COLUMNS``, ``item_id``, ``item_code``, ``rating`` and the ``row_count``
+            that was averaged.
     """
 
     source: Interactions
@@ -58,7 +60,7 @@ class RatingMatrix:
         return lookup(self.cells, moments, "item_code", loads=self.items).selectExpr(
             "item_id",
             "item_code",
-            "user_id",
+            *USER_COLUMNS,
             "rating",
             "rating - mean_rating AS centered",
             "IF(norm > 0, (rating - mean_rating) / norm, 0D) AS scaled",
@@ -75,17 +77,18 @@ class RatingMatrix:
         return sorted(row.item_id for row in found.select("item_id").collect())
 
 
-def _average_repeats(source: Interactions, *more: str) -> DataFrame:
-    aggregates = [f"{_MEAN_RATING} AS rating", "count(*) AS row_count", *more]
-    cells = source.rows.groupBy("user_id", "item_id", "item_code")
-    return store(cells.agg(*map(F.expr, aggregates)))
+def _average_repeats(source: Interactions, *more: Column) -> DataFrame:
+    aggregates = [F.expr(f"{_MEAN_RATING} AS rating"), F.expr("count(*) AS row_count"), *more]
+    cells = source.rows.groupBy(*USER_COLUMNS, "item_id", "item_code")
+    return store(cells.agg(*aggregates))
 
 
 def rating_matrix(
     ratings: DataFrame, thresholds: Thresholds = RECOMMENDER_THRESHOLDS
 ) -> RatingMatrix:
     """Prune the rows that have a finite rating, then average repeats of a user and item."""
-    source = prune(usable_ratings(ratings), thresholds, in_id_order=True)
+    rows = usable_ratings(ratings).select("user_id", "item_id", "rating")
+    source = prune(rows, thresholds, in_id_order=True)
     return RatingMatrix(source, _average_repeats(source))
 
 
@@ -97,8 +100,7 @@ def hold_out_latest(
     An unreadable ``ts`` counts as the oldest, and ties go to the greatest item id.
     """
     source = prune(usable_ratings(ratings), thresholds, in_id_order=True)
-    timed = replace(source, rows=source.rows.withColumn("ts", parse_unix_seconds(F.col("ts"))))
-    cells = _average_repeats(timed, "max(ts) AS ts")
+    cells = _average_repeats(source, F.max(parse_unix_seconds(F.col("ts"))).alias("ts"))
     latest = F.max(F.struct("ts", "item_code", "item_id", "rating")).alias("latest")
     held_out = store(cells.groupBy("user_id").agg(latest).select("user_id", "latest.*").drop("ts"))
     key = ["user_id", "item_code"]

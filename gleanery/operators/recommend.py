@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.balance import expand_by_key, lookup, union_all
 from gleanery.operators.ordering import top_per_group
+from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.operators.similarity import NEIGHBOR_COUNT, item_similarity, pair_similarity
 from gleanery.sources.scratch import store
@@ -110,7 +111,7 @@ def top_recommendations(matrix: RatingMatrix, model: DataFrame, limit: int = 10)
     """
     neighbors = F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
     lists = store(model.groupBy("item_id").agg(neighbors))
-    rated = matrix.cells.select("user_id", "item_id", "rating")
+    rated = matrix.cells.select(*USER_COLUMNS, "item_id", "rating")
     rated = lookup(rated, lists, "item_id", "left", loads=matrix.source.items)
 
     def best_items(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import rounded_ratio
 from gleanery.operators.balance import lookup, union_all
-from gleanery.operators.pairs import Tiles, tile_groups
+from gleanery.operators.pairs import probe_pairs
 from gleanery.operators.partners import strongest_partners
+from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.sources.scratch import store
 
@@ -21,28 +22,21 @@ NEIGHBOR_COUNT = 50
 HEAVY_USER_ROWS = 100
 MAX_DOMINANT_USERS = 20
 
-_DOT = "sum(left_value * right_value) AS dot"
 # Slack for comparing a bound with a similarity that is yet to be rounded.
 _TOLERANCE = 1e-9
 
 
 def _unit_cells(matrix: RatingMatrix) -> DataFrame:
-    return matrix.centered.selectExpr("user_id", "item_code", "scaled AS value")
+    return matrix.centered.selectExpr(*USER_COLUMNS, "item_code", "scaled AS value")
 
 
-def _by_user(matrix: RatingMatrix, cells: DataFrame, *carry: str) -> Tiles:
-    return tile_groups(cells, ["user_id"], "item_code", carry, matrix.source.most_user_rows)
+def _terms(held_pairs: DataFrame) -> DataFrame:
+    return held_pairs.selectExpr("left", "right", "left_value * right_value AS dot")
 
 
 def _probe(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """For given pairs only, one ``dot`` term per user who has both items in the stored cells."""
-    lefts = cells.selectExpr("item_code AS left", "user_id", "value AS left_value")
-    rights = cells.selectExpr("item_code AS right", "user_id", "value AS right_value")
-    return (
-        lookup(pairs.select("left", "right"), lefts, "left")
-        .join(rights, ["right", "user_id"])
-        .selectExpr("left", "right", "left_value * right_value AS dot")
-    )
+    return _terms(probe_pairs(pairs, cells, ["user_id"], "item_code", ["value"]))
 
 
 def _add_up(*terms: DataFrame) -> DataFrame:
@@ -90,9 +84,8 @@ def pair_similarity(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     cells = _unit_cells(matrix)
     dominant = source.dominant_users(MAX_DOMINANT_USERS)
     is_dominant = F.col("user_id").isin(dominant)
-    tiles = _by_user(matrix, cells.where(~is_dominant), "value")
-    totals = tiles.totals(F.expr(_DOT), is_hot=source.all_hot("left"))
-    terms = [totals.join(pairs, ["left", "right"], "left_semi")]
+    tiles = source.tiles(cells.where(~is_dominant), "item_code", ["value"])
+    terms = [_terms(tiles.pairs_among(pairs))]
     if dominant:
         terms.append(_probe(pairs, store(cells.where(is_dominant))))
     return _add_up(*terms)
@@ -112,17 +105,19 @@ def similar_item_pairs(
         raise ValueError("min_similarity must be positive")
     source = matrix.source
     bar = min_similarity - _TOLERANCE
-    heavy_users = source.users.where(F.col("row_count") > heavy_user_rows)
-    flags = store(heavy_users.selectExpr("user_id", "true AS is_heavy"))
-    cells = lookup(_unit_cells(matrix), flags, "user_id", "left", loads=source.users)
-    heavy_cells = store(cells.where("is_heavy"))
+    # Users who dwarf all others are the only heavy ones, which keeps most items out of their pairs.
+    dominant = source.dominant_users(MAX_DOMINANT_USERS)
+    is_heavy = F.col("user_id").isin(dominant) if dominant else F.col("user_rows") > heavy_user_rows
+    cells = _unit_cells(matrix)
+    heavy_cells = store(cells.where(is_heavy))
     reaches = store(heavy_cells.groupBy("item_code").agg(F.expr("sqrt(sum(value * value)) reach")))
 
     paired = lookup(cells, reaches, "item_code", "left", loads=matrix.items).fillna(0.0, "reach")
-    paired = paired.where(F.isnull("is_heavy") | (F.col("reach") >= bar))
-    totals = _by_user(matrix, paired, "value", "reach").totals(
-        F.expr(_DOT),
-        F.expr(f"max(IF(least(left_reach, right_reach) < {bar}D, left_reach * right_reach, 0)) gap"),
+    paired = paired.where(~is_heavy | (F.col("reach") >= bar))
+    was_left_out = f"least(left_reach, right_reach) < {bar}D"
+    totals = source.tiles(paired, "item_code", ["value", "reach"]).totals(
+        F.expr("sum(left_value * right_value) AS dot"),
+        F.expr(f"max(IF({was_left_out}, left_reach * right_reach, 0)) AS gap"),
         is_hot=source.all_hot("left"),
     )
     hopeful = store(totals.where(F.col("dot") + F.col("gap") >= bar))

@@ -12,21 +12,27 @@ from gleanery.operators.balance import spread
 SKETCH_GROUPS = 256
 
 
-def _words(texts: DataFrame, column: str, *keep: str) -> DataFrame:
-    rows = spread(texts.select(*keep, column))
-    return rows.select(*keep, F.explode(tokenize_words(column)).alias("term"))
-
-
 def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
     """Each distinct word as ``term``, with its ``n`` occurrences."""
-    return _words(texts, column).groupBy("term").agg(F.count("*").alias("n"))
+    words = spread(texts.select(column)).select(F.explode(tokenize_words(column)).alias("term"))
+    return words.groupBy("term").agg(F.count("*").alias("n"))
 
 
 def term_frequencies(documents: DataFrame) -> DataFrame:
-    """``n`` per ``doc_id`` and ``term`` of its ``text``."""
-    # Whole documents are smaller to shuffle than their counted terms.
-    words = documents.repartition("doc_id").withColumn("term", F.explode(tokenize_words("text")))
-    return words.groupBy("doc_id", "term").agg(F.count("*").alias("n"))
+    """``n`` per ``term`` of each ``text``, beside the document's unique ``doc_id``.
+
+    Each document's words are sorted and counted as runs within its row, so nothing is shuffled.
+    """
+    ends = "array_compact(transform(words, (word, at) -> IF(word = get(words, at + 1), NULL, at)))"
+    runs = """transform(ends, (last, run) -> named_struct(
+        'term', words[last], 'n', bigint(last - coalesce(get(ends, run - 1), -1))
+    ))"""
+    return (
+        spread(documents)
+        .select("doc_id", F.sort_array(tokenize_words("text")).alias("words"))
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("doc_id", f"inline({runs})")
+    )
 
 
 def frequent_words(

@@ -17,7 +17,12 @@ HOLDOUT_START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def _baskets(spark: SparkSession, data_dir: str, in_id_order: bool = False) -> Interactions:
-    return prune(read_table(spark, data_dir, "ratings"), in_id_order=in_id_order)
+    held = read_table(spark, data_dir, "ratings").select("user_id", "item_id")
+    return prune(held, in_id_order=in_id_order)
+
+
+def _timed_baskets(spark: SparkSession, data_dir: str) -> Interactions:
+    return prune(read_table(spark, data_dir, "ratings").drop("rating"))
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rules of the users who joined before 2024 hold for those who joined later."""
-    return rules.holdout_check(_baskets(spark, data_dir), int(HOLDOUT_START.timestamp()))
+    return rules.holdout_check(_timed_baskets(spark, data_dir), int(HOLDOUT_START.timestamp()))
 
 
 def itemsets_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

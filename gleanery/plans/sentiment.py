@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.posts import TRACKED_PHRASES, place_label
 from gleanery.jobs import sentiment as jobs
 from gleanery.operators import lexicons, moods, polarity_models
+from gleanery.operators.hashtags import hashtag_polarity
 from gleanery.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from gleanery.operators.posts import (
     distinct_posts,
@@ -139,7 +140,7 @@ def daily_emotion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_polarity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment for every hashtag, spread from those that name an emotion."""
-    return moods.hashtag_polarity(_posts(spark, data_dir))
+    return hashtag_polarity(_posts(spark, data_dir))
 
 
 def post_term_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

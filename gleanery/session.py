@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Baskets and texts are expanded after a shuffle, so even a small partition is real work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Loops and streams repeat more plans than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every Column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

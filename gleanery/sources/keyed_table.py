@@ -1,29 +1,31 @@
-"""Upserts on plain Parquet folders."""
+"""Upserts on plain Parquet folders, for deployments without a table format that offers MERGE."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import fits_broadcast
+from gleanery.operators.balance import lookup
 from gleanery.operators.ordering import top_per_group
 from gleanery.sources import filesystem
 from gleanery.sources.scratch import store
 from gleanery.sources.sinks import publishing
 from gleanery.sources.tables import read_folders
 
-# After this many versions of changes the next is written as a snapshot, to keep reads short.
-CHANGES_PER_SNAPSHOT = 24
+# This many folders are merged into one, and as many of those again. Both the number of folders
+# that a read opens and the number of times that a row is rewritten then grow logarithmically.
+FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, written by one job in numbered versions.
 
-    A version is a folder that holds either just the changed rows or a snapshot of all rows. It
-    appears by a rename, so readers never see part of one, and writing a version that exists does
-    nothing. Folders older than the last two snapshots are not read again and may be expired.
+    A folder ``<last>-<first>`` holds the rows that changed in those versions. It appears by a
+    rename, so readers never see part of one, and writing a version that exists does nothing.
     """
 
     spark: SparkSession
@@ -33,56 +35,78 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after the newest version, or 0."""
-        return max(self._folders(), default=-1) + 1
+        return max((last for last, _, _ in self._folders()), default=-1) + 1
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             before: ignore this version and later ones, as a repeated attempt at it must.
-            among: a stored table of some of the key columns; only matching rows are returned.
+            among: a stored table of distinct values of some of the key columns. Only matching rows
+                are returned, and the parts of files outside their range are skipped.
         """
-        snapshot, changes = self._live(before)
-        rows = self._scan(snapshot, among)
-        if changes:
-            newest = top_per_group(self._scan(changes, among), self.keys, [F.desc("_version")], 1)
-            rows = self._overlay(rows, newest.drop("rank"))
-        return rows.drop("_version")
+        return self._merged(self._live(before), among)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows with distinct keys, as the given version."""
-        if version in self._folders():
+        if version < self.next_version():
             return
-        snapshot, changes = self._live(version)
-        is_snapshot = not snapshot or len(changes) >= CHANGES_PER_SNAPSHOT
-        if snapshot and is_snapshot:
-            rows = self._overlay(self.read(before=version), store(rows))
-        name = f"{version:010d}-{'snapshot' if is_snapshot else 'changes'}"
-        with publishing(self.spark, filesystem.join(self.path, name)) as draft:
+        span = 1
+        while (version + 1) % (span * FOLDERS_PER_MERGE) == 0:
+            span *= FOLDERS_PER_MERGE
+        first = version + 1 - span
+        if absorbed := self._live(before=version, since=first):
+            rows = store(self._overlay(self._merged(absorbed), store(rows))).orderBy(*self.keys)
+        folder = filesystem.join(self.path, f"{version:010d}-{first:010d}")
+        with publishing(self.spark, folder) as draft:
             rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(draft)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a repeated write need, for a retention job."""
+        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
+        return [folder for _, _, folder in self._folders() if folder not in needed]
+
+    def _merged(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
+        schema = f"{self.schema}, _version bigint"
+        in_range = _within_range(among) if folders and among is not None else None
+
+        def scan(some: list[str]) -> DataFrame:
+            rows = read_folders(self.spark, some, schema)
+            if in_range is None:
+                return rows
+            if len(among.columns) < len(self.keys):
+                return lookup(rows.where(in_range), among, among.columns, "left_semi")
+            return rows.where(in_range).join(among, among.columns, "left_semi")
+
+        # The oldest folder holds most rows, and is spared the sort that finds the newest ones.
+        rows = scan(folders[:1])
+        if len(folders) > 1:
+            changes = scan(folders[1:])
+            if len(folders) > 2:
+                changes = top_per_group(changes, self.keys, [F.desc("_version")], 1).drop("rank")
+            rows = self._overlay(rows, changes)
+        return rows.drop("_version")
+
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, list(self.keys), "left_anti").unionByName(newer)
 
-    def _scan(self, folders: list[str], among: DataFrame | None) -> DataFrame:
-        rows = read_folders(self.spark, folders, f"{self.schema}, _version bigint")
-        if among is None:
-            return rows
-        wanted = F.broadcast(among) if fits_broadcast(among) else among
-        return rows.join(wanted, among.columns, "left_semi")
-
-    def _folders(self) -> dict[int, str]:
+    def _folders(self) -> list[tuple[int, int, str]]:
+        """The last version, first version and path of each folder, oldest first."""
         names = filesystem.list_names(self.spark, self.path)
-        return {int(name.partition("-")[0]): filesystem.join(self.path, name) for name in names}
-
-    def _live(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        snapshot, changes = [], []
-        for version, folder in self._folders().items():
-            if before is not None and version >= before:
-                break
-            if folder.endswith("snapshot"):
-                snapshot, changes = [folder], []
-            else:
-                changes.append(folder)
-        return snapshot, changes
+        return [(*map(int, name.split("-")), filesystem.join(self.path, name)) for name in names]
+
+    def _live(self, before: int | None = None, since: int = 0) -> list[str]:
+        """The fewest folders that cover the versions from ``since`` on, oldest first."""
+        live = []
+        for last, first, folder in reversed(self._folders()):
+            if since <= last and (before is None or last < before):
+                live.insert(0, folder)
+                before = first
+        return live
+
+
+def _within_range(values: DataFrame) -> Column:
+    """A test, simple enough for a scan to skip by, that every one of these rows passes."""
+    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in values.columns]
+    (found,) = values.agg(*ranges).toArrow().to_pylist()
+    return reduce(and_, [F.col(name).between(*ends) for name, ends in found.items()])

@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 from gleanery.sources import filesystem
 
+# Without dictionaries, Snappy shrinks even a table of copies only about twentyfold. The size of a
+# stored table on disk therefore bounds its size in memory, which decides what is broadcast.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -69,8 +77,8 @@ def store(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
 
 def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -81,20 +81,18 @@ class PostArchive(StreamJob):
     def start(self, deliveries: DataFrame) -> StreamingQuery:
         """Start or resume the job."""
 
-        def apply(rows: DataFrame, number: int) -> None:
-            archive = self._archive()
-            known = archive.read(before=number, among=rows.select("post_id"))
-            first = F.struct("first_received_at", "text", "lang", "created_at")
-            merged = (
-                known.unionByName(rows)
-                .groupBy("post_id")
-                .agg(
-                    F.min_by(first, "first_received_at").alias("first"),
-                    F.max("last_received_at").alias("last_received_at"),
-                    F.sum("deliveries").alias("deliveries"),
-                )
+        def merge(entries: DataFrame) -> DataFrame:
+            first = F.struct("text", "lang", "created_at", "first_received_at")
+            merged = entries.groupBy("post_id").agg(
+                F.min_by(first, "first_received_at").alias("first"),
+                F.max("last_received_at").alias("last_received_at"),
+                F.sum("deliveries").alias("deliveries"),
             )
-            archive.upsert(merged.select("*", "first.*").drop("first"), number)
+            return merged.select("post_id", "first.*", "last_received_at", "deliveries")
+
+        def apply(arrived: DataFrame, number: int) -> None:
+            known = self._archive().read(before=number, among=arrived.select("post_id"))
+            self._archive().upsert(merge(known.unionByName(arrived)) if number else arrived, number)
 
         entries = deliveries.selectExpr(
             "post_id",
@@ -105,7 +103,7 @@ class PostArchive(StreamJob):
             "received_at AS last_received_at",
             "1L AS deliveries",
         )
-        return self._run(entries, apply)
+        return self._run(entries, apply, prepare=merge)
 
     def table(self) -> DataFrame:
         """The archive so far."""

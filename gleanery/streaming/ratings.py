@@ -108,7 +108,7 @@ class PairSupport(StreamJob):
 
         def apply(rows: DataFrame, number: int) -> None:
             known = holdings.read(before=number, among=rows)
-            new = store(rows.distinct().join(known, key, "left_anti"))
+            new = store(rows.join(known, key, "left_anti")) if number else rows
             holdings.upsert(new, number)
 
             baskets = prune(affected(new, number), Thresholds(self.min_support, user_rows=2))
@@ -119,7 +119,7 @@ class PairSupport(StreamJob):
             by_pair = stored.unionByName(pairs).groupBy("item_a", "item_b")
             self._pairs().upsert(by_pair.agg(F.max("support").alias("support")), number)
 
-        return self._run(ratings.select(*key).dropna(), apply)
+        return self._run(ratings.select(*key).dropna(), apply, prepare=lambda rows: rows.distinct())
 
     def table(self) -> DataFrame:
         """The frequent pairs so far, with their ``support``."""
