@@ -46,6 +46,8 @@ def hashtags(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("(?<![^ ])#[^ ]+"), 0))
 
 
-def place_label(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
+def place_label(
+    latitude: Column | str = "latitude", longitude: Column | str = "longitude"
+) -> Column:
     """``"<latitude> <longitude>"``, or ``NO_PLACE`` if either is missing."""
     return F.coalesce(F.concat(latitude, F.lit(" "), longitude), F.lit(NO_PLACE))

@@ -1 +1 @@
-"""Batch jobs: entry points that read input paths and publish output paths."""
+"""Whole jobs: entry points that read input paths and publish output paths."""

@@ -1,33 +1,54 @@
-"""Building the lexicon, scoring archives of posts and training sentiment models."""
+"""Building the lexicon, scoring streams and archives of posts, and training sentiment models."""
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.numbers import utc_date
 from gleanery.functions.posts import TRACKED_PHRASES, place_label
 from gleanery.functions.sentiment import Vote, majority_vote
-from gleanery.operators.lexicons import build_lexicon
+from gleanery.operators.lexicons import build_lexicon, build_vocabulary
 from gleanery.operators.polarity_models import (
     PolarityModel,
     learn_emotion_lexicon,
     polarity_weights,
 )
 from gleanery.operators.posts import distinct_posts, score_texts
-from gleanery.sources.posts import read_word_lists
+from gleanery.sources.posts import read_post_stream, read_stop_words, read_word_lists
 from gleanery.sources.scratch import store
 from gleanery.sources.sinks import write_lines, write_partitions, write_table
+from gleanery.streaming.increments import DEFAULT_INTERVAL
+from gleanery.streaming.sentiment import TopicHistory
 
 
 def compile_lexicon(
     spark: SparkSession, word_lists: Mapping[str, str], output_path: str
 ) -> DataFrame:
-    """Turn raw word lists, given by name and path, into the table that ``read_vocabulary`` takes."""
+    """Turn raw word lists, by name and path, into the table that ``read_vocabulary`` takes."""
     return write_table(build_lexicon(read_word_lists(spark, word_lists)), output_path)
 
 
+def follow_topic(
+    spark: SparkSession,
+    source_path: str,
+    word_lists: Mapping[str, str],
+    stop_words_path: str,
+    output_path: str,
+    phrases: Sequence[str] = TRACKED_PHRASES,
+    vote: Vote = majority_vote,
+    interval: str | None = DEFAULT_INTERVAL,
+    file_format: str = "json",
+) -> StreamingQuery:
+    """Build the word lists once, then start or resume a ``TopicHistory`` on the posts that land."""
+    lexicon = build_lexicon(read_word_lists(spark, word_lists))
+    vocabulary = build_vocabulary(lexicon, read_stop_words(spark, stop_words_path))
+    deliveries = read_post_stream(spark, source_path, file_format)
+    return TopicHistory(spark, output_path, interval).start(deliveries, vocabulary, phrases, vote)
+
+
 def backfill(
     deliveries: DataFrame,
     vocabulary: DataFrame,

@@ -60,7 +60,7 @@ def lead_in_counts(
         .select("which", F.explode("terms").alias("term"))
         .groupBy("which", "term")
         .agg(F.count("*").alias("n")),
-        **{f"n{which}": F.expr(f"sum(IF(which = {which}, n, 0))") for which in range(len(lead_ins))},
+        **{f"n{at}": F.expr(f"sum(IF(which = {at}, n, 0))") for at in range(len(lead_ins))},
     )
     matches = F.lit([totals[f"n{which}"] or 0 for which in range(len(lead_ins))])
     return counts.select(
@@ -117,7 +117,7 @@ def phrase_emotions(counts: DataFrame, emotions: DataFrame) -> DataFrame:
         emotions: the stored result of ``term_emotions``.
 
     Returns:
-        ``emotion``, its ``n`` matches, their distinct ``word_count`` and the commonest ``top_word``.
+        ``emotion``, its ``n`` matches, their distinct ``word_count`` and their ``top_word``.
     """
     bare = F.regexp_extract("term", "[a-z](?:.*[a-z])?", 0).alias("term")
     words = counts.groupBy(bare).agg(F.sum("n").alias("n"))

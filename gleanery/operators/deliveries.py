@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_decimal, parse_unix_seconds
+from gleanery.operators.balance import row_counts
 from gleanery.operators.pruning import usable_ratings
 
 ACCEPTED = "ok"
+FAULTS = ("field_count", "no_id", "no_rating")
 RATING_KEY = ("user_id", "item_id")
 
 # A field is wrapped in quotes as a whole, or else runs to the next comma.
@@ -58,6 +60,30 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != ACCEPTED)
 
 
+def delivery_quality(parsed: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per file, its lines by status, to judge a delivery before it is merged.
+
+    Of the ``accepted`` lines, ``undated`` have no readable time, and ``revisions`` are for a user
+    and item that the ratings already have.
+    """
+    is_undated = parse_unix_seconds(F.col("ts")).isNull()
+    lines = parsed.withColumn("is_undated", is_undated)
+    lines = row_counts(lines, "file_name", "status", "is_undated", *RATING_KEY)
+    known = usable_ratings(ratings).selectExpr(*RATING_KEY, "true AS is_known").distinct()
+    is_accepted = F.col("status") == ACCEPTED
+    marked = lines.where(is_accepted).join(known, list(RATING_KEY), "left")
+    marked = marked.unionByName(lines.where(~is_accepted), allowMissingColumns=True)
+    kinds = {
+        "line_count": F.lit(True),
+        **{fault: F.col("status") == fault for fault in FAULTS},
+        "accepted": is_accepted,
+        "undated": is_accepted & F.col("is_undated"),
+        "revisions": F.col("is_known"),
+    }
+    counts = {name: F.when(kind, F.col("row_count")).otherwise(0) for name, kind in kinds.items()}
+    return marked.groupBy("file_name").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+
+
 def _versions(rows: DataFrame, was_stored: bool) -> DataFrame:
     rated_at = F.timestamp_seconds(parse_unix_seconds(F.col("ts")))
     stamped = rows.withColumns({"rated_at": rated_at, "was_stored": F.lit(was_stored)})

@@ -142,16 +142,3 @@ class MarkovTagger(WordTagger):
 
         ship_library()
         return decode(lowered_words)
-
-
-def retag_sentences(sentences: DataFrame, tagger: WordTagger) -> DataFrame:
-    """Each hand-tagged ``word`` with its ``position``, its ``tag`` and the ``predicted_tag``."""
-    placed = "transform(tokens, (token, at) -> struct(at + 1 AS position, token.word, token.tag))"
-    words = F.transform("tokens.word", lambda word: F.lower(word))
-    return (
-        spread(sentences)
-        .selectExpr("sentence_id", f"filter({placed}, token -> token.word IS NOT NULL) AS tokens")
-        .withColumn("predicted_tag", tagger.tags(words))
-        .selectExpr("sentence_id", "inline(arrays_zip(tokens, predicted_tag))")
-        .select("sentence_id", "tokens.*", "predicted_tag")
-    )

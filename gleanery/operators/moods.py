@@ -11,6 +11,7 @@ from gleanery.functions.sentiment import LEXICONS, VOTES, lexicon_columns
 from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.posts import score_texts, valid_tokens
+from gleanery.operators.summaries import summary_rows
 from gleanery.sources.scratch import store_measured
 
 SIGN_COLUMNS = tuple(f"{lexicon}_sign" for lexicon in LEXICONS)
@@ -38,6 +39,26 @@ def mood_by_topic_and_hour(scored: DataFrame, topics: Sequence[str]) -> DataFram
     return tally_votes(placed.where("topic IS NOT NULL"), "topic", "hour_start")
 
 
+def mood_shifts(hourly: DataFrame, hours: int = 24, min_z_score: float = 3.0) -> DataFrame:
+    """Compare each row of ``mood_by_topic_and_hour`` with its topic's preceding ``hours``.
+
+    ``z_score`` is the change in the mean vote in standard errors, null if the earlier posts all
+    agree, and ``is_shift`` marks a large one. An hour without earlier posts is left out.
+    """
+    by_time = Window.partitionBy("topic").orderBy(F.unix_seconds("hour_start"))
+    earlier = by_time.rangeBetween(-hours * HOUR_SECONDS, -1)
+    sums = {"posts": "post_count", "net": "positive - negative", "polar": "positive + negative"}
+    error = "sqrt((polar / posts - usual_vote * usual_vote) * (1 / post_count + 1 / posts))"
+    return (
+        hourly.withColumns({name: F.sum(F.expr(part)).over(earlier) for name, part in sums.items()})
+        .where("posts > 0")
+        .withColumn("usual_vote", F.expr("net / posts"))
+        .withColumn("z_score", F.expr(f"try_divide(mean_vote - usual_vote, {error})"))
+        .select("topic", "hour_start", "post_count", "mean_vote", "usual_vote", "z_score")
+        .withColumn("is_shift", F.coalesce(F.abs("z_score") >= min_z_score, F.lit(False)))
+    )
+
+
 def located_posts(posts: DataFrame) -> DataFrame:
     """The posts that lie on the globe, with their one-degree ``cell_lat`` and ``cell_lon``."""
     located = posts.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
@@ -95,18 +116,18 @@ def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         "post": matched.groupBy("post_id").agg(F.count("*").alias("tokens"), *hits),
     }
     rows = union_all([part.withColumn("unit", F.lit(unit)) for unit, part in units.items()])
-    summaries = [
-        f"""named_struct(
-            'lexicon', '{name}',
-            'term_count', count_if(unit = 'term' AND {name} > 0),
-            'terms_used', count_if(unit = 'used' AND {name} > 0),
-            'tokens_matched', coalesce(sum({name}) FILTER (WHERE unit = 'post'), 0),
-            'posts_matched', count_if(unit = 'post' AND {name} > 0),
-            'token_share', sum({name}) FILTER (WHERE unit = 'post') / sum(tokens)
-        )"""
+    coverages = [
+        {
+            "lexicon": f"'{name}'",
+            "term_count": f"count_if(unit = 'term' AND {name} > 0)",
+            "terms_used": f"count_if(unit = 'used' AND {name} > 0)",
+            "tokens_matched": f"coalesce(sum({name}) FILTER (WHERE unit = 'post'), 0)",
+            "posts_matched": f"count_if(unit = 'post' AND {name} > 0)",
+            "token_share": f"sum({name}) FILTER (WHERE unit = 'post') / sum(tokens)",
+        }
         for name in LEXICONS
     ]
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS lists").select(F.inline("lists"))
+    return summary_rows(rows, coverages)
 
 
 def unscored_terms(posts: DataFrame, vocabulary: DataFrame, min_posts: int = 5) -> DataFrame:

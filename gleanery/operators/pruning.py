@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import is_finite
 from gleanery.operators import balance, pairs
-from gleanery.operators.balance import lookup, row_counts
+from gleanery.operators.balance import lookup, row_counts, union_all
+from gleanery.operators.summaries import summary_rows
 from gleanery.sources.scratch import store, store_counted, store_measured
 
 # A user behind at least this share of all item pairs is worth keeping out of the pair counting.
@@ -185,7 +186,7 @@ def pruning_stages(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Rows, users and items at the stages ``input``, ``popular_items`` and ``active_users``."""
     rows = rows.select("user_id", "item_id")
     is_popular = F.expr(f"item_id IS NOT NULL AND row_count >= {thresholds.item_rows}")
-    is_active = F.expr(f"user_id IS NOT NULL AND popular_rows >= {thresholds.user_rows}")
+    is_active = f"user_id IS NOT NULL AND popular_rows >= {thresholds.user_rows}"
     items, item_counts = store_measured(
         row_counts(rows, "item_id"), input=F.count("item_id"), popular=F.count_if(is_popular)
     )
@@ -199,21 +200,20 @@ def pruning_stages(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     active = users.where(is_active).select("user_id")
     kept = lookup(marked.where("is_popular"), active, "user_id", "left_semi", loads=users)
 
-    def stage(name: str, user_rows: Column, item_count: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("stage"),
-            F.coalesce(F.sum(user_rows), F.lit(0)).alias("row_count"),
-            F.count(F.when(user_rows > 0, F.col("user_id"))).alias("user_count"),
-            item_count.cast("bigint").alias("item_count"),
-        )
-
-    stages = F.array(
-        stage("input", F.col("row_count"), F.lit(item_counts["input"])),
-        stage("popular_items", F.col("popular_rows"), F.lit(item_counts["popular"])),
-        stage("active_users", F.when(is_active, F.col("popular_rows")), F.count("item_id")),
-    )
-    ids = balance.union_all([users, kept.select("item_id").distinct()])
-    return ids.agg(stages.alias("stages")).select(F.inline("stages"))
+    stages = [
+        {
+            "stage": f"'{stage}'",
+            "row_count": f"coalesce(sum({user_rows}), 0)",
+            "user_count": f"count(user_id) FILTER (WHERE {user_rows} > 0)",
+            "item_count": item_count,
+        }
+        for stage, user_rows, item_count in [
+            ("input", "row_count", f"{item_counts['input']}L"),
+            ("popular_items", "popular_rows", f"{item_counts['popular']}L"),
+            ("active_users", f"IF({is_active}, popular_rows, 0)", "count(item_id)"),
+        ]
+    ]
+    return summary_rows(union_all([users, kept.select("item_id").distinct()]), stages)
 
 
 def interaction_core(rows: DataFrame, thresholds: Thresholds = BASKET_THRESHOLDS) -> DataFrame:

@@ -55,7 +55,7 @@ class RatingMatrix:
 
     @cached_property
     def centered(self) -> DataFrame:
-        """The cells with the item's mean taken out, as ``centered``, and at length 1, ``scaled``."""
+        """The cells less the item's mean, as ``centered``, and at length 1, as ``scaled``."""
         moments = self.items.select("item_code", "mean_rating", "norm")
         return lookup(self.cells, moments, "item_code", loads=self.items).selectExpr(
             "item_id",

@@ -1,4 +1,4 @@
-"""Item-to-item collaborative filtering: predictions, recommendations and their error."""
+"""Item-to-item collaborative filtering: predicted ratings and recommendations."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -152,26 +152,3 @@ def predict_held_out(
     chosen = neighborhood.choose(lookup(candidates, similar, ["left", "right"]))
     predicted = chosen.groupBy("target_id", "user_id").agg(F.expr(f"{_WEIGHTED_MEAN} AS predicted"))
     return predicted.drop("target_id")
-
-
-def holdout_error(training: RatingMatrix, held_out: DataFrame) -> DataFrame:
-    """``rmse`` and ``mae`` on the held-out cells of the neighbor method and of two baselines."""
-    global_mean = training.cells.agg(F.avg("rating")).first()[0]
-    item_means = training.items.selectExpr("item_id", "mean_rating AS item_mean")
-    by_neighbors = predict_held_out(training, held_out).withColumnRenamed("predicted", "neighbors")
-    guesses = (
-        lookup(held_out, item_means, "item_id", "left", loads=training.items)
-        .join(by_neighbors, "user_id", "left")
-        .withColumn("global_mean", F.lit(global_mean).cast("double"))
-    )
-    methods = [
-        f"""named_struct(
-            'method', '{method}',
-            'held_out', count(*),
-            'predicted', count({method}),
-            'rmse', sqrt(avg(pow({method} - rating, 2))),
-            'mae', avg(abs({method} - rating))
-        )"""
-        for method in ("neighbors", "item_mean", "global_mean")
-    ]
-    return guesses.selectExpr(f"array({', '.join(methods)}) AS methods").select(F.inline("methods"))

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.numbers import parse_unix_seconds, rounded_ratio
+from gleanery.functions.numbers import DAY_SECONDS, parse_unix_seconds, rounded_ratio
 from gleanery.functions.rules import confidence, interest
 from gleanery.operators.balance import expand_by_key, lookup, union_all
 from gleanery.operators.itemsets import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.pruning import Interactions
+from gleanery.operators.summaries import summary_rows
 from gleanery.sources.scratch import store, store_measured
 
 MIN_CONFIDENCE = 0.05
@@ -79,6 +80,28 @@ def association_rules(
     return filter_rules(rules, min_confidence, min_interest)
 
 
+def productive_rules(mined: Itemsets) -> DataFrame:
+    """The strong rules that are more confident than every simpler rule for the same consequent.
+
+    ``improvement`` is the margin over the best of those, after Bayardo, Agrawal and Gunopulos
+    (1999), and ``lift`` the ratio of the confidence to the consequent's share of all baskets.
+    """
+    rules = store(score_rules(mined.with_singles(), mined.baskets.user_count, mined.sizes))
+    proper_subsets = """transform(
+        sequence(0, shiftleft(1, size(antecedent)) - 2),
+        chosen -> filter(antecedent, (item, at) -> bit_get(chosen, at) = 1)
+    )"""
+    parts = filter_rules(rules).selectExpr("*", f"explode({proper_subsets}) AS part")
+    simpler = rules.selectExpr("antecedent AS part", "consequent", "confidence AS rival")
+    return (
+        lookup(parts, simpler, ["part", "consequent"], "left")
+        .groupBy(*rules.columns)
+        .agg(F.expr("least(interest, confidence - max(rival)) AS improvement"))
+        .where(_exceeds("improvement", 0))
+        .withColumn("lift", F.expr("confidence / (confidence - interest)"))
+    )
+
+
 def threshold_sweep(
     baskets: Interactions,
     supports: Sequence[int],
@@ -88,26 +111,24 @@ def threshold_sweep(
 ) -> DataFrame:
     """Count the sets of ``size`` and their rules under each pair of thresholds, mining once."""
     mined = mine(baskets, min(supports), size)
+    is_interesting = _exceeds("interest", min_interest)
     rules = score_rules(mined.with_singles(), baskets.user_count, [size]).select(
         "support",
-        rounded_ratio(F.col("confidence")).alias("confidence"),
-        _exceeds("interest", min_interest).alias("is_interesting"),
+        F.when(is_interesting, rounded_ratio(F.col("confidence"))).alias("confidence"),
         # Exactly one rule of each set has the set's lowest item as its consequent.
         F.expr("consequent < antecedent[0] AS stands_for_set"),
     )
     settings = [
-        f"""named_struct(
-            'min_support', {support:d},
-            'min_confidence_pct', {percent:d},
-            'itemset_count', count_if(support >= {support} AND stands_for_set),
-            'rule_count',
-            count_if(support >= {support} AND confidence > {percent} / 100 AND is_interesting)
-        )"""
+        {
+            "min_support": f"{support:d}",
+            "min_confidence_pct": f"{percent:d}",
+            "itemset_count": f"count_if(support >= {support} AND stands_for_set)",
+            "rule_count": f"count_if(support >= {support} AND confidence > {percent} / 100)",
+        }
         for support in supports
         for percent in confidence_percents
     ]
-    counts = rules.selectExpr(f"array({', '.join(settings)}) AS settings")
-    return counts.select(F.inline("settings"))
+    return summary_rows(rules, settings)
 
 
 def recommend_by_rules(mined: Itemsets, limit: int = 5) -> DataFrame:
@@ -182,3 +203,25 @@ def holdout_check(
         "late_support",
         confidence("late_support", "late_matches").alias("late_confidence"),
     )
+
+
+def pair_order(baskets: Interactions, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """For each frequent pair, how many of its holders rated ``item_a`` or ``item_b`` first.
+
+    Rules say what goes together; this says what to offer next. A user's earliest readable ``ts``
+    for each item counts, and ``mean_gap_days`` is negative if ``item_b`` tends to lead.
+    """
+    baskets.require_id_order("ordering pairs")
+    rated = F.min(parse_unix_seconds(F.col("ts"))).alias("rated")
+    times = store(baskets.rows.groupBy("user_id", "item_code", "item_id").agg(rated))
+    holders = mine(baskets, min_support, max_size=2).holders()
+    holders = holders.selectExpr("user_id", "codes[0] AS a", "codes[1] AS b")
+    for end in ("a", "b"):
+        timed = times.toDF("user_id", end, f"item_{end}", f"rated_{end}")
+        holders = holders.join(timed, ["user_id", end])
+    return holders.groupBy("item_a", "item_b").agg(
+        F.expr("count(*) AS support"),
+        F.expr("count_if(rated_a < rated_b) AS a_first"),
+        F.expr("count_if(rated_b < rated_a) AS b_first"),
+        F.expr(f"avg(rated_b - rated_a) / {DAY_SECONDS} AS mean_gap_days"),
+    )

@@ -143,6 +143,35 @@ def tag_tokens(lines: DataFrame, tagger: AnyTagger) -> DataFrame:
     return placed.select(*others, (F.col("place") + 1).alias("position"), "entry.*")
 
 
+def retag_sentences(sentences: DataFrame, tagger: WordTagger) -> DataFrame:
+    """Each hand-tagged ``word`` with its ``position``, its ``tag`` and the ``predicted_tag``."""
+    placed = "transform(tokens, (token, at) -> struct(at + 1 AS position, token.word, token.tag))"
+    words = F.transform("tokens.word", lambda word: F.lower(word))
+    return (
+        spread(sentences)
+        .selectExpr("sentence_id", f"filter({placed}, token -> token.word IS NOT NULL) AS tokens")
+        .withColumn("predicted_tag", tagger.tags(words))
+        .selectExpr("sentence_id", "inline(arrays_zip(tokens, predicted_tag))")
+        .select("sentence_id", "tokens.*", "predicted_tag")
+    )
+
+
+def accuracy_by_tag(retagged: DataFrame) -> DataFrame:
+    """``precision`` and ``recall`` of each ``tag``, over the hand-tagged ``retag_sentences``."""
+    sides = retagged.where("tag IS NOT NULL").selectExpr(
+        "stack(2, tag, true, predicted_tag, false) AS (tag, is_by_hand)",
+        "tag = predicted_tag AS agrees",
+    )
+    counts = sides.groupBy("tag").agg(
+        F.expr("count_if(is_by_hand) AS expected"),
+        F.expr("count_if(NOT is_by_hand) AS predicted"),
+        F.expr("count_if(is_by_hand AND agrees) AS correct"),
+    )
+    return counts.selectExpr(
+        "*", "try_divide(correct, predicted) AS precision", "try_divide(correct, expected) recall"
+    )
+
+
 def opinion_phrases(
     reviews: DataFrame, tagger: AnyTagger, lexicon: DataFrame, min_count: int = 2
 ) -> DataFrame:

@@ -3,3 +3,15 @@
 Every query takes ``(spark, data_dir)`` and returns a DataFrame. The ``*_sql`` module beside each
 group of queries states the same results in plain DuckDB SQL, and the tests compare the two.
 """
+
+QUERY_GROUPS = (
+    "ratings",
+    "baskets",
+    "recommender",
+    "sentiment",
+    "streams",
+    "text",
+    "tagging",
+    "custom_steps",
+    "matrix",
+)

@@ -21,8 +21,8 @@ def _baskets(spark: SparkSession, data_dir: str, in_id_order: bool = False) -> I
     return prune(held, in_id_order=in_id_order)
 
 
-def _timed_baskets(spark: SparkSession, data_dir: str) -> Interactions:
-    return prune(read_table(spark, data_dir, "ratings").drop("rating"))
+def _timed_baskets(spark: SparkSession, data_dir: str, in_id_order: bool = False) -> Interactions:
+    return prune(read_table(spark, data_dir, "ratings").drop("rating"), in_id_order=in_id_order)
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,16 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.association_rules(itemsets.mine(_baskets(spark, data_dir)), sizes=(2, 3, 4))
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strong rules in which every item on the left earns its place."""
+    return rules.productive_rules(itemsets.mine(_baskets(spark, data_dir)))
+
+
+def pair_rating_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which item of each frequent pair its holders tend to rate first."""
+    return rules.pair_order(_timed_baskets(spark, data_dir, in_id_order=True))
+
+
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five items per user that the rules suggest and the user lacks."""
     return rules.recommend_by_rules(itemsets.mine(_baskets(spark, data_dir)))

@@ -105,7 +105,9 @@ held AS (
     FROM (SELECT DISTINCT user_id, item_id FROM kept)
 )
 SELECT a.item_id,
-       row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id)::INTEGER AS rank,
+       row_number() OVER (
+           PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id
+       )::INTEGER AS rank,
        b.item_id AS other_item_id, count(*) AS together, count(*) / a.support AS confidence
 FROM held a JOIN held b ON a.user_id = b.user_id AND a.item_id <> b.item_id
 GROUP BY a.item_id, a.support, b.item_id
@@ -132,6 +134,27 @@ FROM reached GROUP BY item_id
 
 ASSOCIATION_RULES = f"{MINED}, {SCORED_RULES} SELECT * FROM rules"
 
+PRODUCTIVE_RULES = f"""
+{MINED}, {SCORED_RULES}
+SELECT rules.*, least(rules.interest, rules.confidence - max(simpler.confidence)) AS improvement,
+       rules.confidence / (rules.confidence - rules.interest) AS lift
+FROM rules LEFT JOIN scored_rules AS simpler
+  ON simpler.consequent = rules.consequent AND simpler.antecedent <> rules.antecedent
+ AND list_has_all(rules.antecedent, simpler.antecedent)
+GROUP BY 1, 2, 3, 4, 5 HAVING round(improvement, 12) > 0
+"""
+
+PAIR_RATING_ORDER = f"""
+WITH {pruning()},
+held AS (SELECT user_id, item_id, min({unix_seconds("ts")}) AS rated FROM kept GROUP BY ALL)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS support,
+       count(*) FILTER (a.rated < b.rated) AS a_first,
+       count(*) FILTER (b.rated < a.rated) AS b_first,
+       avg(b.rated - a.rated) / 86400 AS mean_gap_days
+FROM held a JOIN held b ON a.user_id = b.user_id AND a.item_id < b.item_id
+GROUP BY 1, 2 HAVING support >= 10
+"""
+
 RULE_RECOMMENDATIONS = f"""
 {MINED}, {SCORED_RULES},
 fired AS (

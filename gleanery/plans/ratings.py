@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.jobs.deliveries import CurrentRatings
-from gleanery.operators import profiling, pruning
+from gleanery.operators import deliveries, profiling, pruning
 from gleanery.operators.balance import union_all
 from gleanery.sources.scratch import scratch_path
 from gleanery.sources.tables import read_table
@@ -47,6 +47,12 @@ def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.activity_quantiles(read_table(spark, data_dir, "ratings"), ACTIVITY_PERMILLES)
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file holds: faults by kind, undated lines and revised ratings."""
+    parsed = deliveries.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    return deliveries.delivery_quality(parsed, read_table(spark, data_dir, "ratings"))
+
+
 def merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rating of each user and item once the deliveries are upserted into the ratings."""
     current = CurrentRatings(spark, scratch_path(spark, "current-ratings"))

@@ -95,6 +95,19 @@ RATINGS_AND_DELIVERIES = f"""(
     SELECT user_id, item_id, rating, ts FROM {DELIVERED_RATINGS}
 )"""
 
+DELIVERY_QUALITY = f"""
+SELECT file_name, count(*) AS line_count, count(*) FILTER (status = 'field_count') AS field_count,
+       count(*) FILTER (status = 'no_id') AS no_id,
+       count(*) FILTER (status = 'no_rating') AS no_rating,
+       count(*) FILTER (status = 'ok') AS accepted,
+       count(*) FILTER (status = 'ok' AND {unix_seconds("ts")} IS NULL) AS undated,
+       count(is_known) FILTER (status = 'ok') AS revisions
+FROM ({PARSED_RATING_LINES})
+LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS is_known FROM {FINITE_RATINGS})
+    USING (user_id, item_id)
+GROUP BY file_name
+"""
+
 MERGED_RATINGS = f"""
 WITH versions AS (
     SELECT *, false AS is_delivered FROM {FINITE_RATINGS}

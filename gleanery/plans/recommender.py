@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import recommender as jobs
-from gleanery.operators import factors, recommend, similarity
+from gleanery.operators import evaluation, factors, recommend, similarity
 from gleanery.operators.rating_matrix import (
     RatingMatrix,
     hold_out_latest,
@@ -47,6 +47,12 @@ def target_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.item_similarity(matrix, matrix.most_rated(), every_item=True)
 
 
+def unrated_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audience still open to each of the twenty most rated items."""
+    matrix = _matrix(spark, data_dir)
+    return recommend.unrated_users(matrix, matrix.most_rated(TARGET_COUNT))
+
+
 def prediction_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items behind each user's predicted rating of the most rated item."""
     matrix = _matrix(spark, data_dir)
@@ -67,7 +73,7 @@ def item_neighbor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_neighbors_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-to-item model once the deliveries are added, with each neighbor's former rank."""
     lines = read_table(spark, data_dir, "rating_lines")
-    return jobs.refresh_neighbors(_ratings(spark, data_dir), lines, scratch_path(spark, "neighbors"))
+    return jobs.refresh_neighbors(_ratings(spark, data_dir), lines, scratch_path(spark, "model"))
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,12 @@ def user_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the neighbor method on each user's latest rating, beside two baselines."""
-    return recommend.holdout_error(*hold_out_latest(_ratings(spark, data_dir)))
+    return evaluation.holdout_error(*hold_out_latest(_ratings(spark, data_dir)))
+
+
+def recommender_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often ten recommendations include the item that the user rated next."""
+    return evaluation.hit_rates(*hold_out_latest(_ratings(spark, data_dir)))
 
 
 def factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,9 +72,7 @@ def predicting(target_count: int = 1, size: int = 50, direction: str = "DESC") -
     {_neighbors(size, direction)}"""
 
 
-def _neighbor_table(source: str) -> str:
-    return f"""
-    WITH {_averaging(source)}, {_similarities()}
+_TOP_NEIGHBORS = """
     SELECT target_id AS item_id,
            row_number() OVER (
                PARTITION BY target_id ORDER BY similarity DESC, pair.item_id
@@ -83,6 +81,30 @@ def _neighbor_table(source: str) -> str:
     FROM similarities AS pair WHERE similarity > 0 AND pair.item_id <> target_id
     QUALIFY rank <= 50"""
 
+_TOP_RECOMMENDATIONS = f"""
+    SELECT user_id,
+           row_number() OVER (
+               PARTITION BY user_id ORDER BY round(rating, 9) DESC, round(weight, 9) DESC, item_id
+           )::INTEGER AS rank,
+           item_id, rating, weight
+    FROM (
+        SELECT user_id, neighbor_id AS item_id, sum(similarity) AS weight,
+               sum(similarity * rating) / sum(similarity) AS rating
+        FROM cells JOIN ({_TOP_NEIGHBORS}) USING (item_id)
+        GROUP BY user_id, neighbor_id
+    )
+    ANTI JOIN cells USING (user_id, item_id)
+    QUALIFY rank <= 10"""
+
+_HOLDOUT = f"""
+    WITH {_averaging()},
+    split AS MATERIALIZED (
+        SELECT *, 1 = row_number() OVER (
+            PARTITION BY user_id ORDER BY rated DESC NULLS LAST, item_id DESC
+        ) AS is_held_out
+        FROM averaged
+    ),
+    {_similarities("(SELECT * FROM split WHERE NOT is_held_out)")}"""
 
 _MATRIX = f"WITH {_averaging()}, {_similarities()}"
 
@@ -113,6 +135,8 @@ FROM (SELECT DISTINCT item_id, target_id FROM cells, targets)
 LEFT JOIN similarities USING (item_id, target_id)
 """
 
+UNRATED_TARGET_USERS = f"{predicting(target_count=20)} SELECT * FROM wanted"
+
 PREDICTION_NEIGHBORS = f"{predicting()} SELECT * EXCLUDE (target_id) FROM neighbors"
 
 MULTI_TARGET_PREDICTIONS = f"""
@@ -120,11 +144,13 @@ MULTI_TARGET_PREDICTIONS = f"""
 SELECT target_id AS item_id, user_id, coalesce(predicted, 0) AS rating, neighbors FROM predictions
 """
 
-ITEM_NEIGHBOR_TABLE = _neighbor_table("ratings")
+ITEM_NEIGHBOR_TABLE = _MATRIX + _TOP_NEIGHBORS
 
 ITEM_NEIGHBORS_AFTER_DELIVERY = f"""
 WITH earlier AS MATERIALIZED ({ITEM_NEIGHBOR_TABLE}),
-later AS MATERIALIZED ({_neighbor_table(RATINGS_AND_DELIVERIES)})
+later AS MATERIALIZED (
+    WITH {_averaging(RATINGS_AND_DELIVERIES)}, {_similarities()} {_TOP_NEIGHBORS}
+)
 SELECT item_id, later.rank, neighbor_id, later.similarity, earlier.rank AS rank_before
 FROM later LEFT JOIN earlier USING (item_id, neighbor_id)
 """
@@ -135,32 +161,31 @@ SELECT target_id AS item_a, item_id AS item_b, similarity
 FROM similarities WHERE target_id < item_id AND similarity >= 0.5
 """
 
-USER_TOP_RECOMMENDATIONS = f"""
-WITH {_averaging()},
-nominated AS (
-    SELECT user_id, neighbor_id AS item_id, sum(similarity * rating) / sum(similarity) AS rating,
-           sum(similarity) AS weight
-    FROM averaged JOIN ({ITEM_NEIGHBOR_TABLE}) USING (item_id)
-    GROUP BY user_id, neighbor_id
+USER_TOP_RECOMMENDATIONS = _MATRIX + _TOP_RECOMMENDATIONS
+
+RECOMMENDER_HIT_RATE = f"""
+{_HOLDOUT},
+offers AS (
+    SELECT * FROM (SELECT user_id FROM split WHERE is_held_out),
+                  (SELECT item_id, count(*) AS raters FROM cells GROUP BY item_id)
+),
+lists AS (
+    SELECT 'neighbors' AS method, user_id, item_id, rank FROM ({_TOP_RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'best_sellers', user_id, item_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, item_id) AS rank
+    FROM offers ANTI JOIN cells USING (user_id, item_id) QUALIFY rank <= 10
 )
-SELECT user_id,
-       row_number() OVER (
-           PARTITION BY user_id ORDER BY round(rating, 9) DESC, round(weight, 9) DESC, item_id
-       )::INTEGER AS rank,
-       item_id, rating, weight
-FROM nominated ANTI JOIN averaged USING (user_id, item_id)
-QUALIFY rank <= 10
+SELECT method, count(user_id) AS users, count(rank) AS hits, hits / nullif(users, 0) AS hit_rate,
+       coalesce(sum(1 / rank), 0) / nullif(users, 0) AS mrr
+FROM (VALUES ('neighbors'), ('best_sellers')) AS methods(method)
+LEFT JOIN split ON is_held_out
+LEFT JOIN lists USING (method, user_id, item_id)
+GROUP BY method
 """
 
 RECOMMENDER_HOLDOUT_ERROR = f"""
-WITH {_averaging()},
-split AS MATERIALIZED (
-    SELECT *, 1 = row_number() OVER (
-        PARTITION BY user_id ORDER BY rated DESC NULLS LAST, item_id DESC
-    ) AS is_held_out
-    FROM averaged
-),
-{_similarities("(SELECT * FROM split WHERE NOT is_held_out)")},
+{_HOLDOUT},
 wanted AS (SELECT item_id AS target_id, user_id, rating AS truth FROM split WHERE is_held_out),
 {_neighbors()},
 guesses AS (

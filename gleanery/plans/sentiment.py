@@ -18,37 +18,19 @@ from gleanery.operators.posts import (
     valid_tokens,
 )
 from gleanery.operators.pruning import Thresholds, prune
+from gleanery.plans.inputs import (
+    is_held_out,
+    load_emotions,
+    load_lexicon,
+    load_stop_words,
+    load_vocabulary,
+)
 from gleanery.sources.scratch import scratch_path, store, store_counted
 from gleanery.sources.tables import read_table
 
 TOPICS = ("crystal palace", "velmora rovers", "drusket town")
 # A set of words is frequent if one post in this many uses it.
 POSTS_PER_TERM_SET = 500
-# One text in this many is held out. Its length decides, so that copies stay together.
-HOLDOUT_FOLDS = 5
-
-
-def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored stop words of the folder."""
-    return store(lexicons.stop_words(read_table(spark, data_dir, "stopword_lines")))
-
-
-def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores of the folder's word lists."""
-    return store(lexicons.build_lexicon(read_table(spark, data_dir, "lexicon_lines")))
-
-
-def load_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored emotions of each term."""
-    return store(lexicons.term_emotions(read_table(spark, data_dir, "lexicon_lines")))
-
-
-def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring table for the folder's word lists and stop words."""
-    return lexicons.build_vocabulary(
-        lexicons.build_lexicon(read_table(spark, data_dir, "lexicon_lines")),
-        lexicons.stop_words(read_table(spark, data_dir, "stopword_lines")),
-    )
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +98,11 @@ def topic_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return moods.mood_by_topic_and_hour(_score(posts, data_dir), TOPICS)
 
 
+def topic_mood_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each topic's mood in each hour departs from that of the day before."""
+    return moods.mood_shifts(topic_sentiment_by_hour(spark, data_dir))
+
+
 def sentiment_by_map_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of located posts on a one-degree grid."""
     scored = _score(moods.located_posts(_posts(spark, data_dir)), data_dir)
@@ -167,7 +154,7 @@ def learned_review_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts for the unlabelled and the held-out reviews, from a model saved from the rest."""
     reviews = read_table(spark, data_dir, "review_lines").where("text IS NOT NULL")
     has_label = F.coalesce(F.col("label").isin(*polarity_models.LABELS), F.lit(False))
-    trains = has_label & (F.length("text") % HOLDOUT_FOLDS != 0)
+    trains = has_label & ~is_held_out("text")
     model = jobs.train_polarity(reviews.where(trains), scratch_path(spark, "polarity"))
     return model.predict(reviews.where(~trains), "line_id", "label")
 

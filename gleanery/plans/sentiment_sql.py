@@ -65,7 +65,8 @@ WORD_LISTS = f"""
 
 ORIGINAL_POSTS = f"""(
     SELECT post_id AS id, * FROM (
-        SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
+        SELECT * FROM posts
+        QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
     )
     WHERE {IS_ORIGINAL}
 )"""
@@ -176,6 +177,24 @@ WHERE contains(lower(text), topic) AND created_at IS NOT NULL
 GROUP BY 1, 2
 """
 
+TOPIC_MOOD_SHIFTS = f"""
+WITH hourly AS MATERIALIZED ({TOPIC_SENTIMENT_BY_HOUR}),
+compared AS (
+    SELECT this.topic, this.hour_start, this.post_count, this.mean_vote,
+           sum(past.post_count) AS posts, sum(past.positive - past.negative) / posts AS usual_vote,
+           sum(past.positive + past.negative) / posts - usual_vote * usual_vote AS variance
+    FROM hourly AS this JOIN hourly AS past
+      ON past.topic = this.topic AND past.hour_start < this.hour_start
+     AND past.hour_start >= this.hour_start - INTERVAL 24 HOUR
+    GROUP BY 1, 2, 3, 4
+)
+SELECT topic, hour_start, post_count, mean_vote, usual_vote,
+       (mean_vote - usual_vote) / nullif(sqrt(variance * (1 / post_count + 1 / posts)), 0)
+           AS z_score,
+       coalesce(abs(z_score) >= 3, false) AS is_shift
+FROM compared
+"""
+
 SENTIMENT_BY_MAP_CELL = f"""
 {scoring()}
 SELECT floor(latitude)::INTEGER AS cell_lat, floor(longitude)::INTEGER AS cell_lon, {_TALLY}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions.sentiment import Vote, hashtag_vote, majority_vote
-from gleanery.plans.sentiment import load_stop_words, load_vocabulary
+from gleanery.plans.inputs import load_stop_words, load_vocabulary
 from gleanery.sources.scratch import scratch_path
 from gleanery.sources.tables import stream_table
 from gleanery.streaming.crawl import PhraseCounts
@@ -20,21 +20,26 @@ def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, data_dir, name, maxBytesPerTrigger=str(increment_bytes))
 
 
-def _topic_history(spark: SparkSession, data_dir: str, vote: Vote) -> DataFrame:
+def _followed_topic(spark: SparkSession, data_dir: str, vote: Vote) -> TopicHistory:
     job = TopicHistory(spark, scratch_path(spark, "topic"), interval=None)
     vocabulary = load_vocabulary(spark, data_dir)
     job.start(_replay(spark, data_dir, "posts"), vocabulary, vote=vote).awaitTermination()
-    return job.history()
+    return job
 
 
 def topic_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's distinct posts on the tracked topic, scored by a majority of the lexicons."""
-    return _topic_history(spark, data_dir, majority_vote)
+    return _followed_topic(spark, data_dir, majority_vote).history()
 
 
 def topic_history_by_hashtag_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's history when only the hashtag lexicon can turn a post negative."""
-    return _topic_history(spark, data_dir, hashtag_vote)
+    return _followed_topic(spark, data_dir, hashtag_vote).history()
+
+
+def scored_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log behind the topic's history: every scored delivery, repeats included."""
+    return _followed_topic(spark, data_dir, majority_vote).scored()
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +52,16 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's mood in sliding windows of writing time, with late posts counted apart."""
     job = MoodWindows(spark, scratch_path(spark, "windows"), interval=None)
-    job.start(_replay(spark, data_dir, "posts"), load_vocabulary(spark, data_dir)).awaitTermination()
+    vocabulary = load_vocabulary(spark, data_dir)
+    job.start(_replay(spark, data_dir, "posts"), vocabulary).awaitTermination()
     return job.table()
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten most used words."""
     job = TrendingTerms(spark, scratch_path(spark, "trends"), interval=None)
-    job.start(_replay(spark, data_dir, "posts"), load_stop_words(spark, data_dir)).awaitTermination()
+    stops = load_stop_words(spark, data_dir)
+    job.start(_replay(spark, data_dir, "posts"), stops).awaitTermination()
     return job.table()
 
 

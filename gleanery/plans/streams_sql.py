@@ -15,16 +15,18 @@ _BATCH_START = floor_time("received_at", 10)
 _TOPIC_TEXTS = f"(SELECT DISTINCT text AS id, text FROM posts WHERE {IS_ON_TOPIC})"
 
 
-def _topic_history(vote: str) -> str:
+def _scored_deliveries(vote: str) -> str:
     return f"""
     {scoring(_TOPIC_TEXTS)}
-    SELECT DISTINCT {_BATCH_START} AS batch_start, text AS tweet, {PLACE} AS place, {vote} AS ratings
+    SELECT {_BATCH_START} AS batch_start, text AS tweet, {PLACE} AS place, {vote} AS ratings
     FROM posts JOIN scored USING (text) WHERE {IS_ON_TOPIC}"""
 
 
-TOPIC_HISTORY = _topic_history(MAJORITY_VOTE)
+SCORED_DELIVERIES = _scored_deliveries(MAJORITY_VOTE)
 
-TOPIC_HISTORY_BY_HASHTAG_VOTE = _topic_history(HASHTAG_VOTE)
+TOPIC_HISTORY = f"SELECT DISTINCT * FROM ({SCORED_DELIVERIES})"
+
+TOPIC_HISTORY_BY_HASHTAG_VOTE = f"SELECT DISTINCT * FROM ({_scored_deliveries(HASHTAG_VOTE)})"
 
 BATCH_COUNTS = f"""
 SELECT {_BATCH_START} AS batch_start, count(*) AS received, count(*) FILTER ({IS_ON_TOPIC}) AS kept,

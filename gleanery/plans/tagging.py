@@ -6,18 +6,13 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import split_words
 from gleanery.jobs.text import load_tagger, train_tagger
 from gleanery.operators import tagging
-from gleanery.operators.markov_tagger import MarkovTagger, retag_sentences
-from gleanery.plans.sentiment import HOLDOUT_FOLDS, load_lexicon
+from gleanery.operators.markov_tagger import MarkovTagger
+from gleanery.plans.inputs import is_held_out, load_lexicon, load_rule_tagger
 from gleanery.sources.scratch import scratch_path, store
 from gleanery.sources.sinks import write_counts, write_table
 from gleanery.sources.tables import read_table
 
 
-def load_rule_tagger(spark: SparkSession, data_dir: str) -> tagging.RuleTagger:
-    """The tagger that the folder's rules describe."""
-    return tagging.RuleTagger.from_table(read_table(spark, data_dir, "tag_rules"))
-
-
 def _trained_tagger(sentences: DataFrame) -> MarkovTagger:
     model_path = scratch_path(sentences.sparkSession, "tagger")
     train_tagger(sentences, model_path)
@@ -38,12 +33,19 @@ def opinion_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.opinion_phrases(reviews, tagger, load_lexicon(spark, data_dir))
 
 
+def rule_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rule tagger agrees with the hand-tagged sentences, tag by tag."""
+    sentences = read_table(spark, data_dir, "tagged_sentences")
+    retagged = tagging.retag_sentences(sentences, load_rule_tagger(spark, data_dir))
+    return tagging.accuracy_by_tag(retagged)
+
+
 def held_out_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out sentences' own tags beside those of a tagger trained on the others."""
     sentences = read_table(spark, data_dir, "tagged_sentences")
-    is_held_out = F.length(F.array_join("tokens.word", "")) % HOLDOUT_FOLDS == 0
-    tagger = _trained_tagger(sentences.where(~is_held_out))
-    return retag_sentences(sentences.where(is_held_out), tagger)
+    kept_back = is_held_out(F.array_join("tokens.word", ""))
+    tagger = _trained_tagger(sentences.where(~kept_back))
+    return tagging.retag_sentences(sentences.where(kept_back), tagger)
 
 
 def learned_tagged_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,41 @@
 from gleanery.plans.common_sql import words
 from gleanery.plans.sentiment_sql import WORD_LISTS
 
-TAGGED_REVIEW_TOKENS = f"""
-WITH tokens AS MATERIALIZED (
-    SELECT line_id, generate_subscripts(pieces, 1)::INTEGER AS position, unnest(pieces) AS token
-    FROM (SELECT line_id, {words("text")} AS pieces FROM review_lines)
-),
+_TAGS = """
 tags AS (
     SELECT token,
-           coalesce(first(tag ORDER BY pattern = lower(token) DESC, length(pattern) DESC), 'NN') AS tag
+           coalesce(first(tag ORDER BY pattern = lower(token) DESC, length(pattern) DESC), 'NN')
+               AS tag
     FROM (SELECT DISTINCT token FROM tokens)
     LEFT JOIN tag_rules
       ON pattern = lower(token) OR (pattern[1] = '*' AND ends_with(lower(token), pattern[2:]))
     GROUP BY token
-)
+)"""
+
+TAGGED_REVIEW_TOKENS = f"""
+WITH tokens AS MATERIALIZED (
+    SELECT line_id, generate_subscripts(pieces, 1)::INTEGER AS position, unnest(pieces) AS token
+    FROM (SELECT line_id, {words("text")} AS pieces FROM review_lines)
+),
+{_TAGS}
 SELECT line_id, position, token, tag FROM tokens JOIN tags USING (token)
 """
 
+RULE_TAGGER_ACCURACY = f"""
+WITH tokens AS MATERIALIZED (
+    SELECT entry.word AS token, entry.tag AS by_hand
+    FROM (SELECT unnest(tokens) AS entry FROM tagged_sentences)
+    WHERE token IS NOT NULL AND by_hand IS NOT NULL
+),
+{_TAGS},
+compared AS (SELECT by_hand, tag AS by_rule FROM tokens JOIN tags USING (token))
+SELECT tag, count(*) FILTER (by_hand = tag) AS expected,
+       count(*) FILTER (by_rule = tag) AS predicted, count(*) FILTER (by_hand = by_rule) AS correct,
+       correct / nullif(predicted, 0) AS precision, correct / nullif(expected, 0) AS recall
+FROM (SELECT *, unnest(list_distinct([by_hand, by_rule])) AS tag FROM compared)
+GROUP BY tag
+"""
+
 OPINION_PHRASES = f"""
 WITH {WORD_LISTS},
 tagged AS MATERIALIZED ({TAGGED_REVIEW_TOKENS}),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import text as jobs
 from gleanery.operators import crawl, words
-from gleanery.plans.sentiment import load_emotions
+from gleanery.plans.inputs import load_emotions
 from gleanery.sources.scratch import scratch_path
 from gleanery.sources.tables import read_table, table_path
 

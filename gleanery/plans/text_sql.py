@@ -30,7 +30,8 @@ FROM ({_LEAD_IN_MATCHES}) GROUP BY lead_in, term
 
 FEELINGS_BY_HOST = f"""
 WITH numbered AS (
-    SELECT *, count(*) FILTER (line = 'WARC/1.0') OVER (PARTITION BY path ORDER BY line_no) AS record
+    SELECT *,
+           count(*) FILTER (line = 'WARC/1.0') OVER (PARTITION BY path ORDER BY line_no) AS record
     FROM crawl_lines
 ),
 parts AS MATERIALIZED (

@@ -9,6 +9,7 @@ from gleanery.functions.sentiment import LEXICONS
 from gleanery.operators.balance import union_all
 from gleanery.operators.lexicons import build_vocabulary, stop_words
 from gleanery.sources.lines import number_lines, read_lines, scan_lines
+from gleanery.sources.scratch import store
 from gleanery.sources.tables import SCHEMAS
 
 
@@ -33,13 +34,16 @@ def read_word_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``lexicon``, ``line_no`` and ``line`` of one text file per word list."""
     if not paths or not set(paths) <= set(LEXICONS):
         raise ValueError(f"name one or more word lists out of {', '.join(LEXICONS)}")
-    scans = [
-        scan_lines(spark, path).withColumn("path", F.lit(lexicon)) for lexicon, path in paths.items()
-    ]
+    scans = [scan_lines(spark, at).withColumn("path", F.lit(name)) for name, at in paths.items()]
     return number_lines(union_all(scans)).selectExpr("path AS lexicon", "line_no", "line")
 
 
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ``stop_words`` of a text file."""
+    return store(stop_words(read_lines(spark, path)))
+
+
 def read_vocabulary(spark: SparkSession, lexicon_path: str, stop_words_path: str) -> DataFrame:
     """The scoring table, from the output of the lexicon job and a text file of stop words."""
-    stops = stop_words(read_lines(spark, stop_words_path))
-    return build_vocabulary(spark.read.parquet(lexicon_path), stops)
+    lexicon = spark.read.parquet(lexicon_path)
+    return build_vocabulary(lexicon, read_stop_words(spark, stop_words_path))

@@ -27,6 +27,11 @@ def read_ratings(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["ratings"]).options(**options).csv(path)
 
 
+def read_rating_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Like ``read_ratings``, for the files that land in a folder."""
+    return spark.readStream.schema(SCHEMAS["ratings"]).options(**options).csv(path)
+
+
 class DeliveryFolder:
     """Loaded deliveries: a typed table, a quarantine, and the names of the files in them.
 

@@ -17,6 +17,8 @@ from gleanery.sources import filesystem
 from gleanery.sources.keyed_table import KeyedTable
 from gleanery.sources.scratch import scratch_scope, store
 
+DEFAULT_INTERVAL = "10 seconds"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,7 +32,7 @@ class StreamJob:
 
     spark: SparkSession
     output_path: str
-    interval: str | None = "10 seconds"
+    interval: str | None = DEFAULT_INTERVAL
 
     def _table(self, name: str, key_schema: str, *value_schema: str) -> KeyedTable:
         keys = [field.split()[0] for field in key_schema.split(",")]

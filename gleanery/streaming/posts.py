@@ -134,7 +134,7 @@ class TrendingTerms(StreamJob):
 
         def apply(rows: DataFrame, number: int) -> None:
             firsts = first_deliveries(rows).select("post_id", "received_at", hour_start, "text")
-            changes = keep_winners(posts, firsts, is_earlier, number).where("hour_start IS NOT NULL")
+            changes = keep_winners(posts, firsts, is_earlier, number).dropna(subset="hour_start")
             uses = valid_tokens(changes.select("hour_start", "change", "text"), stops, once=True)
             amounts = uses.selectExpr("hour_start", "token AS term", "change AS post_count")
             hours = store(add_to_totals(counts, amounts, number).select("hour_start").distinct())

@@ -35,7 +35,7 @@ def _is_later(line: Column, other: Column) -> Column:
 
 
 class ItemRatingTotals(StreamJob):
-    """Each item's ``raters`` and ``mean_rating``, where a user's latest line replaces earlier ones."""
+    """Each item's ``raters`` and ``mean_rating``. A user's latest line replaces earlier ones."""
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start or resume the job on ``read_line_stream``, or on lines that have a ``line_no``."""
