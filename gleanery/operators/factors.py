@@ -194,9 +194,9 @@ def recommend_by_factors(model: FactorModel, rated: DataFrame, limit: int = 10)
     """
     length = F.sqrt(_dot("factors", "factors"))
     counts = row_counts(rated, "user_id")
-    users = model.users.join(counts, "user_id", "left").withColumns(
-        {"length": length, "wanted": limit + F.coalesce("row_count", F.lit(0))}
-    )
+    wanted = limit + F.coalesce("row_count", F.lit(0))
+    users = model.users.join(counts, "user_id", "left")
+    users = users.withColumns({"length": length, "wanted": wanted, "slab": F.expr("0L")})
     users, measured = store_measured(users, typical=F.avg("length"))
     typical = measured["typical"] or 0.0
     items = model.items.withColumn("length", length)
@@ -208,11 +208,11 @@ def recommend_by_factors(model: FactorModel, rated: DataFrame, limit: int = 10)
         unrated = scores.join(rated, ["user_id", "item_id"], "left_anti")
         return top_per_group(unrated, ["user_id"], [F.desc("score"), "item_id"], limit)
 
-    first_visits = users.selectExpr("*", "0L AS slab", "double('-inf') AS bar")
+    first_visits = users.withColumn("bar", F.lit(-math.inf))
     best = store(best_unrated(_score_visits(first_visits, slabs)))
 
     bars = best.where(F.col("rank") == limit).selectExpr("user_id", "score AS bar")
-    hopeful = users.join(bars, "user_id", "left").fillna(-math.inf, "bar")
+    hopeful = users.drop("slab").join(bars, "user_id", "left").fillna(-math.inf, "bar")
     visits, visit_count = store_counted(_promising_visits(hopeful, slabs, typical))
     if visit_count:
         best = best_unrated(union_all([best.drop("rank"), _score_visits(visits, slabs)]))

@@ -5,17 +5,17 @@ their last item make a candidate, and only a basket that holds both can hold it.
 therefore the same job: count the pairs of last items within each basket and shared prefix.
 Candidates that no basket holds are never formed.
 
-The items of a few baskets that would dwarf the others are not paired at all. So few cannot make a
-pair frequent by themselves, and are asked only about the pairs that the others bring within reach.
+The items of a few baskets that would dwarf the others are not paired. Such a basket is asked only
+about the pairs that the others bring within reach, and about those that it repeats heavily.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import lookup, row_counts, union_all
@@ -28,6 +28,8 @@ MAX_SIZE = 4
 # A preview samples enough baskets for a set at the threshold to be seen this often.
 PREVIEW_SIGHTINGS = 250
 
+_PAIR_WEIGHT = "left_weight * right_copies"
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -116,70 +118,94 @@ class _Miner:
             if size - 1 == self.max_size or not level.can_grow:
                 return
             tiles = self._tiles(level.holders(), size).with_pairs()
-            tiles = tiles if size == self.max_size else tiles.stored()
-            level = self._level(tiles, self._count(tiles, size), size)
+            level = self._tiled_level(tiles if size == self.max_size else tiles.stored(), size)
             yield level
 
+    @property
+    def _carry(self) -> list[str]:
+        return ["weight", "copies"] if self.count_repeats else []
+
+    @property
+    def _pair_support(self) -> Column:
+        return F.expr(f"sum({_PAIR_WEIGHT})" if self.count_repeats else "count(*)").alias("support")
+
     def _singles_and_pairs(self) -> tuple[_Level, _Level]:
         held = self.baskets.rows.selectExpr(*USER_COLUMNS, "item_code AS c1")
         if self.count_repeats:
             held = row_counts(held, *held.columns).withColumnRenamed("row_count", "copies")
             held = held.withColumn("weight", F.col("copies"))
-        elif dominant := self.baskets.dominant_users(self.min_support // 2):
-            return self._singles_and_pairs_around(held, dominant)
-        tiles = self._tiles(held, 2).stored()
-        return self._singles(tiles.members("c1")), self._level(tiles, self._count(tiles, 2), 2)
+        dominant = self.baskets.dominant_users(self.min_support // 2)
+        if not dominant:
+            tiles = self._tiles(held, 2).stored()
+            return self._singles(tiles.members("c1")), self._tiled_level(tiles, 2)
 
-    def _singles_and_pairs_around(self, held: DataFrame, dominant: list) -> tuple[_Level, _Level]:
         is_dominant = F.col("user_id").isin(dominant)
         aside = store(held.where(is_dominant).distinct())
         tiles = self._tiles(held.where(~is_dominant), 2).stored()
-
-        within_reach = F.col("support") + len(dominant) >= self.min_support
-        hopeful = store(self._count(tiles, 2).where(within_reach))
-        added = probe_pairs(hopeful, aside, USER_COLUMNS, "c1").withColumn("support", F.lit(1))
-        by_pair = union_all([hopeful, added]).groupBy("left", "right")
-        pairs = self._level(tiles, by_pair.agg(F.sum("support").alias("support")), 2, aside)
-        return self._singles(tiles.members("c1").unionByName(aside)), pairs
+        singles = self._singles(tiles.members("c1").unionByName(aside))
+        return singles, self._pairs_beside(tiles, aside, len(dominant))
 
     def _singles(self, holders: DataFrame) -> _Level:
         support = F.sum("weight") if self.count_repeats else F.count("*")
         singles = holders.groupBy("c1").agg(support.alias("support"))
         return _Level(singles, singles, lambda: holders)
 
+    def _pairs_beside(self, tiles: Tiles, aside: DataFrame, aside_count: int) -> _Level:
+        """The frequent pairs of the tiles together with some baskets that were set aside."""
+        slack = self.min_support // 2 // aside_count if self.count_repeats else 1
+        within_reach = F.col("support") + slack * aside_count >= self.min_support
+        hopeful = self._count(tiles, 2).where(within_reach).select("left", "right")
+        if self.count_repeats:
+            hopeful = hopeful.union(_pairs_weighing_more(aside, slack)).distinct()
+        hopeful = store(hopeful)
+        probed = probe_pairs(hopeful, aside, USER_COLUMNS, "c1", self._carry)
+        held = store(tiles.pairs_among(hopeful).unionByName(probed))
+
+        def holders_of(frequent: DataFrame, loads: DataFrame) -> DataFrame:
+            return lookup(held, frequent, ["left", "right"], "left_semi", loads)
+
+        return self._level(held.groupBy("left", "right").agg(self._pair_support), 2, holders_of)
+
     def _tiles(self, holders: DataFrame, size: int) -> Tiles:
         *prefix, last = _code_columns(size - 1)
-        carry = ["weight", "copies"] if self.count_repeats else []
-        return self.baskets.tiles(holders, last, carry, by=prefix)
+        return self.baskets.tiles(holders, last, self._carry, by=prefix)
 
     def _count(self, tiles: Tiles, size: int) -> DataFrame:
         prefix = _code_columns(size - 2)
-        support = "sum(left_weight * right_copies)" if self.count_repeats else "count(*)"
         is_hot = self.baskets.all_hot(*prefix, "left")
-        return tiles.totals(F.expr(f"{support} AS support"), by=prefix, is_hot=is_hot)
+        return tiles.totals(self._pair_support, by=prefix, is_hot=is_hot)
 
-    def _level(
-        self, tiles: Tiles, counted: DataFrame, size: int, aside: DataFrame | None = None
-    ) -> _Level:
-        *prefix, left, right = _code_columns(size)
-        as_codes = {"left": left, "right": right}
+    def _tiled_level(self, tiles: Tiles, size: int) -> _Level:
+        holders_of = partial(tiles.pairs_among, by=_code_columns(size - 2))
+        return self._level(self._count(tiles, size), size, holders_of)
+
+    def _level(self, counted: DataFrame, size: int, holders_of: Callable[..., DataFrame]) -> _Level:
+        as_codes = dict(zip(["left", "right"], _code_columns(size)[-2:]))
         frequent, found = store_counted(counted.where(f"support >= {self.min_support}"))
 
         @cache
         def holders() -> DataFrame:
-            loads = frequent.withColumnRenamed("support", "row_count")
-            pairs = tiles.pairs_among(frequent, prefix, loads)
-            if aside is not None:
-                pairs = pairs.unionByName(probe_pairs(frequent, aside, USER_COLUMNS, "c1"))
+            pairs = holders_of(frequent, loads=frequent.withColumnRenamed("support", "row_count"))
             if self.count_repeats:
-                weight = "left_weight * right_copies AS weight"
-                pairs = pairs.selectExpr("*", weight, "right_copies AS copies")
+                pairs = pairs.selectExpr("*", f"{_PAIR_WEIGHT} AS weight", "right_copies AS copies")
             return pairs.withColumnsRenamed(as_codes)
 
         coded = (sets.withColumnsRenamed(as_codes) for sets in (counted, frequent))
         return _Level(*coded, holders, can_grow=found > 1)
 
 
+def _pairs_weighing_more(held: DataFrame, weight: int) -> DataFrame:
+    """Just the pairs in a basket whose ``copies`` multiply to more than ``weight``.
+
+    Each item asks for the fewest copies that a partner needs, and offers every number it reaches.
+    """
+    asked = held.selectExpr("user_id", "c1 AS left", f"{weight} DIV copies + 1 AS copies")
+    offers = f"explode(sequence(1, least(copies, {weight + 1}))) AS copies"
+    offered = store(held.selectExpr("user_id", "c1 AS right", offers))
+    matches = lookup(asked, offered, ["user_id", "copies"])
+    return matches.where("`left` < `right`").select("left", "right")
+
+
 def mine(
     baskets: Interactions,
     min_support: int = MIN_SUPPORT,
@@ -191,8 +217,7 @@ def mine(
     Args:
         count_repeats: let a basket count as the product of its row counts for the set's items,
             rather than once. A set can then outweigh its subsets, and counts as frequent only if
-            the two subsets lacking one of its two greatest ids are. One basket can make a set
-            frequent, so even the largest is paired, spread over many tasks.
+            the two subsets lacking one of its two greatest ids are.
     """
     if min_support < 1 or (max_size is not None and max_size < 2):
         raise ValueError("min_support must be at least 1 and max_size at least 2")

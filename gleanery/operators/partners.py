@@ -38,14 +38,16 @@ def strongest_partners(cells: DataFrame, source: Interactions, limit: int) -> Da
         is_dominant = F.col("user_id").isin(dominant)
         value = "value" if carry else "1D AS value"
         own = cells.where(is_dominant).selectExpr("item_code", value).distinct()
-        top = best(_add_dominant_user(totals_of(cells.where(~is_dominant)), own, limit))
+        top = best(_add_dominant_user(totals_of(cells.where(~is_dominant)), own, source, limit))
     else:
         top = totals_of(cells, finish=best)
     named = source.with_item_id(source.with_item_id(top, "left", "item_id"), "right", "partner_id")
     return named.select("item_id", "rank", "partner_id", "score", "shared_users")
 
 
-def _add_dominant_user(totals: DataFrame, own: DataFrame, limit: int) -> DataFrame:
+def _add_dominant_user(
+    totals: DataFrame, own: DataFrame, source: Interactions, limit: int
+) -> DataFrame:
     """Add one user's cells to everyone else's pair totals without forming all of their pairs.
 
     Among the partners that an item has through this user alone, those of the same sign and the
@@ -54,7 +56,8 @@ def _add_dominant_user(totals: DataFrame, own: DataFrame, limit: int) -> DataFra
     """
     own, measured = store_measured(own, positives=F.count_if(F.col("value") > 0))
     for side in ("left", "right"):
-        totals = lookup(totals, own.toDF(side, f"{side}_value"), side, "left")
+        loads = source.items.withColumnRenamed("item_code", side)
+        totals = lookup(totals, own.toDF(side, f"{side}_value"), side, "left", loads)
     known = store(
         totals.selectExpr(
             "left",

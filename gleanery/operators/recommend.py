@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import expand_by_key, lookup, union_all
+from gleanery.operators.balance import expand_by_key, fits_broadcast, lookup, union_all
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.operators.rating_matrix import RatingMatrix
@@ -112,9 +112,14 @@ def top_recommendations(matrix: RatingMatrix, model: DataFrame, limit: int = 10)
     neighbors = F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
     lists = store(model.groupBy("item_id").agg(neighbors))
     rated = matrix.cells.select(*USER_COLUMNS, "item_id", "rating")
-    rated = lookup(rated, lists, "item_id", "left", loads=matrix.source.items)
+    # Lists that can be broadcast are attached after the shuffle by user, which keeps it small.
+    attach_late = fits_broadcast(lists)
+
+    def with_lists(rows: DataFrame) -> DataFrame:
+        return lookup(rows, lists, "item_id", "left", loads=matrix.source.items)
 
     def best_items(rows: DataFrame) -> DataFrame:
+        rows = with_lists(rows) if attach_late else rows
         # A rated item also nominates itself, without a similarity, which rules it out.
         itself = "array(named_struct('neighbor_id', item_id, 'similarity', double(NULL)))"
         nominations = f"inline(coalesce(concat(neighbors, {itself}), {itself}))"
@@ -131,6 +136,7 @@ def top_recommendations(matrix: RatingMatrix, model: DataFrame, limit: int = 10)
         order = [F.expr("rint(rating * 1e9)").desc(), F.expr("rint(weight * 1e9)").desc()]
         return top_per_group(nominated, ["user_id"], [*order, "item_id"], limit)
 
+    rated = rated if attach_late else with_lists(rated)
     best = expand_by_key(rated, ["user_id"], matrix.source.is_hot_user(), best_items)
     return best.select("user_id", "rank", "item_id", "rating", "weight")
 

@@ -53,8 +53,9 @@ def frequent_words(
     return (
         words.groupBy("sketch_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.expr("count(*) n"))
+        # Unlike a global aggregate, a single group is never asked to combine no sketches at all.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) total"))
-        .where("total > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_words})) AS (term, n)", "total")
         .where(F.col("n") >= (min_share - error) * F.col("total"))
     )

@@ -25,6 +25,9 @@ from gleanery.streaming.increments import (
 )
 from gleanery.streaming.posts import batch_start, content_digest, is_earlier
 
+# A flood of equal deliveries is written by many tasks, in lots of this size.
+COPIES_PER_LOT = 10_000
+
 _RESULT_SCHEMA = "batch_start timestamp, Tweet string, place string, ratings double"
 
 
@@ -96,8 +99,9 @@ class TopicHistory(StreamJob):
         return self.spark.read.schema(schema).json(folder).drop("increment")
 
 
-def _each_copy(results: DataFrame, lot: int = 10_000) -> DataFrame:
-    """Repeat each row ``copies`` times, dealing a flood of copies out to many tasks in lots."""
+def _each_copy(results: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times."""
+    lot = COPIES_PER_LOT
     floods = (
         results.where(F.col("copies") > lot)
         .withColumn("done", F.expr(f"explode(sequence(0, copies - 1, {lot}))"))

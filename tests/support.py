@@ -1,9 +1,10 @@
 """Comparing results with expected rows and with DuckDB."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -93,3 +94,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file, with its folders, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def output_lines(folder: Path) -> list[str]:
+    """The lines of a job's output, with its files in the order of their names."""
+    parts = sorted(folder.rglob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
