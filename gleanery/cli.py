@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -137,6 +138,17 @@ def _merge_ratings(spark: SparkSession, args: Args) -> None:
     deliveries.CurrentRatings(spark, args.output).merge_delivery(delivered)
 
 
+_REFRESHED = {"itemsets": baskets.itemset_table, "neighbors": recommender.neighbor_model}
+
+
+@_command("refresh", ("model", {"choices": _REFRESHED}), "ratings", "deliveries", "output")
+def _refresh(spark: SparkSession, args: Args) -> None:
+    """Bring stored frequent sets or item neighbors up to date with new rating files."""
+    delivered = lines.read_numbered_lines(spark, args.deliveries)
+    table = _REFRESHED[args.model](spark, args.output)
+    table.refresh(ratings.read_ratings(spark, args.ratings), delivered)
+
+
 @_command("lexicon", "output", *_WORD_LISTS)
 def _lexicon(spark: SparkSession, args: Args) -> None:
     """Turn raw word lists into one table of scores per term."""
@@ -301,4 +313,8 @@ def _query(spark: SparkSession, args: Args) -> None:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command in ``argv``, by default on a new session."""
     args = _PARSER.parse_args(argv)
-    args.run(spark or build_session(), args)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
+        spark = build_session()
+    args.run(spark, args)

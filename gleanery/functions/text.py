@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Only space, tab, line feed, carriage return and form feed separate words.
-WORD = r"[^ \t\n\r\f]+"
+SEPARATORS = r" \t\n\r\f"
+WORD = f"[^{SEPARATORS}]+"
 # What is captured after a lead-in such as "i feel". Punctuation stays part of the term.
 PHRASE_TERM = r"([a-z',.?!#]+)"
 FEELING_LEAD_IN = "i feel"
@@ -12,7 +13,7 @@ FEELING_LEAD_IN = "i feel"
 
 def split_words(text: Column | str) -> Column:
     """The words of a text, with their case and punctuation."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, f"[{SEPARATORS}]"), "")
 
 
 def tokenize_words(text: Column | str) -> Column:

@@ -21,11 +21,13 @@ from gleanery.sources.scratch import scratch_scope, store
 from gleanery.sources.sinks import write_table
 
 
-def load_rating_files(spark: SparkSession, input_path: str, output_path: str) -> DeliveryFolder:
+def load_rating_files(
+    spark: SparkSession, input_path: str, output_path: str, **text_options: str
+) -> DeliveryFolder:
     """Load the CSV files that are new into a typed table, and their bad lines into a quarantine."""
     deliveries = DeliveryFolder(spark, output_path)
     with scratch_scope(spark):
-        deliveries.add(read_numbered_lines(spark, input_path))
+        deliveries.add(read_numbered_lines(spark, input_path, **text_options))
     return deliveries
 
 

@@ -1,5 +1,6 @@
 """Keeping work even across tasks: size-checked broadcasts and salted joins for hot keys."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -7,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sources.scratch import store_counted
+from gleanery.sources.scratch import store, store_counted
 
 # The largest stored table, in bytes on disk, that is copied to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -19,6 +20,8 @@ MAX_HOT_KEYS = 10_000
 SPREAD_FROM_BYTES = 256 << 10
 SPREAD_TO_BYTES = 256 << 20
 
+_log = logging.getLogger(__name__)
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of all files behind a table, however few of their rows and columns it selects."""
@@ -32,6 +35,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return not threshold.startswith("-") and stored_bytes(table) <= BROADCAST_BYTES
 
 
+def for_lookup(rows: DataFrame) -> DataFrame:
+    """Make a ``lookup`` table of rows that cannot outgrow their sources, such as a filter or a sum.
+
+    They are stored, which tells their size, unless the sources themselves are small.
+    """
+    return rows if fits_broadcast(rows) else store(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; leave a large one alone."""
     if not SPREAD_FROM_BYTES <= stored_bytes(rows) <= SPREAD_TO_BYTES:
@@ -76,7 +87,7 @@ def lookup(
     salted over several tasks and the table's rows for that key copied to each of them.
 
     Args:
-        table: rows and columns selected from files or from a result of ``store``, so that its
+        table: selected from files, or from a result of ``store`` or ``for_lookup``, so that its
             size is known.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         loads: the keys with roughly their number of facts as ``row_count``, if the caller has
@@ -89,6 +100,7 @@ def lookup(
     loads = row_counts(facts, *keys) if loads is None else loads
     share_count = F.ceil(F.col("row_count") / HOT_KEY_ROWS).alias("_shares")
     hot, hot_count = store_counted(_hot_keys(loads).select(*keys, share_count))
+    _log.info("shuffling a lookup by %s, with %d hot keys", ", ".join(keys), hot_count)
     if not hot_count:
         return facts.join(table, keys, how)
 

@@ -114,7 +114,7 @@ def phrase_emotions(counts: DataFrame, emotions: DataFrame) -> DataFrame:
 
     Args:
         counts: the result of ``phrase_counts``.
-        emotions: the stored result of ``term_emotions``.
+        emotions: the result of ``term_emotions``, passed through ``for_lookup``.
 
     Returns:
         ``emotion``, its ``n`` matches, their distinct ``word_count`` and their ``top_word``.

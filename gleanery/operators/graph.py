@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.balance import fits_broadcast, lookup, row_counts
 from gleanery.operators.itemsets import MIN_SUPPORT, mine
 from gleanery.operators.pruning import Interactions
-from gleanery.sources.scratch import store, store_counted, store_measured
+from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
 # This many small steps share one plan before their result is stored.
 _STEPS_PER_PLAN = 4
@@ -85,11 +85,12 @@ def spread_scores(scores: DataFrame, hops: Sequence[DataFrame], steps: int) -> D
     stored = [store(hop) for hop in hops]
     loads = [None if fits_broadcast(hop) else store(row_counts(hop, "neighbor")) for hop in stored]
 
+    state = LoopState()
     for turn, (hop, hop_loads) in enumerate(list(zip(stored, loads)) * steps):
+        is_small = hop_loads is None
         told = scores.withColumnRenamed("node", "neighbor")
-        if hop_loads is None:
-            heard = lookup(told if turn % _STEPS_PER_PLAN else store(told), hop, "neighbor")
-        else:
-            heard = lookup(hop, store(told), "neighbor", loads=hop_loads)
+        told = told if is_small and turn % _STEPS_PER_PLAN else state.store(told)
+        facts, table = (told, hop) if is_small else (hop, told)
+        heard = lookup(facts, table, "neighbor", loads=hop_loads)
         scores = heard.groupBy("node").agg(*means)
     return scores

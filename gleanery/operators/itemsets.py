@@ -9,6 +9,7 @@ The items of a few baskets that would dwarf the others are not paired. Such a ba
 about the pairs that the others bring within reach, and about those that it repeats heavily.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -30,6 +31,8 @@ PREVIEW_SIGHTINGS = 250
 
 _PAIR_WEIGHT = "left_weight * right_copies"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -182,6 +185,7 @@ class _Miner:
     def _level(self, counted: DataFrame, size: int, holders_of: Callable[..., DataFrame]) -> _Level:
         as_codes = dict(zip(["left", "right"], _code_columns(size)[-2:]))
         frequent, found = store_counted(counted.where(f"support >= {self.min_support}"))
+        _log.info("found %d frequent sets of %d items", found, size)
 
         @cache
         def holders() -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_decimal
 from gleanery.functions.sentiment import LEXICONS, SCORE_COLUMNS, signed_score
-from gleanery.operators.balance import union_all
-from gleanery.sources.scratch import store
+from gleanery.operators.balance import for_lookup, union_all
 
 SCORE_DECIMALS = 9
 
@@ -106,8 +105,8 @@ def term_emotions(lines: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(lexicon: DataFrame, stops: DataFrame) -> DataFrame:
-    """The stored table that scoring looks each ``token`` up in: its scores or ``is_stop_word``."""
+    """The table that scoring looks each ``token`` up in: its scores or ``is_stop_word``."""
     known = [lexicon.withColumnRenamed("term", "token"), stops.withColumn("stops", F.lit(True))]
     scores = [F.max(name).alias(name) for name in SCORE_COLUMNS]
     is_stop_word = (F.count("stops") > 0).alias("is_stop_word")
-    return store(union_all(known).groupBy("token").agg(is_stop_word, *scores))
+    return for_lookup(union_all(known).groupBy("token").agg(is_stop_word, *scores))

@@ -12,7 +12,7 @@ from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.posts import score_texts, valid_tokens
 from gleanery.operators.summaries import summary_rows
-from gleanery.sources.scratch import store_measured
+from gleanery.sources.scratch import store, store_measured
 
 SIGN_COLUMNS = tuple(f"{lexicon}_sign" for lexicon in LEXICONS)
 
@@ -106,8 +106,9 @@ def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Args:
         tokens: ``post_id`` and ``token``, as from ``valid_tokens``.
-        lexicon: the stored result of ``build_lexicon``.
+        lexicon: the result of ``build_lexicon``.
     """
+    lexicon = store(lexicon)
     matched = lookup(tokens, lexicon.withColumnRenamed("term", "token"), "token", "left")
     hits = [F.count(f"{name}_score").alias(name) for name in LEXICONS]
     units = {
@@ -165,7 +166,7 @@ def emotion_profile(tokens: DataFrame, emotions: DataFrame) -> DataFrame:
     """Per UTC day and emotion, the tokens that carry it and the posts that hold any.
 
     Args:
-        emotions: the stored result of ``term_emotions``.
+        emotions: the result of ``term_emotions``, passed through ``for_lookup``.
     """
     return (
         row_counts(lookup(_dated_terms(tokens), emotions, "term"), "post_id", "day", "emotion")

@@ -44,7 +44,7 @@ def valid_tokens(texts: DataFrame, stops: DataFrame, once: bool = False) -> Data
     ``piece`` rises through the text but has gaps.
 
     Args:
-        stops: the stored result of ``stop_words``.
+        stops: the result of ``stop_words``, passed through ``for_lookup``.
         once: leave out a text's repeats of a token.
     """
     split = F.array_distinct(tokenize_post("text")) if once else tokenize_post("text")

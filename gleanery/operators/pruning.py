@@ -1,5 +1,6 @@
 """Cutting rare items and inactive users out of a table of ``user_id`` and ``item_id``."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,13 +14,15 @@ from gleanery.functions.numbers import is_finite
 from gleanery.operators import balance, pairs
 from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.summaries import summary_rows
-from gleanery.sources.scratch import store, store_counted, store_measured
+from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
 # A user behind at least this share of all item pairs is worth keeping out of the pair counting.
 DOMINANT_SHARE = 0.05
 # The columns that say whose a kept row is, and how many kept rows that user has.
 USER_COLUMNS = ("user_id", "user_rows")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -160,6 +163,7 @@ def prune(
         most_rows=most_rows,
         squares=F.coalesce(F.sum(F.pow("row_count", 2)), F.lit(0.0)),
     )
+    _log.info("kept %(user_count)d users, the largest with %(most_rows)d rows", user_shape)
     return Interactions(
         rows=_keep_matching(popular, users, "user_id", "row_count AS user_rows"),
         items=items,
@@ -221,14 +225,16 @@ def interaction_core(rows: DataFrame, thresholds: Thresholds = BASKET_THRESHOLDS
 
     Items and users are removed in turn until a turn removes nothing, however long that takes.
     """
-    core = store(holdings(rows))
+    state = LoopState()
+    core = state.store(holdings(rows))
     turns = cycle([("item_id", thresholds.item_rows), ("user_id", thresholds.user_rows)])
     for turn, (key, min_rows) in enumerate(turns, start=1):
         loads = core.groupBy(key).agg(F.sum("row_count").alias("row_count"))
         weak, weak_count = store_counted(loads.where(F.col("row_count") < min_rows).select(key))
+        _log.info("turn %d of peeling drops %d values of %s", turn, weak_count, key)
         if turn > 1 and not weak_count:
             return core.select("user_id", "item_id", "row_count")
         core = lookup(core, weak, key, "left_anti", loads=loads)
         # Late turns remove little, and a few broadcast filters cost less than a rewrite.
         if turn % 4 == 2 or not balance.fits_broadcast(weak):
-            core = store(core)
+            core = state.store(core)

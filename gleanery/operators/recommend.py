@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import expand_by_key, fits_broadcast, lookup, union_all
+from gleanery.operators.balance import expand_by_key, fits_broadcast, for_lookup, lookup, union_all
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.operators.rating_matrix import RatingMatrix
@@ -62,7 +62,7 @@ def rated_neighbors(
     """
     key = ["target_id", "user_id"]
     similar = store(item_similarity(matrix, targets).where("similarity > 0").drop("shared_users"))
-    raters = store(_target_raters(matrix, targets).select(*key))
+    raters = for_lookup(_target_raters(matrix, targets).select(*key))
     candidates = lookup(matrix.cells, similar, "item_id", loads=matrix.items)
     candidates = lookup(candidates, raters, key, "left_anti", _users_by_target(matrix, targets))
     return neighborhood.choose(candidates).select(*key, "rank", "item_id", "similarity", "rating")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import rounded_ratio
-from gleanery.operators.balance import lookup, union_all
+from gleanery.operators.balance import for_lookup, lookup, union_all
 from gleanery.operators.pairs import probe_pairs
 from gleanery.operators.partners import strongest_partners
 from gleanery.operators.pruning import USER_COLUMNS
@@ -59,7 +59,7 @@ def item_similarity(
         targets: ids of items in the matrix.
         every_item: also list the items that share no user with a target, at similarity 0.
     """
-    vectors = store(target_vectors(matrix, targets))
+    vectors = for_lookup(target_vectors(matrix, targets))
     terms = lookup(matrix.centered, vectors, "user_id", loads=matrix.source.users)
     terms = terms.selectExpr("item_id", "target_id", "scaled * target_value AS term")
     if every_item:

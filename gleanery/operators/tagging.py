@@ -179,7 +179,7 @@ def opinion_phrases(
 
     Args:
         reviews: ``text`` and ``label``.
-        lexicon: the stored result of ``build_lexicon``.
+        lexicon: the result of ``build_lexicon``, passed through ``for_lookup``.
     """
     tagged = F.explode(F.array(as_tagger(tagger).tagged_tokens(F.col("text")))).alias("line")
     counts = (

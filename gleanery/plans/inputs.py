@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators import lexicons
+from gleanery.operators.balance import for_lookup
 from gleanery.operators.tagging import RuleTagger
-from gleanery.sources.scratch import store
 from gleanery.sources.tables import read_table
 
 HOLDOUT_FOLDS = 5
@@ -17,18 +17,18 @@ def is_held_out(text: Column | str) -> Column:
 
 
 def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored stop words of the folder."""
-    return store(lexicons.stop_words(read_table(spark, data_dir, "stopword_lines")))
+    """The stop words of the folder."""
+    return for_lookup(lexicons.stop_words(read_table(spark, data_dir, "stopword_lines")))
 
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scores of the folder's word lists."""
-    return store(lexicons.build_lexicon(read_table(spark, data_dir, "lexicon_lines")))
+    """The scores of the folder's word lists."""
+    return for_lookup(lexicons.build_lexicon(read_table(spark, data_dir, "lexicon_lines")))
 
 
 def load_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored emotions of each term."""
-    return store(lexicons.term_emotions(read_table(spark, data_dir, "lexicon_lines")))
+    """The emotions of each term."""
+    return for_lookup(lexicons.term_emotions(read_table(spark, data_dir, "lexicon_lines")))
 
 
 def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,5 +75,6 @@ def feeling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of items that at least ten users hold, without pruning."""
     job = PairSupport(spark, scratch_path(spark, "pairs"), interval=None)
-    job.start(_replay(spark, data_dir, "ratings")).awaitTermination()
+    # Any large increment touches most items, so a backlog is cheapest to take in at once.
+    job.start(stream_table(spark, data_dir, "ratings")).awaitTermination()
     return job.table()

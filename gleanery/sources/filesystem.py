@@ -2,8 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,21 +68,27 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Yield a new, uniquely named path in ``parent`` and remove what is left of it afterwards."""
-    folder = join(parent, prefix + uuid.uuid4().hex)
-    try:
-        yield folder
-    finally:
-        storage, target = _locate(spark, folder)
-        storage.delete(target, True)
+class TemporaryFolder:
+    """A new, uniquely named ``path`` in a parent: the only kind that this package ever removes.
 
+    As a context manager it gives the path, and removes what is left there at the end.
+    """
 
-def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    folder = join(parent, prefix + uuid.uuid4().hex)
-    storage, target = _locate(spark, folder)
-    storage.mkdirs(target)
-    storage.deleteOnExit(target)
-    return folder
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = join(parent, prefix + uuid.uuid4().hex)
+        self._storage, self._target = _locate(spark, self.path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._storage.delete(self._target, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and remove it when the application ends."""
+        self._storage.mkdirs(self._target)
+        self._storage.deleteOnExit(self._target)

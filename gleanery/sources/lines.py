@@ -22,9 +22,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "l
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).toDF(column)
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its file's ``path`` and ``file_name`` and the ``split`` that holds it."""
-    return spark.read.text(path).selectExpr(*_LINE_COLUMNS)
+def scan_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Each ``line`` with its file's ``path`` and ``file_name`` and the ``split`` that holds it.
+
+    ``options`` go to Spark's text reader.
+    """
+    return spark.read.options(**options).text(path).selectExpr(*_LINE_COLUMNS)
 
 
 def read_line_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -32,9 +35,9 @@ def read_line_stream(spark: SparkSession, path: str, **options: str) -> DataFram
     return spark.readStream.options(**options).text(path).selectExpr(*_LINE_COLUMNS)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """``path``, ``file_name``, ``line_no`` from 1 and ``line`` of a file, folder or pattern."""
-    return number_lines(scan_lines(spark, path))
+    return number_lines(scan_lines(spark, path, **options))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.sentiment import LEXICONS
-from gleanery.operators.balance import union_all
+from gleanery.operators.balance import for_lookup, union_all
 from gleanery.operators.lexicons import build_vocabulary, stop_words
 from gleanery.sources.lines import number_lines, read_lines, scan_lines
-from gleanery.sources.scratch import store
 from gleanery.sources.tables import SCHEMAS
 
 
@@ -39,8 +38,8 @@ def read_word_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """The stored ``stop_words`` of a text file."""
-    return store(stop_words(read_lines(spark, path)))
+    """The ``stop_words`` of a text file."""
+    return for_lookup(stop_words(read_lines(spark, path)))
 
 
 def read_vocabulary(spark: SparkSession, lexicon_path: str, stop_words_path: str) -> DataFrame:

@@ -46,7 +46,9 @@ def _current_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        _application_folders[key] = filesystem.application_folder(spark, shared, "gleanery-")
+        folder = filesystem.TemporaryFolder(spark, shared, "gleanery-")
+        folder.remove_at_exit()
+        _application_folders[key] = folder.path
     return _application_folders[key]
 
 
@@ -62,7 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Long-lived applications wrap each unit of work in a scope. DataFrames made inside it must not
     be used afterwards.
     """
-    with filesystem.temporary_folder(spark, _current_folder(spark), "scope-") as folder:
+    with filesystem.TemporaryFolder(spark, _current_folder(spark), "scope-") as folder:
         token = _scope_folder.set(folder)
         try:
             yield
@@ -76,7 +78,10 @@ def store(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     The table belongs to the rows' own session unless another is given.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    return _write(rows, spark, scratch_path(spark))
+
+
+def _write(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
@@ -92,3 +97,20 @@ def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Store the rows and count them in the same pass."""
     table, measured = store_measured(rows, row_count=F.count("*"))
     return table, measured["row_count"]
+
+
+class LoopState:
+    """Stores the successive states of a loop, and removes each once the next has been written."""
+
+    def __init__(self):
+        self._folder: filesystem.TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``store``. The result of the previous call must not be used afterwards."""
+        spark = rows.sparkSession
+        folder = filesystem.TemporaryFolder(spark, _current_folder(spark), "state-")
+        table = _write(rows, spark, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return table

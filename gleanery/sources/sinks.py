@@ -5,6 +5,7 @@ that it replaces is never deleted: it moves to ``.replaced/`` beside the destina
 readers ignore it and where it can be restored from or expired by a retention rule.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from gleanery.sources import filesystem
 REPLACED_FOLDER = ".replaced"
 STAGING_PREFIX = ".staging-"
 
+_log = logging.getLogger(__name__)
+
 
 def _swap_in(spark: SparkSession, finished: str, path: str) -> None:
     if not filesystem.exists(spark, path):
@@ -33,16 +36,18 @@ def _swap_in(spark: SparkSession, finished: str, path: str) -> None:
     except Exception:
         filesystem.rename(spark, kept, path)
         raise
+    _log.info("the former %s is now %s", path, kept)
 
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to, which becomes ``path`` if the block succeeds."""
     parent, name = filesystem.split(spark, path)
-    with filesystem.temporary_folder(spark, parent, STAGING_PREFIX) as staging:
+    with filesystem.TemporaryFolder(spark, parent, STAGING_PREFIX) as staging:
         draft = filesystem.join(staging, name)
         yield draft
         _swap_in(spark, draft, path)
+    _log.info("published %s", path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -96,8 +101,9 @@ def write_partitions(
     A value in ``expected`` that has no rows is replaced by an empty folder.
     """
     spark = rows.sparkSession
-    with filesystem.temporary_folder(spark, path, STAGING_PREFIX) as staging:
-        rows.write.partitionBy(column).format(file_format).save(staging)
+    with filesystem.TemporaryFolder(spark, path, STAGING_PREFIX) as staging:
+        # Rebalancing gives a small value one file, and a large one as many tasks as it needs.
+        rows.hint("rebalance", column).write.partitionBy(column).format(file_format).save(staging)
         for value in expected:
             filesystem.make_folder(spark, filesystem.join(staging, f"{column}={value}"))
         for name in filesystem.list_names(spark, staging):

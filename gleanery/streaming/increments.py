@@ -89,16 +89,16 @@ def count_arrivals(increment: DataFrame, keys: Sequence[str]) -> DataFrame:
 def keep_winners(
     table: KeyedTable, arrivals: DataFrame, beats: Callable[[Column, Column], Column], number: int
 ) -> DataFrame:
-    """Upsert the arrivals, one per key, that have no stored row or that beat it.
+    """Upsert the arrivals that have no row in the table yet or that beat it.
 
     Args:
+        arrivals: a stored table with one row per key.
         beats: compares an arrival with the stored row, both given as structs.
 
     Returns:
         The new rows with ``change`` 1, and the rows that they replace with ``change`` -1.
     """
     keys = list(table.keys)
-    arrivals = store(arrivals)
     values = F.struct(*[name for name in arrivals.columns if name not in keys])
     stored = table.read(before=number, among=arrivals.select(*keys))
     contests = arrivals.select(*keys, values.alias("new")).join(

@@ -125,15 +125,18 @@ class TrendingTerms(StreamJob):
     limit: int = 10
 
     def start(self, deliveries: DataFrame, stops: DataFrame) -> StreamingQuery:
-        """Start or resume the job. ``stops`` is the stored result of ``stop_words``."""
+        """Start or resume the job. ``stops`` is the result of ``stop_words``."""
+        stops = store(stops)
         posts = self._table(
             "posts", "post_id bigint", "received_at timestamp, hour_start timestamp, text string"
         )
         counts = self._table("counts", "hour_start timestamp, term string", "post_count bigint")
         hour_start = floor_time("created_at", HOUR_SECONDS).alias("hour_start")
 
-        def apply(rows: DataFrame, number: int) -> None:
-            firsts = first_deliveries(rows).select("post_id", "received_at", hour_start, "text")
+        def earliest(rows: DataFrame) -> DataFrame:
+            return first_deliveries(rows).select("post_id", "received_at", hour_start, "text")
+
+        def apply(firsts: DataFrame, number: int) -> None:
             changes = keep_winners(posts, firsts, is_earlier, number).dropna(subset="hour_start")
             uses = valid_tokens(changes.select("hour_start", "change", "text"), stops, once=True)
             amounts = uses.selectExpr("hour_start", "token AS term", "change AS post_count")
@@ -144,7 +147,7 @@ class TrendingTerms(StreamJob):
             entries = F.collect_list(F.struct("rank", "term", "post_count")).alias("entries")
             self._ranking().upsert(top.groupBy("hour_start").agg(entries), number)
 
-        return self._run(deliveries, apply)
+        return self._run(deliveries, apply, prepare=earliest)
 
     def table(self) -> DataFrame:
         """``hour_start``, ``rank``, ``term`` and ``post_count`` so far."""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.operators.balance import lookup
 from gleanery.operators.deliveries import (
     RATING_KEY,
     accepted_lines,
@@ -51,7 +50,7 @@ class ItemRatingTotals(StreamJob):
             rejected = rejected_lines(parsed).select("file_name", "line_no", "line", "status")
             self._quarantine().upsert(rejected, number)
             latest = top_per_group(accepted_lines(parsed), RATING_KEY, latest_first, 1)
-            changes = keep_winners(ratings, latest.drop("rank", "ts"), _is_later, number)
+            changes = keep_winners(ratings, store(latest.drop("rank", "ts")), _is_later, number)
             amounts = changes.selectExpr(
                 "item_id", _MAGNITUDE, "change AS raters", "change * rating AS total"
             )
@@ -83,7 +82,8 @@ class PairSupport(StreamJob):
     """The pairs ``item_a < item_b`` that at least ``min_support`` users hold, as baskets fill up.
 
     Only the baskets are kept, not a count for every pair that was ever seen, which would be many
-    times larger. An increment recounts the part of them that it can have changed.
+    times larger. A pair can have changed only if both its items lie in baskets that grew, so an
+    increment recounts just those items.
     """
 
     min_support: int = MIN_SUPPORT
@@ -96,28 +96,19 @@ class PairSupport(StreamJob):
         def ids(rows: DataFrame, column: str) -> DataFrame:
             return store(rows.select(column).distinct())
 
-        def affected(new: DataFrame, number: int) -> DataFrame:
-            """A changed pair has a new item and lies in a basket that grew."""
-            if number == 0:
-                return new
-            new_items = ids(new, "item_id")
-            partners = ids(holdings.read(number + 1, among=ids(new, "user_id")), "item_id")
-            holders = ids(holdings.read(number + 1, among=new_items), "user_id")
-            baskets = holdings.read(number + 1, among=holders)
-            return store(lookup(baskets, partners, "item_id", "left_semi"))
-
-        def apply(rows: DataFrame, number: int) -> None:
-            known = holdings.read(before=number, among=rows)
-            new = store(rows.join(known, key, "left_anti")) if number else rows
-            holdings.upsert(new, number)
-
-            baskets = prune(affected(new, number), Thresholds(self.min_support, user_rows=2))
+        def apply(arrived: DataFrame, number: int) -> None:
+            if number:
+                new = store(arrived.join(holdings.read(number, among=arrived), key, "left_anti"))
+                holdings.upsert(new, number)
+                grown = holdings.read(number + 1, among=ids(new, "user_id"))
+                affected = store(holdings.read(number + 1, among=ids(grown, "item_id")))
+            else:
+                holdings.upsert(arrived, number)
+                affected = arrived
+            baskets = prune(affected, Thresholds(self.min_support, user_rows=2))
             pairs = frequent_itemsets(baskets, self.min_support, max_size=2)
-            pairs = store(pairs.selectExpr("items[0] AS item_a", "items[1] AS item_b", "support"))
-            # A pair without a new item was counted in part of its baskets only, and must not fall.
-            stored = self._pairs().read(before=number, among=pairs.drop("support"))
-            by_pair = stored.unionByName(pairs).groupBy("item_a", "item_b")
-            self._pairs().upsert(by_pair.agg(F.max("support").alias("support")), number)
+            pairs = pairs.selectExpr("items[0] AS item_a", "items[1] AS item_b", "support")
+            self._pairs().upsert(pairs, number)
 
         return self._run(ratings.select(*key).dropna(), apply, prepare=lambda rows: rows.distinct())
 

@@ -55,6 +55,7 @@ class TopicHistory(StreamJob):
         """
         for name in ("counts", "scored", "history"):
             filesystem.make_folder(self.spark, filesystem.join(self.output_path, name))
+        vocabulary = store(vocabulary)
         key = ["batch_start", "digest"]
         wanted = filter_posts(deliveries, phrases).select(
             batch_start(), content_digest().alias("digest"), place_label().alias("place"), "text"
@@ -135,13 +136,16 @@ class MoodWindows(StreamJob):
         posts = self._table(
             "posts", "post_id bigint", "received_at timestamp, created_at timestamp, vote double"
         )
+        vocabulary = store(vocabulary)
         delay = F.unix_micros("received_at") - F.unix_micros("created_at")
 
-        def apply(rows: DataFrame, number: int) -> None:
+        def score(rows: DataFrame) -> DataFrame:
             scored = score_texts(first_deliveries(rows, phrases), vocabulary, ["post_id"], vote)
-            firsts = scored.selectExpr(
+            return scored.selectExpr(
                 "post_id", "received_at", "created_at", "IF(text IS NULL, NULL, vote) AS vote"
             )
+
+        def apply(firsts: DataFrame, number: int) -> None:
             changes = keep_winners(posts, firsts, is_earlier, number)
             amounts = (
                 changes.where("vote IS NOT NULL AND created_at IS NOT NULL")
@@ -157,7 +161,7 @@ class MoodWindows(StreamJob):
             )
             add_to_totals(self._windows(), amounts, number)
 
-        return self._run(deliveries, apply)
+        return self._run(deliveries, apply, prepare=score)
 
     def table(self) -> DataFrame:
         """Per ``window_start``: the ``late`` posts, and the others by their vote."""

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from gleanery.functions.sentiment import EMOTIONS
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_IDS = ["", " a", "A", "a", "é", "10", "9", "007", 'q"q', "c,d", "back\\", "x\ny", "～", "😀"]
+ODD_IDS = ["", " a", "A", "a", "é", "10", "9", "007", 'q\\"q', "c,d", ",\\", "x\r\ny", "～", "😀"]
 WORDS = ["good", "bad", "great", "dull", "calm", "the", "goal", "overweight", "no1", "zero", "rain"]
 START = datetime(2025, 3, 1, 22, 30, tzinfo=UTC)
 
@@ -52,7 +52,7 @@ def rating_lines() -> pa.Table:
         *["user,item,rating,ts", "", "   ", "u1,i1", "u1,i1,4,1,extra", "u1;i1;4;1", ",,,"],
         *[",i1,4,1", 'u1,"",4,1', "u1,i1,five,1", "u1,i1,NaN,1", "u1,i1,1e999,1", "u1,i1,4d,1"],
     ]
-    unusual = ['"c,d","c,d", +4.5 ,"1750000000"', " u1 ,i1,.5,", "u2,i2,2e0,soon", "u3,i3,5.,1"]
+    unusual = ['"c,d","c,d", +4.5 ,"1750000000"', " u1 ,i1,.5,", "u2,i2,2e0,soon", "u3,i3,5.,\r"]
 
     def ordinary() -> str:
         user = draw.choice([*(f"u{n}" for n in range(8)), "new0", "new1", "new2", "passer1"])

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from gleanery.cli import main
+from gleanery.jobs.baskets import itemset_table
 from gleanery.jobs.deliveries import CurrentRatings
 from gleanery.sources.ratings import DeliveryFolder
 from gleanery.streaming.crawl import PhraseCounts
@@ -90,6 +91,14 @@ def test_merge_ratings(spark, run, inputs, out):
     assert_rows(CurrentRatings(spark, str(out)).table().select("rating"), [(3.0,), (4.0,), (5.0,)])
 
 
+def test_refresh(spark, run, tmp_path, out):
+    lines = [f"u{user},{item},5,1" for user in range(10) for item in "abcde"]
+    files = write_text(tmp_path / "old", lines[1:]), write_text(tmp_path / "new", lines[:1])
+    run("refresh", "itemsets", *files, out)
+    table = itemset_table(spark, str(out))
+    assert (table.table(age=1).count(), table.table().count()) == (0, 25)
+
+
 def test_a_backfill_replaces_only_its_days(run, inputs, out):
     def verdicts(day: str) -> list[tuple]:
         records = map(json.loads, output_lines(out / f"day={day}"))

@@ -1,19 +1,38 @@
 """Deliveries can be repeated, reordered and interrupted without changing the outcome."""
 
+import csv
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gleanery.jobs.deliveries import CurrentRatings, RefreshedTable, load_rating_files
+from gleanery.operators.deliveries import parse_rating_lines
 from gleanery.plans.ratings_sql import MERGED_RATINGS
 from gleanery.sources import filesystem
 from gleanery.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_text
 
+FIELDS = st.one_of(st.text("a é;1", max_size=3), st.text("a ,", max_size=3).map('"{}"'.format))
+LINES = st.lists(FIELDS, max_size=6).map(",".join)
+
 
 def refuse_rename(*_):
     raise OSError("storage went away")
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(st.lists(LINES, min_size=30, max_size=40))
+def test_fields_are_those_of_a_csv_reader(spark, lines):
+    expected = []
+    for fields in csv.reader(line for line in lines if line.strip(" ")):
+        user, item, _, ts = [field or None for field in [*fields, "", "", ""][:4]]
+        expected.append((user, item, ts, len(fields) != 4))
+    parsed = parse_rating_lines(spark.createDataFrame(lines, "string").toDF("line"))
+    assert_rows(parsed.selectExpr("user_id", "item_id", "ts", "status = 'field_count'"), expected)
+
+
 def test_loading_again_adds_only_new_files(spark, tmp_path):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     # The malformed lines are made up for the test.

@@ -1,7 +1,9 @@
 """Every ready-made query whose result SQL can state, compared with that SQL."""
 
 import importlib
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +32,11 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"gleanery.plans.{group}_sql"), query.upper())
 
 
+def test_the_catalog_describes_every_query():
+    catalog = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `([\w.]+)`", catalog, re.MULTILINE)) == QUERIES.keys()
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, odd_folder) -> dict[tuple[str, str], Future]:
     """The selected comparisons, run side by side, as one alone leaves most cores idle."""

@@ -13,7 +13,7 @@ from gleanery.sources.keyed_table import KeyedTable
 from gleanery.sources.lines import read_numbered_lines
 from gleanery.sources.manifest import read_listed_files, read_manifest
 from gleanery.sources.ratings import read_ratings
-from gleanery.sources.scratch import scratch_scope, store
+from gleanery.sources.scratch import LoopState, scratch_scope, store
 from tests.support import assert_rows, output_lines, plan_of, settings, write_text
 
 
@@ -65,10 +65,19 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, tmp_path)
     assert not list(tmp_path.glob(f"{sinks.STAGING_PREFIX}*"))
 
 
-def test_a_scope_releases_its_own_tables_in_the_shared_folder(spark):
-    def files(table) -> list[Path]:
-        return [Path(name.removeprefix("file://")) for name in table.inputFiles()]
+def files(table) -> list[Path]:
+    return [Path(name.removeprefix("file://")) for name in table.inputFiles()]
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.store(spark.range(2))
+    first_files = files(first)
+    assert_rows(state.store(first.selectExpr("id + 1 AS id")), [(1,), (2,)])
+    assert first_files and not any(file.exists() for file in first_files)
 
+
+def test_a_scope_releases_its_own_tables_in_the_shared_folder(spark):
     outer = files(store(spark.range(3)))
     with scratch_scope(spark):
         inner = files(store(spark.range(3)))
