@@ -5,8 +5,7 @@ their last item make a candidate, and only a basket that holds both can hold it.
 therefore the same job: count the pairs of last items within each basket and shared prefix.
 Candidates that no basket holds are never formed.
 
-The items of a few baskets that would dwarf the others are not paired. Such a basket is asked only
-about the pairs that the others bring within reach, and about those that it repeats heavily.
+Large baskets are kept out of the first and costliest step by ``prefix_filter``.
 """
 
 import logging
@@ -20,12 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import lookup, row_counts, union_all
-from gleanery.operators.pairs import Tiles, probe_pairs
+from gleanery.operators.pairs import Tiles
+from gleanery.operators.prefix_filter import LargeBaskets
 from gleanery.operators.pruning import USER_COLUMNS, Interactions
 from gleanery.sources.scratch import store, store_counted
 
 MIN_SUPPORT = 10
 MAX_SIZE = 4
+# Once any basket is too wide for one tile, all with more rows than this are filtered.
+LARGE_BASKET_ROWS = 100
 # A preview samples enough baskets for a set at the threshold to be seen this often.
 PREVIEW_SIGHTINGS = 250
 
@@ -137,32 +139,34 @@ class _Miner:
         if self.count_repeats:
             held = row_counts(held, *held.columns).withColumnRenamed("row_count", "copies")
             held = held.withColumn("weight", F.col("copies"))
-        dominant = self.baskets.dominant_users(self.min_support // 2)
-        if not dominant:
+        if not self.baskets.has_wide_users() or self.min_support < 2:
             tiles = self._tiles(held, 2).stored()
             return self._singles(tiles.members("c1")), self._tiled_level(tiles, 2)
 
-        is_dominant = F.col("user_id").isin(dominant)
-        aside = store(held.where(is_dominant).distinct())
-        tiles = self._tiles(held.where(~is_dominant), 2).stored()
-        singles = self._singles(tiles.members("c1").unionByName(aside))
-        return singles, self._pairs_beside(tiles, aside, len(dominant))
+        # Half of the threshold may go uncounted. Repeats use that up faster than single rows.
+        depth = self.min_support // 2
+        if self.count_repeats:
+            depth = len(self.baskets.dominant_users(depth)) or 1
+        is_large = F.col("user_rows") > LARGE_BASKET_ROWS
+        large = LargeBaskets.filtered(held.where(is_large).withColumnRenamed("c1", "member"), depth)
+        remaining = large.remaining().withColumnRenamed("member", "c1")
+        tiles = self._tiles(held.where(~is_large).unionByName(remaining), 2).stored()
+        holders = tiles.members("c1").unionByName(large.aside.withColumnRenamed("member", "c1"))
+        return self._singles(holders), self._filtered_pairs(tiles, large, depth)
 
     def _singles(self, holders: DataFrame) -> _Level:
         support = F.sum("weight") if self.count_repeats else F.count("*")
         singles = holders.groupBy("c1").agg(support.alias("support"))
         return _Level(singles, singles, lambda: holders)
 
-    def _pairs_beside(self, tiles: Tiles, aside: DataFrame, aside_count: int) -> _Level:
-        """The frequent pairs of the tiles together with some baskets that were set aside."""
-        slack = self.min_support // 2 // aside_count if self.count_repeats else 1
-        within_reach = F.col("support") + slack * aside_count >= self.min_support
+    def _filtered_pairs(self, tiles: Tiles, large: LargeBaskets, depth: int) -> _Level:
+        unseen_weight = self.min_support // 2 // depth
+        within_reach = F.col("support") + unseen_weight * depth >= self.min_support
         hopeful = self._count(tiles, 2).where(within_reach).select("left", "right")
         if self.count_repeats:
-            hopeful = hopeful.union(_pairs_weighing_more(aside, slack)).distinct()
+            hopeful = hopeful.union(large.pairs_weighing_more(unseen_weight)).distinct()
         hopeful = store(hopeful)
-        probed = probe_pairs(hopeful, aside, USER_COLUMNS, "c1", self._carry)
-        held = store(tiles.pairs_among(hopeful).unionByName(probed))
+        held = store(tiles.pairs_among(hopeful).unionByName(large.uncounted(hopeful)))
 
         def holders_of(frequent: DataFrame, loads: DataFrame) -> DataFrame:
             return lookup(held, frequent, ["left", "right"], "left_semi", loads)

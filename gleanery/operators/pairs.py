@@ -175,19 +175,22 @@ def _split_groups(entries: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def probe_pairs(
-    wanted: DataFrame, rows: DataFrame, group: Sequence[str], member: str, carry: Sequence[str] = ()
+    wanted: DataFrame, group: Sequence[str], few: DataFrame, others: DataFrame, start: str = "left"
 ) -> DataFrame:
-    """Like ``Tiles.pairs_among``, but by looking both ends of each wanted pair up.
+    """Like ``Tiles.pairs_among``, but by looking up the two ends of each wanted pair in turn.
 
-    The cost follows the wanted pairs and not the size of the groups, which suits a few huge ones.
+    The cost follows the wanted pairs and not the size of the groups.
 
     Args:
-        rows: a stored table with one row per group and member.
+        few: where to find the end ``start``: a stored table of the group, a ``member`` and what it
+            carries, with few groups per member.
+        others: a table of the same kind, in which to find the other end within the same group.
     """
 
-    def end(side: str) -> DataFrame:
-        carried = [f"{name} AS {side}_{name}" for name in carry]
-        return rows.selectExpr(*group, f"{member} AS `{side}`", *carried)
+    def end(rows: DataFrame, side: str) -> DataFrame:
+        carried = {name: f"{side}_{name}" for name in rows.columns if name not in group}
+        return rows.withColumnsRenamed({**carried, "member": side})
 
-    with_left = lookup(wanted.select("left", "right"), end("left"), "left")
-    return lookup(with_left, end("right"), [*group, "right"])
+    finish = "right" if start == "left" else "left"
+    started = lookup(wanted.select("left", "right"), end(few, start), start)
+    return lookup(started, end(others, finish), [*group, finish])

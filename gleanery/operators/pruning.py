@@ -68,6 +68,10 @@ class Interactions:
         """A test that ``user_rows`` is too much for one task; None if no user has so many."""
         return self._has_more_rows(balance.HOT_KEY_ROWS)
 
+    def has_wide_users(self) -> bool:
+        """Whether any user has more rows than one tile holds."""
+        return self.most_user_rows > pairs.BLOCK_SIZE
+
     def tiles(
         self, rows: DataFrame, member: str, carry: Sequence[str] = (), by: Sequence[str] = ()
     ) -> pairs.Tiles:

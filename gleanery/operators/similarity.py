@@ -36,7 +36,8 @@ def _terms(held_pairs: DataFrame) -> DataFrame:
 
 def _probe(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """For given pairs only, one ``dot`` term per user who has both items in the stored cells."""
-    return _terms(probe_pairs(pairs, cells, ["user_id"], "item_code", ["value"]))
+    members = cells.selectExpr("user_id", "item_code AS member", "value")
+    return _terms(probe_pairs(pairs, ["user_id"], members, members))
 
 
 def _add_up(*terms: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gleanery.operators import balance, ordering, pairs
+from gleanery.operators import balance, itemsets, ordering, pairs
 from gleanery.session import build_session
 from tests import odd_tables
 from tests.support import settings
@@ -43,6 +43,7 @@ def skewed(monkeypatch):
     """Make a handful of rows count as a hot key, a wide basket or a long file."""
     monkeypatch.setattr(balance, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 6)
+    monkeypatch.setattr(itemsets, "LARGE_BASKET_ROWS", 4)
     monkeypatch.setattr(ordering, "STRETCH_LENGTH", 4)
 
 
