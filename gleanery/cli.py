@@ -14,7 +14,7 @@ from gleanery.functions.sentiment import LEXICONS, VOTES
 from gleanery.functions.text import FEELING_LEAD_IN, lead_in_pattern
 from gleanery.jobs import baskets, deliveries, matrix, recommender, sentiment, text
 from gleanery.operators.crawl import FREQUENT_ABOVE
-from gleanery.operators.itemsets import MIN_SUPPORT
+from gleanery.operators.mining import MIN_SUPPORT
 from gleanery.operators.pruning import BASKET_THRESHOLDS, RECOMMENDER_THRESHOLDS, Thresholds
 from gleanery.operators.recommend import LEAST_SIMILAR, MOST_SIMILAR
 from gleanery.operators.rules import MIN_CONFIDENCE, MIN_INTEREST

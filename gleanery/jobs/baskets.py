@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gleanery.functions import formats
 from gleanery.jobs.deliveries import RefreshedTable
 from gleanery.operators.balance import union_all
-from gleanery.operators.itemsets import MAX_SIZE, MIN_SUPPORT, frequent_itemsets, mine
+from gleanery.operators.itemsets import frequent_itemsets
+from gleanery.operators.mining import MAX_SIZE, MIN_SUPPORT, mine
 from gleanery.operators.pruning import BASKET_THRESHOLDS, Thresholds, prune
 from gleanery.operators.rules import MIN_CONFIDENCE, MIN_INTEREST, filter_rules, score_rules
 from gleanery.sources.ratings import read_ratings

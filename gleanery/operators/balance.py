@@ -19,6 +19,7 @@ MAX_HOT_KEYS = 10_000
 # Between these sizes a file can hold real work, yet have too few splits to occupy every core.
 SPREAD_FROM_BYTES = 256 << 10
 SPREAD_TO_BYTES = 256 << 20
+SPREAD_TASK_BYTES = 32 << 10
 
 _log = logging.getLogger(__name__)
 
@@ -45,10 +46,11 @@ def for_lookup(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; leave a large one alone."""
-    if not SPREAD_FROM_BYTES <= stored_bytes(rows) <= SPREAD_TO_BYTES:
+    size = stored_bytes(rows)
+    if not SPREAD_FROM_BYTES <= size <= SPREAD_TO_BYTES:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
+    return rows if len(rows.inputFiles()) >= tasks else rows.repartition(tasks)
 
 
 def full_width(rows: DataFrame) -> int:

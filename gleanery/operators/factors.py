@@ -162,8 +162,11 @@ def _score_block(users: pa.Table, items: pa.Table) -> pa.Table:
 
 def _score_visits(visits: DataFrame, slabs: DataFrame) -> DataFrame:
     """Score users against the slab that each visits, in blocks of bounded size."""
-    demand = store(row_counts(visits, "slab"))
-    lanes = demand.select("slab", F.ceil(F.col("row_count") / LANE_USERS).alias("lanes"))
+    demand, measured = store_measured(
+        row_counts(visits, "slab").withColumn("lanes", F.ceil(F.col("row_count") / LANE_USERS)),
+        blocks=F.sum("lanes"),
+    )
+    lanes = demand.select("slab", "lanes")
     users = lookup(visits, lanes, "slab", loads=demand)
     users = users.withColumn("lane", F.expr("pmod(xxhash64(user_id), lanes)"))
     items = lookup(slabs, lanes, "slab").selectExpr(
@@ -173,7 +176,7 @@ def _score_visits(visits: DataFrame, slabs: DataFrame) -> DataFrame:
         "bias",
         "factors",
     )
-    partitions = balance.full_width(visits)
+    partitions = min(balance.full_width(visits), measured["blocks"] or 1)
     users = users.repartition(partitions, "slab", "lane").groupBy("slab", "lane")
     item_block = ["item_slab", "item_lane"]
     items = items.repartition(partitions, *item_block).groupBy(*item_block)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import fits_broadcast, lookup, row_counts
-from gleanery.operators.itemsets import MIN_SUPPORT, mine
-from gleanery.operators.pruning import Interactions
+from gleanery.operators.interactions import Interactions
+from gleanery.operators.mining import MIN_SUPPORT, mine
 from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
 # This many small steps share one plan before their result is stored.

@@ -1,239 +1,19 @@
-"""Frequent itemsets, grown one item at a time inside the baskets that hold them.
+"""Frequent itemsets and the reports that are drawn from mining them."""
 
-A set is a tuple of ascending item codes ``c1, c2, ...``. Two frequent sets that differ only in
-their last item make a candidate, and only a basket that holds both can hold it. Every size is
-therefore the same job: count the pairs of last items within each basket and shared prefix.
-Candidates that no basket holds are never formed.
-
-Large baskets are kept out of the first and costliest step by ``prefix_filter``.
-"""
-
-import logging
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import cache, partial
-from itertools import count
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import lookup, row_counts, union_all
-from gleanery.operators.pairs import Tiles
-from gleanery.operators.prefix_filter import LargeBaskets
-from gleanery.operators.pruning import USER_COLUMNS, Interactions
-from gleanery.sources.scratch import store, store_counted
+from gleanery.operators.interactions import Interactions
+from gleanery.operators.mining import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
+from gleanery.sources.scratch import store
 
-MIN_SUPPORT = 10
-MAX_SIZE = 4
-# Once any basket is too wide for one tile, all with more rows than this are filtered.
-LARGE_BASKET_ROWS = 100
 # A preview samples enough baskets for a set at the threshold to be seen this often.
 PREVIEW_SIGHTINGS = 250
 
-_PAIR_WEIGHT = "left_weight * right_copies"
-
-_log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The sets of one size by their code columns: all counted, those kept, and who holds those."""
-
-    counted: DataFrame
-    frequent: DataFrame
-    holders: Callable[[], DataFrame]
-    can_grow: bool = True
-
-
-def _code_columns(size: int) -> list[str]:
-    return [f"c{place}" for place in range(1, size + 1)]
-
-
-@dataclass(frozen=True)
-class Itemsets:
-    """The outcome of ``mine``.
-
-    Sets are identified by ``codes``. Size 1 is available too, as the support of every kept item.
-    """
-
-    baskets: Interactions
-    levels: dict[int, _Level]
-
-    @property
-    def sizes(self) -> list[int]:
-        """The sizes that were mined, from 2."""
-        return [size for size in self.levels if size > 1]
-
-    def table(self, sizes: Iterable[int] | None = None) -> DataFrame:
-        """``codes``, ascending ``items``, ``k`` and ``support`` of the frequent sets."""
-        return self.with_items(self._gather(lambda level: level.frequent, sizes, "support"))
-
-    def with_singles(self) -> DataFrame:
-        """``table`` for every size from 1, stored: all the supports that rules need."""
-        return store(self.table(self.levels))
-
-    def candidates(self, sizes: Iterable[int]) -> DataFrame:
-        """Like ``table``, for all sets that were counted."""
-        return self.with_items(self._gather(lambda level: level.counted, sizes, "support"))
-
-    def holders(self, sizes: Iterable[int] | None = None) -> DataFrame:
-        """``codes`` and the ``USER_COLUMNS`` for each frequent set and basket that holds it."""
-        return self._gather(lambda level: level.holders(), sizes, *USER_COLUMNS)
-
-    def with_items(self, sets: DataFrame) -> DataFrame:
-        """Add ascending ``items`` and their number ``k`` to rows with ``codes``."""
-        names = [f"item{place}" for place in self.levels]
-        named = sets
-        for place, name in enumerate(names):
-            # A shorter set repeats its last code, so that no lookup meets a pile of nulls.
-            coded = named.selectExpr("*", f"codes[least({place}, size(codes) - 1)] AS code")
-            named = self.baskets.with_item_id(coded, "code", name)
-        items = f"sort_array(array_distinct(array({', '.join(names)}))) AS items"
-        return named.selectExpr(*sets.columns, items, "size(codes) AS k")
-
-    def _gather(
-        self, part: Callable[[_Level], DataFrame], sizes: Iterable[int] | None, *columns: str
-    ) -> DataFrame:
-        def of_size(size: int) -> DataFrame:
-            codes = f"array({', '.join(_code_columns(size))}) AS codes"
-            return part(self.levels[size]).selectExpr(codes, *columns)
-
-        mined = [size for size in (self.sizes if sizes is None else sizes) if size in self.levels]
-        return union_all([of_size(size) for size in mined] or [of_size(1).limit(0)])
-
-
-@dataclass(frozen=True)
-class _Miner:
-    """Finds the levels one after another.
-
-    When repeats count, a holder carries the ``weight`` that it adds to the set's support and its
-    ``copies`` of the set's last item.
-    """
-
-    baskets: Interactions
-    min_support: int
-    max_size: int | None
-    count_repeats: bool
-
-    def levels(self) -> Iterator[_Level]:
-        singles, level = self._singles_and_pairs()
-        yield from (singles, level)
-        for size in count(3):
-            if size - 1 == self.max_size or not level.can_grow:
-                return
-            tiles = self._tiles(level.holders(), size).with_pairs()
-            level = self._tiled_level(tiles if size == self.max_size else tiles.stored(), size)
-            yield level
-
-    @property
-    def _carry(self) -> list[str]:
-        return ["weight", "copies"] if self.count_repeats else []
-
-    @property
-    def _pair_support(self) -> Column:
-        return F.expr(f"sum({_PAIR_WEIGHT})" if self.count_repeats else "count(*)").alias("support")
-
-    def _singles_and_pairs(self) -> tuple[_Level, _Level]:
-        held = self.baskets.rows.selectExpr(*USER_COLUMNS, "item_code AS c1")
-        if self.count_repeats:
-            held = row_counts(held, *held.columns).withColumnRenamed("row_count", "copies")
-            held = held.withColumn("weight", F.col("copies"))
-        if not self.baskets.has_wide_users() or self.min_support < 2:
-            tiles = self._tiles(held, 2).stored()
-            return self._singles(tiles.members("c1")), self._tiled_level(tiles, 2)
-
-        # Half of the threshold may go uncounted. Repeats use that up faster than single rows.
-        depth = self.min_support // 2
-        if self.count_repeats:
-            depth = len(self.baskets.dominant_users(depth)) or 1
-        is_large = F.col("user_rows") > LARGE_BASKET_ROWS
-        large = LargeBaskets.filtered(held.where(is_large).withColumnRenamed("c1", "member"), depth)
-        remaining = large.remaining().withColumnRenamed("member", "c1")
-        tiles = self._tiles(held.where(~is_large).unionByName(remaining), 2).stored()
-        holders = tiles.members("c1").unionByName(large.aside.withColumnRenamed("member", "c1"))
-        return self._singles(holders), self._filtered_pairs(tiles, large, depth)
-
-    def _singles(self, holders: DataFrame) -> _Level:
-        support = F.sum("weight") if self.count_repeats else F.count("*")
-        singles = holders.groupBy("c1").agg(support.alias("support"))
-        return _Level(singles, singles, lambda: holders)
-
-    def _filtered_pairs(self, tiles: Tiles, large: LargeBaskets, depth: int) -> _Level:
-        unseen_weight = self.min_support // 2 // depth
-        within_reach = F.col("support") + unseen_weight * depth >= self.min_support
-        hopeful = self._count(tiles, 2).where(within_reach).select("left", "right")
-        if self.count_repeats:
-            hopeful = hopeful.union(large.pairs_weighing_more(unseen_weight)).distinct()
-        hopeful = store(hopeful)
-        held = store(tiles.pairs_among(hopeful).unionByName(large.uncounted(hopeful)))
-
-        def holders_of(frequent: DataFrame, loads: DataFrame) -> DataFrame:
-            return lookup(held, frequent, ["left", "right"], "left_semi", loads)
-
-        return self._level(held.groupBy("left", "right").agg(self._pair_support), 2, holders_of)
-
-    def _tiles(self, holders: DataFrame, size: int) -> Tiles:
-        *prefix, last = _code_columns(size - 1)
-        return self.baskets.tiles(holders, last, self._carry, by=prefix)
-
-    def _count(self, tiles: Tiles, size: int) -> DataFrame:
-        prefix = _code_columns(size - 2)
-        is_hot = self.baskets.all_hot(*prefix, "left")
-        return tiles.totals(self._pair_support, by=prefix, is_hot=is_hot)
-
-    def _tiled_level(self, tiles: Tiles, size: int) -> _Level:
-        holders_of = partial(tiles.pairs_among, by=_code_columns(size - 2))
-        return self._level(self._count(tiles, size), size, holders_of)
-
-    def _level(self, counted: DataFrame, size: int, holders_of: Callable[..., DataFrame]) -> _Level:
-        as_codes = dict(zip(["left", "right"], _code_columns(size)[-2:]))
-        frequent, found = store_counted(counted.where(f"support >= {self.min_support}"))
-        _log.info("found %d frequent sets of %d items", found, size)
-
-        @cache
-        def holders() -> DataFrame:
-            pairs = holders_of(frequent, loads=frequent.withColumnRenamed("support", "row_count"))
-            if self.count_repeats:
-                pairs = pairs.selectExpr("*", f"{_PAIR_WEIGHT} AS weight", "right_copies AS copies")
-            return pairs.withColumnsRenamed(as_codes)
-
-        coded = (sets.withColumnsRenamed(as_codes) for sets in (counted, frequent))
-        return _Level(*coded, holders, can_grow=found > 1)
-
-
-def _pairs_weighing_more(held: DataFrame, weight: int) -> DataFrame:
-    """Just the pairs in a basket whose ``copies`` multiply to more than ``weight``.
-
-    Each item asks for the fewest copies that a partner needs, and offers every number it reaches.
-    """
-    asked = held.selectExpr("user_id", "c1 AS left", f"{weight} DIV copies + 1 AS copies")
-    offers = f"explode(sequence(1, least(copies, {weight + 1}))) AS copies"
-    offered = store(held.selectExpr("user_id", "c1 AS right", offers))
-    matches = lookup(asked, offered, ["user_id", "copies"])
-    return matches.where("`left` < `right`").select("left", "right")
-
-
-def mine(
-    baskets: Interactions,
-    min_support: int = MIN_SUPPORT,
-    max_size: int | None = MAX_SIZE,
-    count_repeats: bool = False,
-) -> Itemsets:
-    """Find the sets of 2 to ``max_size`` items, or of any size, with at least ``min_support``.
-
-    Args:
-        count_repeats: let a basket count as the product of its row counts for the set's items,
-            rather than once. A set can then outweigh its subsets, and counts as frequent only if
-            the two subsets lacking one of its two greatest ids are.
-    """
-    if min_support < 1 or (max_size is not None and max_size < 2):
-        raise ValueError("min_support must be at least 1 and max_size at least 2")
-    if count_repeats:
-        baskets.require_id_order("counting repeats")
-    levels = _Miner(baskets, min_support, max_size, count_repeats).levels()
-    return Itemsets(baskets, dict(enumerate(levels, start=1)))
-
 
 def frequent_itemsets(
     baskets: Interactions,

@@ -123,15 +123,23 @@ class _Decoder:
                 tag[:count] = came_from[step][np.arange(count), tag[:count]]
 
 
+def _commonest(counts: DataFrame) -> DataFrame:
+    """The rows whose count reaches the lowest power of two that leaves at most ``MAX_COUNTS``."""
+    sizes = dict(counts.groupBy(F.expr("length(bin(n))")).count().collect())
+    dropped_digits = 0
+    while sum(size for digits, size in sizes.items() if digits > dropped_digits) > MAX_COUNTS:
+        dropped_digits += 1
+    return counts.where(F.col("n") >= 1 << dropped_digits)
+
+
 class MarkovTagger(WordTagger):
-    """Tags with a model from ``count_tags``, of which the ``MAX_COUNTS`` largest rows are used."""
+    """Tags with a model from ``count_tags``."""
 
     def __init__(self, counts: DataFrame):
-        columns = ["kind", "key", "tag", "n"]
-        largest = counts.select(*columns).orderBy(F.desc("n"), *columns).limit(MAX_COUNTS).toArrow()
-        if len(largest["tag"].unique()) > MAX_TAGS:
+        model = _commonest(counts).select("kind", "key", "tag", "n").toArrow()
+        if len(model["tag"].unique()) > MAX_TAGS:
             raise ValueError(f"the model has more than {MAX_TAGS} different tags")
-        self._counts = counts.sparkSession.sparkContext.broadcast(largest)
+        self._counts = counts.sparkSession.sparkContext.broadcast(model)
 
     def tags(self, lowered_words: Column) -> Column:
         counts = self._counts

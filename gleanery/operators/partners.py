@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import rounded_ratio
 from gleanery.operators.balance import lookup, row_counts
+from gleanery.operators.interactions import USER_COLUMNS, Interactions
 from gleanery.operators.itemsets import item_support
 from gleanery.operators.ordering import number_rows, top_per_group
-from gleanery.operators.pruning import USER_COLUMNS, Interactions
 from gleanery.sources.scratch import store, store_measured
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import lookup
+from gleanery.operators.interactions import USER_COLUMNS
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.pairs import probe_pairs
-from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.sources.scratch import store
 
 

@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_unix_seconds
 from gleanery.operators.balance import lookup
+from gleanery.operators.interactions import USER_COLUMNS, Interactions
 from gleanery.operators.ordering import number_rows
-from gleanery.operators.pruning import (
-    RECOMMENDER_THRESHOLDS,
-    USER_COLUMNS,
-    Interactions,
-    Thresholds,
-    prune,
-    usable_ratings,
-)
+from gleanery.operators.pruning import RECOMMENDER_THRESHOLDS, Thresholds, prune, usable_ratings
 from gleanery.sources.scratch import store
 
 # An exported vector is cut into segments of about this many raters.

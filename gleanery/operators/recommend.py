@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import expand_by_key, fits_broadcast, for_lookup, lookup, union_all
+from gleanery.operators.interactions import USER_COLUMNS
 from gleanery.operators.ordering import top_per_group
-from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.operators.similarity import NEIGHBOR_COUNT, item_similarity, pair_similarity
 from gleanery.sources.scratch import store

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import DAY_SECONDS, parse_unix_seconds, rounded_ratio
 from gleanery.functions.rules import confidence, interest
 from gleanery.operators.balance import expand_by_key, lookup, union_all
-from gleanery.operators.itemsets import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
+from gleanery.operators.interactions import Interactions
+from gleanery.operators.mining import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
 from gleanery.operators.ordering import top_per_group
-from gleanery.operators.pruning import Interactions
 from gleanery.operators.summaries import summary_rows
 from gleanery.sources.scratch import store, store_measured
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import rounded_ratio
 from gleanery.operators.balance import for_lookup, lookup, union_all
+from gleanery.operators.interactions import USER_COLUMNS
 from gleanery.operators.pairs import probe_pairs
 from gleanery.operators.partners import strongest_partners
-from gleanery.operators.pruning import USER_COLUMNS
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.sources.scratch import store
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.baskets import refresh_itemsets
 from gleanery.operators import graph, itemsets, rules
+from gleanery.operators.interactions import Interactions
+from gleanery.operators.mining import mine
 from gleanery.operators.partners import also_held_items
-from gleanery.operators.pruning import Interactions, prune
+from gleanery.operators.pruning import prune
 from gleanery.sources.scratch import scratch_path
 from gleanery.sources.tables import read_table
 
@@ -58,12 +60,12 @@ def itemset_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itemset_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience of each frequent quadruple: the users who hold all of it."""
-    return itemsets.itemset_holders(itemsets.mine(_baskets(spark, data_dir)))
+    return itemsets.itemset_holders(mine(_baskets(spark, data_dir)))
 
 
 def mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of baskets, candidates and frequent sets at each size."""
-    return itemsets.mining_summary(itemsets.mine(_baskets(spark, data_dir)))
+    return itemsets.mining_summary(mine(_baskets(spark, data_dir)))
 
 
 def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +85,12 @@ def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strong rules with one, two or three items on the left."""
-    return rules.association_rules(itemsets.mine(_baskets(spark, data_dir)), sizes=(2, 3, 4))
+    return rules.association_rules(mine(_baskets(spark, data_dir)), sizes=(2, 3, 4))
 
 
 def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strong rules in which every item on the left earns its place."""
-    return rules.productive_rules(itemsets.mine(_baskets(spark, data_dir)))
+    return rules.productive_rules(mine(_baskets(spark, data_dir)))
 
 
 def pair_rating_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def pair_rating_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five items per user that the rules suggest and the user lacks."""
-    return rules.recommend_by_rules(itemsets.mine(_baskets(spark, data_dir)))
+    return rules.recommend_by_rules(mine(_baskets(spark, data_dir)))
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from gleanery.functions.posts import TRACKED_PHRASES, place_label
 from gleanery.jobs import sentiment as jobs
 from gleanery.operators import lexicons, moods, polarity_models
 from gleanery.operators.hashtags import hashtag_polarity
-from gleanery.operators.itemsets import MIN_SUPPORT, frequent_itemsets
+from gleanery.operators.itemsets import frequent_itemsets
+from gleanery.operators.mining import MIN_SUPPORT
 from gleanery.operators.posts import (
     distinct_posts,
     filter_posts,

@@ -12,7 +12,8 @@ from gleanery.operators.deliveries import (
     parse_rating_lines,
     rejected_lines,
 )
-from gleanery.operators.itemsets import MIN_SUPPORT, frequent_itemsets
+from gleanery.operators.itemsets import frequent_itemsets
+from gleanery.operators.mining import MIN_SUPPORT
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.pruning import Thresholds, prune
 from gleanery.sources.keyed_table import KeyedTable

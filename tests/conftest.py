@@ -2,11 +2,13 @@
 
 import pytest
 
-from gleanery.operators import balance, itemsets, ordering, pairs
+from gleanery.operators import balance, mining, ordering, pairs
 from gleanery.session import build_session
 from tests import odd_tables
 from tests.support import settings
 
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -43,7 +46,7 @@ def skewed(monkeypatch):
     """Make a handful of rows count as a hot key, a wide basket or a long file."""
     monkeypatch.setattr(balance, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 6)
-    monkeypatch.setattr(itemsets, "LARGE_BASKET_ROWS", 4)
+    monkeypatch.setattr(mining, "LARGE_BASKET_ROWS", 4)
     monkeypatch.setattr(ordering, "STRETCH_LENGTH", 4)
 
 

@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from gleanery.operators import itemsets, rules
+from gleanery.operators.mining import mine
 from gleanery.operators.partners import also_held_items
 from gleanery.operators.pruning import (
     Thresholds,
@@ -115,7 +116,7 @@ def test_sets_of_any_size_match_fp_growth(spark):
 
 def test_repeats_can_lift_confidence_above_one(spark):
     baskets = prune(holdings(spark, [*TWO_CLUBS, ("u00", "a")]), in_id_order=True)
-    found = rows_of(rules.association_rules(itemsets.mine(baskets, count_repeats=True)))
+    found = rows_of(rules.association_rules(mine(baskets, count_repeats=True)))
     assert len(found) == 40
     chosen = [rule for rule in found if rule[:2] == (("b", "c", "d"), "a")]
     assert_rows(chosen, [(("b", "c", "d"), "a", 11, 1.1, 0.55)])
@@ -123,13 +124,13 @@ def test_repeats_can_lift_confidence_above_one(spark):
 
 def test_a_rule_without_a_frequent_antecedent_is_dropped(spark):
     rows = [row for row in TWO_CLUBS if row != ("u09", "e")] + [("u99", "e"), ("u00", "a")]
-    mined = itemsets.mine(prune(holdings(spark, rows), in_id_order=True), count_repeats=True)
+    mined = mine(prune(holdings(spark, rows), in_id_order=True), count_repeats=True)
     found = rows_of(rules.association_rules(mined))
     assert len(found) == 32 and all(consequent != "a" for _, consequent, *_ in found)
 
 
 def test_nothing_to_mine(spark):
-    mined = itemsets.mine(prune(holdings(spark, [("u", "a"), (None, None)])))
+    mined = mine(prune(holdings(spark, [("u", "a"), (None, None)])))
     assert_rows(itemsets.mining_summary(mined), [(size, 0, 0, 0) for size in (2, 3, 4)])
     assert rules.association_rules(mined).isEmpty()
 
@@ -137,6 +138,6 @@ def test_nothing_to_mine(spark):
 def test_wrong_settings_are_refused(spark):
     baskets = prune(holdings(spark, TWO_CLUBS))
     with pytest.raises(ValueError, match="in_id_order"):
-        itemsets.mine(baskets, count_repeats=True)
+        mine(baskets, count_repeats=True)
     with pytest.raises(ValueError, match="min_support"):
-        itemsets.mine(baskets, min_support=0)
+        mine(baskets, min_support=0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs.recommender import load_factors, save_factors
 from gleanery.jobs.sentiment import compile_lexicon, learn_word_list, load_polarity, train_polarity
-from gleanery.operators import factors
+from gleanery.operators import factors, markov_tagger
 from gleanery.operators.markov_tagger import MarkovTagger, count_tags
 from gleanery.operators.rating_matrix import hold_out_latest
 from gleanery.operators.tagging import tag_lines
@@ -98,6 +98,15 @@ def test_the_tagger_uses_neighbors_and_endings(spark):
     assert_rows(found, [("The_DT play_NN",), ("We_PRP play_VB oddly_RB",), ("",)])
 
 
+def test_a_model_too_large_to_load_sheds_its_rarest_counts(spark, monkeypatch):
+    monkeypatch.setattr(markov_tagger, "MAX_COUNTS", 20)
+    sentences = [[("the", "DT"), (f"{n}ly", "RB")] for n in range(100)]
+    table = spark.createDataFrame(list(enumerate(sentences)), SCHEMAS["tagged_sentences"])
+    lines = spark.createDataFrame([("the 7ly",)], "text string")
+    found = tag_lines(lines, MarkovTagger(count_tags(table))).select("tagged")
+    assert_rows(found, [("the_DT 7ly_RB",)])
+
+
 def test_odd_sentences_keep_their_positions(spark, odd_folder):
     held_out = """
         SELECT sentence_id, position::INTEGER, token.word, token.tag FROM (
