@@ -1,5 +1,7 @@
 """The text lines that the jobs write."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,30 +13,36 @@ ITEMSET_TOTAL = "Total number of frequent k=%s pairs are %s"
 RULE = "{ Association Rule : %s}->%s with confidence : %s and interest : %s"
 
 
+def _filled(layout: str, *values: Column | str) -> Column:
+    """Like ``format_string``, which would parse the layout again for every row."""
+    first, *rest = map(F.lit, layout.split("%s"))
+    return F.concat_ws("", first, *chain.from_iterable(zip(values, rest, strict=True)))
+
+
 def pair(key: Column | str, value: Column | str) -> Column:
     """``(key,value)``."""
-    return F.format_string(PAIR, key, value)
+    return _filled(PAIR, key, value)
 
 
 def coordinate_line() -> Column:
     """A row of ``to_coordinates`` as text."""
-    return F.format_string(COORDINATE, "label", "row_idx", "col_idx", "value")
+    return _filled(COORDINATE, "label", "row_idx", "col_idx", "value")
 
 
 def prediction_line() -> Column:
     """A known or predicted rating as text."""
-    return F.format_string(PREDICTION, "item_id", "user_id", "rating")
+    return _filled(PREDICTION, "item_id", "user_id", "rating")
 
 
 def itemset_total_line() -> Column:
     """The number of ``frequent`` sets of size ``k`` as text."""
-    return F.format_string(ITEMSET_TOTAL, "k", "frequent")
+    return _filled(ITEMSET_TOTAL, "k", "frequent")
 
 
 def rule_line() -> Column:
     """An association rule with its confidence and interest as text."""
     antecedent = F.array_join("antecedent", ",")
-    return F.format_string(RULE, antecedent, "consequent", "confidence", "interest")
+    return _filled(RULE, antecedent, "consequent", "confidence", "interest")
 
 
 def result_json(*extra: Column | str) -> Column:

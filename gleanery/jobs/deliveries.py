@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.operators.balance import spread
 from gleanery.operators.deliveries import (
     RATING_KEY,
     accepted_lines,
@@ -47,11 +48,11 @@ class CurrentRatings:
 
     def merge_ratings(self, ratings: DataFrame) -> None:
         """Take in an existing ratings table."""
-        self._merge(stored_versions(ratings))
+        self._merge(stored_versions(spread(ratings)))
 
     def merge_delivery(self, lines: DataFrame) -> None:
         """Take in the usable lines among ``file_name``, ``line_no`` and ``line``."""
-        self._merge(delivered_versions(accepted_lines(parse_rating_lines(lines))))
+        self._merge(delivered_versions(accepted_lines(parse_rating_lines(spread(lines)))))
 
     def table(self) -> DataFrame:
         """``user_id``, ``item_id``, ``rating``, ``rated_at`` and the ``outcome`` of all merges."""

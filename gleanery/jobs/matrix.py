@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions import formats
+from gleanery.operators.balance import spread
 from gleanery.operators.matrix import to_coordinates
 from gleanery.sources.sinks import write_lines
 from gleanery.sources.tables import SCHEMAS
@@ -13,6 +14,6 @@ def export_coordinates(
 ) -> DataFrame:
     """Write one line per non-zero cell of ``label``, ``row_idx`` and ``cells``; return them."""
     rows = spark.read.schema(SCHEMAS["matrix_rows"]).format(file_format).load(input_path)
-    coordinates = to_coordinates(rows)
+    coordinates = to_coordinates(spread(rows))
     write_lines(coordinates, formats.coordinate_line(), output_path)
     return coordinates

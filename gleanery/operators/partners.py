@@ -1,13 +1,16 @@
 """Each item's strongest partners, by the dot product of their columns over shared users."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import rounded_ratio
-from gleanery.operators.balance import lookup, row_counts
+from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.interactions import USER_COLUMNS, Interactions
 from gleanery.operators.itemsets import item_support
 from gleanery.operators.ordering import number_rows, top_per_group
+from gleanery.operators.pairs import Tiles
 from gleanery.sources.scratch import store, store_measured
 
 
@@ -22,69 +25,94 @@ def strongest_partners(cells: DataFrame, source: Interactions, limit: int) -> Da
         ``item_id``, ``rank``, ``partner_id``, ``score`` and ``shared_users``.
     """
     source.require_id_order("ranking partners")
-    carry = ["value"] if "value" in cells.columns else []
-    dot = "sum(left_value * right_value)" if carry else "double(count(*))"
-    aggregates = [F.expr(f"{dot} AS dot"), F.expr("count(*) AS shared_users")]
-
-    def best(totals: DataFrame) -> DataFrame:
-        scored = totals.withColumn("score", rounded_ratio(F.col("dot"))).where("score > 0")
-        return top_per_group(scored.drop("dot"), ["left"], [F.desc("score"), "right"], limit)
-
-    def totals_of(rows: DataFrame, **options) -> DataFrame:
-        tiles = source.tiles(rows, "item_code", carry)
-        return tiles.totals(*aggregates, is_hot=source.all_hot("left"), both_ways=True, **options)
-
+    search = _Search(source, limit, carry=("value",) if "value" in cells.columns else ())
     if dominant := source.dominant_users(limit=1):
         is_dominant = F.col("user_id").isin(dominant)
-        value = "value" if carry else "1D AS value"
-        own = cells.where(is_dominant).selectExpr("item_code", value).distinct()
-        top = best(_add_dominant_user(totals_of(cells.where(~is_dominant)), own, source, limit))
+        top = search.beside_dominant_user(cells.where(~is_dominant), cells.where(is_dominant))
     else:
-        top = totals_of(cells, finish=best)
+        top = search.among(cells)
     named = source.with_item_id(source.with_item_id(top, "left", "item_id"), "right", "partner_id")
     return named.select("item_id", "rank", "partner_id", "score", "shared_users")
 
 
-def _add_dominant_user(
-    totals: DataFrame, own: DataFrame, source: Interactions, limit: int
-) -> DataFrame:
-    """Add one user's cells to everyone else's pair totals without forming all of their pairs.
+@dataclass(frozen=True)
+class _Search:
+    """Finds the ``limit`` best ``right`` item codes for each ``left`` one."""
 
-    Among the partners that an item has through this user alone, those of the same sign and the
-    greatest magnitude come first. So only the head of one shared ranking can reach its top
-    ``limit``, lengthened by one for each partner that other users pull down.
-    """
-    own, measured = store_measured(own, positives=F.count_if(F.col("value") > 0))
-    for side in ("left", "right"):
-        loads = source.items.withColumnRenamed("item_code", side)
-        totals = lookup(totals, own.toDF(side, f"{side}_value"), side, "left", loads)
-    known = store(
-        totals.selectExpr(
-            "left",
-            "right",
-            "dot + coalesce(left_value * right_value, 0) AS dot",
-            "shared_users + int(left_value * right_value IS NOT NULL) AS shared_users",
-            "dot < 0 AS is_pulled_down",
+    source: Interactions
+    limit: int
+    carry: tuple[str, ...]
+
+    def among(self, cells: DataFrame) -> DataFrame:
+        tiles = self.source.tiles(cells, "item_code", self.carry)
+        return self._totals(tiles, extra="double(NULL)", finish=self._best)
+
+    def beside_dominant_user(self, cells: DataFrame, own: DataFrame) -> DataFrame:
+        """Take one more user's ``own`` cells into account without pairing them.
+
+        Their values ride along with everyone else's cells, which completes every pair that those
+        share. Of the pairs that only this user makes, few can reach a top list.
+        """
+        value = "value AS own" if self.carry else "1D AS own"
+        own, measured = store_measured(
+            own.selectExpr("item_code", value).distinct(), positives=F.expr("count_if(own > 0)")
         )
-    )
+        cells = lookup(cells, own, "item_code", "left", loads=self.source.items)
+        tiles = self.source.tiles(cells, "item_code", [*self.carry, "own"]).stored()
+        extra = "max(left_own * right_own)"
+        top = store(self._totals(tiles, extra, finish=self._best))
+        pulled_down = self._pulled_down(self._totals(tiles, extra), top)
 
-    signed = own.where("value <> 0")
-    order = [F.col("value") < 0, rounded_ratio(F.abs("value")).desc(), "item_code"]
-    ranking = number_rows(signed, order, "place").toDF("right", "right_value", "place")
-    head = F.when(F.col("left_value") > 0, 0).otherwise(measured["positives"]).cast("bigint")
-    places = F.sequence(head, head + limit + F.coalesce("row_count", F.lit(0)))
-    wanted = (
-        signed.toDF("left", "left_value")
-        .join(row_counts(known.where("is_pulled_down"), "left"), "left", "left")
-        .select("left", "left_value", F.explode(places).alias("place"))
-    )
-    through_user = (
-        lookup(wanted, ranking, "place")
-        .where("`left` <> `right`")
-        .selectExpr("left", "right", "left_value * right_value AS dot", "1L AS shared_users")
-        .join(known, ["left", "right"], "left_anti")
-    )
-    return known.drop("is_pulled_down").unionByName(through_user)
+        known = union_all([top, pulled_down]).select("left", "right")
+        unshared = self._head_of_ranking(own, measured["positives"], pulled_down)
+        unshared = unshared.join(known, ["left", "right"], "left_anti")
+        return self._best(unshared.unionByName(top.select(*unshared.columns)))
+
+    def _pulled_down(self, totals: DataFrame, top: DataFrame) -> DataFrame:
+        """The pairs that the one user alone would put in a top list, but that others weaken."""
+        if not self.carry:
+            return top.limit(0)
+        bars = store(top.where(F.col("rank") == self.limit).selectExpr("left", "score AS bar"))
+        loads = self.source.items.withColumnRenamed("item_code", "left")
+        weakened = lookup(totals.where("dot < extra AND extra > 0"), bars, "left", "left", loads)
+        return store(weakened.where(rounded_ratio(F.col("extra")) >= F.coalesce("bar", F.lit(0))))
+
+    def _head_of_ranking(self, own: DataFrame, positives: int, pulled_down: DataFrame) -> DataFrame:
+        """Each item's best partners if only the one user counted.
+
+        Those of the same sign and the greatest magnitude come first, so all items read the head of
+        one shared ranking, lengthened by one for each of their partners that is pulled down.
+        """
+        signed = own.where("own <> 0")
+        order = [F.col("own") < 0, rounded_ratio(F.abs("own")).desc(), "item_code"]
+        ranking = number_rows(signed, order, "place").toDF("right", "right_own", "place")
+        head = F.when(F.col("left_own") > 0, 0).otherwise(positives).cast("bigint")
+        places = F.sequence(head, head + self.limit + F.coalesce("row_count", F.lit(0)))
+        wanted = (
+            signed.toDF("left", "left_own")
+            .join(row_counts(pulled_down, "left"), "left", "left")
+            .select("left", "left_own", F.explode(places).alias("place"))
+        )
+        return (
+            lookup(wanted, ranking, "place")
+            .where("`left` <> `right`")
+            .selectExpr("left", "right", "left_own * right_own AS dot", "1L AS shared_users")
+        )
+
+    def _totals(self, tiles: Tiles, extra: str, **options) -> DataFrame:
+        """``dot`` and ``shared_users`` per pair, including any ``extra`` term of one more user."""
+        dot = "sum(left_value * right_value)" if self.carry else "double(count(*))"
+        aggregates = [
+            f"{dot} + coalesce({extra}, 0) AS dot",
+            f"count(*) + int({extra} IS NOT NULL) AS shared_users",
+            f"{extra} AS extra",
+        ]
+        is_hot = self.source.all_hot("left")
+        return tiles.totals(*map(F.expr, aggregates), is_hot=is_hot, both_ways=True, **options)
+
+    def _best(self, totals: DataFrame) -> DataFrame:
+        scored = totals.withColumn("score", rounded_ratio(F.col("dot"))).where("score > 0")
+        return top_per_group(scored, ["left"], [F.desc("score"), "right"], self.limit)
 
 
 def also_held_items(baskets: Interactions, limit: int = 10) -> DataFrame:

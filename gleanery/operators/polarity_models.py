@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.posts import hashtags
 from gleanery.functions.sentiment import EMOTIONS, LEXICONS
 from gleanery.functions.text import tokenize_words
-from gleanery.operators.balance import lookup
+from gleanery.operators.balance import lookup, spread
 from gleanery.operators.moods import SIGN_COLUMNS, sign_patterns
 from gleanery.operators.posts import valid_tokens
 from gleanery.sources.scratch import store_measured
@@ -48,7 +48,7 @@ class PolarityModel:
 
 def _words(texts: DataFrame, *keep: str) -> DataFrame:
     words = F.concat(F.array(F.lit(_WHOLE_TEXT)), tokenize_words("text"))
-    return texts.select(*keep, F.explode(words).alias("word"))
+    return spread(texts).select(*keep, F.explode(words).alias("word"))
 
 
 def polarity_weights(reviews: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.posts import TRACKED_PHRASES, place_label
 from gleanery.jobs import sentiment as jobs
 from gleanery.operators import lexicons, moods, polarity_models
+from gleanery.operators.balance import spread
 from gleanery.operators.hashtags import hashtag_polarity
 from gleanery.operators.itemsets import frequent_itemsets
 from gleanery.operators.mining import MIN_SUPPORT
@@ -48,7 +49,7 @@ def _score(posts: DataFrame, data_dir: str) -> DataFrame:
 
 def _scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = polarity_models.labelled(read_table(spark, data_dir, "review_lines"))
-    return score_texts(reviews, load_vocabulary(spark, data_dir), ["line_id", "label"])
+    return score_texts(spread(reviews), load_vocabulary(spark, data_dir), ["line_id", "label"])
 
 
 def lexicon_net_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

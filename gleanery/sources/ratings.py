@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import lookup, row_counts
+from gleanery.operators.balance import lookup, row_counts, spread
 from gleanery.operators.deliveries import (
     ACCEPTED,
     accepted_lines,
@@ -67,7 +67,7 @@ class DeliveryFolder:
         files, new_files = store_counted(files)
         if new_files:
             fresh = lookup(lines, files.select("file_name"), "file_name", "left_semi", loads=files)
-            parsed = store(parse_rating_lines(fresh.select("file_name", "line_no", "line")))
+            parsed = store(parse_rating_lines(spread(fresh.select("file_name", "line_no", "line"))))
             load = filesystem.join(self._path, f"load-{self.load_count() + 1:06d}")
             with publishing(self._spark, load) as draft:
                 accepted_lines(parsed).write.parquet(filesystem.join(draft, "accepted"))
