@@ -32,10 +32,11 @@ def parse_unix_seconds(text: Column) -> Column:
 
 
 def without_noise(number: Column, decimals: int) -> Column:
-    """Round summation error off a number of modest size; ``round`` builds an object per value."""
+    """Take summation error off a number. Spark's ``round`` would build an object per value."""
     scale = 10.0**decimals
+    has_such_decimals = F.abs(number) < 2**53 / scale
     # Adding zero turns a negative zero into zero.
-    return F.rint(number * scale) / scale + 0.0
+    return F.when(has_such_decimals, F.rint(number * scale) / scale + 0.0).otherwise(number)
 
 
 def rounded_ratio(ratio: Column) -> Column:

@@ -111,11 +111,6 @@ def prune_interactions(rows: DataFrame, thresholds: Thresholds = BASKET_THRESHOL
     return prune(rows, thresholds).rows.select(*rows.columns)
 
 
-def holdings(rows: DataFrame) -> DataFrame:
-    """``row_count`` per user and item, ignoring rows that lack either id."""
-    return row_counts(rows.dropna(subset=["user_id", "item_id"]), "user_id", "item_id")
-
-
 def pruning_stages(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Rows, users and items at the stages ``input``, ``popular_items`` and ``active_users``."""
     rows = rows.select("user_id", "item_id")
@@ -151,19 +146,19 @@ def pruning_stages(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def interaction_core(rows: DataFrame, thresholds: Thresholds = BASKET_THRESHOLDS) -> DataFrame:
-    """The largest part of the holdings in which every item and user meets its threshold.
+    """``row_count`` per user and item in the largest part where all meet their thresholds.
 
     Items and users are removed in turn until a turn removes nothing, however long that takes.
     """
     state = LoopState()
-    core = state.store(holdings(rows))
+    core = rows.select("user_id", "item_id").dropna()
     turns = cycle([("item_id", thresholds.item_rows), ("user_id", thresholds.user_rows)])
     for turn, (key, min_rows) in enumerate(turns, start=1):
-        loads = core.groupBy(key).agg(F.sum("row_count").alias("row_count"))
+        loads = row_counts(core, key)
         weak, weak_count = store_counted(loads.where(F.col("row_count") < min_rows).select(key))
         _log.info("turn %d of peeling drops %d values of %s", turn, weak_count, key)
         if turn > 1 and not weak_count:
-            return core.select("user_id", "item_id", "row_count")
+            return row_counts(core, "user_id", "item_id")
         core = lookup(core, weak, key, "left_anti", loads=loads)
         # Late turns remove little, and a few broadcast filters cost less than a rewrite.
         if turn % 4 == 2 or not balance.fits_broadcast(weak):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_unix_seconds
-from gleanery.operators.balance import lookup
+from gleanery.operators.balance import for_lookup, lookup
 from gleanery.operators.interactions import USER_COLUMNS, Interactions
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.pruning import RECOMMENDER_THRESHOLDS, Thresholds, prune, usable_ratings
@@ -37,13 +37,17 @@ class RatingMatrix:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Per item: ``raters``, ``row_count``, ``mean_rating`` and the centered ``norm``."""
+        """Per item: ``raters``, ``row_count``, ``mean_rating`` and the centered ``norm``.
+
+        The norm takes a second pass: a running variance is noisy enough to part equal similarities.
+        """
+        means = self.cells.groupBy("item_code").agg(F.expr(f"{_MEAN_RATING} AS mean_rating"))
+        cells = lookup(self.cells, for_lookup(means), "item_code", loads=self.source.items)
         return store(
-            self.cells.groupBy("item_id", "item_code").agg(
+            cells.groupBy("item_id", "item_code", "mean_rating").agg(
                 F.expr("count(*) AS raters"),
                 F.expr("sum(row_count) AS row_count"),
-                F.expr(f"{_MEAN_RATING} AS mean_rating"),
-                F.expr(f"IF({_ALL_AGREE}, 0D, sqrt(var_pop(rating) * count(*))) AS norm"),
+                F.expr(f"IF({_ALL_AGREE}, 0D, sqrt(sum(pow(rating - mean_rating, 2)))) AS norm"),
             )
         )
 
@@ -57,7 +61,7 @@ class RatingMatrix:
             *USER_COLUMNS,
             "rating",
             "rating - mean_rating AS centered",
-            "IF(norm > 0, (rating - mean_rating) / norm, 0D) AS scaled",
+            "IF(norm > 0, nanvl((rating - mean_rating) / norm, 0D), 0D) AS scaled",
         )
 
     def most_rated(self, count: int = 1) -> list[str]:

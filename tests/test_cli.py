@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -16,6 +17,7 @@ from gleanery.streaming.sentiment import MoodWindows
 from tests.support import assert_rows, output_lines, write_text
 
 NOON = datetime(2025, 3, 1, 12)
+LOADERS = SimpleNamespace(unknown=lambda: "{}_X".format)
 
 
 @pytest.fixture
@@ -134,6 +136,12 @@ def test_tag_by_rules_and_by_a_trained_model(run, odd_folder, tmp_path, out):
     assert output_lines(out) == ["(The_DT film_NN drags_VBZ,2)"]
 
 
+def test_tag_by_a_python_tagger(run, tmp_path, out):
+    corpus = write_text(tmp_path / "corpus", ["film", "film"])
+    run("tag", corpus, out, "python", f"{__name__}:LOADERS.unknown")
+    assert output_lines(out) == ["(film_X,2)"]
+
+
 def test_coordinates(run, tmp_path, out):
     rows = [{"label": "m", "row_idx": at, "cells": row} for at, row in enumerate([[1, 0], [2, 3]])]
     run("coordinates", write_text(tmp_path / "m", map(json.dumps, rows)), out, "--format", "json")

@@ -29,6 +29,11 @@ def test_only_ten_digits_are_a_time(spark):
     assert_gives(spark, numbers.parse_unix_seconds(F.col("value")), cases)
 
 
+def test_noise_is_removed_without_overflow(spark):
+    cases = {0.1 + 0.2 - 0.3: 0.0, 0.1 + 0.2: 0.3, 1e305: 1e305}
+    assert_gives(spark, numbers.without_noise(F.col("value"), 9), cases, "value double")
+
+
 def test_times_are_floored_in_utc(spark):
     instant = [datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)]
     floored = F.struct(numbers.floor_time("value", 3_600), numbers.utc_date("value"))

@@ -80,6 +80,12 @@ def test_the_neighborhood_decides_which_items_count(small, most_similar, rating)
     assert_rows(found, [("T", "u4", rating, 1)])
 
 
+def test_an_item_with_overflowing_ratings_is_nobodys_neighbor(spark):
+    by_item = {"T": SMALL["T"], "A": SMALL["A"], "wild": {"u1": 1e300, "u2": 1, "u3": 1e299}}
+    found = neighbor_table(matrix_of(spark, by_item)).select("item_id", "neighbor_id", "similarity")
+    assert_rows(found, [("A", "T", 1.0), ("T", "A", 1.0)])
+
+
 def test_neighbors_are_exact_beside_a_user_who_rated_everything(spark, at_scale):
     by_item = lopsided()
     dense = dense_similarities(by_item)
