@@ -51,7 +51,8 @@ def _command(name: str, *arguments: str | Argument) -> Callable:
 
 
 def _option(flag: str, default: str | float, **settings) -> Argument:
-    return flag, {"type": type(default), "default": default, "help": "%(default)s", **settings}
+    help_text = "by default %(default)s"
+    return flag, {"type": type(default), "default": default, "help": help_text, **settings}
 
 
 def _switch(flag: str, effect: str) -> Argument:
@@ -66,10 +67,9 @@ _SINGLE_FILE = _switch("--single-file", "write one file; for small results")
 _WORD_LISTS = [(f"--{name}", {"metavar": "FILE", "help": "a raw word list"}) for name in LEXICONS]
 _LEXICON = ("--lexicon", {"required": True, "help": "the output of the lexicon command"})
 _STOP_WORDS = ("--stop-words", {"required": True, "help": "a file of comma-separated words"})
-_TOPIC = [
-    ("--phrases", {"nargs": "+", "default": TRACKED_PHRASES, "help": "the topic to follow"}),
-    _option("--vote", "majority", choices=VOTES),
-]
+_PHRASES = ("--phrases", {"nargs": "+", "default": TRACKED_PHRASES, "help": "the topic to follow"})
+_TOPIC = [_PHRASES, _option("--vote", "majority", choices=VOTES)]
+_MEMORY = ("--memory", {"help": "how long to remember a batch, such as '3 days'; else for good"})
 _POST_FORMAT = _option("--format", "json")
 _STREAM = [
     "source",
@@ -227,11 +227,11 @@ def _coordinates(spark: SparkSession, args: Args) -> None:
     matrix.export_coordinates(spark, args.input, args.output, args.format)
 
 
-@_command("stream-topic", *_STREAM, *_WORD_LISTS, _STOP_WORDS, *_TOPIC, _POST_FORMAT)
+@_command("stream-topic", *_STREAM, *_WORD_LISTS, _STOP_WORDS, *_TOPIC, _POST_FORMAT, _MEMORY)
 def _stream_topic(spark: SparkSession, args: Args) -> None:
     """Score the posts on a topic as they arrive and keep a history."""
     inputs = args.source, _word_lists(args), args.stop_words
-    choices = args.phrases, VOTES[args.vote], _interval(args), args.format
+    choices = args.phrases, VOTES[args.vote], _interval(args), args.format, args.memory
     sentiment.follow_topic(spark, *inputs, args.output, *choices).awaitTermination()
 
 
@@ -252,11 +252,12 @@ def _stream_trends(spark: SparkSession, args: Args) -> None:
     job.start(stream, posts.read_stop_words(spark, args.stop_words)).awaitTermination()
 
 
-@_command("stream-metrics", *_STREAM, _TOPIC[0], _POST_FORMAT)
+@_command("stream-metrics", *_STREAM, _PHRASES, _POST_FORMAT, _MEMORY)
 def _stream_metrics(spark: SparkSession, args: Args) -> None:
     """Count the deliveries of each ten-second batch."""
     stream = posts.read_post_stream(spark, args.source, args.format)
-    BatchMetrics(spark, args.output, _interval(args)).start(stream, args.phrases).awaitTermination()
+    job = BatchMetrics(spark, args.output, _interval(args))
+    job.start(stream, args.phrases, args.memory).awaitTermination()
 
 
 @_command("stream-archive", *_STREAM, _POST_FORMAT)

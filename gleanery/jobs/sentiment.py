@@ -41,12 +41,14 @@ def follow_topic(
     vote: Vote = majority_vote,
     interval: str | None = DEFAULT_INTERVAL,
     file_format: str = "json",
+    memory: str | None = None,
 ) -> StreamingQuery:
     """Build the word lists once, then start or resume a ``TopicHistory`` on the posts that land."""
     lexicon = build_lexicon(read_word_lists(spark, word_lists))
     vocabulary = build_vocabulary(lexicon, read_stop_words(spark, stop_words_path))
     deliveries = read_post_stream(spark, source_path, file_format)
-    return TopicHistory(spark, output_path, interval).start(deliveries, vocabulary, phrases, vote)
+    job = TopicHistory(spark, output_path, interval)
+    return job.start(deliveries, vocabulary, phrases, vote, memory)
 
 
 def backfill(

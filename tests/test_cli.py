@@ -150,7 +150,7 @@ def test_coordinates(run, tmp_path, out):
 
 def test_stream_topic(run, inputs, out):
     lists = ["--polarity", inputs / "polarity", "--stop-words", inputs / "stops"]
-    run("stream-topic", inputs / "posts", out, "--once", *lists, "--phrases", "derby")
+    run("stream-topic", inputs / "posts", out, *lists, "--once", "--phrases", "derby")
     history = [json.loads(line) for line in output_lines(out / "history")]
     verdicts = sorted((record["Tweet"], record["ratings"], record["place"]) for record in history)
     assert verdicts == [("derby bad", -1.0, "NONE"), ("the derby good", 1.0, "NONE")]
@@ -174,6 +174,15 @@ def test_stream_metrics(spark, run, inputs, out):
     assert_rows(BatchMetrics(spark, str(out)).table(), expected)
 
 
+def test_a_forgotten_batch_still_takes_late_deliveries(spark, run, tmp_path, out):
+    arrivals = [post(1, "derby"), post(2, "derby", "2025-03-09T00:00:00Z"), post(3, "derby")]
+    for number, arrival in enumerate(arrivals):
+        write_text(tmp_path / f"in/{number}.json", [arrival])
+        run("stream-metrics", tmp_path / "in", out, "--once", "--phrases=derby", "--memory=1 day")
+    expected = [(NOON, 2, 2, 2), (datetime(2025, 3, 9), 1, 1, 1)]
+    assert_rows(BatchMetrics(spark, str(out)).table(), expected)
+
+
 def test_stream_archive(spark, run, inputs, out):
     run("stream-archive", inputs / "posts", out, "--once")
     assert_rows(PostArchive(spark, str(out)).table().select("post_id"), [(1,), (2,), (3,), (4,)])
