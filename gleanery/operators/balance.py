@@ -70,6 +70,10 @@ def row_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _hot_keys(loads: DataFrame) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows whose ``row_count`` is too much for one task."""
     heavy = loads.where(F.col("row_count") > HOT_KEY_ROWS)
@@ -85,8 +89,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts, in which any one key may dominate, to a stored table.
 
-    A small table is broadcast. Otherwise both sides are shuffled, with the facts of each hot key
-    salted over several tasks and the table's rows for that key copied to each of them.
+    A small table is broadcast, and any other goes through ``salted_join``.
 
     Args:
         table: selected from files, or from a result of ``store`` or ``for_lookup``, so that its
@@ -95,10 +98,24 @@ def lookup(
         loads: the keys with roughly their number of facts as ``row_count``, if the caller has
             that at hand. It saves a pass over the facts.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
+        return facts.join(F.broadcast(table), _names(on), how)
+    return salted_join(facts, table, on, how, loads)
+
 
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, for a table that grows with the facts, so that both sides are shuffled.
+
+    The facts of each hot key are salted over several tasks, and the table's rows for that key are
+    copied to each of them.
+    """
+    keys = _names(on)
     loads = row_counts(facts, *keys) if loads is None else loads
     share_count = F.ceil(F.col("row_count") / HOT_KEY_ROWS).alias("_shares")
     hot, hot_count = store_counted(_hot_keys(loads).select(*keys, share_count))

@@ -23,21 +23,25 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a session in a single process may leave it unset. Its tables then go to a folder of their
+    own among the machine's temporary files, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _current_folder(spark: SparkSession) -> str:
@@ -72,6 +76,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files behind each table stored inside the block as soon as it is written.
+
+    Spark otherwise keeps them until their plan happens to be garbage-collected.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, write them to the shared folder and return the written table.
 
