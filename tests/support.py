@@ -11,22 +11,20 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.sources.tables import SCHEMAS
-
 
 def data_folder(name: str) -> str:
     """One of the sets of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the tables of {name}")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -37,6 +35,8 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def _plain(value):
+    if isinstance(value, dict):
+        return _plain(list(value.values()))
     if isinstance(value, list | tuple):
         return tuple(map(_plain, value))
     if isinstance(value, datetime) and value.tzinfo:
@@ -45,7 +45,7 @@ def _plain(value):
 
 
 def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
-    """Rows as plain tuples, with arrays as tuples and instants in UTC."""
+    """Rows as plain tuples, with arrays and structs as tuples and instants in UTC."""
     if isinstance(result, DataFrame):
         result = zip(*(column.to_pylist() for column in result.toArrow().columns))
     return [_plain(row) for row in result]
