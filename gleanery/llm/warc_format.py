@@ -46,6 +46,12 @@ class _Inflater(io.RawIOBase):
         buffer[: len(data)] = data
         return len(data)
 
+    def readall(self) -> bytes:
+        data, self._rest = self._state.decompress(self._rest), b""
+        if not self._state.eof:
+            raise EOFError("a gzip member of the archive is damaged")
+        return data
+
 
 def _look_ahead(file: BinaryIO, count: int) -> bytes:
     data = file.read(count)
@@ -67,6 +73,11 @@ def _read_exactly(stream: BinaryIO, count: int) -> bytes:
     return data
 
 
+def _read_checked(member: BinaryIO, count: int) -> bytes:
+    """Reading a member to its very end has its checksum verified."""
+    return _read_exactly(io.BytesIO(member.read()), count)
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     """The next record's headers by lower-case name; none at the end of the stream."""
     version = next((line for line in stream if line.strip()), None)
@@ -95,7 +106,7 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], Callable[[],
     while size := _member_size(file):
         stream = io.BufferedReader(_Inflater(_read_exactly(file, size)), _HEADER_STEP)
         headers = _read_headers(stream)
-        yield headers, partial(_read_exactly, stream, int(headers["content-length"]))
+        yield headers, partial(_read_checked, stream, int(headers["content-length"]))
 
     stream = gzip.GzipFile(fileobj=file) if _look_ahead(file, 2) == _GZIP_START[:2] else file
     while headers := _read_headers(stream):

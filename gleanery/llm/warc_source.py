@@ -15,8 +15,9 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -223,15 +224,24 @@ def register(spark: SparkSession) -> None:
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = tuple(COLUMNS)) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Iterable[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Filters on header columns are pushed down. A record's block is decoded only if the record passes
-    them and ``columns`` names a part of the block. A damaged archive raises an error.
+    The parts of ``where`` that test header columns are pushed down. A record's block is decoded
+    only if the record passes them and ``columns`` names a part of the block. A damaged archive
+    raises an error.
     """
     register(spark)
     reader = spark.read.format("warc").schema(_schema_of(columns))
-    return reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    # Spark 4.1 applies the filters last pushed into a Python source to every use of the same
+    # DataFrame. No filter passes an observation, so the result is safe to use in several ways.
+    return records.where(where).observe(f"warc-{uuid.uuid4().hex}", F.count("*").alias("records"))
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = PARTITION_BYTES) -> None:

@@ -99,8 +99,8 @@ def restore_pages(spark: SparkSession, path: str, **facts: Column) -> DataFrame:
     facts = facts or {"payload": F.col("payload")}
 
     def records(kind: str, column: str) -> DataFrame:
-        rows = read_warc(spark, path, ["record_id", "target_uri", "record_type", column])
-        return rows.where(F.col("record_type") == kind).select(
+        columns = ["record_id", "target_uri", "record_type", column]
+        return read_warc(spark, path, columns, where=F.col("record_type") == kind).select(
             _page_id("record_id").alias("page_id"),
             F.col("target_uri").alias("url"),
             "record_type",
