@@ -1,31 +1,33 @@
 """A part-of-speech tagger that is trained by counting: a hidden Markov model.
 
 Rare and unseen words are tagged by their endings, after Brants, "TnT: A Statistical
-Part-of-Speech Tagger" (2000).
+Part-of-Speech Tagger" (2000). What the model knows of words stays in a table of any size and is
+joined to the text; only the counts of one tag after another are broadcast.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import spread, union_all
+from gleanery.operators.balance import lookup, spread, union_all
 from gleanery.operators.tagging import DEFAULT_TAG, WordTagger
 from gleanery.session import ship_library
 from gleanery.sources.scratch import store
 
 ENDING_LENGTH = 5
-# The size of a loaded model. Words too rare to fit are tagged by their endings, like unseen ones.
-MAX_COUNTS = 1_000_000
-MAX_TAGS = 256
+# A tag is a candidate for a word if it has at least this share of the likeliest tag's chance.
+CANDIDATE_SHARE = 0.005
 
 # How many observations a word's ending, and an ending's shorter ending, are worth.
 _ENDING_WEIGHT = 0.5
 _SHORTER_ENDING_WEIGHT = 2.0
-# Sentences are decoded together in groups that need about this many numbers per step.
-_CELLS_PER_STEP = 2_000_000
+
+Candidates = list[tuple[str, float]]
 
 
 def count_tags(sentences: DataFrame) -> DataFrame:
@@ -35,16 +37,17 @@ def count_tags(sentences: DataFrame) -> DataFrame:
         The model, as the number ``n`` of times that a ``tag`` goes with a ``key`` of some
         ``kind``: a ``word``, a word's ``ending``, the ``previous`` tag, or a sentence's ``start``.
     """
+    placed = "struct(token.word, token.tag, get(tokens, at - 1).tag AS previous, at = 0 AS opens)"
     tokens = (
         spread(sentences.select("tokens"))
-        .selectExpr("tokens.tag AS tags", "posexplode(tokens) AS (place, token)")
-        .where("token.word IS NOT NULL AND token.tag IS NOT NULL")
+        .selectExpr(f"inline(transform(tokens, (token, at) -> {placed}))")
+        .where("word IS NOT NULL AND tag IS NOT NULL")
     )
     seen = tokens.selectExpr(
-        """stack(3, 'word', lower(token.word),
-                    'previous', get(tags, place - 1),
-                    'start', IF(place = 0, '', NULL)) AS (kind, key)""",
-        "token.tag",
+        """stack(3, 'word', lower(word),
+                    'previous', previous,
+                    'start', IF(opens, '', NULL)) AS (kind, key)""",
+        "tag",
     )
     counts = store(seen.dropna().groupBy("kind", "key", "tag").agg(F.count("*").alias("n")))
     # Each word counts once here, since new words resemble the many rare ones.
@@ -57,96 +60,103 @@ def count_tags(sentences: DataFrame) -> DataFrame:
     return union_all([counts, endings])
 
 
+def _split(values: list, lists: pa.ListArray) -> list[list]:
+    bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()]).tolist()
+    return [values[start:end] for start, end in pairwise(bounds)]
+
+
 class _Decoder:
-    """The counts as probabilities, and the Viterbi search over them."""
+    """The Viterbi search over each word's candidate tags."""
 
     def __init__(self, counts: pa.Table):
-        self.tags = sorted(set(counts["tag"].to_pylist())) or [DEFAULT_TAG]
-        place = {tag: index for index, tag in enumerate(self.tags)}
-        self._seen: dict[tuple[str, str], dict[int, int]] = {}
-        frequency = np.ones(len(self.tags))
-        for kind, key, tag, n in zip(*counts.to_pydict().values()):
-            self._seen.setdefault((kind, key), {})[place[tag]] = n
-            frequency[place[tag]] += n if kind == "word" else 0
-        self._prior = frequency / frequency.sum()
-        self._first = np.log(self._blend("start", "", self._prior, 1))
-        self._next = np.log([self._blend("previous", tag, self._prior, 1) for tag in self.tags])
-        self._by_ending = {"": self._blend("ending", "", self._prior, 1)}
-
-    def _blend(self, kind: str, key: str, fallback: np.ndarray, weight: float) -> np.ndarray:
-        mass = weight * fallback
-        for tag, n in self._seen.get((kind, key), {}).items():
-            mass[tag] += n
-        return mass / mass.sum()
-
-    def _ending(self, ending: str) -> np.ndarray:
-        if ending not in self._by_ending:
-            shorter = self._ending(ending[1:])
-            if ("ending", ending) not in self._seen:
-                return shorter
-            self._by_ending[ending] = self._blend("ending", ending, shorter, _SHORTER_ENDING_WEIGHT)
-        return self._by_ending[ending]
+        self._steps: dict[tuple[str | None, str], int] = {}
+        self._leaving: dict[str | None, int] = {}
+        frequency = {DEFAULT_TAG: 1}
+        for kind, previous, tag, n in zip(*counts.to_pydict().values()):
+            if kind == "word":
+                frequency[tag] = n + 1
+            else:
+                self._steps[previous, tag] = n
+                self._leaving[previous] = self._leaving.get(previous, 0) + n
+        total = sum(frequency.values())
+        self._rarity = {tag: total / n for tag, n in frequency.items()}
+
+    def _step(self, previous: str | None, tag: str) -> float:
+        """The log of how much likelier than usual the tag is after the previous one."""
+        seen = self._steps.get((previous, tag), 0)
+        return math.log((seen * self._rarity[tag] + 1) / (self._leaving.get(previous, 0) + 1))
+
+    def _best_tags(self, sentence: list[Candidates]) -> list[str]:
+        scores, trail = {None: 0.0}, []
+        for candidates in sentence:
+            reached, came_from = {}, {}
+            for tag, fit in candidates or [(DEFAULT_TAG, 0.0)]:
+                ways = [(score + self._step(last, tag), last) for last, score in scores.items()]
+                score, came_from[tag] = max(ways)
+                reached[tag] = score + fit
+            scores = reached
+            trail.append(came_from)
+        tags = [max(scores, key=scores.get)]
+        for came_from in reversed(trail):
+            tags.append(came_from[tags[-1]])
+        return tags[-2::-1]
 
     def decode(self, sentences: pa.ListArray) -> pa.ListArray:
-        words = sentences.flatten().dictionary_encode()
-        chances = [
-            self._blend("word", word, self._ending(word[-ENDING_LENGTH:]), _ENDING_WEIGHT)
-            for word in words.dictionary.to_pylist()
-        ]
-        fit = np.log(np.reshape(chances, (-1, len(self.tags))) / self._prior)
-        word_at = words.indices.to_numpy()
-        lengths = sentences.value_lengths().fill_null(0).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-
-        chosen = np.zeros(len(word_at), dtype=np.int32)
-        longest_first = np.argsort(-lengths)[: np.count_nonzero(lengths)]
-        together = max(1, _CELLS_PER_STEP // len(self.tags) ** 2)
-        for start in range(0, len(longest_first), together):
-            group = longest_first[start : start + together]
-            self._search(fit, word_at, offsets[group], lengths[group], chosen)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(self.tags).take(chosen))
-
-    def _search(self, fit, word_at, starts, lengths, chosen) -> None:
-        """Fill in the best tags of sentences that are given in descending order of length."""
-        running = np.searchsorted(-lengths, -np.arange(lengths[0]))
-        best = self._first + fit[word_at[starts]]
-        came_from = {}
-        for step, count in enumerate(running[1:], start=1):
-            paths = best[:count, None, :] + self._next.T
-            came_from[step] = paths.argmax(axis=2)
-            reached = np.take_along_axis(paths, came_from[step][:, :, None], axis=2)[:, :, 0]
-            best[:count] = reached + fit[word_at[starts[:count] + step]]
-        tag = best.argmax(axis=1)
-        for step, count in reversed(list(enumerate(running))):
-            chosen[starts[:count] + step] = tag[:count]
-            if step:
-                tag[:count] = came_from[step][np.arange(count), tag[:count]]
-
-
-def _commonest(counts: DataFrame) -> DataFrame:
-    """The rows whose count reaches the lowest power of two that leaves at most ``MAX_COUNTS``."""
-    sizes = dict(counts.groupBy(F.expr("length(bin(n))")).count().collect())
-    dropped_digits = 0
-    while sum(size for digits, size in sizes.items() if digits > dropped_digits) > MAX_COUNTS:
-        dropped_digits += 1
-    return counts.where(F.col("n") >= 1 << dropped_digits)
+        words = sentences.flatten()
+        fields = words.flatten().flatten()
+        columns = (field.to_numpy(zero_copy_only=False).tolist() for field in fields)
+        candidates = _split(_split(list(zip(*columns)), words), sentences)
+        return pa.array(map(self._best_tags, candidates), pa.list_(pa.string()))
 
 
 class MarkovTagger(WordTagger):
-    """Tags with a model from ``count_tags``."""
+    """Tags with a model from ``count_tags``, of any number of words and tags."""
 
     def __init__(self, counts: DataFrame):
-        model = _commonest(counts).select("kind", "key", "tag", "n").toArrow()
-        if len(model["tag"].unique()) > MAX_TAGS:
-            raise ValueError(f"the model has more than {MAX_TAGS} different tags")
-        self._counts = counts.sparkSession.sparkContext.broadcast(model)
-
-    def tags(self, lowered_words: Column) -> Column:
-        counts = self._counts
+        self._counts = counts
+        previous = F.expr("IF(kind = 'previous', key, NULL)")
+        steps = counts.where("kind <> 'ending'").groupBy("kind", previous, "tag").agg(F.sum("n"))
+        self._steps = counts.sparkSession.sparkContext.broadcast(steps.toArrow())
+
+    def describe(self, words: DataFrame) -> DataFrame:
+        """Each word's candidate tags with the logs of their chances.
+
+        The word's own counts are blended with those of ever shorter endings. Each of these clues
+        takes a share of the remaining trust that grows with its counts.
+        """
+        known = self._counts.where("kind IN ('word', 'ending')")
+        totals = store(known.groupBy("kind", "key").agg(F.sum("n").alias("total")))
+        whole = ENDING_LENGTH + 1
+        lengths = f"array_append(sequence(0, least(length(word), {ENDING_LENGTH})), {whole})"
+        clues = words.selectExpr("word", f"explode({lengths}) AS letters").selectExpr(
+            "*",
+            f"IF(letters = {whole}, 'word', 'ending') AS kind",
+            f"IF(letters = {whole}, word, right(word, letters)) AS key",
+            f"IF(letters = {whole}, {_ENDING_WEIGHT}D, {_SHORTER_ENDING_WEIGHT}D) AS doubt",
+        )
+        longest_first = Window.partitionBy("word").orderBy(F.desc("letters"))
+        longer = longest_first.rowsBetween(Window.unboundedPreceding, -1)
+        trust = F.coalesce(F.product(F.expr("doubt / (total + doubt)")).over(longer), F.lit(1.0))
+        trusted = lookup(clues, totals, ["kind", "key"]).withColumn("trust", trust)
+        trusted = trusted.where(F.col("trust") >= CANDIDATE_SHARE)
+
+        likeliest = F.max("chance").over(Window.partitionBy("word"))
+        return (
+            lookup(trusted, known, ["kind", "key"])
+            .groupBy("word", "tag")
+            .agg(F.expr("sum(trust * n / (total + doubt)) AS chance"))
+            .withColumn("likeliest", likeliest)
+            .where(F.col("chance") >= CANDIDATE_SHARE * F.col("likeliest"))
+            .groupBy("word")
+            .agg(F.expr("sort_array(collect_list(struct(tag, ln(chance) AS fit))) AS fact"))
+        )
+
+    def choose(self, facts: Column) -> Column:
+        steps = self._steps
 
         @F.arrow_udf("array<string>")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Decoder(counts.value).decode, batches)
+            yield from map(_Decoder(steps.value).decode, batches)
 
         ship_library()
-        return decode(lowered_words)
+        return decode(facts)

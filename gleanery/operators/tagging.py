@@ -1,34 +1,32 @@
 """Tagging a corpus with parts of speech, with any tagger."""
 
-import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import split_words
-from gleanery.operators.balance import lookup, spread
+from gleanery.functions.text import split_words, tokenize_words
+from gleanery.operators.balance import lookup, row_counts, spread
 from gleanery.session import ship_library
+from gleanery.sources.scratch import store, store_measured
 
 DEFAULT_TAG = "NN"
 ADJECTIVE_TAG = "JJ"
 NOUN_TAGS = ("NN", "NNS")
-# Rules are compiled into the plan. A larger model belongs in a LineTagger.
-MAX_RULES = 5_000
 
 
 class Tagger(ABC):
-    """Turns a column of lines into a column of tagged lines or tokens."""
+    """Tags the ``text`` of each row."""
 
     @abstractmethod
-    def tagged_line(self, text: Column) -> Column:
-        """The line as ``token_TAG token_TAG ...``."""
+    def with_tagged(self, lines: DataFrame) -> DataFrame:
+        """Add the line as ``tagged``, in the form ``token_TAG token_TAG ...``."""
 
     @abstractmethod
-    def tagged_tokens(self, text: Column) -> Column:
-        """The line as an array of ``token`` and ``tag``."""
+    def with_tokens(self, lines: DataFrame) -> DataFrame:
+        """Add the line as ``tokens``, an array of ``token`` and ``tag``."""
 
 
 class LineTagger(Tagger):
@@ -41,7 +39,7 @@ class LineTagger(Tagger):
     def __init__(self, load: Callable[[], Callable[[str], str]]):
         self._load = load
 
-    def tagged_line(self, text: Column) -> Column:
+    def _tagged(self) -> Column:
         load = self._load
 
         @F.arrow_udf("string")
@@ -52,65 +50,91 @@ class LineTagger(Tagger):
                 yield pa.array([None if line is None else tag_line(line) for line in lines], "str")
 
         ship_library()
-        return tag(text)
+        return tag("text")
 
-    def tagged_tokens(self, text: Column) -> Column:
+    def with_tagged(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("tagged", self._tagged())
+
+    def with_tokens(self, lines: DataFrame) -> DataFrame:
         def unpack(piece: Column) -> Column:
             tag = F.substring_index(piece, "_", -1)
             token = F.left(piece, F.length(piece) - F.length(tag) - 1)
             return F.struct(token.alias("token"), tag.alias("tag"))
 
-        return F.transform(split_words(self.tagged_line(text)), unpack)
+        return lines.withColumn("tokens", F.transform(split_words(self._tagged()), unpack))
 
 
 class WordTagger(Tagger):
-    """A tagger that gives one tag to each word between white space, whatever its case."""
+    """A tagger that gives one tag to each word between white space, whatever its case.
 
-    @abstractmethod
-    def tags(self, lowered_words: Column) -> Column:
-        """The tags of an array of lower-cased words."""
+    Its model is a table of any size. Each distinct word is looked up there once, and what was
+    found is joined to the word's occurrences.
+    """
 
-    def tagged_line(self, text: Column) -> Column:
-        pieces = self._zip(text, lambda token, tag: F.concat(token, F.lit("_"), tag))
-        return F.array_join(pieces, " ")
+    @abstractmethod
+    def describe(self, words: DataFrame) -> DataFrame:
+        """The ``fact`` that the model knows of each distinct lower-case ``word``, if any."""
 
-    def tagged_tokens(self, text: Column) -> Column:
-        return self._zip(text, lambda token, tag: F.struct(token.alias("token"), tag.alias("tag")))
+    @abstractmethod
+    def choose(self, facts: Column) -> Column:
+        """A line's tags from the array of its words' facts, which are null where there is none."""
+
+    def with_tags(self, rows: DataFrame, lowered_words: Column) -> DataFrame:
+        """Add the ``tags`` of an array of lower-cased words."""
+        lines = store(rows.withColumn("_line", F.monotonically_increasing_id()))
+        tokens = spread(lines).select("_line", F.posexplode(lowered_words).alias("place", "word"))
+        words = store(row_counts(tokens, "word"))
+        facts = store(self.describe(words.select("word")))
+        by_line = (
+            lookup(tokens, facts, "word", "left", loads=words)
+            .groupBy("_line")
+            .agg(F.expr("sort_array(collect_list(struct(place, fact))).fact AS _facts"))
+        )
+        tags = self.choose(F.coalesce("_facts", F.array()))
+        return lines.join(by_line, "_line", "left").withColumn("tags", tags).drop("_line", "_facts")
 
-    def _zip(self, text: Column, combine: Callable[[Column, Column], Column]) -> Column:
-        return F.zip_with(split_words(text), self.tags(split_words(F.lower(text))), combine)
+    def with_tagged(self, lines: DataFrame) -> DataFrame:
+        pieces = F.zip_with(split_words("text"), "tags", lambda a, b: F.concat_ws("_", a, b))
+        return self._with(lines, "tagged", F.array_join(pieces, " "))
 
+    def with_tokens(self, lines: DataFrame) -> DataFrame:
+        def pair(token: Column, tag: Column) -> Column:
+            return F.struct(token.alias("token"), tag.alias("tag"))
 
-class RuleTagger(WordTagger):
-    """Tags a word by its own rule, else by the longest matching ``*ending``, else as a noun."""
+        return self._with(lines, "tokens", F.zip_with(split_words("text"), "tags", pair))
 
-    def __init__(self, rules: Mapping[str, str]):
-        if len(rules) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules: use a LineTagger instead")
-        self._rules = dict(rules)
+    def _with(self, lines: DataFrame, name: str, value: Column) -> DataFrame:
+        return self.with_tags(lines, tokenize_words("text")).withColumn(name, value).drop("tags")
 
-    @classmethod
-    def from_table(cls, rules: DataFrame) -> "RuleTagger":
-        """Take the rules from the columns ``pattern`` and ``tag``."""
-        return cls(dict(rules.select("pattern", "tag").take(MAX_RULES + 1)))
 
-    def tags(self, lowered_words: Column) -> Column:
-        by_length: dict[int, dict[str, str]] = {}
-        for pattern, tag in self._rules.items():
-            if pattern.startswith("*"):
-                by_length.setdefault(len(pattern) - 1, {})[pattern[1:]] = tag
+class RuleTagger(WordTagger):
+    """Tags a word by its own rule, else by the longest matching ``*ending``, else as a noun.
 
-        def table(entries: dict[str, str]) -> Column:
-            return F.from_json(F.lit(json.dumps(entries)), "map<string, string>")
+    Args:
+        rules: any number of rows of ``pattern`` and ``tag``. A pattern that is listed with several
+            tags gets the first by name.
+    """
 
-        def tag_of(word: Column) -> Column:
-            by_ending = [
-                table(endings)[F.right(word, F.lit(length))]
-                for length, endings in sorted(by_length.items(), reverse=True)
-            ]
-            return F.coalesce(table(self._rules)[word], *by_ending, F.lit(DEFAULT_TAG))
+    def __init__(self, rules: DataFrame):
+        self._rules, measured = store_measured(
+            rules.select("pattern", "tag").dropna(),
+            lengths=F.expr("collect_set(IF(startswith(pattern, '*'), length(pattern) - 1, NULL))"),
+        )
+        self._ending_lengths = list(measured["lengths"])
+
+    def describe(self, words: DataFrame) -> DataFrame:
+        lengths = F.lit([None, *self._ending_lengths]).cast("array<int>")
+        patterns = (
+            words.withColumn("letters", F.explode(lengths))
+            .where("letters IS NULL OR letters <= length(word)")
+            .withColumn("pattern", F.expr("nvl2(letters, '*' || right(word, letters), word)"))
+        )
+        # A word's own rule has no ending, and nulls sort first.
+        matches = lookup(patterns, self._rules, "pattern")
+        return matches.groupBy("word").agg(F.expr("min(struct(-letters, tag)).tag AS fact"))
 
-        return F.transform(lowered_words, tag_of)
+    def choose(self, facts: Column) -> Column:
+        return F.transform(facts, lambda tag: F.coalesce(tag, F.lit(DEFAULT_TAG)))
 
 
 AnyTagger = Tagger | Callable[[str], str]
@@ -127,32 +151,36 @@ def _texts(lines: DataFrame) -> DataFrame:
 
 def tag_lines(lines: DataFrame, tagger: AnyTagger) -> DataFrame:
     """Add ``tagged`` to each row that has a ``text``."""
-    return _texts(lines).withColumn("tagged", as_tagger(tagger).tagged_line(F.col("text")))
+    return as_tagger(tagger).with_tagged(_texts(lines))
 
 
 def tagged_line_counts(lines: DataFrame, tagger: AnyTagger, *also_by: Column) -> DataFrame:
-    """The number ``n`` of lines that come out as each whole ``tagged`` line."""
-    return tag_lines(lines, tagger).groupBy(*also_by, "tagged").agg(F.count("*").alias("n"))
+    """The number ``n`` of lines that come out as each whole ``tagged`` line.
+
+    Equal lines are counted first and tagged once. ``also_by`` are expressions over ``text``.
+    """
+    copies = row_counts(lines.where("text IS NOT NULL"), "text")
+    tagged = as_tagger(tagger).with_tagged(copies)
+    return tagged.groupBy(*also_by, "tagged").agg(F.sum("row_count").alias("n"))
 
 
 def tag_tokens(lines: DataFrame, tagger: AnyTagger) -> DataFrame:
     """Each line's other columns with every ``token``, its ``position`` from 1 and its ``tag``."""
     others = [name for name in lines.columns if name != "text"]
-    tokens = F.posexplode(as_tagger(tagger).tagged_tokens(F.col("text"))).alias("place", "entry")
-    placed = _texts(lines).select(*others, tokens)
+    tagged = as_tagger(tagger).with_tokens(_texts(lines))
+    placed = tagged.select(*others, F.posexplode("tokens").alias("place", "entry"))
     return placed.select(*others, (F.col("place") + 1).alias("position"), "entry.*")
 
 
 def retag_sentences(sentences: DataFrame, tagger: WordTagger) -> DataFrame:
     """Each hand-tagged ``word`` with its ``position``, its ``tag`` and the ``predicted_tag``."""
     placed = "transform(tokens, (token, at) -> struct(at + 1 AS position, token.word, token.tag))"
+    worded = f"filter({placed}, token -> token.word IS NOT NULL) AS tokens"
     words = F.transform("tokens.word", lambda word: F.lower(word))
     return (
-        spread(sentences)
-        .selectExpr("sentence_id", f"filter({placed}, token -> token.word IS NOT NULL) AS tokens")
-        .withColumn("predicted_tag", tagger.tags(words))
-        .selectExpr("sentence_id", "inline(arrays_zip(tokens, predicted_tag))")
-        .select("sentence_id", "tokens.*", "predicted_tag")
+        tagger.with_tags(spread(sentences).selectExpr("sentence_id", worded), words)
+        .selectExpr("sentence_id", "inline(arrays_zip(tokens, tags))")
+        .selectExpr("sentence_id", "tokens.*", "tags AS predicted_tag")
     )
 
 
@@ -181,12 +209,11 @@ def opinion_phrases(
         reviews: ``text`` and ``label``.
         lexicon: the result of ``build_lexicon``, passed through ``for_lookup``.
     """
-    tagged = F.explode(F.array(as_tagger(tagger).tagged_tokens(F.col("text")))).alias("line")
+    neighbors = "transform(tokens, (word, at) -> struct(word, get(tokens, at + 1) AS after))"
     counts = (
-        _texts(reviews)
-        .select("label", tagged)
-        .selectExpr("label", "line", "posexplode(line) AS (place, word)")
-        .withColumn("after", F.expr("get(line, place + 1)"))
+        as_tagger(tagger)
+        .with_tokens(_texts(reviews))
+        .selectExpr("label", f"inline({neighbors}) AS (word, after)")
         .where((F.col("word.tag") == ADJECTIVE_TAG) & F.col("after.tag").isin(*NOUN_TAGS))
         .groupBy(F.lower("word.token").alias("adjective"), F.lower("after.token").alias("noun"))
         .agg(

@@ -41,4 +41,4 @@ def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rule_tagger(spark: SparkSession, data_dir: str) -> RuleTagger:
     """The tagger that the folder's rules describe."""
-    return RuleTagger.from_table(read_table(spark, data_dir, "tag_rules"))
+    return RuleTagger(read_table(spark, data_dir, "tag_rules"))

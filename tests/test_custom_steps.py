@@ -64,7 +64,8 @@ def test_any_function_can_be_a_tagger(lines):
 
 
 def test_a_whole_word_rule_beats_the_longest_ending(spark):
-    tagger = RuleTagger({"is": "VBZ", "*s": "NNS", "*ous": "JJ"})
+    rules = [("is", "VBZ"), ("*s", "NNS"), ("*ous", "JJ")]
+    tagger = RuleTagger(spark.createDataFrame(rules, ["pattern", "tag"]))
     line = spark.createDataFrame([("Is\tFamous  ous films ok",)], "text string")
     expected = "Is_VBZ Famous_JJ ous_JJ films_NNS ok_NN"
     assert_rows(tag_lines(line, tagger).select("tagged"), [(expected,)])
