@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sources.scratch import store, store_counted
+from gleanery.sources.scratch import store
 
 # The largest stored table, in bytes on disk, that is copied to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -70,6 +70,11 @@ def row_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def loads_of(rows: DataFrame, at_most: int, *keys: str) -> DataFrame:
+    """``row_counts`` for a lookup. Rows known to be too few for a hot key are not counted."""
+    return row_counts(rows if at_most > HOT_KEY_ROWS else rows.limit(0), *keys)
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -118,10 +123,12 @@ def salted_join(
     keys = _names(on)
     loads = row_counts(facts, *keys) if loads is None else loads
     share_count = F.ceil(F.col("row_count") / HOT_KEY_ROWS).alias("_shares")
-    hot, hot_count = store_counted(_hot_keys(loads).select(*keys, share_count))
-    _log.info("shuffling a lookup by %s, with %d hot keys", ", ".join(keys), hot_count)
-    if not hot_count:
+    hot = _hot_keys(loads).select(*keys, share_count)
+    hot_rows = hot.collect()
+    _log.info("shuffling a lookup by %s, with %d hot keys", ", ".join(keys), len(hot_rows))
+    if not hot_rows:
         return facts.join(table, keys, how)
+    hot = facts.sparkSession.createDataFrame(hot_rows, hot.schema).coalesce(1)
 
     # The salt is the partition that a fact comes from. Unlike a hash of the fact it parts exact
     # copies, and unlike a random number it is the same when a lost task is run again. A fact with

@@ -18,7 +18,7 @@ def holdout_error(training: RatingMatrix, held_out: DataFrame) -> DataFrame:
     item_means = training.items.selectExpr("item_id", "mean_rating AS item_mean")
     by_neighbors = predict_held_out(training, held_out).withColumnRenamed("predicted", "neighbors")
     guesses = (
-        lookup(held_out, item_means, "item_id", "left", loads=training.source.items)
+        lookup(held_out, item_means, "item_id", "left", loads=training.source.item_loads)
         .join(by_neighbors, "user_id", "left")
         .withColumn("global_mean", F.lit(global_mean).cast("double"))
     )
@@ -63,11 +63,11 @@ def _best_seller_ranks(training: RatingMatrix, held_out: DataFrame) -> DataFrame
     source = training.source
     charted = training.items.select("item_id", "raters")
     chart = number_rows(charted, [F.desc("raters"), "item_id"], "place", start=1).drop("raters")
-    wanted = lookup(held_out, chart, "item_id", "left", loads=source.items)
+    wanted = lookup(held_out, chart, "item_id", "left", loads=source.item_loads)
     wanted = store(wanted.selectExpr("user_id", "item_id", "place AS wanted_place"))
-    own = lookup(training.cells, chart, "item_id", loads=source.items).select("user_id", "place")
+    own = lookup(training.cells, chart, "item_id", loads=source.item_loads)
     ahead = (
-        lookup(own, wanted, "user_id", loads=source.users)
+        lookup(own.select("user_id", "place"), wanted, "user_id", loads=source.user_loads)
         .groupBy("user_id")
         .agg(F.expr("count_if(place < wanted_place) AS ahead"))
     )

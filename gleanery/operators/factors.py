@@ -5,26 +5,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators import balance
+from gleanery.operators import products
 from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.ordering import number_rows, top_per_group
+from gleanery.operators.products import as_matrix, dot
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.session import ship_library
-from gleanery.sources.scratch import store, store_counted, store_measured
+from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
-# Recommendations are scored in blocks of this many items and about this many users.
-SLAB_ITEMS = 2_048
-LANE_USERS = 2_048
-
-_CELLS_PER_BLOCK = 2_000_000
-_FEWEST_CELLS_PER_BLOCK = 50_000
-_TIERS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -54,135 +47,84 @@ class FactorModel:
         """Add ``predicted`` to rows of ``user_id`` and ``item_id``. An unknown id adds nothing."""
         rows = lookup(pairs, self.users.toDF("user_id", "user_bias", "taste"), "user_id", "left")
         rows = lookup(rows, self.items.toDF("item_id", "item_bias", "traits"), "item_id", "left")
-        parts = [F.col("user_bias"), F.col("item_bias"), _dot("taste", "traits")]
+        parts = [F.col("user_bias"), F.col("item_bias"), dot("taste", "traits")]
         score = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(self.mean))
         return rows.select(*pairs.columns, _on_scale(score).alias("predicted"))
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (s, x) -> s + x)")
-
-
 def _on_scale(score: Column) -> Column:
     return F.least(F.greatest(score, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
 
 
-def _biases(cells: DataFrame, key: str, damping: float) -> DataFrame:
+def _take_out_bias(
+    cells: DataFrame, key: str, damping: float, loads: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The cells with each id's ``bias`` subtracted from their ``residual``, and those biases."""
     bias = F.sum("residual") / (F.count("*") + damping)
-    return cells.groupBy(key).agg(bias.alias("bias"), F.count("*").alias("row_count"))
+    biases = store(cells.groupBy(key).agg(bias.alias("bias")))
+    rest = lookup(cells, biases, key, loads=loads).withColumn("residual", F.expr("residual - bias"))
+    return rest.drop("bias"), biases
+
+
+def _least_squares(cells: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    """Each id's ``factors`` that best explain its cells, given the other side's ``factors``."""
+    rank, pull = settings.rank, settings.regularization
+    rows, columns = np.triu_indices(rank)
+    sums = [
+        *[f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns)],
+        *[f"sum(factors[{row}] * residual)" for row in range(rank)],
+        "double(count(*))",
+    ]
+
+    @F.arrow_udf("array<double>")
+    def solve(equations: pa.Array) -> pa.Array:
+        upper, targets, counts = np.split(as_matrix(equations), [len(rows), -1], axis=1)
+        squares = np.empty((len(upper), rank, rank))
+        squares[:, rows, columns] = squares[:, columns, rows] = upper
+        squares += pull * counts[:, None] * np.eye(rank)
+        solved = np.linalg.solve(squares, targets[:, :, None]).ravel()
+        return pa.FixedSizeListArray.from_arrays(solved, rank).cast(pa.list_(pa.float64()))
+
+    ship_library()
+    summed = cells.groupBy(key).agg(F.expr(f"array({', '.join(sums)}) AS equations"))
+    return summed.select(key, solve("equations").alias("factors"))
 
 
 def fit_factors(matrix: RatingMatrix, settings: FactorSettings = FactorSettings()) -> FactorModel:
     """Take out damped biases, then factorize what is left by alternating least squares.
 
-    That solves each id in one task. A hot user or item therefore enters as several stand-ins,
-    each with a share of its ratings, and gets the mean of their factors.
+    An id's normal equations are sums over its ratings, so every task adds up its own part of them.
+    The hottest id is thus solved like any other, and none passes through a single task. A rating
+    beyond the scale counts as the nearer end.
     """
-    mean, cell_count = matrix.cells.agg(F.avg("rating"), F.count("*")).first()
-    if not cell_count:
-        nothing = ["0D AS bias", "array(0D) AS factors"]
-        users, items = (matrix.cells.selectExpr(key, *nothing) for key in ("user_id", "item_id"))
-        return FactorModel((LOWEST_RATING + HIGHEST_RATING) / 2, users, items)
-
-    cells = matrix.cells.select("user_id", "item_id", (F.col("rating") - mean).alias("residual"))
-    cells, items = _take_out_bias(cells, "item_id", "user_id", settings.item_damping)
-    cells, users = _take_out_bias(cells, "user_id", "item_id", settings.user_damping)
-
-    cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(cell_count / _FEWEST_CELLS_PER_BLOCK))
-    blocks = max(busy_cores, math.ceil(cell_count / _CELLS_PER_BLOCK))
-    fitted = ALS(
-        userCol="user_id_number",
-        itemCol="item_id_number",
-        ratingCol="residual",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=4,
-    ).fit(store(cells.drop("user_id", "item_id")))
-
-    def by_id(stand_ins: DataFrame, key: str, factors: DataFrame) -> DataFrame:
-        means = [f"coalesce(avg(features[{at}]), 0D)" for at in range(settings.rank)]
-        solved = stand_ins.join(factors, F.col(f"{key}_number") == F.col("id"), "left")
-        return store(solved.groupBy(key, "bias").agg(F.expr(f"array({', '.join(means)}) factors")))
-
-    return FactorModel(
-        mean,
-        by_id(users, "user_id", fitted.userFactors),
-        by_id(items, "item_id", fitted.itemFactors),
-    )
-
-
-def _take_out_bias(
-    cells: DataFrame, key: str, other: str, damping: float
-) -> tuple[DataFrame, DataFrame]:
-    """Subtract each id's bias from its cells and give them the number of one of its stand-ins."""
-    shares = F.ceil(F.col("row_count") / balance.HOT_KEY_ROWS)
-    ids = _biases(cells, key, damping).withColumn("shares", shares)
-    stand_ins = ids.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    stand_ins = number_rows(stand_ins, [key, "share"], f"{key}_number")
-    firsts = stand_ins.where("share = 0")
-    cells = lookup(cells, firsts, key, loads=firsts).selectExpr(
-        *[name for name in cells.columns if name != "residual"],
-        "residual - bias AS residual",
-        f"int({key}_number + pmod(xxhash64({other}), shares)) AS {key}_number",
-    )
-    return cells, stand_ins
-
-
-def _score_block(users: pa.Table, items: pa.Table) -> pa.Table:
-    """Each user's ``wanted`` best items of a slab, of those that reach the user's ``bar``."""
-
-    def vectors(table: pa.Table) -> np.ndarray:
-        return table["factors"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-
-    user_at = item_at = np.empty(0, dtype=np.int64)
-    score = np.empty(0)
-    if len(users) and len(items):
-        items = items.sort_by("item_id")
-        scores = vectors(users) @ vectors(items).T + items["bias"].to_numpy()
-        wanted = np.minimum(users["wanted"].to_numpy(), len(items))
-        last = np.sort(scores, axis=1)[np.arange(len(users)), -wanted]
-        bar = np.maximum(last, users["bar"].to_numpy())[:, None]
-        above, level = scores > bar, scores == bar
-        room = wanted - above.sum(axis=1)
-        user_at, item_at = np.nonzero(above | (level & (level.cumsum(axis=1) <= room[:, None])))
-        score = scores[user_at, item_at]
-    return pa.table(
-        {
-            "user_id": users["user_id"].take(user_at),
-            "item_id": items["item_id"].take(item_at),
-            "score": score,
-        }
-    )
+    middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
+    rating = _on_scale(F.col("rating"))
+    (mean,) = matrix.cells.agg(F.coalesce(F.avg(rating), middle)).first()
+    item_loads, user_loads = matrix.source.item_loads, matrix.source.user_loads
+    cells = matrix.cells.select("user_id", "item_id", (rating - mean).alias("residual"))
+    cells, items = _take_out_bias(cells, "item_id", settings.item_damping, item_loads)
+    cells, users = _take_out_bias(cells, "user_id", settings.user_damping, user_loads)
+    cells = store(cells)
+
+    draws = [F.xxhash64("item_id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
+    scale = math.sqrt(3 / settings.rank) / 2**63
+    traits = items.select("item_id", F.array(*[draw * scale for draw in draws]).alias("factors"))
+    user_state, item_state = LoopState(), LoopState()
+    traits = item_state.store(traits)
+    for _ in range(settings.iterations):
+        by_traits = lookup(cells, traits, "item_id", loads=item_loads)
+        tastes = user_state.store(_least_squares(by_traits, "user_id", settings))
+        by_tastes = lookup(cells, tastes, "user_id", loads=user_loads)
+        traits = item_state.store(_least_squares(by_tastes, "item_id", settings))
+    users, items = users.join(tastes, "user_id"), items.join(traits, "item_id")
+    return FactorModel(mean, store(users), store(items))
 
 
 def _score_visits(visits: DataFrame, slabs: DataFrame) -> DataFrame:
-    """Score users against the slab that each visits, in blocks of bounded size."""
-    demand, measured = store_measured(
-        row_counts(visits, "slab").withColumn("lanes", F.ceil(F.col("row_count") / LANE_USERS)),
-        blocks=F.sum("lanes"),
-    )
-    lanes = demand.select("slab", "lanes")
-    users = lookup(visits, lanes, "slab", loads=demand)
-    users = users.withColumn("lane", F.expr("pmod(xxhash64(user_id), lanes)"))
-    items = lookup(slabs, lanes, "slab").selectExpr(
-        "slab AS item_slab",
-        "explode(sequence(0, lanes - 1)) AS item_lane",
-        "item_id",
-        "bias",
-        "factors",
-    )
-    partitions = min(balance.full_width(visits), measured["blocks"] or 1)
-    users = users.repartition(partitions, "slab", "lane").groupBy("slab", "lane")
-    item_block = ["item_slab", "item_lane"]
-    items = items.repartition(partitions, *item_block).groupBy(*item_block)
-    ship_library()
-    schema = "user_id string, item_id string, score double"
-    return users.cogroup(items).applyInArrow(_score_block, schema)
+    """Each user's best items in the slab that they visit, by the item's bias and their factors."""
+    queries = visits.selectExpr("*", "user_id AS query", "array_append(factors, 1D) AS vector")
+    entries = slabs.selectExpr("slab", "item_id AS entry", "array_append(factors, bias) AS vector")
+    return products.score_visits(queries, entries).toDF("user_id", "item_id", "score")
 
 
 def recommend_by_factors(model: FactorModel, rated: DataFrame, limit: int = 10) -> DataFrame:
@@ -195,7 +137,7 @@ def recommend_by_factors(model: FactorModel, rated: DataFrame, limit: int = 10)
     Returns:
         ``user_id``, ``rank``, ``item_id`` and the ``predicted`` rating.
     """
-    length = F.sqrt(_dot("factors", "factors"))
+    length = F.sqrt(dot("factors", "factors"))
     counts = row_counts(rated, "user_id")
     wanted = limit + F.coalesce("row_count", F.lit(0))
     users = model.users.join(counts, "user_id", "left")
@@ -205,7 +147,7 @@ def recommend_by_factors(model: FactorModel, rated: DataFrame, limit: int = 10)
     items = model.items.withColumn("length", length)
     items = items.withColumn("promise", F.col("bias") + typical * F.col("length"))
     slabs = number_rows(items, [F.desc("promise"), "item_id"], "place")
-    slabs = slabs.withColumn("slab", F.floor(F.col("place") / SLAB_ITEMS))
+    slabs = slabs.withColumn("slab", F.floor(F.col("place") / products.SLAB_ENTRIES))
 
     def best_unrated(scores: DataFrame) -> DataFrame:
         unrated = scores.join(rated, ["user_id", "item_id"], "left_anti")
@@ -229,7 +171,7 @@ def _promising_visits(users: DataFrame, slabs: DataFrame, typical: float) -> Dat
 
     Slabs are bounded in tiers that grow geometrically, so even a huge catalog has few of them.
     """
-    tier = F.floor(_TIERS_PER_DOUBLING * F.log2("slab")).alias("tier")
+    tier = F.floor(products.TIERS_PER_DOUBLING * F.log2("slab")).alias("tier")
     tiers = (
         slabs.where("slab > 0")
         .groupBy(tier)
@@ -244,6 +186,6 @@ def _promising_visits(users: DataFrame, slabs: DataFrame, typical: float) -> Dat
     bound = F.col("promise") + F.greatest(excess * F.col("shortest"), excess * F.col("longest"))
     return (
         users.selectExpr("*", f"inline(array({listed})) AS (low, high, promise, shortest, longest)")
-        .where(bound + 1e-9 >= F.col("bar"))
+        .where(bound + products.TOLERANCE >= F.col("bar"))
         .selectExpr(*users.columns, "explode(sequence(low, high)) AS slab")
     )

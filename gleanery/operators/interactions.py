@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from gleanery.operators import balance, pairs
 from gleanery.operators.balance import lookup
 
-# A user behind at least this share of all item pairs is worth keeping out of the pair counting.
+# A user whose item pairs add this share to those of ordinary users is kept out of the counting.
 DOMINANT_SHARE = 0.05
+# An item that takes part in more pairs than this is hot, even if it has few rows.
+HOT_ITEM_PAIRS = 50_000_000
 # The columns that say whose a kept row is, and how many kept rows that user has.
 USER_COLUMNS = ("user_id", "user_rows")
 
@@ -34,16 +36,37 @@ class Interactions:
     items: DataFrame
     users: DataFrame
     user_count: int
+    fewest_item_rows: int
     most_item_rows: int
     most_user_rows: int
     squared_user_rows: float
     in_id_order: bool
 
+    @property
+    def item_loads(self) -> DataFrame:
+        """``items`` as the ``loads`` of a lookup. It costs nothing to read if none is hot."""
+        return self.items if self.most_item_rows > balance.HOT_KEY_ROWS else self.items.limit(0)
+
+    @property
+    def user_loads(self) -> DataFrame:
+        """Like ``item_loads``, for ``users``."""
+        return self.users if self.most_user_rows > balance.HOT_KEY_ROWS else self.users.limit(0)
+
+    @cached_property
+    def _busy_codes(self) -> list[int]:
+        """The codes of the items with too many pairs for one task."""
+        if min(self.most_item_rows * self.most_user_rows, self.squared_user_rows) <= HOT_ITEM_PAIRS:
+            return []
+        work = self.rows.groupBy("item_code").agg(F.sum("user_rows").alias("pairs"))
+        busiest = work.where(F.col("pairs") > HOT_ITEM_PAIRS).orderBy(F.desc("pairs"))
+        return [row.item_code for row in busiest.limit(balance.MAX_HOT_KEYS).collect()]
+
     def all_hot(self, *code_columns: str) -> Column | None:
         """A test that all these columns hold codes of hot items; None if no item is hot."""
-        if self.most_item_rows <= balance.HOT_KEY_ROWS:
+        if self.most_item_rows <= balance.HOT_KEY_ROWS and not self._busy_codes:
             return None
-        return reduce(and_, [F.col(name) % 2 == 1 for name in code_columns])
+        codes = map(F.col, code_columns)
+        return reduce(and_, [(code % 2 == 1) | code.isin(self._busy_codes) for code in codes])
 
     def is_hot_user(self) -> Column | None:
         """A test that ``user_rows`` is too much for one task; None if no user has so many."""
@@ -62,12 +85,12 @@ class Interactions:
 
     def dominant_users(self, limit: int) -> list:
         """Up to ``limit`` users with so many rows that their pairs would swamp the others'."""
-        least = max(pairs.BLOCK_SIZE, (DOMINANT_SHARE * self.squared_user_rows) ** 0.5)
-        if limit < 1 or self.most_user_rows <= least:
+        if limit < 1 or not self.has_wide_users():
             return []
-        largest = self.users.where(F.col("row_count") > least)
-        largest = largest.orderBy(F.desc("row_count"), "user_id").limit(limit)
-        return [row.user_id for row in largest.collect()]
+        wide = self.users.where(F.col("row_count") > pairs.BLOCK_SIZE)
+        largest = wide.orderBy(F.desc("row_count"), "user_id").limit(limit).collect()
+        ordinary = self.squared_user_rows - sum(user.row_count**2 for user in largest)
+        return [user.user_id for user in largest if user.row_count**2 > DOMINANT_SHARE * ordinary]
 
     def require_id_order(self, purpose: str) -> None:
         """Refuse work whose result would be wrong with codes that do not sort like the ids."""
@@ -77,7 +100,7 @@ class Interactions:
     def with_item_id(self, rows: DataFrame, code: str, name: str) -> DataFrame:
         """Replace a column of item codes by the ids that they stand for."""
         names = self.items.select(F.col("item_code").alias(code), F.col("item_id").alias(name))
-        loads = self.items.withColumnRenamed("item_code", code)
+        loads = self.item_loads.withColumnRenamed("item_code", code)
         return lookup(rows, names, code, loads=loads).drop(code)
 
     def _has_more_rows(self, limit: int) -> Column | None:

@@ -1,7 +1,6 @@
 """Frequent itemsets and the reports that are drawn from mining them."""
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,6 @@ from gleanery.operators.interactions import Interactions
 from gleanery.operators.mining import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
 from gleanery.sources.scratch import store
 
-# A preview samples enough baskets for a set at the threshold to be seen this often.
-PREVIEW_SIGHTINGS = 250
-
 
 def frequent_itemsets(
     baskets: Interactions,
@@ -120,16 +116,10 @@ def preview_itemsets(
     min_support: int = MIN_SUPPORT,
     max_size: int = MAX_SIZE,
 ) -> DataFrame:
-    """Estimate the sets held by ``min_share`` of the baskets from a fixed-size sample of them.
+    """The sets held by at least ``min_share`` of the baskets, and by ``min_support`` of them.
 
-    An estimate at the threshold has a standard error of about 6%. While the threshold is below
-    ``PREVIEW_SIGHTINGS`` all baskets are used and the supports are exact.
+    All baskets are mined, so the supports are exact. As the threshold grows with the data, the
+    number of items that reach it does not, and only those are paired.
     """
-    threshold = max(min_support, min_share * baskets.user_count)
-    if threshold <= PREVIEW_SIGHTINGS:
-        return frequent_itemsets(baskets, math.ceil(round(threshold, 9)), max_size)
-    rate = PREVIEW_SIGHTINGS / threshold
-    draw = F.pmod(F.xxhash64("user_id"), F.lit(1 << 52)) / (1 << 52)
-    sample = replace(baskets, rows=baskets.rows.where(draw < rate))
-    seen = frequent_itemsets(sample, PREVIEW_SIGHTINGS, max_size)
-    return seen.withColumn("support", F.ceil(F.col("support") / rate))
+    threshold = max(min_support, math.ceil(round(min_share * baskets.user_count, 9)))
+    return frequent_itemsets(baskets, threshold, max_size)

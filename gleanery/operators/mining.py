@@ -132,14 +132,24 @@ class _Miner:
     def _pair_support(self) -> Column:
         return F.expr(f"sum({_PAIR_WEIGHT})" if self.count_repeats else "count(*)").alias("support")
 
-    def _singles_and_pairs(self) -> tuple[_Level, _Level]:
+    def _holdings(self) -> tuple[DataFrame, ...]:
+        """What the baskets hold that is worth pairing, followed by any that is too rare for it."""
         held = self.baskets.rows.selectExpr(*USER_COLUMNS, "item_code AS c1")
         if self.count_repeats:
             held = row_counts(held, *held.columns).withColumnRenamed("row_count", "copies")
-            held = held.withColumn("weight", F.col("copies"))
+            return (held.withColumn("weight", F.col("copies")),)
+        if self.baskets.fewest_item_rows >= self.min_support:
+            return (held,)
+        common = self.baskets.items.where(F.col("row_count") >= self.min_support)
+        common = common.selectExpr("item_code AS c1", "row_count")
+        rare = lookup(held, common, "c1", "left_anti", common).distinct()
+        return lookup(held, common, "c1", "left_semi", common), rare
+
+    def _singles_and_pairs(self) -> tuple[_Level, _Level]:
+        held, *rare = self._holdings()
         if not self.baskets.has_wide_users() or self.min_support < 2:
             tiles = self._tiles(held, 2).stored()
-            return self._singles(tiles.members("c1")), self._tiled_level(tiles, 2)
+            return self._singles(tiles.members("c1"), *rare), self._tiled_level(tiles, 2)
 
         is_large = F.col("user_rows") > LARGE_BASKET_ROWS
         depth, weight = self._unseen_limits()
@@ -152,7 +162,7 @@ class _Miner:
         hopeful = self._count(tiles, 2).where(within_reach).select("left", "right")
         if self.count_repeats:
             hopeful = hopeful.union(large.pairs_weighing_more(weight)).distinct()
-        return self._singles(holders), self._verified_level(store(hopeful), tiles, large)
+        return self._singles(holders, *rare), self._verified_level(store(hopeful), tiles, large)
 
     def _unseen_limits(self) -> tuple[int, int]:
         """In how many baskets a pair may go uncounted, and up to what weight in each.
@@ -166,7 +176,8 @@ class _Miner:
         depth = len(self.baskets.dominant_users(depth)) or 1
         return depth, allowance // depth
 
-    def _singles(self, holders: DataFrame) -> _Level:
+    def _singles(self, *parts: DataFrame) -> _Level:
+        holders = union_all(parts)
         support = F.sum("weight") if self.count_repeats else F.count("*")
         singles = holders.groupBy("c1").agg(support.alias("support"))
         return _Level(singles, singles, lambda: holders)

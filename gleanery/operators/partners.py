@@ -9,10 +9,14 @@ from gleanery.functions.numbers import rounded_ratio
 from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.interactions import USER_COLUMNS, Interactions
 from gleanery.operators.itemsets import item_support
-from gleanery.operators.ordering import number_rows, top_per_group
+from gleanery.operators.ordering import top_per_group
 from gleanery.operators.pairs import Tiles
+from gleanery.operators.products import strongest_products
 from gleanery.sources.scratch import store, store_measured
 
+# So many dominant users are kept out of the pairing, each as one bit and one axis of a vector.
+MAX_UNPAIRED_USERS = 63
+
 
 def strongest_partners(cells: DataFrame, source: Interactions, limit: int) -> DataFrame:
     """The exact top partners of positive ``score`` per ``item_id``; ties go to the lowest id.
@@ -26,11 +30,8 @@ def strongest_partners(cells: DataFrame, source: Interactions, limit: int) -> Da
     """
     source.require_id_order("ranking partners")
     search = _Search(source, limit, carry=("value",) if "value" in cells.columns else ())
-    if dominant := source.dominant_users(limit=1):
-        is_dominant = F.col("user_id").isin(dominant)
-        top = search.beside_dominant_user(cells.where(~is_dominant), cells.where(is_dominant))
-    else:
-        top = search.among(cells)
+    dominant = source.dominant_users(MAX_UNPAIRED_USERS)
+    top = search.beside(dominant, cells) if dominant else search.among(cells)
     named = source.with_item_id(source.with_item_id(top, "left", "item_id"), "right", "partner_id")
     return named.select("item_id", "rank", "partner_id", "score", "shared_users")
 
@@ -45,66 +46,93 @@ class _Search:
 
     def among(self, cells: DataFrame) -> DataFrame:
         tiles = self.source.tiles(cells, "item_code", self.carry)
-        return self._totals(tiles, extra="double(NULL)", finish=self._best)
+        return self._totals(tiles, finish=self._best)
 
-    def beside_dominant_user(self, cells: DataFrame, own: DataFrame) -> DataFrame:
-        """Take one more user's ``own`` cells into account without pairing them.
+    def beside(self, dominant: list, cells: DataFrame) -> DataFrame:
+        """Take the cells of the dominant users into account without pairing them.
 
-        Their values ride along with everyone else's cells, which completes every pair that those
-        share. Of the pairs that only this user makes, few can reach a top list.
+        Each item's values from those users ride along with everyone else's cells, which completes
+        every pair that those share. Of the pairs that only dominant users make, few can reach a top
+        list, and a search among the items' short vectors finds them.
         """
-        value = "value AS own" if self.carry else "1D AS own"
-        own, measured = store_measured(
-            own.selectExpr("item_code", value).distinct(), positives=F.expr("count_if(own > 0)")
+        axis = F.array_position(F.lit(dominant), F.col("user_id")).cast("int") - 1
+        axes = [f"axis{at}" for at in range(len(dominant))]
+        value = "value" if self.carry else "1D"
+        values = [f"coalesce(max(IF(axis = {at}, {value}, NULL)), 0D)" for at in range(len(axes))]
+        own = store(
+            cells.withColumn("axis", axis)
+            .where("axis >= 0")
+            .groupBy("item_code")
+            .agg(F.expr("bit_or(shiftleft(1L, axis))"), *map(F.expr, values))
+            .toDF("item_code", "holders", *axes)
         )
-        cells = lookup(cells, own, "item_code", "left", loads=self.source.items)
-        tiles = self.source.tiles(cells, "item_code", [*self.carry, "own"]).stored()
-        extra = "max(left_own * right_own)"
-        top = store(self._totals(tiles, extra, finish=self._best))
-        pulled_down = self._pulled_down(self._totals(tiles, extra), top)
+        ordinary = lookup(cells.where(axis < 0), own, "item_code", "left", self.source.item_loads)
+        riders = ["value", "holders", *axes] if self.carry else ["holders"]
+        tiles = self.source.tiles(ordinary.fillna(0, riders), "item_code", riders).stored()
+
+        users = "bit_count(left_holders & right_holders)"
+        terms = " + ".join(f"left_{name} * right_{name}" for name in axes) if self.carry else users
+        extra = {"extra": f"max({terms})", "extra_users": f"max({users})"}
+        top = store(self._totals(tiles, **extra, finish=self._best))
+        pulled_down = self._pulled_down(self._totals(tiles, **extra), top)
 
         known = union_all([top, pulled_down]).select("left", "right")
-        unshared = self._head_of_ranking(own, measured["positives"], pulled_down)
+        unshared = self._by_dominant_users(own, axes, pulled_down)
         unshared = unshared.join(known, ["left", "right"], "left_anti")
         return self._best(unshared.unionByName(top.select(*unshared.columns)))
 
     def _pulled_down(self, totals: DataFrame, top: DataFrame) -> DataFrame:
-        """The pairs that the one user alone would put in a top list, but that others weaken."""
+        """The pairs that dominant users alone would put in a top list, but that others weaken."""
         if not self.carry:
             return top.limit(0)
         bars = store(top.where(F.col("rank") == self.limit).selectExpr("left", "score AS bar"))
-        loads = self.source.items.withColumnRenamed("item_code", "left")
+        loads = self.source.item_loads.withColumnRenamed("item_code", "left")
         weakened = lookup(totals.where("dot < extra AND extra > 0"), bars, "left", "left", loads)
         return store(weakened.where(rounded_ratio(F.col("extra")) >= F.coalesce("bar", F.lit(0))))
 
-    def _head_of_ranking(self, own: DataFrame, positives: int, pulled_down: DataFrame) -> DataFrame:
-        """Each item's best partners if only the one user counted.
+    def _by_dominant_users(
+        self, own: DataFrame, axes: list[str], pulled_down: DataFrame
+    ) -> DataFrame:
+        """Each item's best partners if only the dominant users counted.
 
-        Those of the same sign and the greatest magnitude come first, so all items read the head of
-        one shared ranking, lengthened by one for each of their partners that is pulled down.
+        An item asks for one more in case it finds itself, and one for each partner that is pulled
+        down. Items with equal vectors share one search, and only the lowest of them can be found.
         """
-        signed = own.where("own <> 0")
-        order = [F.col("own") < 0, rounded_ratio(F.abs("own")).desc(), "item_code"]
-        ranking = number_rows(signed, order, "place").toDF("right", "right_own", "place")
-        head = F.when(F.col("left_own") > 0, 0).otherwise(positives).cast("bigint")
-        places = F.sequence(head, head + self.limit + F.coalesce("row_count", F.lit(0)))
-        wanted = (
-            signed.toDF("left", "left_own")
+        wanted = f"{self.limit + 1} + coalesce(row_count, 0) AS wanted"
+        lefts, measured = store_measured(
+            own.withColumnRenamed("item_code", "left")
             .join(row_counts(pulled_down, "left"), "left", "left")
-            .select("left", "left_own", F.explode(places).alias("place"))
+            .selectExpr("left", "holders", f"array({', '.join(axes)}) AS vector", wanted),
+            most=F.max("wanted"),
+        )
+        most = measured["most"] or self.limit
+        queries = store(
+            lefts.groupBy("vector").agg(
+                F.min("left").alias("query"),
+                F.max("wanted").alias("wanted"),
+                F.count("*").alias("row_count"),
+            )
         )
+        rights = lefts.selectExpr("left AS entry", "vector", "holders AS right_holders")
+        entries = top_per_group(rights, ["vector"], ["entry"], most)
+        found = store(strongest_products(queries, entries, len(axes), most))
+        found = store(lookup(found, rights.drop("vector"), "entry"))
+        asking = lookup(lefts, queries.select("vector", "query"), "vector", loads=queries)
+        shared_users = "bigint(bit_count(holders & right_holders)) AS shared_users"
         return (
-            lookup(wanted, ranking, "place")
-            .where("`left` <> `right`")
-            .selectExpr("left", "right", "left_own * right_own AS dot", "1L AS shared_users")
+            lookup(asking, found, "query", loads=queries)
+            .where("rank <= wanted AND `left` <> entry")
+            .selectExpr("left", "entry AS right", "score AS dot", shared_users)
         )
 
-    def _totals(self, tiles: Tiles, extra: str, **options) -> DataFrame:
-        """``dot`` and ``shared_users`` per pair, including any ``extra`` term of one more user."""
+    def _totals(
+        self, tiles: Tiles, extra: str = "0D", extra_users: str = "0", **options
+    ) -> DataFrame:
+        """``dot`` and ``shared_users`` per pair, including the ``extra`` of unpaired users."""
         dot = "sum(left_value * right_value)" if self.carry else "double(count(*))"
         aggregates = [
-            f"{dot} + coalesce({extra}, 0) AS dot",
-            f"count(*) + int({extra} IS NOT NULL) AS shared_users",
+            f"{dot} + {extra} AS dot",
+            f"count(*) + {extra_users} AS shared_users",
             f"{extra} AS extra",
         ]
         is_hot = self.source.all_hot("left")

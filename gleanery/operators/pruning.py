@@ -49,12 +49,6 @@ def active_users(rows: DataFrame, min_rows: int) -> DataFrame:
     return _ids_with_rows(rows, "user_id", min_rows)
 
 
-def filter_popular_items(rows: DataFrame, min_rows: int) -> DataFrame:
-    """The rows of the items with enough rows."""
-    items = store(popular_items(rows, min_rows))
-    return lookup(rows, items.select("item_id"), "item_id", "left_semi", loads=items)
-
-
 def _coded(items: DataFrame, in_id_order: bool) -> DataFrame:
     """Add a unique ``item_code``. It is odd for a hot item, so every task can tell one."""
     code = 2 * F.monotonically_increasing_id()
@@ -65,10 +59,12 @@ def _coded(items: DataFrame, in_id_order: bool) -> DataFrame:
     return items.withColumn("item_code", F.shiftleft(magnitude, 56) + code)
 
 
-def _keep_matching(rows: DataFrame, ids: DataFrame, key: str, added: str) -> DataFrame:
-    """Join the rows to counted ids. If that takes a shuffle, the result is stored for reuse."""
+def _keep_matching(
+    rows: DataFrame, ids: DataFrame, key: str, added: str, state: LoopState
+) -> DataFrame:
+    """Join the rows to counted ids. If that takes a shuffle, the result replaces the last copy."""
     matched = lookup(rows, ids.selectExpr(key, added), key, loads=ids)
-    return matched if balance.fits_broadcast(ids) else store(matched)
+    return matched if balance.fits_broadcast(ids) else state.store(matched)
 
 
 def prune(
@@ -84,9 +80,12 @@ def prune(
     """
     most_rows = F.coalesce(F.max("row_count"), F.lit(0))
     items, item_shape = store_measured(
-        _coded(popular_items(rows, thresholds.item_rows), in_id_order), most_rows=most_rows
+        _coded(popular_items(rows, thresholds.item_rows), in_id_order),
+        fewest_rows=F.coalesce(F.min("row_count"), F.lit(0)),
+        most_rows=most_rows,
     )
-    popular = _keep_matching(rows, items, "item_id", "item_code")
+    state = LoopState()
+    popular = _keep_matching(rows, items, "item_id", "item_code", state)
     users, user_shape = store_measured(
         active_users(popular, thresholds.user_rows),
         user_count=F.count("*"),
@@ -95,10 +94,11 @@ def prune(
     )
     _log.info("kept %(user_count)d users, the largest with %(most_rows)d rows", user_shape)
     return Interactions(
-        rows=_keep_matching(popular, users, "user_id", "row_count AS user_rows"),
+        rows=_keep_matching(popular, users, "user_id", "row_count AS user_rows", state),
         items=items,
         users=users,
         user_count=user_shape["user_count"],
+        fewest_item_rows=item_shape["fewest_rows"],
         most_item_rows=item_shape["most_rows"],
         most_user_rows=user_shape["most_rows"],
         squared_user_rows=user_shape["squares"],

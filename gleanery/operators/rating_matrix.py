@@ -42,7 +42,7 @@ class RatingMatrix:
         The norm takes a second pass: a running variance is noisy enough to part equal similarities.
         """
         means = self.cells.groupBy("item_code").agg(F.expr(f"{_MEAN_RATING} AS mean_rating"))
-        cells = lookup(self.cells, for_lookup(means), "item_code", loads=self.source.items)
+        cells = lookup(self.cells, for_lookup(means), "item_code", loads=self.source.item_loads)
         return store(
             cells.groupBy("item_id", "item_code", "mean_rating").agg(
                 F.expr("count(*) AS raters"),
@@ -116,7 +116,7 @@ def item_vectors(matrix: RatingMatrix) -> DataFrame:
     layout = matrix.items.select("item_code", segments)
     entries = F.sort_array(F.collect_list(F.struct("user_id", "rating")))
     return (
-        lookup(matrix.cells, layout, "item_code", loads=matrix.items)
+        lookup(matrix.cells, layout, "item_code", loads=matrix.source.item_loads)
         .withColumn("segment", F.pmod(F.xxhash64("user_id"), F.col("segments")))
         .repartition("item_id", "segment")
         .groupBy("item_id", "segment", "segments")
@@ -129,8 +129,8 @@ def utility_coordinates(matrix: RatingMatrix, label: str = "ratings") -> DataFra
     source = matrix.source
     rows = number_rows(matrix.items.select("item_id"), ["item_id"], "row_idx")
     columns = number_rows(source.users.select("user_id"), ["user_id"], "col_idx")
-    cells = lookup(matrix.cells.where("rating <> 0"), rows, "item_id", loads=matrix.items)
-    return lookup(cells, columns, "user_id", loads=source.users).select(
+    cells = lookup(matrix.cells.where("rating <> 0"), rows, "item_id", loads=source.item_loads)
+    return lookup(cells, columns, "user_id", loads=source.user_loads).select(
         F.lit(label).alias("label"),
         "row_idx",
         "col_idx",

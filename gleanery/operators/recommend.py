@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import expand_by_key, fits_broadcast, for_lookup, lookup, union_all
-from gleanery.operators.interactions import USER_COLUMNS
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.operators.similarity import NEIGHBOR_COUNT, item_similarity, pair_similarity
@@ -63,7 +62,7 @@ def rated_neighbors(
     key = ["target_id", "user_id"]
     similar = store(item_similarity(matrix, targets).where("similarity > 0").drop("shared_users"))
     raters = for_lookup(_target_raters(matrix, targets).select(*key))
-    candidates = lookup(matrix.cells, similar, "item_id", loads=matrix.items)
+    candidates = lookup(matrix.cells, similar, "item_id", loads=matrix.source.item_loads)
     candidates = lookup(candidates, raters, key, "left_anti", _users_by_target(matrix, targets))
     return neighborhood.choose(candidates).select(*key, "rank", "item_id", "similarity", "rating")
 
@@ -99,24 +98,40 @@ def complete_ratings(
     )
 
 
+def neighbor_lists(model: DataFrame) -> DataFrame:
+    """The rows of ``neighbor_table`` as a stored list of ``neighbors`` for each ``item_id``."""
+    neighbors = F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
+    return store(model.groupBy("item_id").agg(neighbors))
+
+
 def top_recommendations(matrix: RatingMatrix, model: DataFrame, limit: int = 10) -> DataFrame:
+    """The ``best_nominations`` for every user of the matrix, from a ``neighbor_table``."""
+    source, lists = matrix.source, neighbor_lists(model)
+    return best_nominations(matrix.cells, lists, limit, source.is_hot_user(), source.item_loads)
+
+
+def best_nominations(
+    rated: DataFrame,
+    lists: DataFrame,
+    limit: int,
+    is_hot_user: Column | None,
+    item_loads: DataFrame | None = None,
+) -> DataFrame:
     """Each user's best unrated items among the neighbors of the items that they rated.
 
     Args:
-        model: ``item_id``, ``neighbor_id`` and ``similarity``, as from ``neighbor_table``.
+        rated: one ``rating`` for each ``user_id`` and ``item_id``.
+        lists: the result of ``neighbor_lists``.
 
     Returns:
         ``user_id``, ``rank``, ``item_id``, its predicted ``rating``, and the sum of the
         similarities behind that as ``weight``.
     """
-    neighbors = F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
-    lists = store(model.groupBy("item_id").agg(neighbors))
-    rated = matrix.cells.select(*USER_COLUMNS, "item_id", "rating")
     # Lists that can be broadcast are attached after the shuffle by user, which keeps it small.
     attach_late = fits_broadcast(lists)
 
     def with_lists(rows: DataFrame) -> DataFrame:
-        return lookup(rows, lists, "item_id", "left", loads=matrix.source.items)
+        return lookup(rows, lists, "item_id", "left", loads=item_loads)
 
     def best_items(rows: DataFrame) -> DataFrame:
         rows = with_lists(rows) if attach_late else rows
@@ -137,7 +152,7 @@ def top_recommendations(matrix: RatingMatrix, model: DataFrame, limit: int = 10)
         return top_per_group(nominated, ["user_id"], [*order, "item_id"], limit)
 
     rated = rated if attach_late else with_lists(rated)
-    best = expand_by_key(rated, ["user_id"], matrix.source.is_hot_user(), best_items)
+    best = expand_by_key(rated, ["user_id"], is_hot_user, best_items)
     return best.select("user_id", "rank", "item_id", "rating", "weight")
 
 
@@ -146,7 +161,8 @@ def predict_held_out(
 ) -> DataFrame:
     """``user_id`` and ``predicted`` for each user's one held-out item, if it has any neighbor."""
     targets = held_out.selectExpr("user_id", "item_id AS target_id", "item_code AS target_code")
-    candidates = lookup(training.cells, targets, "user_id", loads=training.source.users).selectExpr(
+    own_items = lookup(training.cells, targets, "user_id", loads=training.source.user_loads)
+    candidates = own_items.selectExpr(
         "target_id",
         "user_id",
         "item_id",

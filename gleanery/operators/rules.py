@@ -183,7 +183,7 @@ def holdout_check(
 
     mined = mine(baskets, min_support)
     counts = (
-        lookup(mined.holders(mined.levels), cohorts, "user_id", loads=baskets.users)
+        lookup(mined.holders(mined.levels), cohorts, "user_id", loads=baskets.user_loads)
         .groupBy("codes")
         .agg(F.expr("count_if(is_early) AS support"), F.expr("count_if(NOT is_early) AS late"))
     )

@@ -61,7 +61,7 @@ def item_similarity(
         every_item: also list the items that share no user with a target, at similarity 0.
     """
     vectors = for_lookup(target_vectors(matrix, targets))
-    terms = lookup(matrix.centered, vectors, "user_id", loads=matrix.source.users)
+    terms = lookup(matrix.centered, vectors, "user_id", loads=matrix.source.user_loads)
     terms = terms.selectExpr("item_id", "target_id", "scaled * target_value AS term")
     if every_item:
         target_ids = F.explode(F.lit(list(targets)).cast("array<string>")).alias("target_id")
@@ -113,7 +113,7 @@ def similar_item_pairs(
     heavy_cells = store(cells.where(is_heavy))
     reaches = store(heavy_cells.groupBy("item_code").agg(F.expr("sqrt(sum(value * value)) reach")))
 
-    paired = lookup(cells, reaches, "item_code", "left", loads=matrix.items).fillna(0.0, "reach")
+    paired = lookup(cells, reaches, "item_code", "left", source.item_loads).fillna(0.0, "reach")
     paired = paired.where(~is_heavy | (F.col("reach") >= bar))
     was_left_out = f"least(left_reach, right_reach) < {bar}D"
     totals = source.tiles(paired, "item_code", ["value", "reach"]).totals(

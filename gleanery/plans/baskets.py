@@ -49,7 +49,7 @@ def frequent_itemsets_any_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previewed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the sets that one basket in a thousand holds."""
+    """The sets that at least one basket in a thousand holds."""
     return itemsets.preview_itemsets(_baskets(spark, data_dir))
 
 

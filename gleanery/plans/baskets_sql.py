@@ -59,6 +59,10 @@ FROM kept GROUP BY item_id
 
 FREQUENT_ITEMSETS = f"{MINED} SELECT * FROM itemsets WHERE k > 1"
 
+PREVIEWED_ITEMSETS = f"""
+{FREQUENT_ITEMSETS} AND support * 1000 >= (SELECT count(DISTINCT user_id) FROM kept)
+"""
+
 FREQUENT_ITEMSETS_WITH_REPEATS = f"{MINED_WITH_REPEATS} SELECT * FROM itemsets WHERE k > 1"
 
 FREQUENT_ITEMSETS_ANY_SIZE = f"""

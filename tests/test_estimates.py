@@ -2,12 +2,12 @@
 
 from collections import Counter
 
-from gleanery.operators.itemsets import PREVIEW_SIGHTINGS, frequent_itemsets, preview_itemsets
+from gleanery.operators.itemsets import frequent_itemsets, preview_itemsets
 from gleanery.operators.profiling import estimate_raters
 from gleanery.operators.pruning import prune
 from gleanery.operators.words import frequent_words
-from gleanery.plans import baskets, baskets_sql, ratings, text, text_sql
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
+from gleanery.plans import ratings, text, text_sql
+from tests.support import assert_rows, rows_of, sql_rows
 
 
 def test_raters_are_exact_on_small_odd_items(spark, odd_folder):
@@ -24,23 +24,12 @@ def test_raters_of_a_best_seller_and_of_nobody(spark):
     assert raters["unrated"] == 0 and abs(raters["hit"] - 100_000) < 5_000
 
 
-def test_a_preview_of_few_baskets_is_exact(spark, odd_folder):
-    preview = baskets.previewed_itemsets(spark, odd_folder)
-    assert_matches_sql(preview, baskets_sql.FREQUENT_ITEMSETS, odd_folder)
-
-
-def test_a_sampled_preview_finds_the_common_sets(spark):
-    item = "string(int(30 * pow(pmod(xxhash64(id), 1000) / 1000, 3))) AS item_id"
+def test_a_preview_is_exact_when_its_threshold_leaves_most_items_out(spark):
+    item = "string(int(300 * pow(pmod(xxhash64(id), 1000) / 1000, 6))) AS item_id"
     pruned = prune(spark.range(120_000).selectExpr("string(id DIV 6) AS user_id", item))
-    threshold = 4 * PREVIEW_SIGHTINGS
-    exact = {items: n for items, _, n in rows_of(frequent_itemsets(pruned, threshold // 2))}
-    preview = preview_itemsets(pruned, min_share=threshold / pruned.user_count)
-    estimates = {items: n for items, _, n in rows_of(preview)}
-
-    assert {items for items, n in exact.items() if n >= 1.5 * threshold} <= estimates.keys()
-    assert estimates and any(n != exact[items] for items, n in estimates.items())
-    for items, n in estimates.items():
-        assert n >= threshold and abs(n - exact[items]) <= 0.25 * exact[items]
+    exact = rows_of(frequent_itemsets(pruned, 20).where("support >= 1000"))
+    assert {size for _, size, _ in exact} == {2, 3}
+    assert_rows(preview_itemsets(pruned, min_share=1000 / pruned.user_count), exact)
 
 
 def test_frequent_words_among_more_words_than_counters(spark):

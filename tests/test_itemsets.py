@@ -14,7 +14,6 @@ from gleanery.operators.mining import mine
 from gleanery.operators.partners import also_held_items
 from gleanery.operators.pruning import (
     Thresholds,
-    filter_popular_items,
     interaction_core,
     prune,
     prune_interactions,
@@ -64,7 +63,7 @@ def test_pruning_makes_one_pass_and_the_core_goes_on(spark):
     rows = holdings(spark, [*square, *chain, (None, "link0"), ("p", None)])
     thresholds = Thresholds(item_rows=2, user_rows=2)
 
-    assert filter_popular_items(rows, 2).count() == len(square) + len(chain)
+    assert prune_interactions(rows, Thresholds(2, 1)).count() == len(square) + len(chain)
     assert_rows(prune_interactions(rows, thresholds), [*square, *chain[:-2]])
     assert_rows(interaction_core(rows, thresholds), [(*row, 1) for row in square])
 
@@ -73,7 +72,7 @@ def test_pruning_makes_one_pass_and_the_core_goes_on(spark):
 def test_lopsided_baskets_match_brute_force(spark, skewed, count_repeats):
     rows = lopsided_rows()
     baskets = prune(holdings(spark, rows), KEEP_ALL, in_id_order=count_repeats)
-    assert baskets.dominant_users(5) == ["collector", "rival"]
+    assert baskets.dominant_users(2) == ["collector", "rival"]
 
     supports = brute_force(rows, 5, count_repeats)
     expected = [(chosen, len(chosen), n) for chosen, n in supports.items() if n >= 5]
@@ -89,8 +88,8 @@ def test_candidates_include_those_that_only_a_huge_basket_holds(spark, at_scale)
     assert_rows(itemsets.held_candidates(baskets, 5), expected)
 
 
-def test_top_partners_are_exact_beside_a_huge_basket(spark, skewed):
-    rows = lopsided_rows()
+def test_top_partners_are_exact_beside_three_huge_baskets(spark, skewed):
+    rows = lopsided_rows() + [("third", f"i{n}") for n in range(1, 60, 2)]
     supports = Counter(item for _, item in set(rows))
     partners = defaultdict(list)
     for (a, b, *more), together in brute_force(rows, 1).items():

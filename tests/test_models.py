@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs.recommender import load_factors, save_factors
 from gleanery.jobs.sentiment import compile_lexicon, learn_word_list, load_polarity, train_polarity
-from gleanery.operators import factors, markov_tagger
+from gleanery.operators import factors, products
 from gleanery.operators.markov_tagger import MarkovTagger, count_tags
 from gleanery.operators.rating_matrix import hold_out_latest
-from gleanery.operators.tagging import tag_lines
+from gleanery.operators.tagging import RuleTagger, retag_sentences, tag_lines
 from gleanery.plans import recommender, sentiment, sentiment_sql, tagging
 from gleanery.plans.inputs import load_stop_words
 from gleanery.sources.scratch import store
@@ -36,9 +36,16 @@ def test_factors_beat_the_item_mean_on_held_out_ratings(spark):
     assert rmse((predicted, rating) for *_, rating, predicted in found) <= 0.95 * baseline
 
 
-def test_factors_of_hot_and_odd_ids_predict_on_the_scale(spark, odd_folder, skewed):
-    found = rows_of(recommender.factor_predictions(spark, odd_folder))
-    assert found and all(1 <= predicted <= 5 for *_, predicted in found)
+def test_factors_do_not_depend_on_which_ids_are_hot(spark, odd_folder, request):
+    def predictions() -> list[tuple]:
+        training, held_out = hold_out_latest(read_table(spark, odd_folder, "ratings"))
+        model = factors.fit_factors(training, factors.FactorSettings(iterations=2))
+        return rows_of(model.predict(held_out.select("user_id", "item_id")))
+
+    ordinary = predictions()
+    assert len({predicted for *_, predicted in ordinary if 1 < predicted < 5}) > 10
+    request.getfixturevalue("at_scale")
+    assert_rows(predictions(), ordinary)
 
 
 def test_factor_recommendations_are_unrated_items_in_order(spark, odd_folder):
@@ -55,8 +62,8 @@ def test_factor_recommendations_are_unrated_items_in_order(spark, odd_folder):
 
 
 def test_skipping_slabs_keeps_a_saved_models_top_items_exact(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(factors, "SLAB_ITEMS", 4)
-    monkeypatch.setattr(factors, "LANE_USERS", 8)
+    monkeypatch.setattr(products, "SLAB_ENTRIES", 4)
+    monkeypatch.setattr(products, "LANE_QUERIES", 8)
     draw = np.random.default_rng(8)
 
     def side(key: str, count: int):
@@ -98,13 +105,44 @@ def test_the_tagger_uses_neighbors_and_endings(spark):
     assert_rows(found, [("The_DT play_NN",), ("We_PRP play_VB oddly_RB",), ("",)])
 
 
-def test_a_model_too_large_to_load_sheds_its_rarest_counts(spark, monkeypatch):
-    monkeypatch.setattr(markov_tagger, "MAX_COUNTS", 20)
-    sentences = [[("the", "DT"), (f"{n}ly", "RB")] for n in range(100)]
-    table = spark.createDataFrame(list(enumerate(sentences)), SCHEMAS["tagged_sentences"])
-    lines = spark.createDataFrame([("the 7ly",)], "text string")
-    found = tag_lines(lines, MarkovTagger(count_tags(table))).select("tagged")
-    assert_rows(found, [("the_DT 7ly_RB",)])
+def test_a_word_seen_once_keeps_its_tag_in_a_model_of_a_million_rows(spark):
+    token = "named_struct('word', concat(id, 'quickly'), 'tag', IF(id = 7, 'JJ', 'RB'))"
+    counts = store(count_tags(spark.range(1_000_100).selectExpr(f"array({token}) AS tokens")))
+    lines = spark.createDataFrame([("7quickly",), ("8quickly",)], "text string")
+    found = tag_lines(lines, MarkovTagger(counts)).select("tagged")
+    assert_rows(found, [("7quickly_JJ",), ("8quickly_RB",)])
+
+
+def test_three_hundred_tags_in_one_sentence_of_a_hundred_thousand_tokens(spark):
+    token = "named_struct('word', concat('w', at % 300), 'tag', concat('T', at % 300))"
+    tokens = f"transform(sequence(1, 100000), at -> {token}) AS tokens"
+    sentences = store(spark.range(1).selectExpr("id AS sentence_id", tokens))
+    found = retag_sentences(sentences, MarkovTagger(count_tags(sentences)))
+    assert found.where("tag = predicted_tag").count() == 100_000
+
+
+def test_all_of_eight_thousand_rules_apply(spark):
+    rules = [(f"w{n}", f"T{n}") for n in range(8_000)]
+    rules += [("w1", "T1"), ("w2", "A"), ("*9", "SHORT"), ("*x99", "LONG")]
+    tagger = RuleTagger(spark.createDataFrame(rules, SCHEMAS["tag_rules"]))
+    lines = spark.createDataFrame([("W7999 w1 w2 x99 y99 z",)], "text string")
+    expected = "W7999_T7999 w1_T1 w2_A x99_LONG y99_SHORT z_NN"
+    assert_rows(tag_lines(lines, tagger).select("tagged"), [(expected,)])
+
+
+def test_words_that_nearly_always_have_one_tag_get_it(spark):
+    folder = data_folder("sf0.01")
+    usual_tags = """
+        SELECT lower(token.word) AS word, token.tag
+        FROM (SELECT unnest(tokens) AS token FROM tagged_sentences)
+        WHERE token.tag IS NOT NULL GROUP BY 1, 2
+        WINDOW alike AS (PARTITION BY word)
+        QUALIFY sum(count(*)) OVER alike BETWEEN 20 AND count(*) / 0.9"""
+    settled = dict(sql_rows(usual_tags, folder))
+    lines = rows_of(tagging.learned_tagged_line_counts(spark, folder))
+    pieces = (piece.rpartition("_") for _, tagged, _ in lines for piece in tagged.split(" "))
+    hits = [settled[word.lower()] == tag for word, _, tag in pieces if word.lower() in settled]
+    assert len(hits) > 1000 and fmean(hits) >= 0.95
 
 
 def test_odd_sentences_keep_their_positions(spark, odd_folder):

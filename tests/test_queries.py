@@ -14,7 +14,6 @@ QUERIES = ready_made_queries()
 
 # Estimates and learned models, which test_estimates.py and test_models.py cover instead.
 WITHOUT_SQL = {
-    "baskets.previewed_itemsets",
     "ratings.estimated_item_raters",
     "recommender.factor_predictions",
     "recommender.factor_recommendations",

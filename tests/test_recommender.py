@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.operators import partners
 from gleanery.operators import rating_matrix as matrices
 from gleanery.operators.pruning import Thresholds
 from gleanery.operators.recommend import Neighborhood, complete_ratings, predict_ratings
@@ -86,8 +87,13 @@ def test_an_item_with_overflowing_ratings_is_nobodys_neighbor(spark):
     assert_rows(found, [("A", "T", 1.0), ("T", "A", 1.0)])
 
 
-def test_neighbors_are_exact_beside_a_user_who_rated_everything(spark, at_scale):
-    by_item = lopsided()
+@pytest.mark.parametrize("unpaired", [1, 3, 63])
+def test_neighbors_are_exact_beside_three_huge_users(spark, at_scale, monkeypatch, unpaired):
+    monkeypatch.setattr(partners, "MAX_UNPAIRED_USERS", unpaired)
+    by_item, draw = lopsided(), random.Random(7)
+    for user, count in [("rival", 35), ("third", 30)]:
+        for item in draw.sample([*by_item, *map(str, range(15))], count):
+            by_item.setdefault(item, {})[user] = draw.randint(1, 5)
     dense = dense_similarities(by_item)
     expected = []
     for item, rated in by_item.items():
@@ -96,7 +102,7 @@ def test_neighbors_are_exact_beside_a_user_who_rated_everything(spark, at_scale)
             if negated < 0:
                 expected.append((item, rank, other, -negated, len(rated.keys() & by_item[other])))
     matrix = matrix_of(spark, by_item)
-    assert matrix.source.dominant_users(5) == ["collector"]
+    assert set(matrix.source.dominant_users(3)) == {"collector", "rival", "third"}
     assert_rows(neighbor_table(matrix, neighbors=4), expected)
 
 
