@@ -1,15 +1,21 @@
 """Parsing delivered rating lines, and deciding between versions of a rating."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_decimal, parse_unix_seconds
-from gleanery.operators.balance import row_counts
+from gleanery.operators import ordering
+from gleanery.operators.balance import union_all
 from gleanery.operators.pruning import usable_ratings
+from gleanery.sources.scratch import store
 
 ACCEPTED = "ok"
 FAULTS = ("field_count", "no_id", "no_rating")
 RATING_KEY = ("user_id", "item_id")
+# What a version of a rating holds beside its key.
+VERSION_SCHEMA = (
+    "rated_at timestamp, file_name string, line_no bigint, rating double, was_stored boolean"
+)
 
 # A field is wrapped in quotes as a whole, or else runs to the next comma.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -60,28 +66,44 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != ACCEPTED)
 
 
-def delivery_quality(parsed: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per file, its lines by status, to judge a delivery before it is merged.
+def _with_previous(accepted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the ``previous`` rating of each line's user and item: delivered last, or else stored.
 
-    Of the ``accepted`` lines, ``undated`` have no readable time, and ``revisions`` are for a user
-    and item that the ratings already have.
+    The lines are compared in stretches of a file, and each stretch takes over the last rating of
+    the one before, so that a flood of lines for one pair does not pass through one task.
     """
-    is_undated = parse_unix_seconds(F.col("ts")).isNull()
-    lines = parsed.withColumn("is_undated", is_undated)
-    lines = row_counts(lines, "file_name", "status", "is_undated", *RATING_KEY)
-    known = usable_ratings(ratings).selectExpr(*RATING_KEY, "true AS is_known").distinct()
+    lines = accepted.withColumn("stretch", F.floor(F.col("line_no") / ordering.STRETCH_LENGTH))
+    stretch = [*RATING_KEY, "file_name", "stretch"]
+    lasts = lines.groupBy(*stretch).agg(F.max_by("rating", "line_no").alias("rating"))
+    stored = newest_versions(stored_versions(ratings)).select(*RATING_KEY, "rating")
+    # A stored rating has no file, and nulls sort first.
+    before = F.lag("rating").over(Window.partitionBy(*RATING_KEY).orderBy("file_name", "stretch"))
+    carried = union_all([lasts, stored]).select(*stretch, before.alias("carried"))
+    above = F.lag("rating").over(Window.partitionBy(*stretch).orderBy("line_no"))
+    return lines.join(carried, stretch).withColumn("previous", F.coalesce(above, "carried"))
+
+
+def delivery_quality(lines: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per file, even a blank one, its lines by status, to judge a delivery before it is merged.
+
+    Of the ``accepted`` lines, ``undated`` have no readable time. ``revisions`` change the previous
+    rating of their user and item, and ``resends`` repeat it. That rating is the one delivered last
+    before the line, by file name and line number, or else the newest in ``ratings``.
+    """
+    parsed = store(parse_rating_lines(lines).drop("line"))
     is_accepted = F.col("status") == ACCEPTED
-    marked = lines.where(is_accepted).join(known, list(RATING_KEY), "left")
-    marked = marked.unionByName(lines.where(~is_accepted), allowMissingColumns=True)
+    accepted = _with_previous(parsed.where(is_accepted), ratings)
     kinds = {
-        "line_count": F.lit(True),
+        "line_count": F.isnotnull("status"),
         **{fault: F.col("status") == fault for fault in FAULTS},
         "accepted": is_accepted,
-        "undated": is_accepted & F.col("is_undated"),
-        "revisions": F.col("is_known"),
+        "undated": is_accepted & parse_unix_seconds(F.col("ts")).isNull(),
+        "revisions": F.col("rating") != F.col("previous"),
+        "resends": F.col("rating") == F.col("previous"),
     }
-    counts = {name: F.when(kind, F.col("row_count")).otherwise(0) for name, kind in kinds.items()}
-    return marked.groupBy("file_name").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+    marked = union_all([accepted, rejected_lines(parsed), lines.select("file_name").distinct()])
+    counts = [F.count_if(kind).alias(name) for name, kind in kinds.items()]
+    return marked.groupBy("file_name").agg(*counts)
 
 
 def _versions(rows: DataFrame, was_stored: bool) -> DataFrame:

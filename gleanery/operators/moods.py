@@ -42,20 +42,25 @@ def mood_by_topic_and_hour(scored: DataFrame, topics: Sequence[str]) -> DataFram
 def mood_shifts(hourly: DataFrame, hours: int = 24, min_z_score: float = 3.0) -> DataFrame:
     """Compare each row of ``mood_by_topic_and_hour`` with its topic's preceding ``hours``.
 
-    ``z_score`` is the change in the mean vote in standard errors, null if the earlier posts all
-    agree, and ``is_shift`` marks a large one. An hour without earlier posts is left out.
+    ``z_score`` is the change in the mean vote in standard errors, and ``is_shift`` marks a large
+    one. The variance is that of the votes of both periods together, plus a prior of one over the
+    smaller number of posts. A single post on either side thus never gives a score beyond 2. An hour
+    without earlier posts is left out.
     """
     by_time = Window.partitionBy("topic").orderBy(F.unix_seconds("hour_start"))
     earlier = by_time.rangeBetween(-hours * HOUR_SECONDS, -1)
     sums = {"posts": "post_count", "net": "positive - negative", "polar": "positive + negative"}
-    error = "sqrt((polar / posts - usual_vote * usual_vote) * (1 / post_count + 1 / posts))"
+    variance = """(polar + positive + negative) / (posts + post_count)
+                  - pow((net + positive - negative) / (posts + post_count), 2)
+                  + 1 / least(posts, post_count)"""
+    error = f"sqrt(({variance}) * (1 / post_count + 1 / posts))"
     return (
         hourly.withColumns({name: F.sum(F.expr(part)).over(earlier) for name, part in sums.items()})
         .where("posts > 0")
         .withColumn("usual_vote", F.expr("net / posts"))
-        .withColumn("z_score", F.expr(f"try_divide(mean_vote - usual_vote, {error})"))
+        .withColumn("z_score", F.expr(f"(mean_vote - usual_vote) / {error}"))
         .select("topic", "hour_start", "post_count", "mean_vote", "usual_vote", "z_score")
-        .withColumn("is_shift", F.coalesce(F.abs("z_score") >= min_z_score, F.lit(False)))
+        .withColumn("is_shift", F.abs("z_score") >= min_z_score)
     )
 
 

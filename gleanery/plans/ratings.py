@@ -48,9 +48,9 @@ def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivered file holds: faults by kind, undated lines and revised ratings."""
-    parsed = deliveries.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    return deliveries.delivery_quality(parsed, read_table(spark, data_dir, "ratings"))
+    """What each delivered file holds: faults by kind, undated lines, revisions and resends."""
+    lines = read_table(spark, data_dir, "rating_lines")
+    return deliveries.delivery_quality(lines, read_table(spark, data_dir, "ratings"))
 
 
 def merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

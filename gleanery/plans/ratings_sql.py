@@ -96,15 +96,25 @@ RATINGS_AND_DELIVERIES = f"""(
 )"""
 
 DELIVERY_QUALITY = f"""
-SELECT file_name, count(*) AS line_count, count(*) FILTER (status = 'field_count') AS field_count,
+WITH stored AS (
+    SELECT user_id, item_id,
+           first(rating ORDER BY {unix_seconds("ts")} DESC NULLS LAST, rating DESC) AS known
+    FROM {FINITE_RATINGS} GROUP BY ALL
+),
+compared AS (
+    SELECT *, coalesce(lag(rating) OVER pair, known) AS previous
+    FROM ({PARSED_RATING_LINES}) LEFT JOIN stored USING (user_id, item_id)
+    WINDOW pair AS (PARTITION BY user_id, item_id, status ORDER BY file_name, line_no)
+)
+SELECT file_name, count(status) AS line_count,
+       count(*) FILTER (status = 'field_count') AS field_count,
        count(*) FILTER (status = 'no_id') AS no_id,
        count(*) FILTER (status = 'no_rating') AS no_rating,
        count(*) FILTER (status = 'ok') AS accepted,
        count(*) FILTER (status = 'ok' AND {unix_seconds("ts")} IS NULL) AS undated,
-       count(is_known) FILTER (status = 'ok') AS revisions
-FROM ({PARSED_RATING_LINES})
-LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS is_known FROM {FINITE_RATINGS})
-    USING (user_id, item_id)
+       count(*) FILTER (status = 'ok' AND rating <> previous) AS revisions,
+       count(*) FILTER (status = 'ok' AND rating = previous) AS resends
+FROM (SELECT DISTINCT file_name FROM rating_lines) LEFT JOIN compared USING (file_name)
 GROUP BY file_name
 """
 

@@ -182,16 +182,17 @@ WITH hourly AS MATERIALIZED ({TOPIC_SENTIMENT_BY_HOUR}),
 compared AS (
     SELECT this.topic, this.hour_start, this.post_count, this.mean_vote,
            sum(past.post_count) AS posts, sum(past.positive - past.negative) / posts AS usual_vote,
-           sum(past.positive + past.negative) / posts - usual_vote * usual_vote AS variance
+           (sum(past.positive) + max(this.positive)) / (posts + this.post_count) AS up,
+           (sum(past.negative) + max(this.negative)) / (posts + this.post_count) AS down,
+           up + down - pow(up - down, 2) + 1 / least(posts, this.post_count) AS variance
     FROM hourly AS this JOIN hourly AS past
       ON past.topic = this.topic AND past.hour_start < this.hour_start
      AND past.hour_start >= this.hour_start - INTERVAL 24 HOUR
     GROUP BY 1, 2, 3, 4
 )
 SELECT topic, hour_start, post_count, mean_vote, usual_vote,
-       (mean_vote - usual_vote) / nullif(sqrt(variance * (1 / post_count + 1 / posts)), 0)
-           AS z_score,
-       coalesce(abs(z_score) >= 3, false) AS is_shift
+       (mean_vote - usual_vote) / sqrt(variance * (1 / post_count + 1 / posts)) AS z_score,
+       abs(z_score) >= 3 AS is_shift
 FROM compared
 """
 
