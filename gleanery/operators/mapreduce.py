@@ -10,7 +10,7 @@ from itertools import batched, chain, repeat
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,9 +30,9 @@ class Values:
     each distinct value with its number of copies.
     """
 
-    def __init__(self, first: tuple[Any, int], count: int, rest: Iterator[tuple]):
+    def __init__(self, count: int, records: Iterator[tuple]):
         self._count = count
-        self._runs = self._read(first, rest)
+        self._runs = self._read(records)
 
     def __len__(self) -> int:
         return self._count
@@ -44,11 +44,10 @@ class Values:
         """The ``(value, copies)`` that have not been read yet."""
         return self._runs
 
-    def _read(self, run: tuple[Any, int], rest: Iterator[tuple]) -> Iterator[tuple[Any, int]]:
-        unread = self._count - run[1]
-        yield run
+    def _read(self, records: Iterator[tuple]) -> Iterator[tuple[Any, int]]:
+        unread = self._count
         while unread:
-            _, value, copies, _ = next(rest)
+            _, value, copies = next(records)
             unread -= copies
             yield value, copies
 
@@ -143,22 +142,22 @@ def reduce_groups(
             records, lambda inputs: _combined(inputs, combiner, is_wide), records.schema
         )
     key, *value = [f"`{name}`" for name in records.columns]
+    # Each key's total is counted beside its values, and sorted in front of them.
     runs = (
-        records.groupBy(key, *value)
-        .agg(F.count("*").alias("_copies"))
+        records.groupingSets([[key, *value], [key]], key, *value)
+        .agg(F.count("*").alias("_copies"), F.grouping_id().alias("_is_total"))
         .repartition(key)
-        .sortWithinPartitions(key, *value)
-        .withColumn("_count", F.sum("_copies").over(Window.partitionBy(key)))
-        .sortWithinPartitions(key, *value)
+        .sortWithinPartitions(key, F.desc("_is_total"), *value)
+        .drop("_is_total")
     )
 
     def step(inputs: Iterator[tuple]) -> Iterator[tuple]:
-        for group, first_value, copies, count in inputs:
-            values = Values((first_value, copies), count, inputs)
+        for group, _, count in inputs:
+            values = Values(count, inputs)
             yield reducer(group, values)
             deque(values.runs(), maxlen=0)
 
-    return _map_records(runs, step, schema, trailing=2)
+    return _map_records(runs, step, schema, trailing=1)
 
 
 def map_reduce(

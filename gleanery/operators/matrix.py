@@ -14,16 +14,26 @@ def to_coordinates(rows: DataFrame) -> DataFrame:
     return cells.where(F.col("value") != 0)
 
 
+def _sparse_rows(rows: DataFrame, name: str) -> DataFrame:
+    placed = F.transform("cells", lambda value, at: F.struct(at.alias("at"), value.alias("value")))
+    filled = F.filter(placed, lambda cell: (cell.value != 0) & is_finite(cell.value))
+    return rows.select("row_idx", filled.alias(name))
+
+
 def transpose_product(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The transpose of one matrix times another, both as coordinates. Non-finite cells count as 0.
+    """The transpose of one matrix times another, both as ``row_idx`` and dense ``cells``.
+
+    Rows are joined as sparse arrays, so there is one shuffled record for a row, not for each cell.
+    Non-finite cells count as 0.
 
     Returns:
         ``left_col``, ``right_col`` and each ``value`` that does not round to 0.
     """
-    lefts = left.where(is_finite("value")).selectExpr("row_idx", "col_idx left_col", "value a")
-    rights = right.where(is_finite("value")).selectExpr("row_idx", "col_idx right_col", "value b")
     return (
-        lefts.join(rights, "row_idx")
+        _sparse_rows(left, "lefts")
+        .join(_sparse_rows(right, "rights"), "row_idx")
+        .selectExpr("inline(lefts) AS (left_col, a)", "rights")
+        .selectExpr("left_col", "a", "inline(rights) AS (right_col, b)")
         .groupBy("left_col", "right_col")
         .agg(F.expr(f"round(sum(a * b), {PRODUCT_DECIMALS}) AS value"))
         .where(F.col("value") != 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.matrix import export_coordinates
-from gleanery.operators.matrix import to_coordinates, transpose_product
+from gleanery.operators.matrix import transpose_product
 from gleanery.sources.scratch import scratch_path
 from gleanery.sources.tables import read_table, table_path
 
@@ -16,6 +16,6 @@ def matrix_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_spend_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transpose of the ``usage`` matrix times the ``spend`` matrix."""
-    cells = to_coordinates(read_table(spark, data_dir, "matrix_rows"))
-    product = transpose_product(cells.where("label = 'usage'"), cells.where("label = 'spend'"))
+    rows = read_table(spark, data_dir, "matrix_rows")
+    product = transpose_product(rows.where("label = 'usage'"), rows.where("label = 'spend'"))
     return product.toDF("usage_col", "spend_col", "value")
