@@ -25,8 +25,9 @@ from gleanery.sources import lines, posts, ratings
 from gleanery.sources.sinks import write_table
 from gleanery.streaming.crawl import PhraseCounts
 from gleanery.streaming.increments import DEFAULT_INTERVAL
+from gleanery.streaming.pairs import PairSupport
 from gleanery.streaming.posts import BatchMetrics, PostArchive, TrendingTerms
-from gleanery.streaming.ratings import ItemRatingTotals, PairSupport
+from gleanery.streaming.ratings import ItemRatingTotals, ServedRecommendations
 from gleanery.streaming.sentiment import MoodWindows
 
 Args = argparse.Namespace
@@ -69,7 +70,6 @@ _LEXICON = ("--lexicon", {"required": True, "help": "the output of the lexicon c
 _STOP_WORDS = ("--stop-words", {"required": True, "help": "a file of comma-separated words"})
 _PHRASES = ("--phrases", {"nargs": "+", "default": TRACKED_PHRASES, "help": "the topic to follow"})
 _TOPIC = [_PHRASES, _option("--vote", "majority", choices=VOTES)]
-_MEMORY = ("--memory", {"help": "how long to remember a batch, such as '3 days'; else for good"})
 _POST_FORMAT = _option("--format", "json")
 _STREAM = [
     "source",
@@ -96,12 +96,13 @@ def _interval(args: Args) -> str | None:
     _option("--min-support", MIN_SUPPORT),
     _option("--min-confidence", MIN_CONFIDENCE),
     _option("--min-interest", MIN_INTEREST),
+    _SINGLE_FILE,
 )
 def _rules(spark: SparkSession, args: Args) -> None:
     """Mine rating files for the three items that predict a fourth."""
     thresholds = Thresholds(args.item_rows, args.user_rows)
-    limits = args.min_support, args.min_confidence, args.min_interest
-    baskets.mine_rules(spark, args.input, args.output, args.count_repeats, thresholds, *limits)
+    choices = args.min_support, args.min_confidence, args.min_interest, args.single_file
+    baskets.mine_rules(spark, args.input, args.output, args.count_repeats, thresholds, *choices)
 
 
 @_command(
@@ -111,12 +112,13 @@ def _rules(spark: SparkSession, args: Args) -> None:
     ("--target", {"help": "the item; by default the most rated"}),
     _switch("--least-similar", "predict from the 51 least similar items"),
     *_pruning(RECOMMENDER_THRESHOLDS),
+    _SINGLE_FILE,
 )
 def _predict(spark: SparkSession, args: Args) -> None:
     """Give every active user a known or predicted rating of one item."""
     neighborhood = LEAST_SIMILAR if args.least_similar else MOST_SIMILAR
-    thresholds = Thresholds(args.item_rows, args.user_rows)
-    recommender.predict_item(spark, args.input, args.target, args.output, neighborhood, thresholds)
+    choices = neighborhood, Thresholds(args.item_rows, args.user_rows), args.single_file
+    recommender.predict_item(spark, args.input, args.target, args.output, *choices)
 
 
 @_command("neighbors", "input", "output")
@@ -202,7 +204,7 @@ def _train_tagger(spark: SparkSession, args: Args) -> None:
 
 _TAGGERS = {
     "model": text.load_tagger,
-    "rules": lambda spark, path: RuleTagger.from_table(spark.read.parquet(path)),
+    "rules": lambda spark, path: RuleTagger(spark.read.parquet(path)),
     "python": lambda spark, name: LineTagger(pkgutil.resolve_name(name)),
 }
 
@@ -227,11 +229,11 @@ def _coordinates(spark: SparkSession, args: Args) -> None:
     matrix.export_coordinates(spark, args.input, args.output, args.format)
 
 
-@_command("stream-topic", *_STREAM, *_WORD_LISTS, _STOP_WORDS, *_TOPIC, _POST_FORMAT, _MEMORY)
+@_command("stream-topic", *_STREAM, *_WORD_LISTS, _STOP_WORDS, *_TOPIC, _POST_FORMAT)
 def _stream_topic(spark: SparkSession, args: Args) -> None:
     """Score the posts on a topic as they arrive and keep a history."""
     inputs = args.source, _word_lists(args), args.stop_words
-    choices = args.phrases, VOTES[args.vote], _interval(args), args.format, args.memory
+    choices = args.phrases, VOTES[args.vote], _interval(args), args.format
     sentiment.follow_topic(spark, *inputs, args.output, *choices).awaitTermination()
 
 
@@ -252,12 +254,12 @@ def _stream_trends(spark: SparkSession, args: Args) -> None:
     job.start(stream, posts.read_stop_words(spark, args.stop_words)).awaitTermination()
 
 
-@_command("stream-metrics", *_STREAM, _PHRASES, _POST_FORMAT, _MEMORY)
+@_command("stream-metrics", *_STREAM, _PHRASES, _POST_FORMAT)
 def _stream_metrics(spark: SparkSession, args: Args) -> None:
     """Count the deliveries of each ten-second batch."""
     stream = posts.read_post_stream(spark, args.source, args.format)
     job = BatchMetrics(spark, args.output, _interval(args))
-    job.start(stream, args.phrases, args.memory).awaitTermination()
+    job.start(stream, args.phrases).awaitTermination()
 
 
 @_command("stream-archive", *_STREAM, _POST_FORMAT)
@@ -281,6 +283,19 @@ def _stream_ratings(spark: SparkSession, args: Args) -> None:
     job.start(lines.read_line_stream(spark, args.source)).awaitTermination()
 
 
+@_command(
+    "stream-recommendations",
+    *_STREAM,
+    ("--model", {"required": True, "help": "the output of the neighbors command"}),
+    ("--ratings", {"required": True, "help": "the rating files from before the stream"}),
+)
+def _stream_recommendations(spark: SparkSession, args: Args) -> None:
+    """Keep recommendations current for everyone whose ratings land."""
+    model, stored = spark.read.parquet(args.model), ratings.read_ratings(spark, args.ratings)
+    job = ServedRecommendations(spark, args.output, _interval(args))
+    job.start(lines.read_line_stream(spark, args.source), model, stored).awaitTermination()
+
+
 @_command("stream-pairs", *_STREAM, _option("--min-support", MIN_SUPPORT))
 def _stream_pairs(spark: SparkSession, args: Args) -> None:
     """Keep the frequent item pairs current as rating files land."""

@@ -19,6 +19,11 @@ def _filled(layout: str, *values: Column | str) -> Column:
     return F.concat_ws("", first, *chain.from_iterable(zip(values, rest, strict=True)))
 
 
+def _on_one_line(text: Column) -> Column:
+    """Spell out the line breaks that an id may hold."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
+
+
 def pair(key: Column | str, value: Column | str) -> Column:
     """``(key,value)``."""
     return _filled(PAIR, key, value)
@@ -31,7 +36,7 @@ def coordinate_line() -> Column:
 
 def prediction_line() -> Column:
     """A known or predicted rating as text."""
-    return _filled(PREDICTION, "item_id", "user_id", "rating")
+    return _on_one_line(_filled(PREDICTION, "item_id", "user_id", "rating"))
 
 
 def itemset_total_line() -> Column:
@@ -42,7 +47,7 @@ def itemset_total_line() -> Column:
 def rule_line() -> Column:
     """An association rule with its confidence and interest as text."""
     antecedent = F.array_join("antecedent", ",")
-    return _filled(RULE, antecedent, "consequent", "confidence", "interest")
+    return _on_one_line(_filled(RULE, antecedent, "consequent", "confidence", "interest"))
 
 
 def result_json(*extra: Column | str) -> Column:

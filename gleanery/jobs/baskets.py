@@ -16,20 +16,25 @@ from gleanery.sources.sinks import write_lines
 
 
 def write_rule_report(
-    itemsets: DataFrame, rules: DataFrame, path: str, max_size: int = MAX_SIZE
+    itemsets: DataFrame,
+    rules: DataFrame,
+    path: str,
+    max_size: int = MAX_SIZE,
+    single_file: bool = False,
 ) -> None:
-    """Publish the number of frequent sets of each size, followed by one line per rule."""
+    """Publish the number of frequent sets of each size, followed by the rules, set by set."""
+    items = F.sort_array(F.array_append("antecedent", F.col("consequent"))).alias("items")
     every_size = rules.sparkSession.range(2, max_size + 1, numPartitions=1).selectExpr("int(id) k")
     totals = union_all([itemsets.where("k > 1").select("k", "support"), every_size])
     totals = totals.groupBy("k").agg(F.count("support").alias("frequent"))
     report = union_all(
         [
             totals.select("k", formats.itemset_total_line().alias("line")),
-            rules.select("antecedent", "consequent", formats.rule_line().alias("line")),
+            rules.select(items, "consequent", formats.rule_line().alias("line")),
         ]
     )
-    # The totals have no antecedent, and nulls sort first.
-    write_lines(report, F.col("line"), path, order=["antecedent", "consequent", "k"])
+    # The totals have no items, and nulls sort first.
+    write_lines(report, F.col("line"), path, ["items", "consequent", "k"], single_file)
 
 
 def mine_rules(
@@ -41,19 +46,21 @@ def mine_rules(
     min_support: int = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_interest: float = MIN_INTEREST,
+    single_file: bool = False,
     **csv_options: str,
 ) -> DataFrame:
     """Report which three items in a user's basket predict a fourth, and return those rules.
 
     Args:
         count_repeats: let repeated rows multiply support, rather than count each basket once.
+        single_file: write the report as one file, which suits a small one.
     """
     ratings = store(read_ratings(spark, input_path, **csv_options).select("user_id", "item_id"))
     baskets = prune(ratings, thresholds, in_id_order=count_repeats)
     itemsets = mine(baskets, min_support, count_repeats=count_repeats).with_singles()
     rules = score_rules(itemsets, baskets.user_count)
     rules = store(filter_rules(rules, min_confidence, min_interest))
-    write_rule_report(itemsets, rules, output_path)
+    write_rule_report(itemsets, rules, output_path, single_file=single_file)
     return rules
 
 

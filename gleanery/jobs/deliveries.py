@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.operators.balance import spread
 from gleanery.operators.deliveries import (
     RATING_KEY,
+    VERSION_SCHEMA,
     accepted_lines,
     delivered_versions,
     merge_outcomes,
@@ -15,7 +16,7 @@ from gleanery.operators.deliveries import (
     stored_versions,
 )
 from gleanery.sources import filesystem
-from gleanery.sources.keyed_table import KeyedTable
+from gleanery.sources.keyed_table import KeyedTable, by_hash
 from gleanery.sources.lines import read_numbered_lines
 from gleanery.sources.ratings import DeliveryFolder
 from gleanery.sources.scratch import scratch_scope, store
@@ -38,13 +39,9 @@ class CurrentRatings:
     A merge writes only the keys that it brings. Merges can be repeated and made in any order.
     """
 
-    _SCHEMA = (
-        "user_id string, item_id string, rated_at timestamp, file_name string, line_no bigint, "
-        "rating double, was_stored boolean"
-    )
-
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._SCHEMA, RATING_KEY)
+        schema = f"user_id string, item_id string, {VERSION_SCHEMA}"
+        self._table = KeyedTable(spark, path, schema, RATING_KEY, by_hash)
 
     def merge_ratings(self, ratings: DataFrame) -> None:
         """Take in an existing ratings table."""

@@ -17,8 +17,9 @@ from gleanery.sources.sinks import publishing, write_lines, write_table
 
 
 def write_predictions(ratings: DataFrame, path: str, single_file: bool = False) -> None:
-    """Publish one line per known or predicted rating."""
-    write_lines(ratings, formats.prediction_line(), path, single_file=single_file)
+    """Publish one line per known or predicted rating. A single file has the predicted first."""
+    order = [F.desc("is_predicted"), "user_id"] if single_file else []
+    write_lines(ratings, formats.prediction_line(), path, order, single_file)
 
 
 def predict_item(
@@ -28,18 +29,20 @@ def predict_item(
     output_path: str,
     neighborhood: Neighborhood = MOST_SIMILAR,
     thresholds: Thresholds = RECOMMENDER_THRESHOLDS,
+    single_file: bool = False,
     **csv_options: str,
 ) -> DataFrame:
     """Write and return every active user's known or predicted rating of one item.
 
     Args:
         target: the item, or None for the most rated. One that is pruned away gives no rows.
+        single_file: write the ratings as one file, which suits few users.
     """
     ratings = store(read_ratings(spark, input_path, **csv_options).drop("ts"))
     matrix = rating_matrix(ratings, thresholds)
     targets = matrix.most_rated() if target is None else [target]
     completed = store(complete_ratings(matrix, targets, neighborhood))
-    write_predictions(completed, output_path)
+    write_predictions(completed, output_path, single_file)
     return completed
 
 

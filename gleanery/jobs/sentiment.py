@@ -1,5 +1,6 @@
 """Building the lexicon, scoring streams and archives of posts, and training sentiment models."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -17,12 +18,21 @@ from gleanery.operators.polarity_models import (
     polarity_weights,
 )
 from gleanery.operators.posts import distinct_posts, score_texts
-from gleanery.sources.posts import read_post_stream, read_stop_words, read_word_lists
-from gleanery.sources.scratch import store
+from gleanery.sources import filesystem
+from gleanery.sources.posts import (
+    UNREADABLE,
+    read_post_stream,
+    read_stop_words,
+    read_word_lists,
+    split_faulty,
+)
+from gleanery.sources.scratch import store, store_measured
 from gleanery.sources.sinks import write_lines, write_partitions, write_table
 from gleanery.streaming.increments import DEFAULT_INTERVAL
 from gleanery.streaming.sentiment import TopicHistory
 
+_log = logging.getLogger(__name__)
+
 
 def compile_lexicon(
     spark: SparkSession, word_lists: Mapping[str, str], output_path: str
@@ -41,14 +51,13 @@ def follow_topic(
     vote: Vote = majority_vote,
     interval: str | None = DEFAULT_INTERVAL,
     file_format: str = "json",
-    memory: str | None = None,
 ) -> StreamingQuery:
     """Build the word lists once, then start or resume a ``TopicHistory`` on the posts that land."""
     lexicon = build_lexicon(read_word_lists(spark, word_lists))
     vocabulary = build_vocabulary(lexicon, read_stop_words(spark, stop_words_path))
     deliveries = read_post_stream(spark, source_path, file_format)
     job = TopicHistory(spark, output_path, interval)
-    return job.start(deliveries, vocabulary, phrases, vote, memory)
+    return job.start(deliveries, vocabulary, phrases, vote)
 
 
 def backfill(
@@ -61,9 +70,17 @@ def backfill(
 ) -> DataFrame:
     """Score an archive into one folder of JSON lines per UTC day of a post's first delivery.
 
+    Records from ``read_posts`` that are unreadable or have no id are counted and written to the
+    folder ``_quarantine/records`` beside the days.
+
     Args:
         days: the days to write; by default all that occur. Other days are left as they are.
     """
+    if UNREADABLE in deliveries.columns:
+        deliveries, faulty = split_faulty(deliveries, needs_ids=True)
+        quarantine = filesystem.join(output_path, "_quarantine", "records")
+        if fault_count := write_table(faulty, quarantine).count():
+            _log.warning("quarantined %d records in %s", fault_count, quarantine)
     if days:
         # Earlier days stay in view: a delivery there means that the post is not new.
         end = datetime.combine(max(days) + timedelta(days=1), time(), UTC)
@@ -95,7 +112,12 @@ def learn_word_list(deliveries: DataFrame, stops: DataFrame, output_path: str) -
 
     A term with a tab or a line break in it is returned but not written, as no line can hold it.
     """
-    entries = store(learn_emotion_lexicon(distinct_posts(deliveries), stops))
-    writable = entries.where(~F.col("term").rlike(r"[\t\n\r]"))
+    is_broken = F.col("term").rlike(r"[\t\n\r]")
+    entries, found = store_measured(
+        learn_emotion_lexicon(distinct_posts(deliveries), stops), broken=F.count_if(is_broken)
+    )
+    if found["broken"]:
+        _log.warning("%(broken)d entries have a tab or a line break and are not written", found)
+    writable = entries.where(~is_broken)
     write_lines(writable, F.concat_ws("\t", "emotion", "term", "score"), output_path)
     return entries

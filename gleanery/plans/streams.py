@@ -7,8 +7,8 @@ from gleanery.plans.inputs import load_stop_words, load_vocabulary
 from gleanery.sources.scratch import scratch_path
 from gleanery.sources.tables import stream_table
 from gleanery.streaming.crawl import PhraseCounts
+from gleanery.streaming.pairs import PairSupport
 from gleanery.streaming.posts import BatchMetrics, TrendingTerms
-from gleanery.streaming.ratings import PairSupport
 from gleanery.streaming.sentiment import MoodWindows, TopicHistory
 
 # A large table is replayed in increments of this many bytes for each core.
@@ -75,6 +75,5 @@ def feeling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of items that at least ten users hold, without pruning."""
     job = PairSupport(spark, scratch_path(spark, "pairs"), interval=None)
-    # Any large increment touches most items, so a backlog is cheapest to take in at once.
-    job.start(stream_table(spark, data_dir, "ratings")).awaitTermination()
+    job.start(_replay(spark, data_dir, "ratings")).awaitTermination()
     return job.table()

@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loops and streams repeat more plans than the default cache of generated code can hold.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # The state of a stream may outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

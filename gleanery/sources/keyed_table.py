@@ -1,6 +1,7 @@
-"""Upserts on plain Parquet folders, for deployments without a table format that offers MERGE."""
+"""Upserts and appends on plain folders, for deployments without a table format that has MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -8,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.numbers import HOUR_SECONDS
 from gleanery.operators.balance import lookup
 from gleanery.operators.ordering import top_per_group
 from gleanery.sources import filesystem
@@ -18,32 +20,101 @@ from gleanery.sources.tables import read_folders
 # This many folders are merged into one, and as many of those again. Both the number of folders
 # that a read opens and the number of times that a row is rewritten then grow logarithmically.
 FOLDERS_PER_MERGE = 8
+# The rows of a bucketed table fall into this many buckets, each of which lies in one file.
+BUCKETS = 8_192
+
+
+def by_hash(key: Column) -> Column:
+    """Buckets for scattered keys."""
+    return F.xxhash64(key)
+
+
+def by_hour(key: Column) -> Column:
+    """Buckets for instants, most of which are recent."""
+    return F.floor(F.unix_seconds(key) / HOUR_SECONDS)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per non-null key, written by one job in numbered versions.
+class _Versions:
+    """Rows that one job writes in numbered versions.
 
-    A folder ``<last>-<first>`` holds the rows that changed in those versions. It appears by a
-    rename, so readers never see part of one, and writing a version that exists does nothing.
+    A folder ``<last>-<first>`` holds the rows of those versions. It appears by a rename, so readers
+    never see part of one, and writing a version that exists does nothing.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
 
     def next_version(self) -> int:
         """The number after the newest version, or 0."""
         return max((last for last, _, _ in self._folders()), default=-1) + 1
 
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a repeated write need, for a retention job."""
+        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
+        return [folder for _, _, folder in self._folders() if folder not in needed]
+
+    def _begin(self, version: int) -> tuple[list[str], AbstractContextManager[str]]:
+        """The folders that a new version must absorb, and the context in which to write it."""
+        span = 1
+        while (version + 1) % (span * FOLDERS_PER_MERGE) == 0:
+            span *= FOLDERS_PER_MERGE
+        first = version + 1 - span
+        folder = filesystem.join(self.path, f"{version:010d}-{first:010d}")
+        return self._live(before=version, since=first), publishing(self.spark, folder)
+
+    def _folders(self) -> list[tuple[int, int, str]]:
+        """The last version, first version and path of each folder, oldest first."""
+        names = filesystem.list_names(self.spark, self.path)
+        return [(*map(int, name.split("-")), filesystem.join(self.path, name)) for name in names]
+
+    def _live(self, before: int | None = None, since: int = 0) -> list[str]:
+        """The fewest folders that cover the versions from ``since`` on, oldest first."""
+        live = []
+        for last, first, folder in reversed(self._folders()):
+            if since <= last and (before is None or last < before):
+                live.insert(0, folder)
+                before = first
+        return live
+
+
+class JsonLog(_Versions):
+    """A growing log of JSON lines."""
+
+    def append(self, rows: DataFrame, line: Column, version: int) -> None:
+        """Add a line for each row, as the given version."""
+        if version < self.next_version():
+            return
+        absorbed, writing = self._begin(version)
+        earlier = read_folders(self.spark, absorbed, "value string", "text")
+        with writing as draft:
+            earlier.union(rows.select(line)).write.text(draft)
+
+    def read(self) -> DataFrame:
+        """All lines so far, parsed by the schema."""
+        return read_folders(self.spark, self._live(), self.schema, "json")
+
+
+@dataclass(frozen=True)
+class KeyedTable(_Versions):
+    """A Parquet table with one row per non-null key.
+
+    Attributes:
+        bucket: ``by_hash`` or ``by_hour``, applied to the first key. Each version is then written
+            in files of whole buckets, sorted by key. Keys that simply grow need none.
+    """
+
+    keys: Sequence[str]
+    bucket: Callable[[Column], Column] | None = None
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             before: ignore this version and later ones, as a repeated attempt at it must.
-            among: a stored table of distinct values of some of the key columns. Only matching rows
-                are returned, and the parts of files outside their range are skipped.
+            among: a stored table of distinct values of the first key columns. Only matching rows
+                are returned, and row groups outside their range or their buckets are skipped.
         """
         return self._merged(self._live(before), among)
 
@@ -51,32 +122,43 @@ class KeyedTable:
         """Insert or replace rows with distinct keys, as the given version."""
         if version < self.next_version():
             return
-        span = 1
-        while (version + 1) % (span * FOLDERS_PER_MERGE) == 0:
-            span *= FOLDERS_PER_MERGE
-        first = version + 1 - span
-        if absorbed := self._live(before=version, since=first):
-            rows = store(self._overlay(self._merged(absorbed), store(rows))).orderBy(*self.keys)
-        folder = filesystem.join(self.path, f"{version:010d}-{first:010d}")
-        with publishing(self.spark, folder) as draft:
+        absorbed, writing = self._begin(version)
+        if absorbed:
+            rows = self._overlay(self._merged(absorbed), store(rows))
+        if self.bucket:
+            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket", *self.keys)
+        elif absorbed:
+            rows = store(rows).orderBy(*self.keys)
+        with writing as draft:
             rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(draft)
 
-    def superseded(self) -> list[str]:
-        """The folders that neither readers nor a repeated write need, for a retention job."""
-        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
-        return [folder for _, _, folder in self._folders() if folder not in needed]
+    def _bucket(self) -> Column:
+        return F.pmod(self.bucket(F.col(self.keys[0])), F.lit(BUCKETS)).cast("int")
+
+    def _near(self, values: DataFrame) -> Column:
+        """A test, simple enough for a scan to skip by, that the rows with these values all pass."""
+        summary = [F.array(F.min(name), F.max(name)).alias(name) for name in values.columns]
+        if self.bucket:
+            summary.append(F.collect_set(self._bucket()).alias("_bucket"))
+        (found,) = values.agg(*summary).toArrow().to_pylist()
+        buckets = found.pop("_bucket", [])
+        tests = [F.col(name).between(*ends) for name, ends in found.items()]
+        if 0 < len(buckets) < BUCKETS / 2:
+            tests.append(F.expr(f"_bucket IN ({', '.join(map(str, buckets))})"))
+        return reduce(and_, tests)
 
     def _merged(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        schema = f"{self.schema}, _version bigint"
-        in_range = _within_range(among) if folders and among is not None else None
+        schema = f"{self.schema}, _bucket int, _version bigint"
+        is_near = self._near(among) if folders and among is not None else None
 
         def scan(some: list[str]) -> DataFrame:
             rows = read_folders(self.spark, some, schema)
-            if in_range is None:
+            if is_near is None:
                 return rows
             if len(among.columns) < len(self.keys):
-                return lookup(rows.where(in_range), among, among.columns, "left_semi")
-            return rows.where(in_range).join(among, among.columns, "left_semi")
+                return lookup(rows.where(is_near), among, among.columns, "left_semi")
+            return rows.where(is_near).join(among, among.columns, "left_semi")
 
         # The oldest folder holds most rows, and is spared the sort that finds the newest ones.
         rows = scan(folders[:1])
@@ -85,28 +167,7 @@ class KeyedTable:
             if len(folders) > 2:
                 changes = top_per_group(changes, self.keys, [F.desc("_version")], 1).drop("rank")
             rows = self._overlay(rows, changes)
-        return rows.drop("_version")
+        return rows.drop("_bucket", "_version")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, list(self.keys), "left_anti").unionByName(newer)
-
-    def _folders(self) -> list[tuple[int, int, str]]:
-        """The last version, first version and path of each folder, oldest first."""
-        names = filesystem.list_names(self.spark, self.path)
-        return [(*map(int, name.split("-")), filesystem.join(self.path, name)) for name in names]
-
-    def _live(self, before: int | None = None, since: int = 0) -> list[str]:
-        """The fewest folders that cover the versions from ``since`` on, oldest first."""
-        live = []
-        for last, first, folder in reversed(self._folders()):
-            if since <= last and (before is None or last < before):
-                live.insert(0, folder)
-                before = first
-        return live
-
-
-def _within_range(values: DataFrame) -> Column:
-    """A test, simple enough for a scan to skip by, that every one of these rows passes."""
-    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in values.columns]
-    (found,) = values.agg(*ranges).toArrow().to_pylist()
-    return reduce(and_, [F.col(name).between(*ends) for name, ends in found.items()])

@@ -1,5 +1,6 @@
 """The manifest of a web crawl, and the files that it lists."""
 
+import posixpath
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,16 +25,19 @@ def read_listed_files(listed: DataFrame) -> DataFrame:
     """Every ``line`` of the files in ``first_paths``, skipping blank entries and missing files.
 
     A file that is listed several times is read once, with that number as ``copies``. Only the
-    names of the files are gathered, as for any scan.
+    names of the files are gathered, as for any scan, and each of their folders is listed once.
     """
     spark = listed.sparkSession
     files = row_counts(listed.where(F.trim("path") != ""), "uri").collect()
+    places = [posixpath.split(file.uri.rstrip("/")) for file in files]
+    folders = list({folder for folder, _ in places})
     with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-        present = list(pool.map(lambda file: filesystem.exists(spark, file.uri), files))
+        listings = pool.map(lambda folder: filesystem.list_names(spark, folder or "."), folders)
+        present = dict(zip(folders, map(set, listings)))
 
     by_copies = defaultdict(list)
-    for file, is_present in zip(files, present):
-        if is_present:
+    for file, (folder, name) in zip(files, places):
+        if name in present[folder]:
             by_copies[file.row_count].append(filesystem.escape_glob(file.uri))
     scans = [
         read_lines(spark, uris).withColumn("copies", F.lit(copies))

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gleanery.functions.sentiment import LEXICONS
 from gleanery.operators.balance import for_lookup, union_all
@@ -11,22 +12,41 @@ from gleanery.operators.lexicons import build_vocabulary, stop_words
 from gleanery.sources.lines import number_lines, read_lines, scan_lines
 from gleanery.sources.tables import SCHEMAS
 
+# This column holds the raw text of a record that could not be parsed.
+UNREADABLE = "unreadable"
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+    schema = f"{SCHEMAS['posts']}, {UNREADABLE} string"
+    records = reader.load(path, file_format, schema, columnNameOfCorruptRecord=UNREADABLE)
+    arrival = F.coalesce("received_at", "_metadata.file_modification_time")
+    return records.withColumn("received_at", arrival)
+
 
 def read_posts(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """Read an archive of deliveries. A record without an id or an arrival time is skipped."""
-    return _identified(spark.read.schema(SCHEMAS["posts"]).format(file_format).load(path))
+    """Read every record of an archive of deliveries, even an ``unreadable`` one.
+
+    A record without ``received_at`` arrived when its file was last changed.
+    """
+    return _load(spark.read, path, file_format)
 
 
 def read_post_stream(
     spark: SparkSession, path: str, file_format: str = "json", **options: str
 ) -> DataFrame:
     """Like ``read_posts``, for files that keep landing. ``options`` go to Spark's file source."""
-    reader = spark.readStream.schema(SCHEMAS["posts"]).options(**options).format(file_format)
-    return _identified(reader.load(path))
+    return _load(spark.readStream.options(**options), path, file_format)
 
 
-def _identified(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where("post_id IS NOT NULL AND received_at IS NOT NULL")
+def split_faulty(records: DataFrame, needs_ids: bool) -> tuple[DataFrame, DataFrame]:
+    """The usable deliveries, and the others as ``received_at``, ``fault`` and ``record``."""
+    fault = F.when(F.isnotnull(UNREADABLE), "unreadable")
+    if needs_ids:
+        fault = fault.when(F.isnull("post_id"), "no_post_id")
+    fields = [name for name in records.columns if name != UNREADABLE]
+    record = F.coalesce(UNREADABLE, F.to_json(F.struct(*fields), {"timeZone": "UTC"}))
+    faulty = records.select("received_at", fault.alias("fault"), record.alias("record"))
+    return records.where(fault.isNull()).select(*fields), faulty.where("fault IS NOT NULL")
 
 
 def read_word_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import lookup, row_counts, spread
+from gleanery.operators.balance import lookup, spread
 from gleanery.operators.deliveries import (
     ACCEPTED,
     accepted_lines,
@@ -11,7 +11,7 @@ from gleanery.operators.deliveries import (
     rejected_lines,
 )
 from gleanery.sources import filesystem
-from gleanery.sources.scratch import store, store_counted
+from gleanery.sources.scratch import store, store_measured
 from gleanery.sources.sinks import publishing
 from gleanery.sources.tables import SCHEMAS, read_folders
 
@@ -36,7 +36,7 @@ class DeliveryFolder:
     """Loaded deliveries: a typed table, a quarantine, and the names of the files in them.
 
     Each load is one subfolder that appears with all three parts at once or not at all. A delivery
-    is known by its file name.
+    is known by its file name, which also orders it among the others, and by a digest of its lines.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -61,11 +61,29 @@ class DeliveryFolder:
         return accepted.unionByName(self.quarantine().drop("line"))
 
     def add(self, lines: DataFrame) -> int:
-        """Load the new files among ``file_name``, ``line_no`` and ``line``; return their number."""
-        known = self._read("files", "file_name string")
-        files = row_counts(lines, "file_name").join(known, "file_name", "left_anti")
-        files, new_files = store_counted(files)
-        if new_files:
+        """Load the new files among ``file_name``, ``line_no`` and ``line``; return their number.
+
+        Raises:
+            ValueError: if a known name comes with other lines, or if two files, told apart by a
+                ``path`` column, have the same name. Nothing is loaded then.
+        """
+        path = "path" if "path" in lines.columns else "file_name"
+        offered = lines.groupBy("file_name").agg(
+            F.count("*").alias("row_count"),
+            F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"),
+            (F.min(F.xxhash64(path)) < F.max(F.xxhash64(path))).alias("is_ambiguous"),
+        )
+        known = self._read("files", "file_name string, digest bigint")
+        known = known.selectExpr("file_name", "digest AS known_digest", "true AS is_known")
+        files, found = store_measured(
+            offered.join(known, "file_name", "left"),
+            new=F.count_if(F.isnull("is_known")),
+            clash=F.expr("min(IF(is_ambiguous OR digest <> known_digest, file_name, NULL))"),
+        )
+        if found["clash"] is not None:
+            raise ValueError(f"two deliveries are named {found['clash']!r}; rename the newer one")
+        if found["new"]:
+            files = files.where("is_known IS NULL").select("file_name", "row_count", "digest")
             fresh = lookup(lines, files.select("file_name"), "file_name", "left_semi", loads=files)
             parsed = store(parse_rating_lines(spread(fresh.select("file_name", "line_no", "line"))))
             load = filesystem.join(self._path, f"load-{self.load_count() + 1:06d}")
@@ -73,7 +91,7 @@ class DeliveryFolder:
                 accepted_lines(parsed).write.parquet(filesystem.join(draft, "accepted"))
                 rejected_lines(parsed).write.parquet(filesystem.join(draft, "quarantine"))
                 files.write.parquet(filesystem.join(draft, "files"))
-        return new_files
+        return found["new"]
 
     def _loads(self) -> list[str]:
         names = filesystem.list_names(self._spark, self._path)

@@ -62,7 +62,7 @@ def write_lines(
     rows: DataFrame,
     line: Column,
     path: str,
-    order: Sequence[str] = (),
+    order: Sequence[Column | str] = (),
     single_file: bool = False,
 ) -> None:
     """Publish one text line per row.

@@ -49,8 +49,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
-    """The rows of any number of Parquet folders, even none."""
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows of any number of folders, even none."""
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders))
+    return spark.read.schema(schema).load(list(map(filesystem.escape_glob, folders)), file_format)

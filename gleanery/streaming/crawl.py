@@ -7,13 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.text import FEELING_PATTERN
 from gleanery.operators.crawl import FREQUENT_ABOVE, filter_counts, phrase_matches
-from gleanery.sources.keyed_table import KeyedTable
-from gleanery.streaming.increments import (
-    StreamJob,
-    add_to_totals,
-    count_arrivals,
-    with_running_counts,
-)
+from gleanery.sources.keyed_table import KeyedTable, by_hash
+from gleanery.streaming.increments import StreamJob, add_to_totals, count_copies, mark_new
 
 
 @dataclass(frozen=True)
@@ -27,15 +22,15 @@ class PhraseCounts(StreamJob):
 
         The lines of one file may be spread over several increments.
         """
-        key = ["term", "path"]
+        seen = self._table("seen", "path string, term string", bucket=by_hash)
 
-        def apply(rows: DataFrame, number: int) -> None:
-            arrivals = count_arrivals(rows, key)
+        def apply(counted: DataFrame, number: int) -> None:
+            arrivals = mark_new(seen, counted, number)
             amounts = arrivals.selectExpr("term", "copies AS n", "int(is_new) AS file_count")
             add_to_totals(self._counts(), amounts, number)
 
         matches = phrase_matches(lines.select("path", "line"), self.pattern)
-        return self._run(with_running_counts(matches, key), apply)
+        return self._run(matches.select("path", "term"), apply, prepare=count_copies)
 
     def table(self, above: int = FREQUENT_ABOVE) -> DataFrame:
         """The terms with more matches than that so far."""

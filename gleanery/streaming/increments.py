@@ -1,20 +1,19 @@
 """What all streaming jobs share: running increments, and state that survives their repetition.
 
-Each job keeps its checkpoint and its tables in one output folder. An increment writes the table
-version with its own number and reads only earlier ones, so an increment that is repeated after a
-failure gives the same result, however many of its writes had already succeeded.
+Each job keeps its checkpoint and its tables in one output folder, and no state on the executors. An
+increment writes the table version with its own number and reads only earlier ones, so one that is
+repeated after a failure gives the same result, however many of its writes had already succeeded.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.operators.balance import union_all
 from gleanery.sources import filesystem
-from gleanery.sources.keyed_table import KeyedTable
+from gleanery.sources.keyed_table import JsonLog, KeyedTable
 from gleanery.sources.scratch import scratch_scope, store
 
 DEFAULT_INTERVAL = "10 seconds"
@@ -34,10 +33,23 @@ class StreamJob:
     output_path: str
     interval: str | None = DEFAULT_INTERVAL
 
-    def _table(self, name: str, key_schema: str, *value_schema: str) -> KeyedTable:
+    def _table(
+        self,
+        name: str,
+        key_schema: str,
+        *value_schema: str,
+        bucket: Callable[[Column], Column] | None = None,
+    ) -> KeyedTable:
         keys = [field.split()[0] for field in key_schema.split(",")]
         path = filesystem.join(self.output_path, name)
-        return KeyedTable(self.spark, path, ", ".join([key_schema, *value_schema]), keys)
+        return KeyedTable(self.spark, path, ", ".join([key_schema, *value_schema]), keys, bucket)
+
+    def _log(self, name: str, schema: str) -> JsonLog:
+        return JsonLog(self.spark, filesystem.join(self.output_path, name), schema)
+
+    def _screen(self, rows: DataFrame, number: int) -> DataFrame:
+        """The usable rows of an increment. A job that refuses some must keep a record of them."""
+        return rows
 
     def _run(
         self,
@@ -48,10 +60,10 @@ class StreamJob:
         """Call ``apply(rows, number)`` on each increment, once it is prepared and stored."""
 
         def run_increment(rows: DataFrame, number: int) -> None:
-            # Storing the rows consumes them exactly once, as the stream's state requires, and
-            # moves them to the caller's session, where adaptive execution is not switched off.
+            # Storing the rows reads the source exactly once, and moves them to the caller's
+            # session, where adaptive execution is not switched off.
             with scratch_scope(self.spark):
-                apply(store(prepare(rows), self.spark), number)
+                apply(store(prepare(self._screen(rows, number)), self.spark), number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -63,27 +75,23 @@ class StreamJob:
         )
 
 
-def with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream's rows, plus a row per key of each increment with its count so far.
-
-    ``count_arrivals`` reads the result. Unlike dropping duplicates, counting is done in part
-    before the shuffle, so a flood of copies does not land on one task.
-    """
-    return union_all([stream, stream.groupBy(*keys).agg(F.count("*").alias("_so_far"))])
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``copies``. A flood of them is counted before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def count_arrivals(increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, with its ``copies`` in this increment and whether it ``is_new``.
+def mark_new(seen: KeyedTable, arrivals: DataFrame, number: int) -> DataFrame:
+    """Add whether each key ``is_new`` to the table of those seen, and record those that are.
 
-    The other columns must be determined by the keys.
+    Args:
+        arrivals: a stored table with one row per key.
     """
-    others = [name for name in increment.columns if name not in (*keys, "_so_far")]
-    copies = F.count_if(F.isnull("_so_far"))
-    return increment.groupBy(*keys).agg(
-        *[F.any_value(name, True).alias(name) for name in others],
-        copies.alias("copies"),
-        (F.coalesce(F.max("_so_far"), copies) == copies).alias("is_new"),
-    )
+    keys = list(seen.keys)
+    known = seen.read(before=number, among=arrivals.select(*keys))
+    marked = arrivals.join(known.withColumn("is_new", F.lit(False)), keys, "left")
+    marked = (store(marked) if number else marked).fillna(True, "is_new")
+    seen.upsert(marked.where("is_new").select(*keys), number)
+    return marked
 
 
 def keep_winners(
@@ -111,10 +119,12 @@ def keep_winners(
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, number: int) -> DataFrame:
-    """Add amounts, in any number of rows per key, to a table of sums; return the keys touched."""
+    """Add amounts, in any number of rows per key, to a table of sums; return those keys' sums."""
     keys = list(table.keys)
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
-    amounts = store(amounts.groupBy(*keys).agg(*sums))
-    stored = table.read(before=number, among=amounts.select(*keys))
-    table.upsert(stored.unionByName(amounts).groupBy(*keys).agg(*sums), number)
-    return amounts.select(*keys)
+    totals = store(amounts.groupBy(*keys).agg(*sums))
+    if number:
+        stored = table.read(before=number, among=totals.select(*keys))
+        totals = store(stored.unionByName(totals).groupBy(*keys).agg(*sums))
+    table.upsert(totals, number)
+    return totals

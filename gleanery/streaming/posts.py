@@ -1,6 +1,7 @@
 """Tables kept current from the stream of posts: its metrics, an archive and trending words."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,20 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.numbers import HOUR_SECONDS, floor_time
 from gleanery.functions.posts import TRACKED_PHRASES, is_wanted, place_label
+from gleanery.operators.balance import row_counts
 from gleanery.operators.ordering import top_per_group
 from gleanery.operators.posts import first_deliveries, valid_tokens
-from gleanery.sources.keyed_table import KeyedTable
+from gleanery.sources.keyed_table import JsonLog, KeyedTable, by_hour
+from gleanery.sources.posts import UNREADABLE, split_faulty
 from gleanery.sources.scratch import store
 from gleanery.streaming.increments import (
     StreamJob,
     add_to_totals,
-    count_arrivals,
+    count_copies,
     keep_winners,
-    with_running_counts,
+    mark_new,
 )
 
 BATCH_SECONDS = 10
 
+_logger = logging.getLogger(__name__)
+
 
 def batch_start() -> Column:
     """The start of the batch in which a delivery was received."""
@@ -30,7 +35,7 @@ def batch_start() -> Column:
 
 
 def content_digest() -> Column:
-    """A short stand-in for a delivery's place and text, to keep in the stream's state."""
+    """A short stand-in for a delivery's place and text, to recognize its repeats by."""
     return F.unhex(F.sha2(F.concat(place_label(), F.lit("|"), "text"), 256))
 
 
@@ -39,32 +44,71 @@ def is_earlier(delivery: Column, other: Column) -> Column:
     return delivery["received_at"] < other["received_at"]
 
 
-class BatchMetrics(StreamJob):
-    """Per ten-second batch: the deliveries ``received``, ``kept`` and ``kept_distinct``."""
+class PostJob(StreamJob):
+    """A job on a stream of posts. It quarantines the records that it cannot use, and goes on."""
 
-    def start(
+    needs_ids = True
+
+    def quarantine(self) -> DataFrame:
+        """``received_at``, ``fault`` and ``record`` of everything that was set aside."""
+        return self._quarantine().read()
+
+    def fault_counts(self) -> DataFrame:
+        """The ``row_count`` of quarantined records for each ``batch_start`` and ``fault``."""
+        return row_counts(self.quarantine().select(batch_start(), "fault"), "batch_start", "fault")
+
+    def _quarantine(self) -> JsonLog:
+        return self._log("quarantine", "received_at timestamp, fault string, record string")
+
+    def _seen(self) -> KeyedTable:
+        return self._table("seen", "batch_start timestamp, digest binary", bucket=by_hour)
+
+    def _run_narrowed(
         self,
         deliveries: DataFrame,
-        phrases: Sequence[str] = TRACKED_PHRASES,
-        memory: str | None = None,
+        narrow: Callable[[DataFrame], DataFrame],
+        prepare: Callable[[DataFrame], DataFrame],
+        apply: Callable[[DataFrame, int], None],
     ) -> StreamingQuery:
-        """Start or resume the job. ``memory`` limits how long a batch's texts are remembered."""
-        key = ["batch_start", "digest"]
-        digest = F.when(is_wanted(phrases), content_digest()).alias("digest")
-        marked = deliveries.select(batch_start(), digest)
-        if memory:
-            marked = marked.withWatermark("batch_start", memory)
-
-        def apply(rows: DataFrame, number: int) -> None:
-            amounts = count_arrivals(rows, key).selectExpr(
+        """Like ``_run``. The scan does the narrowing, unless whole records must be screened."""
+        if UNREADABLE in deliveries.columns:
+            return self._run(deliveries, apply, lambda rows: prepare(narrow(rows)))
+        return self._run(narrow(deliveries), apply, prepare)
+
+    def _screen(self, rows: DataFrame, number: int) -> DataFrame:
+        if UNREADABLE not in rows.columns:
+            return rows
+        usable, faulty = split_faulty(store(rows, self.spark), self.needs_ids)
+        if fault_count := faulty.count():
+            _logger.warning("increment %d quarantines %d records", number, fault_count)
+            self._quarantine().append(faulty, F.to_json(F.struct("*")), number)
+        return usable
+
+
+class BatchMetrics(PostJob):
+    """Per ten-second batch: the deliveries ``received``, ``kept`` and ``kept_distinct``."""
+
+    needs_ids = False
+
+    def start(
+        self, deliveries: DataFrame, phrases: Sequence[str] = TRACKED_PHRASES
+    ) -> StreamingQuery:
+        """Start or resume the job. A repeat is known as one however late it comes."""
+        digest = F.when(is_wanted(phrases), content_digest()).otherwise(F.lit(b"")).alias("digest")
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.select(batch_start(), digest)
+
+        def apply(counted: DataFrame, number: int) -> None:
+            amounts = mark_new(self._seen(), counted, number).selectExpr(
                 "batch_start",
                 "copies AS received",
-                "IF(digest IS NULL, 0, copies) AS kept",
-                "int(digest IS NOT NULL AND is_new) AS kept_distinct",
+                "IF(length(digest) > 0, copies, 0) AS kept",
+                "int(length(digest) > 0 AND is_new) AS kept_distinct",
             )
             add_to_totals(self._metrics(), amounts, number)
 
-        return self._run(with_running_counts(marked, key), apply)
+        return self._run_narrowed(deliveries, narrow, count_copies, apply)
 
     def table(self) -> DataFrame:
         """The counts so far."""
@@ -75,12 +119,16 @@ class BatchMetrics(StreamJob):
         return self._table("metrics", "batch_start timestamp", counts)
 
 
-class PostArchive(StreamJob):
+class PostArchive(PostJob):
     """One row per post, from its earliest delivery, however late the others come."""
 
     def start(self, deliveries: DataFrame) -> StreamingQuery:
         """Start or resume the job."""
 
+        def as_entries(rows: DataFrame) -> DataFrame:
+            times = ["received_at AS first_received_at", "received_at AS last_received_at"]
+            return rows.selectExpr("post_id", "text", "lang", "created_at", *times, "1L deliveries")
+
         def merge(entries: DataFrame) -> DataFrame:
             first = F.struct("text", "lang", "created_at", "first_received_at")
             merged = entries.groupBy("post_id").agg(
@@ -94,16 +142,7 @@ class PostArchive(StreamJob):
             known = self._archive().read(before=number, among=arrived.select("post_id"))
             self._archive().upsert(merge(known.unionByName(arrived)) if number else arrived, number)
 
-        entries = deliveries.selectExpr(
-            "post_id",
-            "text",
-            "lang",
-            "created_at",
-            "received_at AS first_received_at",
-            "received_at AS last_received_at",
-            "1L AS deliveries",
-        )
-        return self._run(entries, apply, prepare=merge)
+        return self._run_narrowed(deliveries, as_entries, merge, apply)
 
     def table(self) -> DataFrame:
         """The archive so far."""
@@ -119,7 +158,7 @@ class PostArchive(StreamJob):
 
 
 @dataclass(frozen=True)
-class TrendingTerms(StreamJob):
+class TrendingTerms(PostJob):
     """The words in most posts of each hour of writing. Late posts revise past hours."""
 
     limit: int = 10

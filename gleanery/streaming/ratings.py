@@ -1,4 +1,4 @@
-"""Tables kept current from a stream of ratings: item totals and frequent pairs."""
+"""Tables kept current as rating files land: item totals and each user's recommendations."""
 
 from dataclasses import dataclass
 
@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.deliveries import (
     RATING_KEY,
+    VERSION_SCHEMA,
     accepted_lines,
+    delivered_versions,
+    newest_versions,
     parse_rating_lines,
     rejected_lines,
+    stored_versions,
 )
-from gleanery.operators.itemsets import frequent_itemsets
-from gleanery.operators.mining import MIN_SUPPORT
 from gleanery.operators.ordering import top_per_group
-from gleanery.operators.pruning import Thresholds, prune
-from gleanery.sources.keyed_table import KeyedTable
+from gleanery.operators.recommend import best_nominations, neighbor_lists
+from gleanery.sources.keyed_table import KeyedTable, by_hash
 from gleanery.sources.lines import number_lines
 from gleanery.sources.scratch import store
 from gleanery.streaming.increments import StreamJob, add_to_totals, keep_winners
@@ -34,30 +36,44 @@ def _is_later(line: Column, other: Column) -> Column:
     return place(line) > place(other)
 
 
-class ItemRatingTotals(StreamJob):
+class RatingLineJob(StreamJob):
+    """A job on ``read_line_stream``, or on lines with a ``line_no``, that sets bad lines aside."""
+
+    def quarantine(self) -> DataFrame:
+        """The lines that were set aside, with their ``status``."""
+        return self._quarantine().read()
+
+    def _quarantine(self) -> KeyedTable:
+        key = "file_name string, line_no bigint"
+        return self._table("quarantine", key, "line string, status string")
+
+    def _screen(self, rows: DataFrame, number: int) -> DataFrame:
+        lines = rows if "line_no" in rows.columns else number_lines(rows)
+        parsed = store(parse_rating_lines(lines), self.spark)
+        rejected = rejected_lines(parsed).select("file_name", "line_no", "line", "status")
+        self._quarantine().upsert(rejected, number)
+        return accepted_lines(parsed)
+
+
+class ItemRatingTotals(RatingLineJob):
     """Each item's ``raters`` and ``mean_rating``. A user's latest line replaces earlier ones."""
 
     def start(self, lines: DataFrame) -> StreamingQuery:
-        """Start or resume the job on ``read_line_stream``, or on lines that have a ``line_no``."""
-        ratings = self._table(
-            "ratings", _RATING_KEY_SCHEMA, "file_name string, line_no bigint, rating double"
-        )
-        latest_first = [F.desc("file_name"), F.desc("line_no")]
+        """Start or resume the job."""
+        version = "file_name string, line_no bigint, rating double"
+        ratings = self._table("ratings", _RATING_KEY_SCHEMA, version, bucket=by_hash)
 
-        def parse(rows: DataFrame) -> DataFrame:
-            return parse_rating_lines(rows if "line_no" in rows.columns else number_lines(rows))
+        def latest(accepted: DataFrame) -> DataFrame:
+            latest_first = [F.desc("file_name"), F.desc("line_no")]
+            return top_per_group(accepted, RATING_KEY, latest_first, 1).drop("rank", "ts")
 
-        def apply(parsed: DataFrame, number: int) -> None:
-            rejected = rejected_lines(parsed).select("file_name", "line_no", "line", "status")
-            self._quarantine().upsert(rejected, number)
-            latest = top_per_group(accepted_lines(parsed), RATING_KEY, latest_first, 1)
-            changes = keep_winners(ratings, store(latest.drop("rank", "ts")), _is_later, number)
-            amounts = changes.selectExpr(
+        def apply(arrived: DataFrame, number: int) -> None:
+            amounts = keep_winners(ratings, arrived, _is_later, number).selectExpr(
                 "item_id", _MAGNITUDE, "change AS raters", "change * rating AS total"
             )
             add_to_totals(self._totals(), amounts, number)
 
-        return self._run(lines, apply, prepare=parse)
+        return self._run(lines, apply, prepare=latest)
 
     def table(self) -> DataFrame:
         """The totals so far."""
@@ -66,56 +82,49 @@ class ItemRatingTotals(StreamJob):
             F.expr("sum(raters) AS raters"), F.expr("sum(total) / sum(raters) AS mean_rating")
         )
 
-    def quarantine(self) -> DataFrame:
-        """The lines that were set aside, with their ``status``."""
-        return self._quarantine().read()
-
     def _totals(self) -> KeyedTable:
-        return self._table("totals", "item_id string, magnitude int", "raters bigint, total double")
-
-    def _quarantine(self) -> KeyedTable:
-        key = "file_name string, line_no bigint"
-        return self._table("quarantine", key, "line string, status string")
+        key = "item_id string, magnitude int"
+        return self._table("totals", key, "raters bigint, total double", bucket=by_hash)
 
 
 @dataclass(frozen=True)
-class PairSupport(StreamJob):
-    """The pairs ``item_a < item_b`` that at least ``min_support`` users hold, as baskets fill up.
+class ServedRecommendations(RatingLineJob):
+    """A current list for everyone whose ratings arrive, from a fixed item-to-item model.
 
-    Only the baskets are kept, not a count for every pair that was ever seen, which would be many
-    times larger. A pair can have changed only if both its items lie in baskets that grew, so an
-    increment recounts just those items.
+    A user's profile is their newest rating of each item, stored or delivered. Nobody is pruned, so
+    a newcomer is served from their first rating on.
     """
 
-    min_support: int = MIN_SUPPORT
+    limit: int = 10
 
-    def start(self, ratings: DataFrame) -> StreamingQuery:
-        """Start or resume the job on a stream of ``user_id`` and ``item_id``."""
-        holdings = self._table("holdings", _RATING_KEY_SCHEMA)
-        key = list(RATING_KEY)
+    def start(self, lines: DataFrame, model: DataFrame, ratings: DataFrame) -> StreamingQuery:
+        """Start or resume the job.
 
-        def ids(rows: DataFrame, column: str) -> DataFrame:
-            return store(rows.select(column).distinct())
+        Args:
+            model: the table that ``build_neighbors`` wrote.
+            ratings: the ratings before any delivery. They are read on the first start only.
+        """
+        lists = neighbor_lists(model)
+        profiles = self._table("profiles", _RATING_KEY_SCHEMA, VERSION_SCHEMA, bucket=by_hash)
+        profiles.upsert(newest_versions(stored_versions(ratings)), version=0)
 
         def apply(arrived: DataFrame, number: int) -> None:
-            if number:
-                new = store(arrived.join(holdings.read(number, among=arrived), key, "left_anti"))
-                holdings.upsert(new, number)
-                grown = holdings.read(number + 1, among=ids(new, "user_id"))
-                affected = store(holdings.read(number + 1, among=ids(grown, "item_id")))
-            else:
-                holdings.upsert(arrived, number)
-                affected = arrived
-            baskets = prune(affected, Thresholds(self.min_support, user_rows=2))
-            pairs = frequent_itemsets(baskets, self.min_support, max_size=2)
-            pairs = pairs.selectExpr("items[0] AS item_a", "items[1] AS item_b", "support")
-            self._pairs().upsert(pairs, number)
-
-        return self._run(ratings.select(*key).dropna(), apply, prepare=lambda rows: rows.distinct())
+            users, version = store(arrived.select("user_id").distinct()), number + 1
+            current = store(newest_versions(profiles.read(version, users).unionByName(arrived)))
+            profiles.upsert(current.join(arrived, list(RATING_KEY), "left_semi"), version)
+
+            # The profiles' sizes are unknown here, so each is treated as if it were hot.
+            best = best_nominations(current, lists, self.limit, is_hot_user=F.lit(True))
+            entries = F.collect_list(F.struct("rank", "item_id", "rating", "weight"))
+            by_user = best.groupBy("user_id").agg(entries.alias("entries"))
+            self._lists().upsert(users.join(by_user, "user_id", "left"), number)
+
+        return self._run(lines, apply, lambda rows: newest_versions(delivered_versions(rows)))
 
     def table(self) -> DataFrame:
-        """The frequent pairs so far, with their ``support``."""
-        return self._pairs().read()
+        """``user_id``, ``rank``, ``item_id``, the predicted ``rating`` and its ``weight``."""
+        return self._lists().read().select("user_id", F.inline("entries"))
 
-    def _pairs(self) -> KeyedTable:
-        return self._table("pairs", "item_a string, item_b string", "support bigint")
+    def _lists(self) -> KeyedTable:
+        entry = "struct<rank: int, item_id: string, rating: double, weight: double>"
+        return self._table("lists", "user_id string", f"entries array<{entry}>", bucket=by_hash)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,92 +12,85 @@ from gleanery.functions.posts import TRACKED_PHRASES, place_label
 from gleanery.functions.sentiment import Vote, majority_vote
 from gleanery.operators.balance import full_width
 from gleanery.operators.posts import filter_posts, first_deliveries, score_texts
-from gleanery.sources import filesystem
-from gleanery.sources.keyed_table import KeyedTable
+from gleanery.sources.keyed_table import JsonLog, KeyedTable
 from gleanery.sources.scratch import store
-from gleanery.sources.sinks import write_lines
-from gleanery.streaming.increments import (
-    StreamJob,
-    add_to_totals,
-    count_arrivals,
-    keep_winners,
-    with_running_counts,
-)
-from gleanery.streaming.posts import batch_start, content_digest, is_earlier
+from gleanery.streaming.increments import add_to_totals, keep_winners, mark_new
+from gleanery.streaming.posts import PostJob, batch_start, content_digest, is_earlier
 
 # A flood of equal deliveries is written by many tasks, in lots of this size.
 COPIES_PER_LOT = 10_000
 
 _RESULT_SCHEMA = "batch_start timestamp, Tweet string, place string, ratings double"
+_LOG_SCHEMAS = {
+    "counts": "batch_start timestamp, kept bigint",
+    "scored": _RESULT_SCHEMA,
+    "history": _RESULT_SCHEMA,
+}
 
 
-class TopicHistory(StreamJob):
-    """Scores every wanted delivery and keeps three outputs of JSON lines in ``output_path``.
+class TopicHistory(PostJob):
+    """Scores every wanted delivery and keeps three logs of JSON lines in ``output_path``.
 
     A delivery's batch is the ten seconds in which it was received, so no output depends on how
-    the stream was cut into increments.
+    the stream was cut into increments. Posts need no id.
     """
 
+    needs_ids = False
+
     def start(
         self,
         deliveries: DataFrame,
         vocabulary: DataFrame,
         phrases: Sequence[str] = TRACKED_PHRASES,
         vote: Vote = majority_vote,
-        memory: str | None = None,
     ) -> StreamingQuery:
-        """Start or resume the job.
+        """Start or resume the job. A repeat is known as one however late it comes.
 
         Args:
             vocabulary: the result of ``build_vocabulary``, used unchanged for the whole run.
-            memory: how long, such as ``"3 days"``, to remember a batch's rows. A repeat that
-                turns up later than that enters the history again. By default none is forgotten.
         """
-        for name in ("counts", "scored", "history"):
-            filesystem.make_folder(self.spark, filesystem.join(self.output_path, name))
         vocabulary = store(vocabulary)
         key = ["batch_start", "digest"]
-        wanted = filter_posts(deliveries, phrases).select(
-            batch_start(), content_digest().alias("digest"), place_label().alias("place"), "text"
-        )
-        if memory:
-            wanted = wanted.withWatermark("batch_start", memory)
-
-        def apply(rows: DataFrame, number: int) -> None:
-            scored = score_texts(count_arrivals(rows, key), vocabulary, key, vote)
-            results = store(
-                scored.selectExpr(
-                    "batch_start", "text AS tweet", "place", "vote AS ratings", "copies", "is_new"
-                )
-            )
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            digest, place = content_digest().alias("digest"), place_label().alias("place")
+            return filter_posts(rows, phrases).select(batch_start(), digest, place, "text")
+
+        def score(rows: DataFrame) -> DataFrame:
+            content = [F.any_value(name).alias(name) for name in ("place", "text")]
+            counted = rows.groupBy(*key).agg(*content, F.count("*").alias("copies"))
+            scored = score_texts(counted, vocabulary, key, vote)
+            return scored.selectExpr(*key, "text AS tweet", "place", "vote AS ratings", "copies")
+
+        def apply(scored: DataFrame, number: int) -> None:
+            results, line = mark_new(self._seen(), scored, number), result_json("batch_start")
             counts = results.groupBy("batch_start").agg(F.sum("copies").alias("kept"))
-            self._write("counts", number, counts, F.to_json(F.struct("batch_start", "kept")))
-            self._write("scored", number, _each_copy(results), result_json("batch_start"))
-            self._write("history", number, results.where("is_new"), result_json("batch_start"))
+            self.log("counts").append(counts, F.to_json(F.struct("*")), number)
+            self.log("scored").append(_each_copy(results), line, number)
+            self.log("history").append(results.where("is_new"), line, number)
 
-        return self._run(with_running_counts(wanted, key), apply)
+        return self._run_narrowed(deliveries, wanted, score, apply)
+
+    def log(self, name: str) -> JsonLog:
+        """The log ``counts``, ``scored`` or ``history``."""
+        return self._log(name, _LOG_SCHEMAS[name])
 
     def counts(self) -> DataFrame:
         """The number of deliveries ``kept`` in each batch."""
-        parts = self._read("counts", "batch_start timestamp, kept bigint")
-        return parts.groupBy("batch_start").agg(F.sum("kept").alias("kept"))
+        return self.log("counts").read().groupBy("batch_start").agg(F.sum("kept").alias("kept"))
 
     def scored(self) -> DataFrame:
         """``batch_start``, ``tweet``, ``place`` and ``ratings`` of every kept delivery."""
-        return self._read("scored", _RESULT_SCHEMA).withColumnRenamed("Tweet", "tweet")
+        return self.log("scored").read().withColumnRenamed("Tweet", "tweet")
 
     def history(self) -> DataFrame:
         """The distinct rows of ``scored``. A repeat in another batch is another row."""
-        return self._read("history", _RESULT_SCHEMA).withColumnRenamed("Tweet", "tweet")
-
-    def _write(self, name: str, number: int, rows: DataFrame, line: Column) -> None:
-        folder = filesystem.join(self.output_path, name, f"increment={number}")
-        if not filesystem.exists(self.spark, folder):
-            write_lines(rows, line, folder)
+        return self.log("history").read().withColumnRenamed("Tweet", "tweet")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        folder = filesystem.escape_glob(filesystem.join(self.output_path, name))
-        return self.spark.read.schema(schema).json(folder).drop("increment")
+    def totals(self) -> DataFrame:
+        """Each ``tweet`` and ``place`` with its ``ratings`` and ``deliveries`` over all batches."""
+        by_post = self.scored().groupBy("tweet", "place", "ratings")
+        return by_post.agg(F.count("*").alias("deliveries"))
 
 
 def _each_copy(results: DataFrame) -> DataFrame:
@@ -114,7 +107,7 @@ def _each_copy(results: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MoodWindows(StreamJob):
+class MoodWindows(PostJob):
     """Counts each post's vote once, in sliding windows of the time at which it was written.
 
     Only a post's earliest delivery counts. If that turns up after a later one, the later one's

@@ -1,7 +1,8 @@
 """Each command, from raw files to its output. All posts and texts are made up for the tests."""
 
 import json
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,12 +12,14 @@ from gleanery.jobs.baskets import itemset_table
 from gleanery.jobs.deliveries import CurrentRatings
 from gleanery.sources.ratings import DeliveryFolder
 from gleanery.streaming.crawl import PhraseCounts
+from gleanery.streaming.pairs import PairSupport
 from gleanery.streaming.posts import BatchMetrics, PostArchive, TrendingTerms
-from gleanery.streaming.ratings import ItemRatingTotals, PairSupport
-from gleanery.streaming.sentiment import MoodWindows
+from gleanery.streaming.ratings import ItemRatingTotals, ServedRecommendations
+from gleanery.streaming.sentiment import MoodWindows, TopicHistory
 from tests.support import assert_rows, output_lines, write_text
 
 NOON = datetime(2025, 3, 1, 12)
+CLUBS = [f"u{n},{item},5,1" for n in range(20) for item in ("abcde" if n < 10 else "vwxyz")]
 LOADERS = SimpleNamespace(unknown=lambda: "{}_X".format)
 
 
@@ -52,14 +55,31 @@ def scoring_options(inputs) -> list:
     return ["--lexicon", inputs / "lexicon", "--stop-words", inputs / "stops", "--phrases", "Derby"]
 
 
+def topic_options(inputs) -> list:
+    lists = ["--polarity", inputs / "polarity", "--stop-words", inputs / "stops"]
+    return [*lists, "--once", "--phrases", "derby"]
+
+
 def test_rules(run, tmp_path, out):
-    clubs = [f"u{n},{item},5,1" for n in range(20) for item in ("abcde" if n < 10 else "vwxyz")]
-    run("rules", write_text(tmp_path / "ratings.csv", clubs), out)
+    run("rules", write_text(tmp_path / "ratings.csv", CLUBS), out)
     report = output_lines(out)
     assert len(report) == 43 and report[:4] == [
         "Total number of frequent k=2 pairs are 20",
         "Total number of frequent k=3 pairs are 20",
         "Total number of frequent k=4 pairs are 10",
+        "{ Association Rule : b,c,d}->a with confidence : 1.0 and interest : 0.5",
+    ]
+
+
+def test_rules_with_repeats_in_a_single_file(run, tmp_path, out):
+    ratings = write_text(tmp_path / "ratings.csv", [*CLUBS, *["u0,a,5,1"] * 5])
+    run("rules", ratings, out, "--count-repeats", "--single-file")
+    assert len(list(out.glob("part-*"))) == 1
+    assert output_lines(out)[2:7] == [
+        "Total number of frequent k=4 pairs are 10",
+        "{ Association Rule : b,c,d}->a with confidence : 1.5 and interest : 0.75",
+        "{ Association Rule : a,c,d}->b with confidence : 1.0 and interest : 0.5",
+        "{ Association Rule : a,b,d}->c with confidence : 1.0 and interest : 0.5",
         "{ Association Rule : a,b,c}->d with confidence : 1.0 and interest : 0.5",
     ]
 
@@ -67,13 +87,14 @@ def test_rules(run, tmp_path, out):
 def test_predict(run, tmp_path, out):
     lines = ["u,t,5,1", "v,t,1,1", "u,a,4,1", "v,a,2,1", "w,a,3,1"]
     arguments = [write_text(tmp_path / "r.csv", lines), out, "--item-rows", 1, "--user-rows", 1]
-    run("predict", *arguments, "--target", "t")
-    assert sorted(output_lines(out)) == [
+    run("predict", *arguments, "--target", "t", "--least-similar", "--single-file")
+    assert len(list(out.glob("part-*"))) == 1
+    assert output_lines(out) == [
+        "Rating for Item:t by userID : w is -> 3.0",
         "Rating for Item:t by userID : u is -> 5.0",
         "Rating for Item:t by userID : v is -> 1.0",
-        "Rating for Item:t by userID : w is -> 3.0",
     ]
-    run("predict", *arguments, "--target", "absent", "--least-similar")
+    run("predict", *arguments, "--target", "absent")
     assert output_lines(out) == []
 
 
@@ -101,7 +122,7 @@ def test_refresh(spark, run, tmp_path, out):
     assert (table.table(age=1).count(), table.table().count()) == (0, 25)
 
 
-def test_a_backfill_replaces_only_its_days(run, inputs, out):
+def test_a_backfill_replaces_only_its_days(spark, run, inputs, out):
     def verdicts(day: str) -> list[tuple]:
         records = map(json.loads, output_lines(out / f"day={day}"))
         return [(record["Tweet"], record["ratings"], record["place"]) for record in records]
@@ -114,6 +135,8 @@ def test_a_backfill_replaces_only_its_days(run, inputs, out):
     assert verdicts("2025-03-02") == [("derby bad", 0.0, "NONE")]
     assert verdicts("2025-03-01") == [("the derby good", 1.0, "NONE")] * 2
     assert sorted(out.glob("day=2025-03-01/*")) == first_files
+    quarantine = spark.read.parquet(str(out / "_quarantine/records"))
+    assert_rows(quarantine.drop("received_at"), [("unreadable", "{broken")])
 
 
 def test_phrases(run, inputs, tmp_path, out):
@@ -149,8 +172,7 @@ def test_coordinates(run, tmp_path, out):
 
 
 def test_stream_topic(run, inputs, out):
-    lists = ["--polarity", inputs / "polarity", "--stop-words", inputs / "stops"]
-    run("stream-topic", inputs / "posts", out, *lists, "--once", "--phrases", "derby")
+    run("stream-topic", inputs / "posts", out, *topic_options(inputs))
     history = [json.loads(line) for line in output_lines(out / "history")]
     verdicts = sorted((record["Tweet"], record["ratings"], record["place"]) for record in history)
     assert verdicts == [("derby bad", -1.0, "NONE"), ("the derby good", 1.0, "NONE")]
@@ -174,13 +196,29 @@ def test_stream_metrics(spark, run, inputs, out):
     assert_rows(BatchMetrics(spark, str(out)).table(), expected)
 
 
-def test_a_forgotten_batch_still_takes_late_deliveries(spark, run, tmp_path, out):
-    arrivals = [post(1, "derby"), post(2, "derby", "2025-03-09T00:00:00Z"), post(3, "derby")]
-    for number, arrival in enumerate(arrivals):
-        write_text(tmp_path / f"in/{number}.json", [arrival])
-        run("stream-metrics", tmp_path / "in", out, "--once", "--phrases=derby", "--memory=1 day")
-    expected = [(NOON, 2, 2, 2), (datetime(2025, 3, 9), 1, 1, 1)]
-    assert_rows(BatchMetrics(spark, str(out)).table(), expected)
+def test_a_repeat_that_comes_nine_days_late_adds_no_history(spark, run, inputs, tmp_path, out):
+    arrivals = [post(1, "derby good"), post(2, "derby", "2025-03-10T12:00:00Z")]
+    for number, lines in enumerate([arrivals, arrivals[:1]]):
+        write_text(tmp_path / f"in/{number}.json", lines)
+        run("stream-topic", tmp_path / "in", out, *topic_options(inputs))
+    first, later = (NOON, "derby good", "NONE", 1.0), (NOON.replace(day=10), "derby", "NONE", 0.0)
+    assert_rows(TopicHistory(spark, str(out)).history(), [first, later])
+    assert_rows(TopicHistory(spark, str(out)).scored(), [first, first, later])
+
+
+def test_posts_without_ids_or_times_are_scored_or_quarantined(spark, run, inputs, tmp_path, out):
+    bare = json.dumps({"text": "derby bad", "lang": "en", "latitude": 51.0, "longitude": 0.5})
+    file = write_text(tmp_path / "in/1.json", [bare, "{broken", bare])
+    os.utime(file, (0, NOON.replace(tzinfo=UTC).timestamp()))
+    run("stream-topic", tmp_path / "in", out, *topic_options(inputs))
+    topic = TopicHistory(spark, str(out))
+    assert_rows(topic.history(), [(NOON, "derby bad", "51.0 0.5", -1.0)])
+    assert_rows(topic.totals(), [("derby bad", "51.0 0.5", -1.0, 2)])
+    assert_rows(topic.quarantine(), [(NOON, "unreadable", "{broken")])
+
+    run("stream-archive", tmp_path / "in", tmp_path / "archive", "--once")
+    faults = PostArchive(spark, str(tmp_path / "archive")).fault_counts()
+    assert_rows(faults, [(NOON, "unreadable", 1), (NOON, "no_post_id", 2)])
 
 
 def test_stream_archive(spark, run, inputs, out):
@@ -198,6 +236,21 @@ def test_stream_ratings(spark, run, inputs, out):
     assert_rows(ItemRatingTotals(spark, str(out)).table(), [("a", 2, 4.0), ("b", 1, 4.0)])
 
 
+def test_a_served_list_is_replaced_when_its_user_rates_again(spark, run, tmp_path, out):
+    model = spark.createDataFrame([("a", "b", 0.5)], ["item_id", "neighbor_id", "similarity"])
+    model.write.parquet(str(tmp_path / "model"))
+    stored = write_text(tmp_path / "stored.csv", ["u,a,2,5"])
+    options = ["--model", tmp_path / "model", "--ratings", stored]
+    steps = [
+        (["u,a,1,4", "new,a,4,1"], [("u", 1, "b", 2.0, 0.5), ("new", 1, "b", 4.0, 0.5)]),
+        (["u,a,3,6", "new,b,4,2"], [("u", 1, "b", 3.0, 0.5)]),
+    ]
+    for number, (lines, expected) in enumerate(steps):
+        write_text(tmp_path / f"in/{number}.csv", lines)
+        run("stream-recommendations", tmp_path / "in", out, "--once", *options)
+        assert_rows(ServedRecommendations(spark, str(out)).table(), expected)
+
+
 def test_stream_pairs(spark, run, inputs, out):
     run("stream-pairs", inputs / "ratings", out, "--once", "--min-support", 2)
     assert_rows(PairSupport(spark, str(out)).table(), [("a", "b", 2)])

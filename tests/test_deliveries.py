@@ -49,6 +49,16 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     assert_rows(loaded.quarantine().select("line_no", "line", "status"), rejected)
 
 
+def test_a_known_name_with_other_lines_is_refused(spark, tmp_path):
+    first = write_text(tmp_path / "d1/ratings.csv", ["u,i,4,1"])
+    second = write_text(tmp_path / "d2/ratings.csv", ["u,i,5,2"])
+    loaded = load_rating_files(spark, first, str(tmp_path / "out"))
+    for source, out in [(second, "out"), (f"{tmp_path}/d*", "other")]:
+        with pytest.raises(ValueError, match="two deliveries are named 'ratings.csv'"):
+            load_rating_files(spark, source, str(tmp_path / out))
+    assert loaded.load_count() == 1
+
+
 def test_merges_commute_and_survive_a_stop(spark, odd_folder, tmp_path, monkeypatch):
     lines = read_table(spark, odd_folder, "rating_lines")
     is_first = F.col("file_name") == "day 10.csv"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.crawl import first_paths
 from gleanery.sources import keyed_table, sinks
-from gleanery.sources.keyed_table import KeyedTable
+from gleanery.sources.keyed_table import JsonLog, KeyedTable, by_hash
 from gleanery.sources.lines import read_numbered_lines
 from gleanery.sources.manifest import read_listed_files, read_manifest
 from gleanery.sources.ratings import read_ratings
@@ -104,3 +104,23 @@ def test_a_keyed_table_follows_its_upserts_through_merges(spark, tmp_path, monke
     assert "GreaterThanOrEqual(key,2), LessThanOrEqual(key,6)" in plan_of(some)
     assert_rows(some, [(2, 2), (6, 6)])
     assert table.read(among=store(spark.range(0).toDF("key"))).isEmpty()
+
+
+def test_the_files_of_untouched_buckets_are_not_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint", ["key"], by_hash)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(spark.range(200_000).toDF("key"), 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ends = table.read(among=store(spark.range(0, 200_000, 199_999).toDF("key")))
+        assert sorted(ends.collect()) == [(0,), (199_999,)]
+        scan = ends._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() < 200_000 / 3
+
+
+def test_a_log_keeps_every_line_once_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_MERGE", 2)
+    log = JsonLog(spark, str(tmp_path), "id bigint")
+    for version in (0, 1, 1, 3, 4):
+        log.append(spark.range(version, version + 2), F.to_json(F.struct("id")), version)
+    assert len({Path(name).parent for name in log.read().inputFiles()}) == 2
+    assert_rows(log.read(), [(n,) for n in (0, 1, 1, 2, 3, 4, 4, 5)])

@@ -1,8 +1,11 @@
 """Each streaming job ends with the rows of its SQL, however the input arrives and the job fails."""
 
 import os
+import random
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,16 +13,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.operators import pairs
 from gleanery.plans import streams_sql
 from gleanery.plans.inputs import load_stop_words, load_vocabulary
-from gleanery.plans.ratings_sql import PARSED_RATING_LINES
+from gleanery.plans.ratings_sql import DELIVERED_RATINGS, MERGED_RATINGS, PARSED_RATING_LINES
 from gleanery.sources import filesystem, keyed_table
+from gleanery.sources.ratings import read_rating_stream
 from gleanery.sources.tables import read_table, stream_table
 from gleanery.streaming import sentiment
 from gleanery.streaming.crawl import PhraseCounts
+from gleanery.streaming.pairs import PairSupport
 from gleanery.streaming.posts import BatchMetrics, PostArchive, TrendingTerms
-from gleanery.streaming.ratings import ItemRatingTotals, PairSupport
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
+from gleanery.streaming.ratings import ItemRatingTotals, ServedRecommendations
+from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows, write_text
 
 
 @dataclass
@@ -82,7 +88,7 @@ def test_topic_history(spark, odd_folder, ordeal, monkeypatch):
 
 def test_batch_metrics(spark, odd_folder, ordeal):
     job = BatchMetrics(spark, ordeal.output, interval=None)
-    ordeal.run("posts", lambda stream: job.start(stream, memory="3 days"))
+    ordeal.run("posts", job.start)
     assert_matches_sql(job.table(), streams_sql.BATCH_COUNTS, odd_folder)
 
 
@@ -110,6 +116,52 @@ def test_pair_support(spark, odd_folder, ordeal):
     assert_matches_sql(job.table(), streams_sql.PAIR_SUPPORT, odd_folder)
 
 
+def test_pairs_stay_exact_while_huge_baskets_fill_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
+    draw = random.Random(2)
+    rows = [(f"u{n}", item) for n in range(16) for item in draw.sample("abcdefghijkl", n % 9 + 3)]
+    draw.shuffle(rows)
+    job = PairSupport(spark, str(tmp_path / "out"), interval=None, min_support=6)
+    baskets = defaultdict(set)
+    for part, arrivals in enumerate([rows[:70], rows[60:-3], rows[-3:]]):
+        write_text(tmp_path / f"in/{part}.csv", map(",".join, arrivals))
+        job.start(read_rating_stream(spark, str(tmp_path / "in"))).awaitTermination()
+        for user, item in arrivals:
+            baskets[user].add(item)
+        held = Counter(pair for own in baskets.values() for pair in combinations(sorted(own), 2))
+        assert_rows(job.table(), [(*pair, n) for pair, n in held.items() if n >= 6])
+
+    # Three new holdings touch no more counts than they make pairs in their own baskets.
+    assert spark.read.parquet(str(max(tmp_path.glob("out/counts/0*")))).count() <= 3 * 10
+
+
+def test_served_lists_follow_the_newest_ratings(spark, odd_folder, ordeal):
+    served = f"SELECT * FROM ({MERGED_RATINGS}) SEMI JOIN {DELIVERED_RATINGS} USING (user_id)"
+    profiles = defaultdict(dict)
+    for user, item, rating, *_ in sql_rows(served, odd_folder):
+        profiles[user][f"like {item}"] = rating
+    neighbors = {neighbor for own in profiles.values() for neighbor in own}
+    rows = [(neighbor.removeprefix("like "), neighbor, 0.5) for neighbor in neighbors]
+    model = spark.createDataFrame(rows, "item_id string, neighbor_id string, similarity double")
+
+    job = ServedRecommendations(spark, ordeal.output, interval=None, limit=2)
+    ordeal.run("rating_lines", job.start, model, read_table(spark, odd_folder, "ratings"))
+    expected = [
+        (user, rank, item, own[item], 0.5)
+        for user, own in profiles.items()
+        for rank, item in enumerate(sorted(own, key=lambda item: (-own[item], item))[:2], start=1)
+    ]
+    assert_rows(job.table(), expected)
+
+
+def test_a_counting_job_reads_its_source_once_and_keeps_no_state(spark, odd_folder, tmp_path):
+    job = sentiment.TopicHistory(spark, str(tmp_path), interval=None)
+    query = job.start(stream_table(spark, odd_folder, "posts"), load_vocabulary(spark, odd_folder))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == read_table(spark, odd_folder, "posts").count()
+    assert not query.lastProgress.stateOperators
+
+
 def test_post_archive(spark, odd_folder, ordeal):
     job = PostArchive(spark, ordeal.output, interval=None)
     ordeal.run("posts", job.start)
