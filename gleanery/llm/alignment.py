@@ -1,8 +1,8 @@
-"""Edit distance between two sequences of hashes, computed only near the main diagonal.
+"""Aligning two sequences of hashes, within a band around the main diagonal.
 
 The band is Ukkonen's ("Algorithms for approximate string matching", 1985). Within it, a column of
-the table is held as two bit vectors, after Myers ("A fast bit-vector algorithm for approximate
-string matching based on dynamic programming", 1999).
+the table is one bit vector, after Crochemore and others ("A fast and practical bit-vector algorithm
+for the longest common subsequence problem", 2001).
 """
 
 import numpy as np
@@ -21,32 +21,27 @@ def _banded(rows: np.ndarray, columns: np.ndarray, band: int) -> int:
     """The edit distance if it is at most ``band``, and otherwise a number above ``band``."""
     surplus = len(rows) - len(columns)
     detour = (band - surplus) // 2
-    # Bit i of ``rises`` or ``falls`` says that row ``top + i`` costs one more or one less than the
-    # row above it, and ``cost`` is that of the row above ``top``.
-    top = bottom = rises = falls = cost = 0
+    # Bit i of ``gains`` says that row ``top + i`` lengthens the best alignment of the rows above.
+    top = gains = matched = 0
     for first in range(0, len(columns), _STRIP):
         strip = columns[first : first + _STRIP]
         passed = max(first - detour, 0) - top
-        gone = (1 << passed) - 1
-        cost += (rises & gone).bit_count() - (falls & gone).bit_count() + len(strip)
+        matched += (gains & (1 << passed) - 1).bit_count()
         top += passed
-        known, bottom = bottom - top, min(first + len(strip) + surplus + detour, len(rows))
-        inside = (1 << bottom - top) - 1
-        rises, falls = rises >> passed | inside >> known << known, falls >> passed
+        window = rows[top : first + len(strip) + surplus + detour]
+        inside = (1 << len(window)) - 1
 
-        equal = np.packbits(strip[:, None] == rows[top:bottom], axis=1, bitorder="little")
+        idle = gains >> passed ^ inside
+        equal = np.packbits(strip[:, None] == window, axis=1, bitorder="little")
         for bits in equal.view(f"V{equal.shape[1]}").ravel().tolist():
-            matches = int.from_bytes(bits, "little") | falls
-            level = ((matches & rises) + rises ^ rises) | matches
-            grows = (falls | (level | rises) ^ inside) << 1 | 1
-            shrinks = (rises & level) << 1
-            rises = (shrinks | (level | grows) ^ inside) & inside
-            falls = grows & level & inside
-    return cost + rises.bit_count() - falls.bit_count()
+            usable = idle & int.from_bytes(bits, "little")
+            idle = (idle + usable | idle - usable) & inside
+        gains = idle ^ inside
+    return len(rows) + len(columns) - 2 * (matched + gains.bit_count())
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray, limit: int, at_least: int = 0) -> int | None:
-    """The number of insertions, deletions and substitutions, or None if it exceeds ``limit``.
+    """The fewest insertions and deletions that turn one into the other; None if above ``limit``.
 
     The band starts narrow and doubles, so the time follows the true distance times the length.
 
@@ -60,8 +55,6 @@ def edit_distance(a: np.ndarray, b: np.ndarray, limit: int, at_least: int = 0) -
         shared = _common_start(a, b)
         a, b = a[shared:][::-1], b[shared:][::-1]
     shorter, longer = sorted([a, b], key=len)
-    if not len(shorter):
-        return len(longer)
 
     band = max(at_least, _NARROWEST_BAND // 2)
     while True:

@@ -13,7 +13,7 @@ expanded into all its pairs, and yet no link in it is lost:
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import lists, map_blocks
@@ -96,10 +96,6 @@ def _unsettled(members: DataFrame, classes: _Classes) -> DataFrame:
     return in_mixed.select("doc_id").distinct()
 
 
-def _is_enough(shared: Column, size: Column, method: OrderMinHash) -> Column:
-    return shared >= size * method.min_similarity - TOLERANCE
-
-
 def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """For each text, the traits of which any near copy among these texts must have one.
 
@@ -125,7 +121,7 @@ def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         .groupBy("doc_id", "size", "row_count", "trait")
         .count()
         .select("doc_id", "size", "trait", F.sum("count").over(commonest_first).alias("reach"))
-        .where(_is_enough(F.col("reach"), F.col("size"), method))
+        .where(F.col("reach") >= F.col("size") * method.min_similarity - TOLERANCE)
     )
 
 
@@ -152,10 +148,11 @@ def _outsiders(holders: DataFrame) -> DataFrame:
 def _pairs_across(holders: DataFrame, partners: DataFrame, method: OrderMinHash) -> DataFrame:
     """Pair holders with those partners of their trait that are in another class and in reach."""
     other = F.struct("doc_id", "size", "reach", "class_id").alias("other")
-    shared, size = F.least("reach", "other.reach"), F.greatest("size", "other.size")
+    needed = method.matches_needed(F.col("size") + F.col("other.size"))
     return (
         salted_join(holders, partners.select("trait", other), "trait")
-        .where((F.col("class_id") != F.col("other.class_id")) & _is_enough(shared, size, method))
+        .where("class_id <> other.class_id")
+        .where(F.least("reach", "other.reach") >= needed)
         .selectExpr("doc_id AS a", "other.doc_id AS b")
     )
 

@@ -44,10 +44,12 @@ class Shingles(NamedTuple):
 class OrderMinHash:
     """What makes two texts near copies, and how such texts are found.
 
-    The similarity of two texts is one less the edit distance between their sequences of shingles,
-    as a share of the longer one. Each sketch agrees with a probability of about the texts' Jaccard
-    index to the power ``sketch_size``. With the defaults, no sketch agrees for one pair in a
-    thousand at the very threshold, and for fewer than one in ten million at a Jaccard index of 0.8.
+    Two texts' sequences of shingles are aligned. Their similarity is the share of the alignment's
+    columns that are matches, rather than insertions or deletions. For edits that keep the order,
+    that is the Jaccard index of the shingles; moving text around lowers it.
+
+    Each sketch agrees with a probability of about the similarity to the power ``sketch_size``. With
+    the defaults, fewer than one pair in ten million at the threshold has no sketch in common.
     """
 
     min_similarity: float = 0.8
@@ -55,6 +57,10 @@ class OrderMinHash:
     sketch_count: int = 32
     sketch_size: int = 4
 
+    def matches_needed[Count](self, shingles_of_both: Count) -> Count:
+        """The fewest matches that make two texts near copies, from a number or a column."""
+        return shingles_of_both * self.min_similarity / (1 + self.min_similarity) - TOLERANCE
+
     def shingles(self, texts: pa.Array) -> Shingles:
         """Runs of lower-case words. A shorter text is one shingle, and so is one without words."""
         words, _ = split_words(pc.utf8_lower(texts))
@@ -94,9 +100,9 @@ class OrderMinHash:
         spans = [slice(start, end) for start, end in pairwise(bounds.tolist())]
 
         def is_similar(a: slice, b: slice) -> bool:
-            longer = max(a.stop - a.start, b.stop - b.start)
-            limit = int((1 - self.min_similarity) * longer + TOLERANCE)
-            unshared = longer - len(np.intersect1d(labelled[a], labelled[b], assume_unique=True))
+            both = len(hashes[a]) + len(hashes[b])
+            limit = int(both - 2 * self.matches_needed(both))
+            unshared = len(np.setxor1d(labelled[a], labelled[b], assume_unique=True))
             return edit_distance(hashes[a], hashes[b], limit, unshared) is not None
 
         pairs = coded.indices.to_numpy().reshape(2, -1).T.tolist()

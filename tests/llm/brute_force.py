@@ -72,12 +72,12 @@ def overlaps(texts: Texts, items: Sequence[tuple], window: int) -> list[tuple]:
 
 
 def edit_distance(a: Sequence, b: Sequence) -> int:
-    """The whole table, row by row."""
+    """The insertions and deletions needed, from the whole table."""
     row = list(range(len(b) + 1))
     for symbol in a:
         above, row = row, [row[0] + 1]
         for at, other in enumerate(b):
-            row.append(min(above[at] + (symbol != other), above[at + 1] + 1, row[at] + 1))
+            row.append(min(above[at] + 2 * (symbol != other), above[at + 1] + 1, row[at] + 1))
     return row[-1]
 
 
@@ -94,7 +94,8 @@ def near_copy_classes(texts: Texts) -> list[tuple]:
     classes = {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(sorted(texts, key=lambda doc_id: len(sequences[doc_id])), 2):
         shorter, longer = sequences[a], sequences[b]
-        limit = len(longer) // 5
+        # Four matches for each edit make a similarity of 0.8, and account for nine shingles.
+        limit = (len(shorter) + len(longer)) // 9
         if classes[a] is classes[b] or len(longer) - len(shorter) > limit:
             continue
         if sets[a].isdisjoint(sets[b]) or sum(one not in sets[a] for one in longer) > limit:

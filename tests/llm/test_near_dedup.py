@@ -61,7 +61,7 @@ def test_no_link_is_lost_in_a_bucket_that_holds_everything(spark, at_scale):
         def sketches(self, shingles):
             return np.zeros((len(shingles.bounds) - 1, 1), np.int64)
 
-    texts = dict(enumerate(edited(prose(90, seed % 5), seed % 4 + 1, seed) for seed in range(60)))
+    texts = dict(enumerate(edited(prose(150, seed % 5), seed % 4 + 1, seed) for seed in range(60)))
     found = near_duplicates(frame(spark, texts), OneBucket(sketch_count=1))
     assert_rows(found, brute_force.near_copy_classes(texts))
 
