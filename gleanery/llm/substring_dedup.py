@@ -94,7 +94,9 @@ def _cut_stretches(length: int, block: pa.RecordBatch) -> list:
 def _shared_stretches(texts: DataFrame, gram: int, length: int) -> DataFrame:
     """The stretches whose anchors occur more than once, with their ``home``, or null if hot."""
     find = partial(_find_anchors, gram, length, CROWDED_OCCURRENCES)
-    anchors = map_blocks(texts, find, _ANCHORS, ANCHOR_BLOCK_BYTES)
+    # In a fixed order, a task that is run again sees the same blocks and so gives the same salts.
+    in_blocks = texts.sortWithinPartitions("doc_id", "origin")
+    anchors = map_blocks(in_blocks, find, _ANCHORS, ANCHOR_BLOCK_BYTES)
 
     alike = Window.partitionBy("anchor")
     occurrences = F.count("*").over(alike)
