@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 800
 MAX_EXAMPLES = 10_000
 CENTROIDS_PER_LANGUAGE = 4
-# A text is rejected below this share of the cosine that is usual for its language and its size.
+# A long text is rejected if its cosine to every centroid is below this. A short one gets leeway.
 MIN_CLOSENESS = 0.5
 
 _TERMS = 8192
@@ -55,7 +55,8 @@ class LanguageModel:
     """Unit centroids, each with its language and that language's ``scatter``.
 
     A text with few distinct n-grams lies far from any centroid by chance alone. With ``n`` of them,
-    its usual cosine is taken to be ``sqrt(n / (n + scatter))``.
+    its language explains a share of about ``n / (n + scatter)`` of its vector, and the bar for
+    rejecting it is lowered by that factor.
     """
 
     idf: np.ndarray
@@ -71,8 +72,8 @@ class LanguageModel:
             return [np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), sizes == 0]
         cosines = tf_idf(counts, self.idf) @ self.centroids.T
         nearest, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-        usual = np.sqrt(sizes / np.maximum(sizes + self.scatter[nearest], 1))
-        rejected = (sizes == 0) | (scores < min_closeness * usual)
+        explained = sizes / np.maximum(sizes + self.scatter[nearest], 1)
+        rejected = (sizes == 0) | (scores < min_closeness * explained)
         return [np.where(sizes > 0, self.languages[nearest], UNDETERMINED), scores, rejected]
 
 
