@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Pa
 holds ``documents`` and ``benchmark``. All but the last return the rows of ``docs`` that stay.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.llm.decontamination import drop_contaminated
@@ -13,7 +15,9 @@ from gleanery.llm.near_dedup import drop_near_duplicates
 from gleanery.llm.packing import pack_pieces, tokenize_pieces
 from gleanery.llm.queries import PACKING_TOKENIZER, load, tokenizer_file
 from gleanery.operators.balance import spread
+from gleanery.session import build_session
 from gleanery.sources.scratch import store
+from gleanery.sources.sinks import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    write_table(run(build_session("corpus-pipeline"), args.tables), args.output)
