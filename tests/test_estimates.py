@@ -27,9 +27,9 @@ def test_raters_of_a_best_seller_and_of_nobody(spark):
 def test_a_preview_is_exact_when_its_threshold_leaves_most_items_out(spark):
     item = "string(int(300 * pow(pmod(xxhash64(id), 1000) / 1000, 6))) AS item_id"
     pruned = prune(spark.range(120_000).selectExpr("string(id DIV 6) AS user_id", item))
-    exact = rows_of(frequent_itemsets(pruned, 20).where("support >= 1000"))
+    exact = rows_of(frequent_itemsets(pruned, 20).where("support >= 300"))
     assert {size for _, size, _ in exact} == {2, 3}
-    assert_rows(preview_itemsets(pruned, min_share=1000 / pruned.user_count), exact)
+    assert_rows(preview_itemsets(pruned, min_share=300 / pruned.user_count), exact)
 
 
 def test_frequent_words_among_more_words_than_counters(spark):

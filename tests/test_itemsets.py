@@ -63,7 +63,7 @@ def test_pruning_makes_one_pass_and_the_core_goes_on(spark):
     rows = holdings(spark, [*square, *chain, (None, "link0"), ("p", None)])
     thresholds = Thresholds(item_rows=2, user_rows=2)
 
-    assert prune_interactions(rows, Thresholds(2, 1)).count() == len(square) + len(chain)
+    assert_rows(prune_interactions(rows, Thresholds(2, 1)), [*square, *chain[:-1]])
     assert_rows(prune_interactions(rows, thresholds), [*square, *chain[:-2]])
     assert_rows(interaction_core(rows, thresholds), [(*row, 1) for row in square])
 
