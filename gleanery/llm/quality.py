@@ -12,8 +12,18 @@ from gleanery.llm.corpus import identified, long_id, whole_text
 from gleanery.llm.fingerprints import chain
 from gleanery.llm.ragged import occurrences, owners
 from gleanery.llm.shipping import broadcast_model
-from gleanery.llm.term_vectors import DENSE_ROWS, Examples, buckets, count_terms, tf_idf, unit_rows
+from gleanery.llm.term_vectors import (
+    DENSE_ROWS,
+    Examples,
+    buckets,
+    count_terms,
+    draw,
+    is_shortlisted,
+    tf_idf,
+    unit_rows,
+)
 from gleanery.llm.words import split_words
+from gleanery.sources.scratch import store_counted
 
 MAX_EXAMPLES = 12_000
 DIMENSIONS = 48
@@ -104,12 +114,10 @@ def fit_quality(
     """
     docs = identified(docs).select("doc_id", "text")
     known = labels.where("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.avg(F.col("label").cast("double")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    mean_label = F.avg(F.col("label").cast("double")).alias("label")
+    known, count = store_counted(known.groupBy("doc_id").agg(mean_label))
+    shortlist = known.where(is_shortlisted(count, max_examples))
+    chosen = shortlist.orderBy(draw(), "doc_id").limit(max_examples)
     examples = Examples(docs.join(F.broadcast(chosen), "doc_id"), _count_terms, _TERMS)
     parts = np.array_split(np.arange(len(examples)), len(examples) // _FIT_ROWS + 1)
     axes = _latent_axes(examples, parts, dimensions)

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gleanery.llm.batches import list_bounds, lists, map_blocks
 from gleanery.llm.corpus import long_id, whole_text
@@ -36,6 +37,16 @@ def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return unit_rows(np.sqrt(counts) * idf)
 
 
+def draw() -> Column:
+    """A number from 0 to 1 that stands for ``doc_id``. The ids with the least make the sample."""
+    return F.xxhash64("doc_id") / 2.0**64 + 0.5
+
+
+def is_shortlisted(population: Column | int, wanted: int) -> Column:
+    """True for about twice as many ids as are wanted, so that no task has to rank them all."""
+    return draw() * population <= 2 * wanted + 100
+
+
 class Examples:
     """The sparse term counts of a sample of bounded size, in the order of its ids.
 
