@@ -5,7 +5,8 @@ Joins in Data Cleaning" (2006). Each item is set aside in the ``depth`` largest
 it. As all items rank the baskets alike, a pair then goes uncounted in at most ``depth`` of them,
 and only the pairs that come that close to the threshold have to be looked up there.
 
-Most items of a large basket are rare, so it all but empties, however many large ones there are.
+Most items of a large basket are rare, so it all but empties. An item that lies in more than
+``depth`` large baskets is still paired in the others.
 """
 
 from dataclasses import dataclass
