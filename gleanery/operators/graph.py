@@ -1,15 +1,19 @@
 """Iterative graph jobs: connected components and the spreading of scores along edges."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import fits_broadcast, lookup, row_counts
 from gleanery.operators.interactions import Interactions
 from gleanery.operators.mining import MIN_SUPPORT, mine
+from gleanery.session import ship_library
 from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
+# Once a graph has shrunk to this many edges, one task joins what is left.
+FINISHING_EDGES = 200_000
 # This many small steps share one plan before their result is stored.
 _STEPS_PER_PLAN = 4
 
@@ -34,19 +38,41 @@ def _roots(edges: DataFrame) -> DataFrame:
             return parents
 
 
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From edges to each node with the lowest node that it reaches."""
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for batch in batches:
+        for edge in zip(*batch.to_pydict().values()):
+            lower, higher = sorted(map(root, edge))
+            parents[higher] = lower
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``-``b``, with the lowest node it reaches as ``component``.
+    """Each ``node`` of the stored edges ``a``-``b``, with the lowest it reaches as ``component``.
 
     Every pass merges trees of neighbors into single nodes, so even a long chain takes a
     logarithmic number of passes.
     """
-    labels = None
+    edges, remaining, labels = edges.select("a", "b"), edges.count(), None
     while True:
-        roots = _roots(edges)
+        if remaining <= FINISHING_EDGES:
+            ship_library()
+            joined = edges.coalesce(1).mapInArrow(_union_find, edges.schema)
+            roots, remaining = store(joined.toDF("node", "parent")), 0
+        else:
+            roots = _roots(edges)
+            merged = _relabel(_relabel(edges, "a", roots), "b", roots).where("a <> b")
+            merged = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges, remaining = store_counted(merged)
         labels = roots if labels is None else store(_relabel(labels, "parent", roots))
-        merged = _relabel(_relabel(edges, "a", roots), "b", roots).where("a <> b")
-        merged = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, remaining = store_counted(merged)
         if not remaining:
             return labels.selectExpr("node", "parent AS component")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gleanery.operators import balance, mining, ordering, pairs
+from gleanery.operators import balance, graph, interactions, mining, ordering, pairs, products
 from gleanery.session import build_session
 from tests import odd_tables
 from tests.support import settings
@@ -48,6 +48,10 @@ def skewed(monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 6)
     monkeypatch.setattr(mining, "LARGE_BASKET_ROWS", 4)
     monkeypatch.setattr(ordering, "STRETCH_LENGTH", 4)
+    monkeypatch.setattr(graph, "FINISHING_EDGES", 3)
+    monkeypatch.setattr(interactions, "HOT_ITEM_PAIRS", 80)
+    monkeypatch.setattr(products, "SLAB_ENTRIES", 5)
+    monkeypatch.setattr(products, "HEAD_ENTRIES", 2)
 
 
 @pytest.fixture

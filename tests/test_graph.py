@@ -3,12 +3,17 @@
 import random
 from itertools import pairwise
 
+import pytest
+
+from gleanery.operators import graph
 from gleanery.operators.graph import connected_components
 from gleanery.operators.hashtags import MOST_PAIRED_TAGS, hashtag_polarity
 from tests.support import assert_rows
 
 
-def test_long_chains_and_stars_are_single_components(spark):
+@pytest.mark.parametrize("finishing_edges", [0, 30, 1000])
+def test_long_chains_and_stars_are_single_components(spark, monkeypatch, finishing_edges):
+    monkeypatch.setattr(graph, "FINISHING_EDGES", finishing_edges)
     shuffled = random.Random(7).sample(range(60), 60)
     groups = [shuffled, list(range(100, 140)), list(range(200, 220))]
     edges = [*pairwise(groups[0]), *pairwise(groups[1]), *((219, n) for n in groups[2][:-1])]
