@@ -20,7 +20,7 @@ from gleanery.llm.batches import lists, map_blocks
 from gleanery.llm.corpus import identified, long_id, only, whole_text, without
 from gleanery.llm.order_minhash import TOLERANCE, OrderMinHash
 from gleanery.llm.ragged import owners
-from gleanery.operators.balance import row_counts, salted_join
+from gleanery.operators.balance import loads_of, row_counts, salted_join
 from gleanery.operators.graph import connected_components
 from gleanery.sources.scratch import shuffles_released, store, store_counted
 from gleanery.sources.tables import empty_table
@@ -54,7 +54,7 @@ class _Classes:
         with_texts = pairs
         for end in ("a", "b"):
             texts = self._texts.toDF(end, f"text_{end}")
-            with_texts = salted_join(with_texts, texts, end, loads=row_counts(pairs, end))
+            with_texts = salted_join(with_texts, texts, end, loads=loads_of(pairs, pair_count, end))
         links, link_count = store_counted(map_blocks(with_texts, similar, "a bigint, b bigint"))
         self.tried = self.tried.union(pairs)
         if link_count:
@@ -145,12 +145,14 @@ def _outsiders(holders: DataFrame) -> DataFrame:
     return salted_join(holders, largest, "trait", loads=largest).where("class_id <> largest")
 
 
-def _pairs_across(holders: DataFrame, partners: DataFrame, method: OrderMinHash) -> DataFrame:
+def _pairs_across(
+    holders: DataFrame, partners: DataFrame, loads: DataFrame, method: OrderMinHash
+) -> DataFrame:
     """Pair holders with those partners of their trait that are in another class and in reach."""
     other = F.struct("doc_id", "size", "reach", "class_id").alias("other")
     needed = method.matches_needed(F.col("size") + F.col("other.size"))
     return (
-        salted_join(holders, partners.select("trait", other), "trait")
+        salted_join(holders, partners.select("trait", other), "trait", loads=loads)
         .where("class_id <> other.class_id")
         .where(F.least("reach", "other.reach") >= needed)
         .selectExpr("doc_id AS a", "other.doc_id AS b")
@@ -166,9 +168,10 @@ def _link(texts: DataFrame, distinct: DataFrame, method: OrderMinHash) -> _Class
 
     unsettled = only(candidates, _unsettled(members, classes))
     prefixes, prefix_count = store_counted(_prefixes(unsettled, method))
+    loads = loads_of(prefixes, prefix_count, "trait")
     for choose_partners in (_central, _outsiders) if prefix_count else ():
         holders = store(classes.label(prefixes))
-        classes.align(_pairs_across(holders, choose_partners(holders), method))
+        classes.align(_pairs_across(holders, choose_partners(holders), loads, method))
     return classes
 
 
@@ -181,9 +184,11 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("row_count")
             )
         )
-        labelled = store(_link(texts, distinct, method).label(distinct.drop("sketches")))
+        classes = _link(texts, distinct, method)
+        labelled, text_count = store_counted(classes.label(distinct.drop("sketches")))
     sizes = labelled.groupBy("class_id").agg(F.sum("row_count").alias("class_size"))
-    sized = salted_join(labelled.select("digest", "class_id"), sizes, "class_id")
+    loads = loads_of(labelled, text_count, "class_id")
+    sized = salted_join(labelled.select("digest", "class_id"), sizes, "class_id", loads=loads)
     return salted_join(sketched, sized, "digest", loads=labelled).selectExpr(
         "doc_id", "class_id", "class_size", "doc_id = class_id AS kept"
     )
