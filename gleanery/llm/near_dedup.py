@@ -11,6 +11,8 @@ expanded into all its pairs, and yet no link in it is lost:
    Those with a central text are aligned first, and then all that still lie across two classes.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,11 +22,15 @@ from gleanery.llm.batches import lists, map_blocks
 from gleanery.llm.corpus import identified, long_id, only, whole_text, without
 from gleanery.llm.order_minhash import TOLERANCE, OrderMinHash
 from gleanery.llm.ragged import owners
-from gleanery.operators.balance import loads_of, row_counts, salted_join
+from gleanery.operators.balance import loads_of, salted_join
 from gleanery.operators.graph import connected_components
 from gleanery.sources.scratch import shuffles_released, store, store_counted
 from gleanery.sources.tables import empty_table
 
+# Each shingle that a text shares with any other flips one bit in these 64-bit columns.
+_PARITIES = [f"parity{number}" for number in range(8)]
+_HOLDER = ["doc_id", "class_id", "size", "own", "reach", *_PARITIES]
+
 
 class _Classes:
     """The classes that the links found so far make of some stored texts."""
@@ -40,7 +46,7 @@ class _Classes:
         return labelled.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
     def align(self, pairs: DataFrame) -> None:
-        """Merge the classes of those pairs that are near copies. Any one ``b`` may be hot."""
+        """Merge the classes of those pairs that are near copies. Any one text may be hot."""
         untried = pairs.distinct().join(self.tried, ["a", "b"], "left_anti")
         pairs, pair_count = store_counted(untried)
         if not pair_count:
@@ -103,6 +109,8 @@ def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     trait to its commonest, ``reach`` counts its shingles from that trait on. Two texts share no
     more than their reach at the first trait that they have in common, so a trait of too little
     reach is left out. A text with much wording of its own keeps none.
+
+    ``own`` counts the shingles that no other text has, and the parities sum up the rest.
     """
 
     def list_shingles(block: pa.RecordBatch) -> list:
@@ -115,47 +123,76 @@ def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         F.count("*").alias("row_count"), F.bit_xor(F.xxhash64("doc_id")).alias("trait")
     )
     shared = store(counted.where("row_count > 1"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("row_count"), "trait")
+    flips = [
+        f"IF(pmod(shingle >> 6, {len(_PARITIES)}) = {number}, 1L << int(shingle & 63), 0)"
+        for number in range(len(_PARITIES))
+    ]
+    parities = [F.bit_xor(F.expr(flip)).alias(name) for flip, name in zip(flips, _PARITIES)]
+    one_text = Window.partitionBy("doc_id")
     return (
         salted_join(held, shared, "shingle", loads=shared)
         .groupBy("doc_id", "size", "row_count", "trait")
-        .count()
-        .select("doc_id", "size", "trait", F.sum("count").over(commonest_first).alias("reach"))
+        .agg(F.count("*").alias("shingles"), *parities)
+        .select(
+            "doc_id",
+            "size",
+            "trait",
+            F.sum("shingles").over(one_text.orderBy(F.desc("row_count"), "trait")).alias("reach"),
+            (F.col("size") - F.sum("shingles").over(one_text)).alias("own"),
+            *[F.bit_xor(name).over(one_text).alias(name) for name in _PARITIES],
+        )
         .where(F.col("reach") >= F.col("size") * method.min_similarity - TOLERANCE)
     )
 
 
 def _central(holders: DataFrame) -> DataFrame:
     """For each trait, the holder with the fewest rarer shingles."""
-    row = F.struct("doc_id", "size", "reach", "class_id")
     rarer_shingles = F.struct(F.col("size") - F.col("reach"), "doc_id")
-    chosen = holders.groupBy("trait").agg(F.min_by(row, rarer_shingles).alias("row"))
+    chosen = holders.groupBy("trait").agg(F.min_by(F.struct(*_HOLDER), rarer_shingles).alias("row"))
     return chosen.select("trait", "row.*")
 
 
-def _outsiders(holders: DataFrame) -> DataFrame:
-    """For each trait, the holders outside the class that most of its holders are in."""
-    sizes = row_counts(holders, "trait", "class_id")
-    largest = store(
-        sizes.groupBy("trait").agg(
+def _outsiders(holders: DataFrame, method: OrderMinHash) -> DataFrame:
+    """For each trait, the holders outside its largest class that may yet have a near copy in it.
+
+    The shorter text of a pair has enough reach for a partner of its own size. A holder that lacks
+    the reach for even the shortest such text has no partner at all.
+    """
+    is_strong = F.col("reach") >= method.matches_needed(2 * F.col("size"))
+    by_class = holders.groupBy("trait", "class_id").agg(
+        F.count("*").alias("row_count"), F.min(F.when(is_strong, F.col("size"))).alias("shortest")
+    )
+    traits = store(
+        by_class.groupBy("trait").agg(
             F.max(F.struct("row_count", "class_id")).class_id.alias("largest"),
+            F.min("shortest").alias("shortest"),
             F.sum("row_count").alias("row_count"),
         )
     )
-    return salted_join(holders, largest, "trait", loads=largest).where("class_id <> largest")
+    return (
+        salted_join(holders, traits, "trait", loads=traits)
+        .where("class_id <> largest")
+        .where(F.col("reach") >= method.matches_needed(F.col("size") + F.col("shortest")))
+    )
 
 
 def _pairs_across(
     holders: DataFrame, partners: DataFrame, loads: DataFrame, method: OrderMinHash
 ) -> DataFrame:
-    """Pair holders with those partners of their trait that are in another class and in reach."""
-    other = F.struct("doc_id", "size", "reach", "class_id").alias("other")
-    needed = method.matches_needed(F.col("size") + F.col("other.size"))
+    """Pair holders with those partners of their trait that are in another class and may match.
+
+    Two texts differ in at least their own shingles and one more for each bit of unequal parity.
+    """
+    both = F.col("size") + F.col("other.size")
+    flipped = " + ".join(f"bit_count({name} ^ other.{name})" for name in _PARITIES)
+    unshared = F.expr(f"own + other.own + {flipped}")
+    most_shared = F.least("reach", "other.reach", (both - unshared) / 2)
+    others = partners.select("trait", F.struct(*_HOLDER).alias("other"))
     return (
-        salted_join(holders, partners.select("trait", other), "trait", loads=loads)
+        salted_join(holders, others, "trait", loads=loads)
         .where("class_id <> other.class_id")
-        .where(F.least("reach", "other.reach") >= needed)
-        .selectExpr("doc_id AS a", "other.doc_id AS b")
+        .where(most_shared >= method.matches_needed(both))
+        .selectExpr("greatest(doc_id, other.doc_id) AS a", "least(doc_id, other.doc_id) AS b")
     )
 
 
@@ -169,7 +206,7 @@ def _link(texts: DataFrame, distinct: DataFrame, method: OrderMinHash) -> _Class
     unsettled = only(candidates, _unsettled(members, classes))
     prefixes, prefix_count = store_counted(_prefixes(unsettled, method))
     loads = loads_of(prefixes, prefix_count, "trait")
-    for choose_partners in (_central, _outsiders) if prefix_count else ():
+    for choose_partners in (_central, partial(_outsiders, method=method)) if prefix_count else ():
         holders = store(classes.label(prefixes))
         classes.align(_pairs_across(holders, choose_partners(holders), loads, method))
     return classes

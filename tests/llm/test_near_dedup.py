@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gleanery.llm import alignment
+from gleanery.llm import alignment, near_dedup
 from gleanery.llm.alignment import edit_distance
 from gleanery.llm.near_dedup import drop_near_duplicates, near_duplicates
 from gleanery.llm.order_minhash import OrderMinHash
@@ -66,6 +66,21 @@ def test_no_link_is_lost_in_a_bucket_that_holds_everything(spark, at_scale):
     assert_rows(found, brute_force.near_copy_classes(texts))
 
 
+def test_a_crowd_that_falls_just_short_is_not_aligned_pair_by_pair(spark, monkeypatch):
+    template, base = prose(170, 1), prose(400, 2, "bb")
+    texts = [f"{template} {prose(30, seed, 'cc')}" for seed in range(400)]
+    texts += [edited(base, 9, seed) for seed in range(400)]
+    aligned, align = [], near_dedup._Classes.align
+
+    def count_and_align(classes, pairs):
+        align(classes, pairs)
+        aligned.append(classes.tried.count())
+
+    monkeypatch.setattr(near_dedup._Classes, "align", count_and_align)
+    found = near_duplicates(frame(spark, dict(enumerate(texts))))
+    assert found.where("doc_id < 400 AND NOT kept").isEmpty() and aligned[-1] < 5 * len(texts)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(120_000, 1)
     other_end = long[: len(long) * 3 // 4] + prose(30_000, 2)
