@@ -18,20 +18,27 @@ REMEMBERED_WORDS = 1 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 1000
-_SPACING_PROBE = " Two  words,\tthen\n\nmore 12 . "
+# Latin letters, and then marks that close a word.
+_PLAIN_CHUNK = "^(?P<word>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<marks>[!#$%&*,.:;?]*)$"
+_PROBE = " Two  WORDS,\tthen\n\nMore!#$%&*,.:;? 12 . Été... it's unfathomableness "
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
-    If the tokenizer drops white space, no token spans two words. Each distinct word is then
-    tokenized once, which is several times faster.
+    Many tokenizers ignore case and white space, and part words from punctuation. If a probe shows
+    that this one does, each distinct word is tokenized only once, which is several times faster.
     """
 
     def __init__(self, tokenizer_path: str):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text among them."""
+        ids = self._by_words(texts) if self._treats_words_apart else self._whole(texts)
+        return ids.flatten().to_numpy(), list_bounds(ids)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -41,19 +48,28 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    @cached_property
+    def _treats_words_apart(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = pa.array([_PROBE, *(f"{token.content} a{token.content}." for token in added)])
+        return self._by_words(probes) == self._whole(probes)
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        chunks = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = pc.dictionary_encode(chunks.flatten())
 
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, by_word = map(self._encode_texts, ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        return whole.flatten() == by_word.flatten()
+        # Every chunk becomes two words. One that is not plain is the first of them as it stands.
+        word, marks = pc.extract_regex(coded.dictionary, _PLAIN_CHUNK).flatten()
+        halves = [pc.coalesce(pc.ascii_lower(word), coded.dictionary), marks.fill_null("")]
+        words = pc.dictionary_encode(pa.concat_arrays(halves))
+        in_turn = words.indices.to_numpy().reshape(2, -1).T.ravel()
+        by_half = self._look_up(words.dictionary).take(in_turn)
+        by_chunk = lists(by_half.flatten(), list_bounds(by_half)[::2]).take(coded.indices)
+        return lists(by_chunk.flatten(), list_bounds(by_chunk)[list_bounds(chunks)])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words."""
@@ -61,22 +77,26 @@ class Encoder:
         matches = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         rows = np.full(len(words) + 1, -1)
         rows[matches] = np.arange(len(matches))
-        new = np.flatnonzero(rows[:-1] < 0)
+
+        is_bare = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        bare, other = (np.flatnonzero((rows[:-1] < 0) & kind) for kind in (is_bare, ~is_bare))
+        new = np.concatenate([bare, other])
         rows[new] = len(matches) + np.arange(len(new))
+        parts = [self._word_ids]
+        for encode, at in [(self._encode_bare, bare), (self._encode_words, other)]:
+            parts += map(encode, batched(np.asarray(words.take(at)), _WORDS_PER_CALL))
 
-        new_words = words.take(new)
-        new_ids = map(self._encode_words, batched(new_words.to_pylist(), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        word_ids = pa.concat_arrays(parts)
         if len(self._words) < REMEMBERED_WORDS:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), word_ids
         return word_ids.take(rows[:-1])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text among them."""
-        if not self._drops_white_space:
-            ids = self._encode_texts(texts.to_pylist())
-            return ids.flatten().to_numpy(), list_bounds(ids)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = pc.dictionary_encode(words.flatten())
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), list_bounds(ids)[list_bounds(words)]
+    def _encode_bare(self, words: tuple[str, ...]) -> pa.ListArray:
+        """Words of the letters a to z need no normalizing or splitting, only the model."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], _ID_LISTS)
+
+    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
