@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.sources.scratch import store
@@ -30,18 +30,23 @@ def stored_bytes(table: DataFrame) -> int:
     return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
+def _allows_broadcasts(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough to broadcast, and the session allows broadcasts."""
-    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return not threshold.startswith("-") and stored_bytes(table) <= BROADCAST_BYTES
+    return _allows_broadcasts(table.sparkSession) and stored_bytes(table) <= BROADCAST_BYTES
 
 
 def for_lookup(rows: DataFrame) -> DataFrame:
     """Make a ``lookup`` table of rows that cannot outgrow their sources, such as a filter or a sum.
 
-    They are stored, which tells their size, unless the sources themselves are small.
+    They are stored, which tells their size, unless the sources themselves are small or the session
+    would not broadcast them anyway.
     """
-    return rows if fits_broadcast(rows) else store(rows)
+    is_undecided = _allows_broadcasts(rows.sparkSession) and not fits_broadcast(rows)
+    return store(rows) if is_undecided else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

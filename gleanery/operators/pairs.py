@@ -94,7 +94,9 @@ class Tiles:
         else:
             sieves = store(wanted.groupBy(*owner).agg(F.expr(f"bit_or({_SIEVE_BIT}) AS sieve")))
             pairs = self._expand(lookup(stripes, sieves, owner), both_ways=False)
-            pairs = store(pairs.where(f"(sieve & {_SIEVE_BIT}) <> 0").drop("sieve"))
+            pairs = pairs.where(f"(sieve & {_SIEVE_BIT}) <> 0").drop("sieve")
+            # Without loads, the lookup reads the pairs twice.
+            pairs = store(pairs) if loads is None else pairs
         key = [*owner, "right"]
         return lookup(pairs, wanted.select(*key), key, "left_semi", loads)
 
