@@ -15,6 +15,10 @@ from gleanery.session import ship_library
 # Working arrays take some tens of bytes for each byte of a block's texts.
 BLOCK_BYTES = 512 << 10
 BLOCK_ROWS = 10_000
+# A batch is copied several times outside the heap on its way to Python. Spark's default is 64 MiB.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -40,6 +44,26 @@ def blocks(
             start += count
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` with little memory. It sets the session's batch size unless that is set."""
+    ship_library()
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # The worker outlives its task, and should not sit on the memory that it has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_blocks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Sequence],
@@ -48,14 +72,13 @@ def map_blocks(
     max_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Apply ``work`` to every block. It returns the columns of ``schema``, of any one length."""
-    ship_library()
     target = arrow_schema(schema)
 
     def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, max_bytes, max_rows):
             yield pa.record_batch(list(work(block)), schema=target)
 
-    return rows.mapInArrow(each_block, schema)
+    return map_batches(rows, each_block, schema)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import arrow_schema, blocks
+from gleanery.llm.batches import arrow_schema, blocks, map_batches
 from gleanery.llm.corpus import identified, long_id, utf8_bytes, without
 from gleanery.operators.balance import lookup
-from gleanery.session import ship_library
 from gleanery.sources.scratch import store
 
 # A splitter holds this many leading bytes, then the digest and the id. The sample thus stays small,
@@ -58,19 +57,18 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    ship_library()
     schema = arrow_schema(_SCANNED)
 
     def scan_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(_scan(batches), _OUTPUT_ROWS):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return (
+    ordered = (
         texts.withColumn("digest", F.sha2("content", 256))
         .repartitionByRange(F.substring("content", 1, SPLITTER_BYTES), "digest", "doc_id")
         .sortWithinPartitions("content", "shortness", "doc_id")
-        .mapInArrow(scan_range, _SCANNED)
     )
+    return map_batches(ordered, scan_range, _SCANNED)
 
 
 def _groups(docs: DataFrame, normalize: Callable[[Column], Column]) -> DataFrame:
