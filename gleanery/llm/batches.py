@@ -44,6 +44,14 @@ def blocks(
             start += count
 
 
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand back what each batch has freed. A worker would otherwise sit on it beyond its task."""
+    for batch in batches:
+        yield batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -56,10 +64,7 @@ def map_batches(
         settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
-        # The worker outlives its task, and should not sit on the memory that it has freed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        yield from work(_releasing_memory(batches))
 
     return rows.mapInArrow(run, schema)
 

@@ -18,8 +18,8 @@ from gleanery.sources.scratch import store, store_measured
 CAPACITY = 4096
 # This id ends every document.
 END_ID = 1
-# Each distinct word of a block is looked up once, so larger blocks mean less work.
-BLOCK_BYTES = 4 << 20
+# Each distinct word of a block is looked up once: larger blocks mean less work but more memory.
+BLOCK_BYTES = 1 << 20
 
 _ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

@@ -14,7 +14,7 @@ from gleanery.llm.batches import list_bounds, lists
 from gleanery.llm.ragged import bounds_of
 
 # A worker remembers the ids of the first so many words that it meets. The common ones come early.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 
 _ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 1000
