@@ -107,7 +107,8 @@ def _shared_stretches(texts: DataFrame, gram: int, length: int) -> DataFrame:
     ).where("hot OR occurrences > 1")
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "windows", "home", "hot")))
-    by_text = shared.groupBy("doc_id", "origin").agg(in_order.alias("anchors"))
+    # Storing these frees the shuffle of all anchors before the texts are shuffled.
+    by_text = store(shared.groupBy("doc_id", "origin").agg(in_order.alias("anchors")))
     anchored = texts.join(by_text, ["doc_id", "origin"])
     return map_blocks(anchored, partial(_cut_stretches, length), f"{_STRETCH}, home bigint")
 
