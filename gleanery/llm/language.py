@@ -13,8 +13,19 @@ from gleanery.llm.corpus import identified, long_id, whole_text, without
 from gleanery.llm.fingerprints import MULTIPLIER
 from gleanery.llm.ragged import bounds_of, owners
 from gleanery.llm.shipping import broadcast_model
-from gleanery.llm.term_vectors import DENSE_ROWS, Examples, buckets, count_terms, tf_idf, unit_rows
+from gleanery.llm.term_vectors import (
+    DENSE_ROWS,
+    Examples,
+    buckets,
+    count_terms,
+    draw,
+    is_shortlisted,
+    tf_idf,
+    unit_rows,
+)
+from gleanery.operators.balance import lookup, row_counts
 from gleanery.operators.ordering import top_per_group
+from gleanery.sources.scratch import store
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 800
@@ -108,10 +119,13 @@ def fit_languages(
     The examples are chosen by a hash of their ids, at most ``examples_per_language`` for each
     language and ``max_examples`` in all, so that a dominant language crowds out no other.
     """
-    docs = identified(docs).select("doc_id", "text", F.col("lang").alias("label"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
+    docs = identified(docs).select("doc_id", "text", F.col("lang").cast("string").alias("label"))
+    order = [draw(), "doc_id"]
     labelled = docs.where("label IS NOT NULL").select("doc_id", "label")
-    ranked = top_per_group(labelled, ["label"], order, examples_per_language)
+    sizes = store(row_counts(labelled, "label"))
+    sized = lookup(labelled, sizes, "label", loads=sizes)
+    shortlist = sized.where(is_shortlisted(F.col("row_count"), examples_per_language))
+    ranked = top_per_group(shortlist, ["label"], order, examples_per_language)
     chosen = ranked.orderBy("rank", *order).limit(max_examples).select("doc_id")
     examples = Examples(docs.join(F.broadcast(chosen), "doc_id"), _count_grams, _TERMS)
 
