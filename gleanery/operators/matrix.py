@@ -1,6 +1,6 @@
 """Dense matrices as sparse coordinates, and their product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import is_finite
@@ -14,26 +14,26 @@ def to_coordinates(rows: DataFrame) -> DataFrame:
     return cells.where(F.col("value") != 0)
 
 
-def _sparse_rows(rows: DataFrame, name: str) -> DataFrame:
-    placed = F.transform("cells", lambda value, at: F.struct(at.alias("at"), value.alias("value")))
-    filled = F.filter(placed, lambda cell: (cell.value != 0) & is_finite(cell.value))
-    return rows.select("row_idx", filled.alias(name))
+def _is_filled(value: Column) -> Column:
+    return (value != 0) & is_finite(value)
 
 
 def transpose_product(left: DataFrame, right: DataFrame) -> DataFrame:
     """The transpose of one matrix times another, both as ``row_idx`` and dense ``cells``.
 
-    Rows are joined as sparse arrays, so there is one shuffled record for a row, not for each cell.
-    Non-finite cells count as 0.
+    Whole rows are joined and only then cut into cells. The right one is gone through once for each
+    cell of the left, so it is made sparse first. Non-finite cells count as 0.
 
     Returns:
         ``left_col``, ``right_col`` and each ``value`` that does not round to 0.
     """
+    placed = F.transform("cells", lambda b, at: F.struct(at.alias("right_col"), b.alias("b")))
+    rights = right.select("row_idx", F.filter(placed, lambda cell: _is_filled(cell.b)).alias("rights"))
     return (
-        _sparse_rows(left, "lefts")
-        .join(_sparse_rows(right, "rights"), "row_idx")
-        .selectExpr("inline(lefts) AS (left_col, a)", "rights")
-        .selectExpr("left_col", "a", "inline(rights) AS (right_col, b)")
+        left.join(rights, "row_idx")
+        .selectExpr("posexplode(cells) AS (left_col, a)", "rights")
+        .where(_is_filled(F.col("a")))
+        .select("left_col", "a", F.inline("rights"))
         .groupBy("left_col", "right_col")
         .agg(F.expr(f"round(sum(a * b), {PRODUCT_DECIMALS}) AS value"))
         .where(F.col("value") != 0)
