@@ -22,7 +22,7 @@ from gleanery.llm.batches import lists, map_blocks
 from gleanery.llm.corpus import identified, long_id, only, whole_text, without
 from gleanery.llm.order_minhash import TOLERANCE, OrderMinHash
 from gleanery.llm.ragged import owners
-from gleanery.operators.balance import loads_of, salted_join
+from gleanery.operators.balance import loads_of, lookup, salted_join
 from gleanery.operators.graph import connected_components
 from gleanery.sources.scratch import shuffles_released, store, store_counted
 from gleanery.sources.tables import empty_table
@@ -187,9 +187,9 @@ def _pairs_across(
     flipped = " + ".join(f"bit_count({name} ^ other.{name})" for name in _PARITIES)
     unshared = F.expr(f"own + other.own + {flipped}")
     most_shared = F.least("reach", "other.reach", (both - unshared) / 2)
-    others = partners.select("trait", F.struct(*_HOLDER).alias("other"))
+    others = store(partners.select("trait", F.struct(*_HOLDER).alias("other")))
     return (
-        salted_join(holders, others, "trait", loads=loads)
+        lookup(holders, others, "trait", loads=loads)
         .where("class_id <> other.class_id")
         .where(most_shared >= method.matches_needed(both))
         .selectExpr("greatest(doc_id, other.doc_id) AS a", "least(doc_id, other.doc_id) AS b")
