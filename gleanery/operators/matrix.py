@@ -28,9 +28,9 @@ def transpose_product(left: DataFrame, right: DataFrame) -> DataFrame:
         ``left_col``, ``right_col`` and each ``value`` that does not round to 0.
     """
     placed = F.transform("cells", lambda b, at: F.struct(at.alias("right_col"), b.alias("b")))
-    rights = right.select("row_idx", F.filter(placed, lambda cell: _is_filled(cell.b)).alias("rights"))
+    rights = F.filter(placed, lambda cell: _is_filled(cell.b)).alias("rights")
     return (
-        left.join(rights, "row_idx")
+        left.join(right.select("row_idx", rights), "row_idx")
         .selectExpr("posexplode(cells) AS (left_col, a)", "rights")
         .where(_is_filled(F.col("a")))
         .select("left_col", "a", F.inline("rights"))
