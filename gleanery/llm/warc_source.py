@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from gleanery.llm.batches import blocks
 from gleanery.llm.warc_format import pack_record, scan_records
 from gleanery.session import ship_library
+from gleanery.sources import filesystem
 
 # The columns that hold a record's headers.
 HEADERS = {
@@ -215,6 +216,11 @@ def _schema_of(columns: Iterable[str]) -> str:
     return ", ".join(f"{column} {COLUMNS[column]}" for column in columns)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path without a scheme lies on the session's default storage, which Arrow cannot know."""
+    return filesystem.join(*filesystem.split(spark, path))
+
+
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available. Spark runs it only with Python filter pushdown on."""
     ship_library()
@@ -238,7 +244,8 @@ def read_warc(
     """
     register(spark)
     reader = spark.read.format("warc").schema(_schema_of(columns))
-    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    records = reader.load(_qualified(spark, path))
     # Spark 4.1 applies the filters last pushed into a Python source to every use of the same
     # DataFrame. No filter passes an observation, so the result is safe to use in several ways.
     return records.where(where).observe(f"warc-{uuid.uuid4().hex}", F.count("*").alias("records"))
@@ -247,4 +254,5 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, file_bytes: int = PARTITION_BYTES) -> None:
     """Add archives to a folder, from rows with any of ``COLUMNS``. A null header is left out."""
     register(records.sparkSession)
-    records.write.format("warc").option("fileBytes", file_bytes).mode("append").save(path)
+    writer = records.write.format("warc").option("fileBytes", file_bytes).mode("append")
+    writer.save(_qualified(records.sparkSession, path))
