@@ -13,7 +13,8 @@ from gleanery.llm.corpus import agreeing, identified
 from gleanery.operators.balance import lookup, salted_join
 from gleanery.sources.scratch import store
 
-MIN_LINES = 3
+# A window of one line makes every line a fingerprint, so that no repeat is too short to be found.
+MIN_LINES = 1
 # Lines are compared without these characters at their ends.
 PADDING = " \t\r"
 
@@ -93,6 +94,7 @@ def _repeated_runs(extended: DataFrame, width: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Delete every line of a run of at least ``min_lines`` lines that also starts earlier.
 
+    By default that is every line that occurred earlier; a larger ``min_lines`` spares shorter runs.
     Earlier means in a document with a smaller id, or further up in the same one, even if the two
     overlap. Lines end at line feeds and are compared by 64-bit hashes. Blank lines neither count
     nor break a run, and they stay. A null text stays null; it has no lines, nor has an empty one.

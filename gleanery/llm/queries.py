@@ -111,7 +111,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that came earlier."""
+    """Every document without the lines that came earlier, alone or in runs of any length."""
     return remove_repeated_lines(_documents(spark, data_dir))
 
 

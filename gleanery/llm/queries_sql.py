@@ -73,16 +73,10 @@ WITH lines AS (
 filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines WHERE bare <> ''
 ),
-runs AS (
-    SELECT doc_id, number, list(bare) OVER three AS run, list(number) OVER three AS numbers
-    FROM filled
-    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+removed AS (
+    SELECT doc_id, number, true AS gone FROM filled
+    QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, number) > 1
 ),
-later AS (
-    SELECT doc_id, numbers FROM runs WHERE len(run) = 3
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
-),
-removed AS (SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS gone FROM later),
 rebuilt AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL) AS rest,
            count(*) AS n_lines, count(gone) AS n_removed,

@@ -2,12 +2,15 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from gleanery.llm import queries, queries_sql
 from gleanery.llm.line_dedup import remove_repeated_lines
 from tests.llm.brute_force import without_repeated_lines
-from tests.llm.corpora import frame, numbered, untidy_frame
-from tests.support import assert_rows
+from tests.llm.corpora import frame, numbered, prose, untidy_frame
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_a_worked_example(spark):
@@ -21,6 +24,32 @@ def test_a_worked_example(spark):
         (5, None, 0, 0, ()),
         (6, "", 0, 0, ()),
     ]
+    assert_rows(remove_repeated_lines(untidy_frame(spark, texts), 3), expected)
+
+
+def test_repeats_of_one_or_two_lines_go_from_the_query_and_its_sql(spark, tmp_path):
+    # The texts are made up for the test.
+    passage = prose(60, 1)
+    texts = {1: passage, 2: passage, 3: f"a\nb\n{passage}\nc", 4: "x\na\n\n b\r\ny", 5: "q\nq"}
+    expected = [
+        (1, passage, 1, 0, ()),
+        (2, "", 1, 1, (0,)),
+        (3, "a\nb\nc", 4, 1, (2,)),
+        (4, "x\n\ny", 5, 2, (1, 3)),
+        (5, "q", 2, 1, (1,)),
+    ]
+    table = pa.table({"doc_id": list(texts), "text": list(texts.values())})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = queries.repeated_lines(spark, str(tmp_path))
+    assert_rows(found, expected)
+    assert_matches_sql(found, queries_sql.REPEATED_LINES, str(tmp_path))
+
+
+def test_a_hot_boilerplate_line_stays_only_at_its_first_place(spark, at_scale):
+    # The texts are made up for the test.
+    texts = {key: f"head {key}\nSubscribe\ntail {key}" for key in range(50)}
+    expected = [(0, texts[0], 3, 0, ())]
+    expected += [(key, f"head {key}\ntail {key}", 3, 1, (1,)) for key in range(1, 50)]
     assert_rows(remove_repeated_lines(untidy_frame(spark, texts)), expected)
 
 
@@ -32,7 +61,9 @@ def test_common_lines_in_many_surroundings(spark, at_scale, width):
     assert_rows(found, without_repeated_lines(texts, width))
 
 
-def test_a_document_of_very_many_lines(spark):
+@pytest.mark.parametrize("width", [1, 3])
+def test_a_document_of_very_many_lines(spark, width):
     long = "\n".join(f"line {number % 70_000}" for number in range(100_000))
     texts = {1: long, 2: "line 5\nline 6\nline 7\nown"}
-    assert_rows(remove_repeated_lines(frame(spark, texts)), without_repeated_lines(texts, 3))
+    found = remove_repeated_lines(frame(spark, texts), width)
+    assert_rows(found, without_repeated_lines(texts, width))
