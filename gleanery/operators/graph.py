@@ -12,7 +12,7 @@ from gleanery.operators.mining import MIN_SUPPORT, mine
 from gleanery.session import ship_library
 from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
-# Once a graph has shrunk to this many edges, one task joins what is left.
+# Once contraction has shrunk a graph to this many edges, one task joins what is left.
 FINISHING_EDGES = 200_000
 # This many small steps share one plan before their result is stored.
 _STEPS_PER_PLAN = 4
@@ -59,11 +59,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the stored edges ``a``-``b``, with the lowest it reaches as ``component``.
 
     Every pass merges trees of neighbors into single nodes, so even a long chain takes a
-    logarithmic number of passes.
+    logarithmic number of passes. The first pass is distributed however few the edges are; a single
+    task only ever gets edges between nodes that were merged already.
     """
-    edges, remaining, labels = edges.select("a", "b"), edges.count(), None
+    edges, remaining, labels = edges.select("a", "b"), None, None
     while True:
-        if remaining <= FINISHING_EDGES:
+        if remaining is not None and remaining <= FINISHING_EDGES:
             ship_library()
             joined = edges.coalesce(1).mapInArrow(_union_find, edges.schema)
             roots, remaining = store(joined.toDF("node", "parent")), 0

@@ -8,6 +8,7 @@ import pytest
 from gleanery.operators import graph
 from gleanery.operators.graph import connected_components
 from gleanery.operators.hashtags import MOST_PAIRED_TAGS, hashtag_polarity
+from gleanery.sources.scratch import store
 from tests.support import assert_rows
 
 
@@ -21,6 +22,30 @@ def test_long_chains_and_stars_are_single_components(spark, monkeypatch, finishi
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
+@pytest.mark.parametrize("bridges", [[], [(49, 99)]])
+def test_one_task_gets_only_the_edges_that_contraction_leaves(spark, monkeypatch, bridges):
+    stars = [(hub, hub + spoke) for hub in (0, 50) for spoke in range(1, 50)]
+    edges = spark.createDataFrame(stars + bridges, "a int, b int").checkpoint()
+    gathered, coalesce = [], type(edges).coalesce
+
+    def counting(rows, partitions):
+        gathered.append(rows.count())
+        return coalesce(rows, partitions)
+
+    monkeypatch.setattr(type(edges), "coalesce", counting)
+    expected = [(node, 0 if bridges or node < 50 else 50) for node in range(100)]
+    assert_rows(connected_components(edges), expected)
+    assert sum(gathered) == len(bridges)
+
+
+@pytest.mark.parametrize(
+    ("edges", "expected"), [([], []), ([(1, 1), (3, 2), (2, 3), (2, 3)], [(1, 1), (2, 2), (3, 2)])]
+)
+def test_no_edges_loops_and_repeated_edges(spark, edges, expected):
+    found = connected_components(store(spark.createDataFrame(edges, "a int, b int")))
+    assert_rows(found, expected)
+
+
 def test_a_crowded_post_spreads_as_if_its_hashtags_were_paired(spark, at_scale):
     crowd = [f"#tag{n}" for n in range(MOST_PAIRED_TAGS + 4)]
     # The posts are made up for the test.
