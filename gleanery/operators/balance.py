@@ -1,6 +1,7 @@
 """Keeping work even across tasks: size-checked broadcasts and salted joins for hot keys."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -16,6 +17,10 @@ BROADCAST_BYTES = 16 << 20
 HOT_KEY_ROWS = 250_000
 # Only this many keys are treated as hot. Any other holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+# A task aggregates about this many rows, however many tasks that takes.
+TASK_ROWS = 2_000_000
+# Rows that are still packed in arrays take about this many times less memory.
+PACKING = 8
 # Between these sizes a file can hold real work, yet have too few splits to occupy every core.
 SPREAD_FROM_BYTES = 256 << 10
 SPREAD_TO_BYTES = 256 << 20
@@ -34,9 +39,10 @@ def _allows_broadcasts(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, shrunk_by: int = 1) -> bool:
     """Whether a stored table is small enough to broadcast, and the session allows broadcasts."""
-    return _allows_broadcasts(table.sparkSession) and stored_bytes(table) <= BROADCAST_BYTES
+    limit = BROADCAST_BYTES * shrunk_by
+    return _allows_broadcasts(table.sparkSession) and stored_bytes(table) <= limit
 
 
 def for_lookup(rows: DataFrame) -> DataFrame:
@@ -65,6 +71,18 @@ def full_width(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, configured)
 
 
+def task_count(rows: DataFrame, expanded_rows: float) -> int:
+    """A partition count that occupies every core and gives no task over about ``TASK_ROWS``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(expanded_rows / TASK_ROWS))
+
+
+def deal_out(rows: DataFrame, expanded_rows: float) -> DataFrame:
+    """Spread a compact table whose few splits would each fill arrays with too many rows."""
+    tasks = task_count(rows, expanded_rows / PACKING)
+    return rows.repartition(tasks) if tasks > task_count(rows, 0) else rows
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name, with nulls for columns that a part lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
@@ -90,6 +108,12 @@ def _hot_keys(loads: DataFrame) -> DataFrame:
     return heavy.orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS)
 
 
+def hot_shares(loads: DataFrame, key: str) -> dict:
+    """Each hot value of ``key`` with the number of shares to deal its rows out in."""
+    hot = _hot_keys(loads).select(key, "row_count").collect()
+    return {value: math.ceil(row_count / HOT_KEY_ROWS) for value, row_count in hot}
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -153,12 +177,19 @@ def expand_by_key(
     keys: Sequence[str],
     is_hot: Column | None,
     work: Callable[[DataFrame], DataFrame],
+    expanded_rows: float | None = None,
 ) -> DataFrame:
     """Run ``work``, which multiplies rows and then aggregates them within ``keys``.
 
     Ordinary keys are shuffled while their rows are still few, so ``work`` needs no shuffle of its
     own. Hot keys stay spread out, and only their partial aggregates are shuffled.
+
+    Args:
+        expanded_rows: about how many rows ``work`` aggregates, which sets the number of tasks.
+            Without it Spark goes by the bytes shuffled, which say little about a task's memory.
     """
+    tasks = [] if expanded_rows is None else [task_count(rows, expanded_rows)]
     if is_hot is None:
-        return work(rows.repartition(*keys))
-    return work(rows.where(~is_hot).repartition(*keys)).unionByName(work(rows.where(is_hot)))
+        return work(rows.repartition(*tasks, *keys))
+    ordinary = rows.where(~is_hot).repartition(*tasks, *keys)
+    return work(ordinary).unionByName(work(rows.where(is_hot)))

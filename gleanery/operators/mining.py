@@ -10,7 +10,7 @@ Large baskets are kept out of the first and costliest step by ``prefix_filter``.
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import count
 
@@ -116,13 +116,15 @@ class _Miner:
 
     def levels(self) -> Iterator[_Level]:
         singles, level = self._singles_and_pairs()
-        yield from (singles, level)
+        yield singles
         for size in count(3):
             if size - 1 == self.max_size or not level.can_grow:
-                return
-            tiles = self._tiles(level.holders(), size).with_pairs()
-            level = self._tiled_level(tiles if size == self.max_size else tiles.stored(), size)
-            yield level
+                break
+            # The tiles of one size hold all holders of the size before, who need no second search.
+            tiles = self._tiles(level.holders(), size).stored()
+            yield replace(level, holders=partial(tiles.members, f"c{size - 1}"))
+            level = self._tiled_level(tiles.with_pairs(), size)
+        yield level
 
     @property
     def _carry(self) -> list[str]:

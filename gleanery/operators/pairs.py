@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import expand_by_key, fits_broadcast, full_width, lookup, row_counts
+from gleanery.operators.sieve import fits_sieve, sieved
 from gleanery.sources.scratch import store
 
 # A group with more members is cut into blocks of about this many; a tile pairs two blocks.
@@ -81,23 +82,25 @@ class Tiles:
     ) -> DataFrame:
         """Each group with those of its pairs that a stored table lists as ``left < right``.
 
-        If that table is too large to broadcast, each ``left`` first receives a 64-bit Bloom filter
-        of its wanted partners, so that few other pairs reach the shuffle.
+        If that table is too large to broadcast, a Bloom filter sees to it that few other pairs
+        reach the shuffle. It is broadcast, or else each ``left`` receives 64 bits of its own.
 
         Args:
             loads: as for ``lookup``.
         """
         owner = [*by, "left"]
+        key = [*owner, "right"]
         stripes = self._stripes(self.group, both_ways=False)
-        if fits_broadcast(wanted):
-            pairs = self._expand(stripes, both_ways=False)
-        else:
-            sieves = store(wanted.groupBy(*owner).agg(F.expr(f"bit_or({_SIEVE_BIT}) AS sieve")))
-            pairs = self._expand(lookup(stripes, sieves, owner), both_ways=False)
-            pairs = pairs.where(f"(sieve & {_SIEVE_BIT}) <> 0").drop("sieve")
+        pairs = self._expand(stripes, both_ways=False)
+        if not fits_broadcast(wanted):
+            if fits_sieve(wanted):
+                pairs = sieved(pairs, wanted, key)
+            else:
+                sieves = wanted.groupBy(*owner).agg(F.expr(f"bit_or({_SIEVE_BIT}) AS sieve"))
+                pairs = self._expand(lookup(stripes, store(sieves), owner), both_ways=False)
+                pairs = pairs.where(f"(sieve & {_SIEVE_BIT}) <> 0").drop("sieve")
             # Without loads, the lookup reads the pairs twice.
             pairs = store(pairs) if loads is None else pairs
-        key = [*owner, "right"]
         return lookup(pairs, wanted.select(*key), key, "left_semi", loads)
 
     def _unpacked(self, side: str) -> list[str]:

@@ -11,6 +11,7 @@ from gleanery.functions.numbers import is_finite
 from gleanery.operators import balance
 from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.interactions import Interactions
+from gleanery.operators.sieve import sieved
 from gleanery.operators.summaries import summary_rows
 from gleanery.sources.scratch import LoopState, store, store_counted, store_measured
 
@@ -63,7 +64,7 @@ def _keep_matching(
     rows: DataFrame, ids: DataFrame, key: str, added: str, state: LoopState
 ) -> DataFrame:
     """Join the rows to counted ids. If that takes a shuffle, the result replaces the last copy."""
-    matched = lookup(rows, ids.selectExpr(key, added), key, loads=ids)
+    matched = lookup(sieved(rows, ids, [key]), ids.selectExpr(key, added), key, loads=ids)
     return matched if balance.fits_broadcast(ids) else state.store(matched)
 
 

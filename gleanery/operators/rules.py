@@ -11,6 +11,7 @@ from gleanery.operators.balance import expand_by_key, lookup, union_all
 from gleanery.operators.interactions import Interactions
 from gleanery.operators.mining import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
 from gleanery.operators.ordering import top_per_group
+from gleanery.operators.places import item_places, with_item_ids
 from gleanery.operators.summaries import summary_rows
 from gleanery.sources.scratch import store, store_measured
 
@@ -131,6 +132,24 @@ def threshold_sweep(
     return summary_rows(rules, settings)
 
 
+def _consequent_lists(rules: DataFrame, itemsets: DataFrame, places: DataFrame) -> DataFrame:
+    """Per antecedent: ``codes``, its support as ``row_count``, and its rules in two arrays.
+
+    Holding an item is a rule too, one without support that vetoes the item itself.
+    """
+    rules = rules.selectExpr("antecedent", "consequent AS item_id", "support")
+    rules = lookup(rules, places.select("item_id", "place"), "item_id", loads=places)
+    vetoes = places.selectExpr("array(item_id) AS antecedent", "0L AS support", "place")
+    return (
+        union_all([rules.drop("item_id"), vetoes])
+        .repartition("antecedent")
+        .groupBy("antecedent")
+        .agg(F.expr("sort_array(collect_list(struct(support, place))) AS rules"))
+        .join(itemsets.withColumnRenamed("items", "antecedent"), "antecedent")
+        .selectExpr("codes", "support row_count", "rules.place places", "rules.support supports")
+    )
+
+
 def recommend_by_rules(mined: Itemsets, limit: int = 5) -> DataFrame:
     """For each basket, the items that it lacks and that its strongest rules point to.
 
@@ -138,34 +157,31 @@ def recommend_by_rules(mined: Itemsets, limit: int = 5) -> DataFrame:
     """
     itemsets = mined.with_singles()
     rules = filter_rules(score_rules(itemsets, mined.baskets.user_count, mined.sizes))
-    triggers = itemsets.selectExpr("items AS antecedent", "codes")
-    rules = lookup(rules, triggers, "antecedent", loads=_loads(itemsets, "antecedent"))
-    # Holding an item is a rule too, one without confidence that vetoes the item itself.
-    effects = union_all(
-        [
-            rules.selectExpr("codes", "consequent AS item_id", "confidence"),
-            itemsets.where("k = 1").selectExpr("codes", "items[0] AS item_id"),
-        ]
-    )
-    effects = store(effects)
-    loads = itemsets.selectExpr("codes", "support AS row_count")
+    singles = itemsets.where("k = 1").selectExpr("items[0] AS item_id", "support AS row_count")
+    places = item_places(singles)
+    firings = F.expr(f"sum(least(row_count, {mined.baskets.user_count}) * size(places))")
+    lists, measured = store_measured(_consequent_lists(rules, itemsets, places), firings=firings)
 
     def best_items(holders: DataFrame) -> DataFrame:
+        fired = "inline(arrays_zip(places, supports)) AS (place, support)"
         suggested = (
-            lookup(holders, effects, "codes", loads=loads)
-            .groupBy("user_id", "item_id")
+            holders.selectExpr("user_id", "row_count", fired)
+            .groupBy("user_id", "place")
             .agg(
-                F.max("confidence").alias("confidence"),
-                F.count("confidence").alias("rule_count"),
-                F.bool_or(F.isnull("confidence")).alias("is_held"),
+                F.max(confidence("support", "row_count")).alias("confidence"),
+                F.count("*").alias("rule_count"),
+                F.expr("bool_or(support = 0) AS is_held"),
             )
             .where("NOT is_held")
         )
-        order = [rounded_ratio(F.col("confidence")).desc(), "item_id"]
+        order = [rounded_ratio(F.col("confidence")).desc(), "place"]
         return top_per_group(suggested, ["user_id"], order, limit)
 
     holders = mined.holders([size - 1 for size in mined.sizes])
-    best = expand_by_key(holders, ["user_id"], mined.baskets.is_hot_user(), best_items)
+    holders = lookup(holders, lists, "codes", loads=lists)
+    is_hot = mined.baskets.is_hot_user()
+    best = expand_by_key(holders, ["user_id"], is_hot, best_items, measured["firings"] or 0)
+    best = with_item_ids(best, places)
     return best.select("user_id", "rank", "item_id", "confidence", "rule_count")
 
 
