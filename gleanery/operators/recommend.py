@@ -6,11 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import expand_by_key, fits_broadcast, for_lookup, lookup, union_all
+from gleanery.operators.balance import (
+    expand_by_key,
+    fits_broadcast,
+    for_lookup,
+    lookup,
+    row_counts,
+    union_all,
+)
 from gleanery.operators.ordering import top_per_group
+from gleanery.operators.places import item_places, with_item_ids
 from gleanery.operators.rating_matrix import RatingMatrix
 from gleanery.operators.similarity import NEIGHBOR_COUNT, item_similarity, pair_similarity
-from gleanery.sources.scratch import store
+from gleanery.sources.scratch import store, store_measured
 
 _WEIGHTED_MEAN = "sum(similarity * rating) / sum(similarity)"
 
@@ -98,21 +106,48 @@ def complete_ratings(
     )
 
 
-def neighbor_lists(model: DataFrame) -> DataFrame:
-    """The rows of ``neighbor_table`` as a stored list of ``neighbors`` for each ``item_id``."""
-    neighbors = F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors")
-    return store(model.groupBy("item_id").agg(neighbors))
+@dataclass(frozen=True)
+class NeighborLists:
+    """An item-to-item model in a form that is cheap to shuffle. Build it with ``neighbor_lists``.
+
+    Attributes:
+        rows: per ``item_id``, the ``places`` that it nominates and their ``similarities``. An item
+            also nominates itself, without a similarity, which rules it out for those who rated it.
+        places: the ``item_places`` of all items in the model.
+        longest: the size of the longest list.
+    """
+
+    rows: DataFrame
+    places: DataFrame
+    longest: int
+
+
+def neighbor_lists(model: DataFrame) -> NeighborLists:
+    """The rows of a stored ``neighbor_table`` as one stored list for each item."""
+    ends = model.selectExpr("explode(array(item_id, neighbor_id)) AS item_id")
+    places = item_places(row_counts(ends, "item_id"))
+    named = places.withColumnRenamed("item_id", "neighbor_id")
+    links = lookup(model, named.drop("row_count"), "neighbor_id", loads=named)
+    entries = union_all([links.select("item_id", "place", "similarity"), places.drop("row_count")])
+    rows, measured = store_measured(
+        entries.repartition("item_id")
+        .groupBy("item_id")
+        .agg(F.expr("collect_list(struct(place, similarity)) AS entries"))
+        .selectExpr("item_id", "entries.place AS places", "entries.similarity AS similarities"),
+        longest=F.max(F.size("places")),
+    )
+    return NeighborLists(rows, places, measured["longest"] or 0)
 
 
 def top_recommendations(matrix: RatingMatrix, model: DataFrame, limit: int = 10) -> DataFrame:
     """The ``best_nominations`` for every user of the matrix, from a ``neighbor_table``."""
-    source, lists = matrix.source, neighbor_lists(model)
+    source, lists = matrix.source, neighbor_lists(store(model))
     return best_nominations(matrix.cells, lists, limit, source.is_hot_user(), source.item_loads)
 
 
 def best_nominations(
     rated: DataFrame,
-    lists: DataFrame,
+    lists: NeighborLists,
     limit: int,
     is_hot_user: Column | None,
     item_loads: DataFrame | None = None,
@@ -120,27 +155,24 @@ def best_nominations(
     """Each user's best unrated items among the neighbors of the items that they rated.
 
     Args:
-        rated: one ``rating`` for each ``user_id`` and ``item_id``.
-        lists: the result of ``neighbor_lists``.
+        rated: a stored table with one ``rating`` for each ``user_id`` and ``item_id``.
 
     Returns:
         ``user_id``, ``rank``, ``item_id``, its predicted ``rating``, and the sum of the
         similarities behind that as ``weight``.
     """
     # Lists that can be broadcast are attached after the shuffle by user, which keeps it small.
-    attach_late = fits_broadcast(lists)
+    attach_late = fits_broadcast(lists.rows)
 
     def with_lists(rows: DataFrame) -> DataFrame:
-        return lookup(rows, lists, "item_id", "left", loads=item_loads)
+        return lookup(rows, lists.rows, "item_id", loads=item_loads)
 
     def best_items(rows: DataFrame) -> DataFrame:
         rows = with_lists(rows) if attach_late else rows
-        # A rated item also nominates itself, without a similarity, which rules it out.
-        itself = "array(named_struct('neighbor_id', item_id, 'similarity', double(NULL)))"
-        nominations = f"inline(coalesce(concat(neighbors, {itself}), {itself}))"
+        nominations = "inline(arrays_zip(places, similarities)) AS (place, similarity)"
         nominated = (
             rows.selectExpr("user_id", "rating", nominations)
-            .groupBy("user_id", F.col("neighbor_id").alias("item_id"))
+            .groupBy("user_id", "place")
             .agg(
                 F.expr(f"{_WEIGHTED_MEAN} AS rating"),
                 F.expr("sum(similarity) AS weight"),
@@ -149,10 +181,12 @@ def best_nominations(
             .where("NOT is_rated")
         )
         order = [F.expr("rint(rating * 1e9)").desc(), F.expr("rint(weight * 1e9)").desc()]
-        return top_per_group(nominated, ["user_id"], [*order, "item_id"], limit)
+        return top_per_group(nominated, ["user_id"], [*order, "place"], limit)
 
+    nomination_count = rated.count() * lists.longest
     rated = rated if attach_late else with_lists(rated)
-    best = expand_by_key(rated, ["user_id"], is_hot_user, best_items)
+    best = expand_by_key(rated, ["user_id"], is_hot_user, best_items, nomination_count)
+    best = with_item_ids(best, lists.places)
     return best.select("user_id", "rank", "item_id", "rating", "weight")
 
 

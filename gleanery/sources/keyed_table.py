@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import HOUR_SECONDS
 from gleanery.operators.balance import lookup
 from gleanery.operators.ordering import top_per_group
+from gleanery.operators.sieve import sieved
 from gleanery.sources import filesystem
 from gleanery.sources.scratch import store
 from gleanery.sources.sinks import publishing
@@ -157,7 +158,8 @@ class KeyedTable(_Versions):
             if is_near is None:
                 return rows
             if len(among.columns) < len(self.keys):
-                return lookup(rows.where(is_near), among, among.columns, "left_semi")
+                likely = sieved(rows.where(is_near), among, among.columns)
+                return lookup(likely, among, among.columns, "left_semi")
             return rows.where(is_near).join(among, among.columns, "left_semi")
 
         # The oldest folder holds most rows, and is spared the sort that finds the newest ones.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.operators.balance import hot_shares, loads_of
 from gleanery.operators.deliveries import (
     RATING_KEY,
     VERSION_SCHEMA,
@@ -20,7 +21,7 @@ from gleanery.operators.ordering import top_per_group
 from gleanery.operators.recommend import best_nominations, neighbor_lists
 from gleanery.sources.keyed_table import KeyedTable, by_hash
 from gleanery.sources.lines import number_lines
-from gleanery.sources.scratch import store
+from gleanery.sources.scratch import store, store_counted
 from gleanery.streaming.increments import StreamJob, add_to_totals, keep_winners
 
 _RATING_KEY_SCHEMA = "user_id string, item_id string"
@@ -110,11 +111,13 @@ class ServedRecommendations(RatingLineJob):
 
         def apply(arrived: DataFrame, number: int) -> None:
             users, version = store(arrived.select("user_id").distinct()), number + 1
-            current = store(newest_versions(profiles.read(version, users).unionByName(arrived)))
+            known = profiles.read(version, users)
+            current, row_count = store_counted(newest_versions(known.unionByName(arrived)))
             profiles.upsert(current.join(arrived, list(RATING_KEY), "left_semi"), version)
 
-            # The profiles' sizes are unknown here, so each is treated as if it were hot.
-            best = best_nominations(current, lists, self.limit, is_hot_user=F.lit(True))
+            hot = list(hot_shares(loads_of(current, row_count, "user_id"), "user_id"))
+            is_hot = F.col("user_id").isin(hot) if hot else None
+            best = best_nominations(current, lists, self.limit, is_hot)
             entries = F.collect_list(F.struct("rank", "item_id", "rating", "weight"))
             by_user = best.groupBy("user_id").agg(entries.alias("entries"))
             self._lists().upsert(users.join(by_user, "user_id", "left"), number)
