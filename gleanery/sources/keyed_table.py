@@ -120,20 +120,28 @@ class KeyedTable(_Versions):
         return self._merged(self._live(before), among)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows with distinct keys, as the given version."""
+        """Insert or replace rows with distinct keys, as the given version.
+
+        Rows that still have the column of ``with_bucket`` are written from the tasks they are in.
+        """
         if version < self.next_version():
             return
         absorbed, writing = self._begin(version)
         if absorbed:
-            rows = self._overlay(self._merged(absorbed), store(rows))
+            rows = self._overlay(self._merged(absorbed), store(rows.drop("_bucket")))
         if self.bucket:
-            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            if "_bucket" not in rows.columns:
+                rows = self.with_bucket(rows).hint("rebalance", "_bucket")
             rows = rows.sortWithinPartitions("_bucket", *self.keys)
         elif absorbed:
             rows = store(rows).orderBy(*self.keys)
         with writing as draft:
             rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(draft)
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add ``_bucket``. A caller who partitions by it spares ``upsert`` a shuffle."""
+        return rows.withColumn("_bucket", self._bucket())
+
     def _bucket(self) -> Column:
         return F.pmod(self.bucket(F.col(self.keys[0])), F.lit(BUCKETS)).cast("int")
 

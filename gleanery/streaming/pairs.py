@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators import pairs
-from gleanery.operators.balance import full_width, lookup, row_counts, union_all
+from gleanery.operators.balance import (
+    deal_out,
+    expand_by_key,
+    full_width,
+    hot_shares,
+    lookup,
+    row_counts,
+    union_all,
+)
 from gleanery.operators.mining import MAX_FILTER_DEPTH, MIN_SUPPORT
 from gleanery.operators.ordering import top_per_group
 from gleanery.sources.keyed_table import KeyedTable, by_hash
-from gleanery.sources.scratch import store, store_counted
+from gleanery.sources.scratch import store, store_counted, store_measured
 from gleanery.streaming.increments import StreamJob, add_to_totals
 
 _HOLDING = ["user_id", "item_id"]
@@ -60,8 +68,10 @@ class PairSupport(StreamJob):
 
     def _add(self, arrived: DataFrame, number: int) -> None:
         holdings = self._holdings()
-        new = store(arrived.join(holdings.read(number, among=arrived), _HOLDING, "left_anti"))
-        held = store(holdings.read(number, among=store(new.select("user_id").distinct())))
+        new, held = arrived, holdings.read(before=0)
+        if number:
+            new = store(arrived.join(holdings.read(number, among=arrived), _HOLDING, "left_anti"))
+            held = store(holdings.read(number, among=store(new.select("user_id").distinct())))
         sizes = row_counts(union_all([new, held]), "user_id")
         huge, huge_count = store_counted(sizes.where(F.col("row_count") > pairs.BLOCK_SIZE))
 
@@ -71,7 +81,12 @@ class PairSupport(StreamJob):
         holdings.upsert(new, number)
 
         counts = self._table("counts", _PAIR_SCHEMA, "paired bigint", bucket=by_hash)
-        grown = add_to_totals(counts, _new_pairs(new, held), number)
+        gains = _count_pairs(_meetings(new, held, huge if huge_count else huge.limit(0)), counts)
+        if number:
+            grown = add_to_totals(counts, gains.drop("_bucket"), number)
+        else:
+            counts.upsert(gains, number)
+            grown = counts.read(before=1)
         changed = grown.where(F.col("paired") + 2 * self._depth >= self.min_support)
         if huge_count and number:
             items = store(entering.select("item_id").distinct())
@@ -111,20 +126,54 @@ class PairSupport(StreamJob):
         return counted.select(*_PAIR, "paired", support.alias("support"), is_frequent)
 
 
-def _new_pairs(new: DataFrame, held: DataFrame) -> DataFrame:
-    """A row for each pair that a new holding makes with another of the same user."""
-    fresh = store(new.where("NOT is_aside").selectExpr("user_id", "item_id AS new_item"))
-    partners = union_all([new.withColumn("is_new", F.lit(True)), held]).where("NOT is_aside")
-    # A user's partners are dealt out first, and the load that decides on salting is their pairs.
-    work = row_counts(fresh, "user_id").toDF("user_id", "gained")
-    work = work.join(row_counts(partners, "user_id"), "user_id")
-    loads = work.selectExpr("user_id", "gained * row_count AS row_count")
-    return (
-        lookup(partners.repartition(full_width(held), *_HOLDING), fresh, "user_id", loads=loads)
-        .where("is_new IS NULL OR item_id < new_item")
-        .selectExpr(
-            "least(item_id, new_item) AS item_a",
-            "greatest(item_id, new_item) AS item_b",
-            "1L AS paired",
+def _meetings(new: DataFrame, held: DataFrame, huge: DataFrame) -> DataFrame:
+    """Arrays ``lefts`` and ``rights``, in which each new pair of a user meets once in id order.
+
+    A huge basket is cut into blocks, and what one block has ``gained`` is sent to all of them.
+    """
+    entries = union_all([new.withColumn("is_new", F.lit(True)), held]).where("NOT is_aside")
+    block = ["user_id", "block"]
+    baskets = store(
+        lookup(entries, huge, "user_id", "left", loads=huge)
+        .withColumn("blocks", F.ceil(F.col("row_count") / pairs.BLOCK_SIZE))
+        .withColumn("block", F.pmod(F.xxhash64("item_id"), F.col("blocks")))
+        .repartition(*block)
+        .groupBy(*block, "blocks")
+        .agg(
+            F.expr("collect_list(IF(is_new, item_id, NULL)) AS fresh"),
+            F.expr("collect_list(IF(is_new, NULL, item_id)) AS older"),
         )
     )
+    whole = baskets.where("blocks IS NULL").withColumn("gained", F.col("fresh"))
+    cut = baskets.where("blocks IS NOT NULL")
+    sent = cut.where("size(fresh) > 0").selectExpr(
+        "user_id", "explode(sequence(0, blocks - 1)) AS block", "fresh AS gained"
+    )
+    crossed = cut.repartition(full_width(cut), *block).join(sent.hint("merge"), block)
+    return whole.unionByName(crossed).selectExpr(
+        "stack(2, gained, concat(fresh, older), older, gained) AS (lefts, rights)"
+    )
+
+
+def _count_pairs(meetings: DataFrame, counts: KeyedTable) -> DataFrame:
+    """How often each pair meets, as ``paired``, summed in the task that has its bucket of counts.
+
+    Pairs are not shuffled one by one: an item travels with the array of its greater partners.
+    """
+    work = meetings.selectExpr("explode(lefts) AS item_a", "size(rights) / 2 AS row_count")
+    loads = work.groupBy("item_a").agg(F.sum("row_count").alias("row_count"))
+    loads, measured = store_measured(loads, pairs=F.sum("row_count"))
+    pair_count, hot = measured["pairs"] or 0, list(hot_shares(loads, "item_a"))
+    stripes = (
+        deal_out(meetings, pair_count)
+        .selectExpr("explode(lefts) AS item_a", "rights")
+        .where("item_a < array_max(rights)")
+        .selectExpr("item_a", "filter(rights, item -> item > item_a) AS partners")
+    )
+
+    def total(some: DataFrame) -> DataFrame:
+        met = some.selectExpr("_bucket", "item_a", "explode(partners) AS item_b")
+        return met.groupBy(*_PAIR, "_bucket").agg(F.count("*").alias("paired"))
+
+    is_hot = F.col("item_a").isin(hot) if hot else None
+    return expand_by_key(counts.with_bucket(stripes), ["_bucket"], is_hot, total, pair_count)
