@@ -1,7 +1,10 @@
 """A latent-factor model of ratings: mean + user bias + item bias + a product of factors."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators import products
-from gleanery.operators.balance import lookup, row_counts, union_all
+from gleanery.operators.balance import (
+    expand_by_key,
+    hot_shares,
+    lookup,
+    row_counts,
+    task_count,
+    union_all,
+)
 from gleanery.operators.ordering import number_rows, top_per_group
 from gleanery.operators.products import as_matrix, dot
 from gleanery.operators.rating_matrix import RatingMatrix
@@ -90,12 +100,61 @@ def _least_squares(cells: DataFrame, key: str, settings: FactorSettings) -> Data
     return summed.select(key, solve("equations").alias("factors"))
 
 
+@dataclass(frozen=True)
+class _Side:
+    """The cells, partitioned and sorted once by user or by item, to meet those ids' factors.
+
+    Attributes:
+        shares: the hot values of ``key``, with the number of parts that their cells lie in.
+    """
+
+    cells: DataFrame
+    cell_count: int
+    key: str
+    shares: dict
+
+    def with_factors(self, factors: DataFrame) -> DataFrame:
+        """The cells with this side's factors. Only the factors move."""
+        every_share = F.explode(F.sequence(F.lit(0), _share_count(self.key, self.shares) - 1))
+        copied = factors.withColumn("share", every_share)
+        copied = copied.repartition(task_count(factors, self.cell_count), self.key, "share")
+        return self.cells.join(copied.hint("shuffle_hash"), [self.key, "share"])
+
+    def solve(self, cells: DataFrame, settings: FactorSettings) -> DataFrame:
+        """This side's factors, from the cells with those of the other side."""
+        is_hot = F.col(self.key).isin(list(self.shares)) if self.shares else None
+        solved = partial(_least_squares, key=self.key, settings=settings)
+        return expand_by_key(cells, [self.key], is_hot, solved, self.cell_count)
+
+
+def _share_count(key: str, shares: dict) -> Column:
+    if not shares:
+        return F.lit(1)
+    by_id = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+    return F.coalesce(F.try_element_at(by_id, F.col(key)), F.lit(1))
+
+
+@contextmanager
+def _laid_out(cells: DataFrame, cell_count: int, key: str, loads: DataFrame) -> Iterator[_Side]:
+    """Cache stored cells by ``key`` for the length of the block."""
+    shares = hot_shares(loads, key)
+    share = F.pmod(F.hash("user_id", "item_id"), _share_count(key, shares))
+    tasks = task_count(cells, cell_count)
+    dealt = cells.withColumn("share", share).repartition(tasks, key, "share")
+    cached = dealt.sortWithinPartitions(key, "share").persist()
+    try:
+        yield _Side(cached, cell_count, key, shares)
+    finally:
+        cached.unpersist()
+
+
 def fit_factors(matrix: RatingMatrix, settings: FactorSettings = FactorSettings()) -> FactorModel:
     """Take out damped biases, then factorize what is left by alternating least squares.
 
-    An id's normal equations are sums over its ratings, so every task adds up its own part of them.
-    The hottest id is thus solved like any other, and none passes through a single task. A rating
-    beyond the scale counts as the nearer end.
+    An id's normal equations are sums over its ratings. They are far larger than a rating with the
+    other side's factors, so the ratings are sent to the id's task. Only a hot id's are summed in
+    parts, so that it passes through no single task. A rating beyond the scale counts as the nearer
+    end.
     """
     middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
     rating = _on_scale(F.col("rating"))
@@ -104,18 +163,20 @@ def fit_factors(matrix: RatingMatrix, settings: FactorSettings = FactorSettings(
     cells = matrix.cells.select("user_id", "item_id", (rating - mean).alias("residual"))
     cells, items = _take_out_bias(cells, "item_id", settings.item_damping, item_loads)
     cells, users = _take_out_bias(cells, "user_id", settings.user_damping, user_loads)
-    cells = store(cells)
+    cells, cell_count = store_counted(cells)
 
     draws = [F.xxhash64("item_id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
     scale = math.sqrt(3 / settings.rank) / 2**63
     traits = items.select("item_id", F.array(*[draw * scale for draw in draws]).alias("factors"))
     user_state, item_state = LoopState(), LoopState()
     traits = item_state.store(traits)
-    for _ in range(settings.iterations):
-        by_traits = lookup(cells, traits, "item_id", loads=item_loads)
-        tastes = user_state.store(_least_squares(by_traits, "user_id", settings))
-        by_tastes = lookup(cells, tastes, "user_id", loads=user_loads)
-        traits = item_state.store(_least_squares(by_tastes, "item_id", settings))
+    with (
+        _laid_out(cells, cell_count, "user_id", user_loads) as by_user,
+        _laid_out(cells, cell_count, "item_id", item_loads) as by_item,
+    ):
+        for _ in range(settings.iterations):
+            tastes = user_state.store(by_user.solve(by_item.with_factors(traits), settings))
+            traits = item_state.store(by_item.solve(by_user.with_factors(tastes), settings))
     users, items = users.join(tastes, "user_id"), items.join(traits, "item_id")
     return FactorModel(mean, store(users), store(items))
 
