@@ -2,7 +2,8 @@
 
 A group, such as a basket, is kept as tiles of bounded size, so a large one is spread over many
 tasks. Pairs are not shuffled one by one. Each member travels once per tile with the array of its
-partners, and the task that owns the member adds up its pairs and discards the weak ones.
+partners, and the task that owns the member adds up its pairs and discards the weak ones. The
+number of tasks follows the number of pairs, so a task's memory does not grow with the input.
 
 A group that is too large to be paired at all is asked about given pairs instead: ``probe_pairs``.
 """
@@ -13,9 +14,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.balance import expand_by_key, fits_broadcast, full_width, lookup, row_counts
+from gleanery.operators.balance import (
+    deal_out,
+    expand_by_key,
+    fits_broadcast,
+    full_width,
+    lookup,
+    row_counts,
+)
 from gleanery.operators.sieve import fits_sieve, sieved
-from gleanery.sources.scratch import store
+from gleanery.sources.scratch import store, store_measured
 
 # A group with more members is cut into blocks of about this many; a tile pairs two blocks.
 BLOCK_SIZE = 2_048
@@ -32,15 +40,21 @@ class Tiles:
             where a block is paired with itself, as in every group of ordinary size.
         carry: the columns that accompany each member. A pair has a carried column ``x`` as
             ``left_x`` and ``right_x``.
+        area: the number of pairs in both directions, which is known once the tiles are stored.
     """
 
     rows: DataFrame
     group: tuple[str, ...]
     carry: tuple[str, ...]
+    area: int | None = None
 
     def stored(self) -> "Tiles":
-        """The same tiles, computed once for several uses."""
-        return replace(self, rows=store(self.rows))
+        """The same tiles, computed once for several uses, and measured."""
+        if self.area is not None:
+            return self
+        area = F.expr("sum(bigint(size(lefts)) * size(coalesce(rights, lefts)))")
+        rows, measured = store_measured(self.rows, area=area)
+        return replace(self, rows=rows, area=measured["area"] or 0)
 
     def with_pairs(self) -> "Tiles":
         """Without the groups that have a single member."""
@@ -75,7 +89,10 @@ class Tiles:
             pairs = self._expand(stripes, both_ways)
             return finish(pairs.groupBy(*owner, "right").agg(*aggregates))
 
-        return expand_by_key(self._stripes(by, both_ways), owner, is_hot, total)
+        tiles = self.stored()
+        pair_count = tiles.area if both_ways else tiles.area / 2
+        stripes = replace(tiles, rows=deal_out(tiles.rows, pair_count))._stripes(by, both_ways)
+        return expand_by_key(stripes, owner, is_hot, total, pair_count)
 
     def pairs_among(
         self, wanted: DataFrame, by: Sequence[str] = (), loads: DataFrame | None = None
