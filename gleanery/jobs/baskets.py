@@ -66,7 +66,12 @@ def mine_rules(
 
 def itemset_table(spark: SparkSession, path: str) -> RefreshedTable:
     """The stored frequent sets in a folder."""
-    return RefreshedTable(spark, path, lambda ratings: frequent_itemsets(prune(ratings)))
+
+    def build(ratings: DataFrame) -> DataFrame:
+        # Pruning stores and shuffles every column that it is given.
+        return frequent_itemsets(prune(ratings.select("user_id", "item_id")))
+
+    return RefreshedTable(spark, path, build)
 
 
 def refresh_itemsets(ratings: DataFrame, lines: DataFrame, path: str) -> DataFrame:
