@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators import products
-from gleanery.operators.balance import (
-    expand_by_key,
-    hot_shares,
-    lookup,
-    row_counts,
-    task_count,
-    union_all,
-)
+from gleanery.operators.balance import hot_shares, lookup, row_counts, task_count, union_all
 from gleanery.operators.ordering import number_rows, top_per_group
 from gleanery.operators.products import as_matrix, dot
 from gleanery.operators.rating_matrix import RatingMatrix
@@ -76,15 +68,20 @@ def _take_out_bias(
     return rest.drop("bias"), biases
 
 
-def _least_squares(cells: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
-    """Each id's ``factors`` that best explain its cells, given the other side's ``factors``."""
-    rank, pull = settings.rank, settings.regularization
-    rows, columns = np.triu_indices(rank)
+def _normal_equations(rank: int) -> Column:
+    """The sums over an id's cells that settle its factors, given the other side's ``factors``."""
     sums = [
-        *[f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns)],
+        *[f"sum(factors[{row}] * factors[{col}])" for row, col in zip(*np.triu_indices(rank))],
         *[f"sum(factors[{row}] * residual)" for row in range(rank)],
         "double(count(*))",
     ]
+    return F.expr(f"array({', '.join(sums)}) AS equations")
+
+
+def _least_squares(settings: FactorSettings) -> Column:
+    """The ``factors`` that solve an id's ``equations``."""
+    rank, pull = settings.rank, settings.regularization
+    rows, columns = np.triu_indices(rank)
 
     @F.arrow_udf("array<double>")
     def solve(equations: pa.Array) -> pa.Array:
@@ -96,65 +93,87 @@ def _least_squares(cells: DataFrame, key: str, settings: FactorSettings) -> Data
         return pa.FixedSizeListArray.from_arrays(solved, rank).cast(pa.list_(pa.float64()))
 
     ship_library()
-    summed = cells.groupBy(key).agg(F.expr(f"array({', '.join(sums)}) AS equations"))
-    return summed.select(key, solve("equations").alias("factors"))
+    return solve("equations").alias("factors")
 
 
 @dataclass(frozen=True)
-class _Side:
-    """The cells, partitioned and sorted once by user or by item, to meet those ids' factors.
+class _Blocking:
+    """A way to deal the cells into ``count`` blocks, by user or by item.
 
     Attributes:
-        shares: the hot values of ``key``, with the number of parts that their cells lie in.
+        shares: the hot values of ``key``, with the number of blocks that their cells lie in.
     """
 
-    cells: DataFrame
-    cell_count: int
     key: str
+    count: int
     shares: dict
 
-    def with_factors(self, factors: DataFrame) -> DataFrame:
-        """The cells with this side's factors. Only the factors move."""
-        every_share = F.explode(F.sequence(F.lit(0), _share_count(self.key, self.shares) - 1))
-        copied = factors.withColumn("share", every_share)
-        copied = copied.repartition(task_count(factors, self.cell_count), self.key, "share")
-        return self.cells.join(copied.hint("shuffle_hash"), [self.key, "share"])
+    @property
+    def home(self) -> Column:
+        """An id's block, or the first of them if it is hot."""
+        return F.pmod(F.hash(self.key), F.lit(self.count))
 
-    def solve(self, cells: DataFrame, settings: FactorSettings) -> DataFrame:
-        """This side's factors, from the cells with those of the other side."""
-        is_hot = F.col(self.key).isin(list(self.shares)) if self.shares else None
-        solved = partial(_least_squares, key=self.key, settings=settings)
-        return expand_by_key(cells, [self.key], is_hot, solved, self.cell_count)
+    @property
+    def block(self) -> Column:
+        """A cell's block."""
+        if not self.shares:
+            return self.home
+        by_id = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
+        share_count = F.coalesce(F.try_element_at(by_id, F.col(self.key)), F.lit(1))
+        return (self.home + F.pmod(F.hash("user_id", "item_id"), share_count)) % self.count
 
 
-def _share_count(key: str, shares: dict) -> Column:
-    if not shares:
-        return F.lit(1)
-    by_id = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
-    return F.coalesce(F.try_element_at(by_id, F.col(key)), F.lit(1))
+@dataclass(frozen=True)
+class _Side:
+    """The users or the items, with one task per ``block``.
+
+    Attributes:
+        readers: per id, the blocks of the other side that need its factors.
+    """
+
+    blocking: _Blocking
+    other_key: str
+    cells: DataFrame
+    readers: DataFrame
+
+    def solve(self, others: DataFrame, settings: FactorSettings) -> DataFrame:
+        """This side's ids with ``factors`` and ``readers``, from those of the other side."""
+        key, count, hot = self.blocking.key, self.blocking.count, list(self.blocking.shares)
+        sent = others.select(F.explode("readers").alias("block"), "factors", self.other_key)
+        sent = sent.repartitionById(count, "block").hint("shuffle_hash")
+        cells = self.cells.join(sent, ["block", self.other_key])
+        equations, is_hot = _normal_equations(settings.rank), F.col(key).isin(hot)
+        summed = (cells.where(~is_hot) if hot else cells).groupBy("block", key).agg(equations)
+        summed = summed.join(self.readers.hint("shuffle_hash"), ["block", key])
+        if hot:
+            everywhere = F.sequence(F.lit(0), F.lit(count - 1)).alias("readers")
+            merged = cells.where(is_hot).groupBy(key).agg(equations, everywhere)
+            summed = union_all([summed, merged])
+        return summed.select(key, _least_squares(settings), "readers")
 
 
 @contextmanager
-def _laid_out(cells: DataFrame, cell_count: int, key: str, loads: DataFrame) -> Iterator[_Side]:
-    """Cache stored cells by ``key`` for the length of the block."""
-    shares = hot_shares(loads, key)
-    share = F.pmod(F.hash("user_id", "item_id"), _share_count(key, shares))
-    tasks = task_count(cells, cell_count)
-    dealt = cells.withColumn("share", share).repartition(tasks, key, "share")
-    cached = dealt.sortWithinPartitions(key, "share").persist()
+def _laid_out(cells: DataFrame, own: _Blocking, other: _Blocking) -> Iterator[_Side]:
+    """Cache stored cells in one side's blocks until the context ends."""
+    dealt = cells.withColumn("block", own.block).repartitionById(own.count, "block").persist()
+    readers = dealt.groupBy(own.key).agg(F.collect_set(other.block).alias("readers"))
+    readers = readers.withColumn("block", own.home).repartitionById(own.count, "block").persist()
     try:
-        yield _Side(cached, cell_count, key, shares)
+        # Spark relies on the partitioning of a cached table only once it has been filled.
+        readers.count()
+        yield _Side(own, other.key, dealt, readers)
     finally:
-        cached.unpersist()
+        readers.unpersist()
+        dealt.unpersist()
 
 
 def fit_factors(matrix: RatingMatrix, settings: FactorSettings = FactorSettings()) -> FactorModel:
     """Take out damped biases, then factorize what is left by alternating least squares.
 
-    An id's normal equations are sums over its ratings. They are far larger than a rating with the
-    other side's factors, so the ratings are sent to the id's task. Only a hot id's are summed in
-    parts, so that it passes through no single task. A rating beyond the scale counts as the nearer
-    end.
+    The ratings are dealt into blocks by user and by item, and stay there. A step moves only
+    factors, each id's once to every block that needs them. A hot id's normal equations are summed
+    in parts, so that it passes through no single task. A rating beyond the scale counts as the
+    nearer end.
     """
     middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
     rating = _on_scale(F.col("rating"))
@@ -167,17 +186,21 @@ def fit_factors(matrix: RatingMatrix, settings: FactorSettings = FactorSettings(
 
     draws = [F.xxhash64("item_id", F.lit(settings.seed), F.lit(at)) for at in range(settings.rank)]
     scale = math.sqrt(3 / settings.rank) / 2**63
-    traits = items.select("item_id", F.array(*[draw * scale for draw in draws]).alias("factors"))
+    drawn = F.array(*[draw * scale for draw in draws]).alias("factors")
+    block_count = task_count(cells, cell_count)
+    user_blocks = _Blocking("user_id", block_count, hot_shares(user_loads, "user_id"))
+    item_blocks = _Blocking("item_id", block_count, hot_shares(item_loads, "item_id"))
     user_state, item_state = LoopState(), LoopState()
-    traits = item_state.store(traits)
     with (
-        _laid_out(cells, cell_count, "user_id", user_loads) as by_user,
-        _laid_out(cells, cell_count, "item_id", item_loads) as by_item,
+        _laid_out(cells, user_blocks, item_blocks) as by_user,
+        _laid_out(cells, item_blocks, user_blocks) as by_item,
     ):
+        traits = item_state.store(by_item.readers.select("item_id", drawn, "readers"))
         for _ in range(settings.iterations):
-            tastes = user_state.store(by_user.solve(by_item.with_factors(traits), settings))
-            traits = item_state.store(by_item.solve(by_user.with_factors(tastes), settings))
-    users, items = users.join(tastes, "user_id"), items.join(traits, "item_id")
+            tastes = user_state.store(by_user.solve(traits, settings))
+            traits = item_state.store(by_item.solve(tastes, settings))
+    users = users.join(tastes.drop("readers"), "user_id")
+    items = items.join(traits.drop("readers"), "item_id")
     return FactorModel(mean, store(users), store(items))
 
 

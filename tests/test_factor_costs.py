@@ -29,3 +29,20 @@ def test_an_iteration_shuffles_less_than_a_vector_per_rating_and_side(spark):
 
     vector_bytes = 8 * (FactorSettings.rank + 2)
     assert 0 < shuffled_bytes(2) - shuffled_bytes(1) < 2 * RATING_COUNT * vector_bytes
+
+
+def test_an_iteration_leaves_the_ratings_where_they_are(spark):
+    ratings = spark.range(RATING_COUNT).selectExpr(
+        "string(id % 200) AS user_id",
+        "string(id DIV 200) AS item_id",
+        "double(pmod(xxhash64(id), 5) + 1) AS rating",
+    )
+    matrix = rating_matrix(store(ratings), Thresholds(1, 1))
+
+    def shuffled_bytes(iterations: int) -> int:
+        with measured(spark) as costs:
+            fit_factors(matrix, FactorSettings(iterations=iterations))
+        return costs.shuffled_bytes
+
+    residual_bytes = 8 * RATING_COUNT
+    assert 0 < shuffled_bytes(2) - shuffled_bytes(1) < residual_bytes
