@@ -28,6 +28,8 @@ MAX_SIZE = 4
 # Once any basket is too wide for one tile, all with more rows than this are filtered.
 LARGE_BASKET_ROWS = 100
 MAX_FILTER_DEPTH = 64
+# A set of up to this many codes gets its ids by one lookup per place.
+CHAINED_LOOKUPS = 4
 
 _PAIR_WEIGHT = "left_weight * right_copies"
 
@@ -80,8 +82,25 @@ class Itemsets:
         return self._gather(lambda level: level.holders(), sizes, *USER_COLUMNS)
 
     def with_items(self, sets: DataFrame) -> DataFrame:
-        """Add ascending ``items`` and their number ``k`` to rows with ``codes``."""
-        names = [f"item{place}" for place in self.levels]
+        """Add ascending ``items`` and their number ``k`` to rows with distinct ``codes``."""
+        if max(self.levels) <= CHAINED_LOOKUPS:
+            return self._named_by_place(sets)
+        is_short = F.size("codes") <= CHAINED_LOOKUPS
+        short, long = sets.where(is_short), sets.where(~is_short)
+        return self._named_by_place(short).unionByName(self._named_by_member(long))
+
+    def _named_by_member(self, sets: DataFrame) -> DataFrame:
+        """Take distinct sets apart and gather them again, which needs one lookup at any length."""
+        members = sets.withColumn("code", F.explode("codes"))
+        return (
+            self.baskets.with_item_id(members, "code", "item")
+            .groupBy(*sets.columns)
+            .agg(F.expr("sort_array(collect_list(item)) AS items"))
+            .withColumn("k", F.size("codes"))
+        )
+
+    def _named_by_place(self, sets: DataFrame) -> DataFrame:
+        names = [f"item{place}" for place in self.levels if place <= CHAINED_LOOKUPS]
         named = sets
         for place, name in enumerate(names):
             # A shorter set repeats its last code, so that no lookup meets a pile of nulls.
