@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from gleanery.operators.itemsets import closed_itemsets
 from gleanery.operators.mining import mine
 from gleanery.operators.pruning import Thresholds, prune
 from gleanery.sources.scratch import store
@@ -28,3 +29,9 @@ def test_long_sets_take_no_lookup_per_item(baskets):
     ]
     assert 0 < plan_of(sets).count("Join type") <= 5
     assert_rows(sets, expected)
+
+
+def test_closed_sets_are_judged_without_a_fifth_chained_lookup(baskets):
+    plan = plan_of(mine(baskets, max_size=5).table())
+    assert "item4" in plan and "item5" not in plan
+    assert_rows(closed_itemsets(baskets, max_size=5), [(tuple("cdefg"), 5, 11, False)])
