@@ -81,6 +81,11 @@ class Itemsets:
         """``codes`` and the ``USER_COLUMNS`` for each frequent set and basket that holds it."""
         return self._gather(lambda level: level.holders(), sizes, *USER_COLUMNS)
 
+    def holder_count(self, sizes: Iterable[int] | None = None) -> int:
+        """At most how many rows ``holders`` gives, without searching for them."""
+        sets = self._gather(lambda level: level.frequent, sizes, "support")
+        return sets.agg(F.sum("support")).first()[0] or 0
+
     def with_items(self, sets: DataFrame) -> DataFrame:
         """Add ascending ``items`` and their number ``k`` to rows with distinct ``codes``."""
         if max(self.levels) <= CHAINED_LOOKUPS:

@@ -197,12 +197,17 @@ def holdout_check(
     cohorts = baskets.rows.groupBy("user_id").agg((first_seen < cutoff_seconds).alias("is_early"))
     cohorts, measured = store_measured(cohorts.dropna(), early=F.count_if("is_early"))
 
+    def by_cohort(holders: DataFrame) -> DataFrame:
+        return holders.groupBy("codes").agg(
+            F.expr("count_if(is_early) AS support"), F.expr("count_if(NOT is_early) AS late")
+        )
+
     mined = mine(baskets, min_support)
-    counts = (
-        lookup(mined.holders(mined.levels), cohorts, "user_id", loads=baskets.user_loads)
-        .groupBy("codes")
-        .agg(F.expr("count_if(is_early) AS support"), F.expr("count_if(NOT is_early) AS late"))
-    )
+    holders = lookup(mined.holders(mined.levels), cohorts, "user_id", loads=baskets.user_loads)
+    holders = holders.selectExpr("codes", "codes[0] AS first_code", "is_early")
+    # Few holders of an ordinary set share a split, so counting them there would only fill memory.
+    is_hot, holder_count = baskets.all_hot("first_code"), mined.holder_count(mined.levels)
+    counts = expand_by_key(holders, ["codes"], is_hot, by_cohort, holder_count)
     itemsets = store(mined.with_items(counts.where(f"support >= {min_support}")))
 
     rules = filter_rules(score_rules(itemsets, measured["early"], mined.sizes))

@@ -15,11 +15,12 @@ TASK_END = '{"Event":"SparkListenerTaskEnd"'
 
 @dataclass
 class Costs:
-    """Sums over all stages, and the rows of the stage that shuffled most."""
+    """Sums over all stages, and the most rows shuffled and tasks run by any one of them."""
 
     shuffled_bytes: int = 0
     written_bytes: int = 0
     most_shuffled_rows: int = 0
+    most_tasks: int = 0
 
 
 @contextmanager
@@ -44,7 +45,7 @@ def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Costs]:
     """The costs of the block, its streams included. They are filled in when it ends."""
-    costs, stage_rows = Costs(), Counter()
+    costs, stage_rows, stage_tasks = Costs(), Counter(), Counter()
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
             yield costs
@@ -55,4 +56,6 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             costs.shuffled_bytes += shuffle["Shuffle Bytes Written"]
             costs.written_bytes += metrics["Output Metrics"]["Bytes Written"]
             stage_rows[task["Stage ID"]] += shuffle["Shuffle Records Written"]
+            stage_tasks[task["Stage ID"]] += 1
     costs.most_shuffled_rows = max(stage_rows.values())
+    costs.most_tasks = max(stage_tasks.values())
