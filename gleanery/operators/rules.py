@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import DAY_SECONDS, parse_unix_seconds, rounded_ratio
 from gleanery.functions.rules import confidence, interest
-from gleanery.operators.balance import expand_by_key, lookup, union_all
+from gleanery.operators.balance import expand_by_key, lookup, task_count, union_all
 from gleanery.operators.interactions import Interactions
 from gleanery.operators.mining import MAX_SIZE, MIN_SUPPORT, Itemsets, mine
 from gleanery.operators.ordering import top_per_group
@@ -87,15 +87,20 @@ def productive_rules(mined: Itemsets) -> DataFrame:
     ``improvement`` is the margin over the best of those, after Bayardo, Agrawal and Gunopulos
     (1999), and ``lift`` the ratio of the confidence to the consequent's share of all baskets.
     """
-    rules = store(score_rules(mined.with_singles(), mined.baskets.user_count, mined.sizes))
+    rules, measured = store_measured(
+        score_rules(mined.with_singles(), mined.baskets.user_count, mined.sizes),
+        parts=F.expr("sum(pow(2, size(antecedent)) - 1)"),
+    )
     proper_subsets = """transform(
         sequence(0, shiftleft(1, size(antecedent)) - 2),
         chosen -> filter(antecedent, (item, at) -> bit_get(chosen, at) = 1)
     )"""
     parts = filter_rules(rules).selectExpr("*", f"explode({proper_subsets}) AS part")
     simpler = rules.selectExpr("antecedent AS part", "consequent", "confidence AS rival")
+    # The join scatters a rule's parts, so partial maxima would fill memory and save nothing.
     return (
         lookup(parts, simpler, ["part", "consequent"], "left")
+        .repartition(task_count(rules, measured["parts"] or 0), "antecedent", "consequent")
         .groupBy(*rules.columns)
         .agg(F.expr("least(interest, confidence - max(rival)) AS improvement"))
         .where(_exceeds("improvement", 0))
