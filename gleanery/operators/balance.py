@@ -120,6 +120,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     loads: DataFrame | None = None,
+    fact_rows: float = 0,
 ) -> DataFrame:
     """Join facts, in which any one key may dominate, to a stored table.
 
@@ -131,10 +132,20 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         loads: the keys with roughly their number of facts as ``row_count``, if the caller has
             that at hand. It saves a pass over the facts.
+        fact_rows: about how many facts there are, if known. A join that shuffles then takes more
+            tasks than the session's partitions wherever those would exceed ``TASK_ROWS``.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), _names(on), how)
-    return salted_join(facts, table, on, how, loads)
+    return salted_join(facts, table, on, how, loads, fact_rows)
+
+
+def _shuffled_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, fact_rows: float
+) -> DataFrame:
+    if fact_rows and (tasks := task_count(facts, fact_rows)) > full_width(facts):
+        facts, table = facts.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    return facts.join(table, keys, how)
 
 
 def salted_join(
@@ -143,6 +154,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     loads: DataFrame | None = None,
+    fact_rows: float = 0,
 ) -> DataFrame:
     """Like ``lookup``, for a table that grows with the facts, so that both sides are shuffled.
 
@@ -156,7 +168,7 @@ def salted_join(
     hot_rows = hot.collect()
     _log.info("shuffling a lookup by %s, with %d hot keys", ", ".join(keys), len(hot_rows))
     if not hot_rows:
-        return facts.join(table, keys, how)
+        return _shuffled_join(facts, table, keys, how, fact_rows)
     hot = facts.sparkSession.createDataFrame(hot_rows, hot.schema).coalesce(1)
 
     # The salt is the partition that a fact comes from. Unlike a hash of the fact it parts exact
@@ -169,7 +181,8 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
     salted = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt)
     copied = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt)
-    return salted.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    salted, copied = salted.drop("_shares"), copied.drop("_shares")
+    return _shuffled_join(salted, copied, [*keys, "_salt"], how, fact_rows).drop("_salt")
 
 
 def expand_by_key(

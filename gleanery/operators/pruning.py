@@ -61,10 +61,11 @@ def _coded(items: DataFrame, in_id_order: bool) -> DataFrame:
 
 
 def _keep_matching(
-    rows: DataFrame, ids: DataFrame, key: str, added: str, state: LoopState
+    rows: DataFrame, ids: DataFrame, key: str, added: str, kept_rows: int, state: LoopState
 ) -> DataFrame:
     """Join the rows to counted ids. If that takes a shuffle, the result replaces the last copy."""
-    matched = lookup(sieved(rows, ids, [key]), ids.selectExpr(key, added), key, loads=ids)
+    likely = sieved(rows, ids, [key])
+    matched = lookup(likely, ids.selectExpr(key, added), key, loads=ids, fact_rows=kept_rows)
     return matched if balance.fits_broadcast(ids) else state.store(matched)
 
 
@@ -80,22 +81,27 @@ def prune(
             which keeps the work on a best seller small when sets are grown in code order.
     """
     most_rows = F.coalesce(F.max("row_count"), F.lit(0))
+    kept_rows = F.coalesce(F.sum("row_count"), F.lit(0))
     items, item_shape = store_measured(
         _coded(popular_items(rows, thresholds.item_rows), in_id_order),
         fewest_rows=F.coalesce(F.min("row_count"), F.lit(0)),
         most_rows=most_rows,
+        kept_rows=kept_rows,
     )
     state = LoopState()
-    popular = _keep_matching(rows, items, "item_id", "item_code", state)
+    popular = _keep_matching(rows, items, "item_id", "item_code", item_shape["kept_rows"], state)
     users, user_shape = store_measured(
         active_users(popular, thresholds.user_rows),
         user_count=F.count("*"),
         most_rows=most_rows,
+        kept_rows=kept_rows,
         squares=F.coalesce(F.sum(F.pow("row_count", 2)), F.lit(0.0)),
     )
     _log.info("kept %(user_count)d users, the largest with %(most_rows)d rows", user_shape)
     return Interactions(
-        rows=_keep_matching(popular, users, "user_id", "row_count AS user_rows", state),
+        rows=_keep_matching(
+            popular, users, "user_id", "row_count AS user_rows", user_shape["kept_rows"], state
+        ),
         items=items,
         users=users,
         user_count=user_shape["user_count"],
