@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gleanery.functions import formats
+from gleanery.operators.balance import union_all
 from gleanery.operators.ordering import sort_by_key
 from gleanery.sources import filesystem
 
@@ -58,6 +59,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
 
+def _end_to_end(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the partitions to a new folder in parallel, and read them back in order as one."""
+    spark = rows.sparkSession
+    rows.write.parquet(folder)
+    names = filesystem.list_names(spark, folder)
+    files = (filesystem.escape_glob(filesystem.join(folder, name)) for name in names)
+    # A scan of the whole folder would take the files by size, not by name.
+    return union_all([spark.read.schema(rows.schema).parquet(file) for file in files]).coalesce(1)
+
+
 def write_lines(
     rows: DataFrame,
     line: Column,
@@ -67,15 +78,17 @@ def write_lines(
 ) -> None:
     """Publish one text line per row.
 
-    With ``order`` the lines ascend when the files are read by name. ``single_file`` sends the
-    finished rows, and none of the work before them, through one task; it suits small results.
+    With ``order`` the lines ascend when the files are read by name. For a ``single_file`` they
+    are still made and sorted in parallel; one task then copies them as a stream, holding none.
     """
-    if single_file:
-        rows = rows.repartition(1)
-    if order:
-        rows = rows.sortWithinPartitions(*order) if single_file else sort_by_key(rows, *order)
-    with publishing(rows.sparkSession, path) as draft:
-        rows.select(line.alias("line")).write.text(draft)
+    spark = rows.sparkSession
+    lines = (sort_by_key(rows, *order) if order else rows).select(line.alias("line"))
+    parent, _ = filesystem.split(spark, path)
+    with filesystem.TemporaryFolder(spark, parent, STAGING_PREFIX) as parts:
+        if single_file:
+            lines = _end_to_end(lines, parts) if order else lines.repartition(1)
+        with publishing(spark, path) as draft:
+            lines.write.text(draft)
 
 
 def write_counts(

@@ -15,12 +15,16 @@ TASK_END = '{"Event":"SparkListenerTaskEnd"'
 
 @dataclass
 class Costs:
-    """Sums over all stages, and the most rows shuffled and tasks run by any one of them."""
+    """Sums over all stages, and the most rows shuffled and tasks run by any one of them.
+
+    ``lone_task_bytes`` is the most execution memory of a task that was the only one of its stage.
+    """
 
     shuffled_bytes: int = 0
     written_bytes: int = 0
     most_shuffled_rows: int = 0
     most_tasks: int = 0
+    lone_task_bytes: int = 0
 
 
 @contextmanager
@@ -45,7 +49,7 @@ def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Costs]:
     """The costs of the block, its streams included. They are filled in when it ends."""
-    costs, stage_rows, stage_tasks = Costs(), Counter(), Counter()
+    costs, stage_rows, stage_tasks, stage_bytes = Costs(), Counter(), Counter(), Counter()
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
             yield costs
@@ -57,5 +61,8 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             costs.written_bytes += metrics["Output Metrics"]["Bytes Written"]
             stage_rows[task["Stage ID"]] += shuffle["Shuffle Records Written"]
             stage_tasks[task["Stage ID"]] += 1
+            stage_bytes[task["Stage ID"]] += metrics["Peak Execution Memory"]
     costs.most_shuffled_rows = max(stage_rows.values())
     costs.most_tasks = max(stage_tasks.values())
+    lone_stages = (stage for stage, tasks in stage_tasks.items() if tasks == 1)
+    costs.lone_task_bytes = max((stage_bytes[stage] for stage in lone_stages), default=0)
