@@ -97,11 +97,15 @@ class Interactions:
         if not self.in_id_order:
             raise ValueError(f"{purpose} needs rows that were pruned with in_id_order=True")
 
-    def with_item_id(self, rows: DataFrame, code: str, name: str) -> DataFrame:
-        """Replace a column of item codes by the ids that they stand for."""
+    def with_item_id(self, rows: DataFrame, code: str, name: str, at_most: int = 0) -> DataFrame:
+        """Replace a column of item codes by the ids that they stand for.
+
+        Args:
+            at_most: a bound on the number of rows, if known, which sizes the tasks of the lookup.
+        """
         names = self.items.select(F.col("item_code").alias(code), F.col("item_id").alias(name))
         loads = self.item_loads.withColumnRenamed("item_code", code)
-        return lookup(rows, names, code, loads=loads).drop(code)
+        return lookup(rows, names, code, loads=loads, fact_rows=at_most).drop(code)
 
     def _has_more_rows(self, limit: int) -> Column | None:
         return F.col("user_rows") > limit if self.most_user_rows > limit else None

@@ -38,12 +38,16 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Level:
-    """The sets of one size by their code columns: all counted, those kept, and who holds those."""
+    """The sets of one size by their code columns: all counted, those kept, and who holds those.
+
+    ``most_counted`` bounds the number of counted sets. It is 0 where that is not known.
+    """
 
     counted: DataFrame
     frequent: DataFrame
     holders: Callable[[], DataFrame]
     can_grow: bool = True
+    most_counted: int = 0
 
 
 def _code_columns(size: int) -> list[str]:
@@ -75,7 +79,9 @@ class Itemsets:
 
     def candidates(self, sizes: Iterable[int]) -> DataFrame:
         """Like ``table``, for all sets that were counted."""
-        return self.with_items(self._gather(lambda level: level.counted, sizes, "support"))
+        sizes = [size for size in sizes if size in self.levels]
+        counted = self._gather(lambda level: level.counted, sizes, "support")
+        return self.with_items(counted, sum(self.levels[size].most_counted for size in sizes))
 
     def holders(self, sizes: Iterable[int] | None = None) -> DataFrame:
         """``codes`` and the ``USER_COLUMNS`` for each frequent set and basket that holds it."""
@@ -86,13 +92,17 @@ class Itemsets:
         sets = self._gather(lambda level: level.frequent, sizes, "support")
         return sets.agg(F.sum("support")).first()[0] or 0
 
-    def with_items(self, sets: DataFrame) -> DataFrame:
-        """Add ascending ``items`` and their number ``k`` to rows with distinct ``codes``."""
+    def with_items(self, sets: DataFrame, at_most: int = 0) -> DataFrame:
+        """Add ascending ``items`` and their number ``k`` to rows with distinct ``codes``.
+
+        Args:
+            at_most: as for ``Interactions.with_item_id``.
+        """
         if max(self.levels) <= CHAINED_LOOKUPS:
-            return self._named_by_place(sets)
+            return self._named_by_place(sets, at_most)
         is_short = F.size("codes") <= CHAINED_LOOKUPS
         short, long = sets.where(is_short), sets.where(~is_short)
-        return self._named_by_place(short).unionByName(self._named_by_member(long))
+        return self._named_by_place(short, at_most).unionByName(self._named_by_member(long))
 
     def _named_by_member(self, sets: DataFrame) -> DataFrame:
         """Take distinct sets apart and gather them again, which needs one lookup at any length."""
@@ -104,13 +114,13 @@ class Itemsets:
             .withColumn("k", F.size("codes"))
         )
 
-    def _named_by_place(self, sets: DataFrame) -> DataFrame:
+    def _named_by_place(self, sets: DataFrame, at_most: int) -> DataFrame:
         names = [f"item{place}" for place in self.levels if place <= CHAINED_LOOKUPS]
         named = sets
         for place, name in enumerate(names):
             # A shorter set repeats its last code, so that no lookup meets a pile of nulls.
             coded = named.selectExpr("*", f"codes[least({place}, size(codes) - 1)] AS code")
-            named = self.baskets.with_item_id(coded, "code", name)
+            named = self.baskets.with_item_id(coded, "code", name, at_most)
         items = f"sort_array(array_distinct(array({', '.join(names)}))) AS items"
         return named.selectExpr(*sets.columns, items, "size(codes) AS k")
 
@@ -227,7 +237,8 @@ class _Miner:
 
     def _tiled_level(self, tiles: Tiles, size: int) -> _Level:
         holders_of = partial(tiles.pairs_among, by=_code_columns(size - 2))
-        return self._level(self._count(tiles, size), size, holders_of)
+        level = self._level(self._count(tiles, size), size, holders_of)
+        return replace(level, most_counted=tiles.area // 2)
 
     def _level(self, counted: DataFrame, size: int, holders_of: Callable[..., DataFrame]) -> _Level:
         as_codes = dict(zip(["left", "right"], _code_columns(size)[-2:]))
