@@ -21,7 +21,7 @@ from gleanery.operators.balance import lookup, row_counts, union_all
 from gleanery.operators.interactions import USER_COLUMNS, Interactions
 from gleanery.operators.pairs import Tiles
 from gleanery.operators.prefix_filter import LargeBaskets
-from gleanery.sources.scratch import store, store_counted
+from gleanery.sources.scratch import store, store_counted, store_measured
 
 MIN_SUPPORT = 10
 MAX_SIZE = 4
@@ -219,10 +219,10 @@ class _Miner:
         return _Level(singles, singles, lambda: holders)
 
     def _verified_level(self, hopeful: DataFrame, tiles: Tiles, large: LargeBaskets) -> _Level:
-        held = store(tiles.pairs_among(hopeful).unionByName(large.uncounted(hopeful)))
+        held, rows = store_counted(tiles.pairs_among(hopeful).unionByName(large.uncounted(hopeful)))
 
-        def holders_of(frequent: DataFrame, loads: DataFrame) -> DataFrame:
-            return lookup(held, frequent, ["left", "right"], "left_semi", loads)
+        def holders_of(frequent: DataFrame, loads: DataFrame, at_most: int) -> DataFrame:
+            return lookup(held, frequent, ["left", "right"], "left_semi", loads, min(at_most, rows))
 
         return self._level(held.groupBy("left", "right").agg(self._pair_support), 2, holders_of)
 
@@ -242,12 +242,18 @@ class _Miner:
 
     def _level(self, counted: DataFrame, size: int, holders_of: Callable[..., DataFrame]) -> _Level:
         as_codes = dict(zip(["left", "right"], _code_columns(size)[-2:]))
-        frequent, found = store_counted(counted.where(f"support >= {self.min_support}"))
+        frequent, measured = store_measured(
+            counted.where(f"support >= {self.min_support}"),
+            found=F.count("*"),
+            support=F.expr("sum(double(support))"),
+        )
+        found, total_support = measured["found"], int(measured["support"] or 0)
         _log.info("found %d frequent sets of %d items", found, size)
 
         @cache
         def holders() -> DataFrame:
-            pairs = holders_of(frequent, loads=frequent.withColumnRenamed("support", "row_count"))
+            loads = frequent.withColumnRenamed("support", "row_count")
+            pairs = holders_of(frequent, loads=loads, at_most=total_support)
             if self.count_repeats:
                 pairs = pairs.selectExpr("*", f"{_PAIR_WEIGHT} AS weight", "right_copies AS copies")
             return pairs.withColumnsRenamed(as_codes)

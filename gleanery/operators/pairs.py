@@ -95,7 +95,11 @@ class Tiles:
         return expand_by_key(stripes, owner, is_hot, total, pair_count)
 
     def pairs_among(
-        self, wanted: DataFrame, by: Sequence[str] = (), loads: DataFrame | None = None
+        self,
+        wanted: DataFrame,
+        by: Sequence[str] = (),
+        loads: DataFrame | None = None,
+        at_most: int = 0,
     ) -> DataFrame:
         """Each group with those of its pairs that a stored table lists as ``left < right``.
 
@@ -104,6 +108,7 @@ class Tiles:
 
         Args:
             loads: as for ``lookup``.
+            at_most: a bound on the rows of the result, if known, which sizes the shuffle's tasks.
         """
         owner = [*by, "left"]
         key = [*owner, "right"]
@@ -118,7 +123,8 @@ class Tiles:
                 pairs = pairs.where(f"(sieve & {_SIEVE_BIT}) <> 0").drop("sieve")
             # Without loads, the lookup reads the pairs twice.
             pairs = store(pairs) if loads is None else pairs
-        return lookup(pairs, wanted.select(*key), key, "left_semi", loads)
+        pair_count = at_most if self.area is None else min(at_most, self.area / 2)
+        return lookup(pairs, wanted.select(*key), key, "left_semi", loads, pair_count)
 
     def _unpacked(self, side: str) -> list[str]:
         if not self.carry:
