@@ -124,17 +124,20 @@ def delivered_versions(accepted: DataFrame) -> DataFrame:
     return _versions(accepted, was_stored=False)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame, *flags: str) -> DataFrame:
     """One version per user and item. Applying this again, or in parts, gives the same rows.
 
     The latest time wins, with an unreadable one oldest. Then a delivery beats the stored rating,
     a later file or line an earlier one, and a higher rating a lower. ``was_stored`` remembers
-    whether any version came from the stored table.
+    whether any version came from the stored table, and each further column in ``flags`` whether
+    it was true of any version.
     """
+    flags = ("was_stored", *flags)
+    remembered = [F.max(flag).alias(flag) for flag in flags]
     return (
         versions.groupBy(*RATING_KEY)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("best"), F.max("was_stored").alias("was_stored"))
-        .select(*RATING_KEY, "best.*", "was_stored")
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("best"), *remembered)
+        .select(*RATING_KEY, "best.*", *flags)
     )
 
 

@@ -151,11 +151,14 @@ def best_nominations(
     limit: int,
     is_hot_user: Column | None,
     item_loads: DataFrame | None = None,
+    rated_count: int | None = None,
 ) -> DataFrame:
     """Each user's best unrated items among the neighbors of the items that they rated.
 
     Args:
         rated: a stored table with one ``rating`` for each ``user_id`` and ``item_id``.
+        item_loads: the ``loads`` of a lookup of those rows by item.
+        rated_count: the number of those rows, if known. It saves a pass over them.
 
     Returns:
         ``user_id``, ``rank``, ``item_id``, its predicted ``rating``, and the sum of the
@@ -183,7 +186,7 @@ def best_nominations(
         order = [F.expr("rint(rating * 1e9)").desc(), F.expr("rint(weight * 1e9)").desc()]
         return top_per_group(nominated, ["user_id"], [*order, "place"], limit)
 
-    nomination_count = rated.count() * lists.longest
+    nomination_count = (rated.count() if rated_count is None else rated_count) * lists.longest
     rated = rated if attach_late else with_lists(rated)
     best = expand_by_key(rated, ["user_id"], is_hot_user, best_items, nomination_count)
     best = with_item_ids(best, lists.places)

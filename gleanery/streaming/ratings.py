@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.operators.balance import hot_shares, loads_of
+from gleanery.operators.balance import hot_shares, loads_of, union_all
 from gleanery.operators.deliveries import (
     RATING_KEY,
     VERSION_SCHEMA,
@@ -110,14 +110,18 @@ class ServedRecommendations(RatingLineJob):
         profiles.upsert(newest_versions(stored_versions(ratings)), version=0)
 
         def apply(arrived: DataFrame, number: int) -> None:
-            users, version = store(arrived.select("user_id").distinct()), number + 1
+            version = number + 1
+            users, user_count = store_counted(arrived.select("user_id").distinct())
             known = profiles.read(version, users)
-            current, row_count = store_counted(newest_versions(known.unionByName(arrived)))
-            profiles.upsert(current.join(arrived, list(RATING_KEY), "left_semi"), version)
+            versions = union_all([known, arrived.withColumn("has_arrived", F.lit(True))])
+            current, row_count = store_counted(newest_versions(versions, "has_arrived"))
+            profiles.upsert(current.where("has_arrived").drop("has_arrived"), version)
 
             hot = list(hot_shares(loads_of(current, row_count, "user_id"), "user_id"))
             is_hot = F.col("user_id").isin(hot) if hot else None
-            best = best_nominations(current, lists, self.limit, is_hot)
+            # An item has at most one row for each user.
+            item_loads = loads_of(current, user_count, "item_id")
+            best = best_nominations(current, lists, self.limit, is_hot, item_loads, row_count)
             entries = F.collect_list(F.struct("rank", "item_id", "rating", "weight"))
             by_user = best.groupBy("user_id").agg(entries.alias("entries"))
             self._lists().upsert(users.join(by_user, "user_id", "left"), number)

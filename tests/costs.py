@@ -5,7 +5,7 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,7 @@ class Costs:
     """Sums over all stages, and the most rows shuffled and tasks run by any one of them.
 
     ``lone_task_bytes`` is the most execution memory of a task that was the only one of its stage.
+    ``scans`` has the number of rows read by each stage that read any from files.
     """
 
     shuffled_bytes: int = 0
@@ -25,6 +26,7 @@ class Costs:
     most_shuffled_rows: int = 0
     most_tasks: int = 0
     lone_task_bytes: int = 0
+    scans: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -50,6 +52,7 @@ def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
 def measured(spark: SparkSession) -> Iterator[Costs]:
     """The costs of the block, its streams included. They are filled in when it ends."""
     costs, stage_rows, stage_tasks, stage_bytes = Costs(), Counter(), Counter(), Counter()
+    stage_reads = Counter()
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
             yield costs
@@ -62,6 +65,8 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             stage_rows[task["Stage ID"]] += shuffle["Shuffle Records Written"]
             stage_tasks[task["Stage ID"]] += 1
             stage_bytes[task["Stage ID"]] += metrics["Peak Execution Memory"]
+            stage_reads[task["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
+    costs.scans = [rows for rows in stage_reads.values() if rows]
     costs.most_shuffled_rows = max(stage_rows.values())
     costs.most_tasks = max(stage_tasks.values())
     lone_stages = (stage for stage, tasks in stage_tasks.items() if tasks == 1)

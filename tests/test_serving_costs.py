@@ -1,4 +1,4 @@
-"""Serving adds up a user's nominations in the user's task, unless the profile is huge."""
+"""Serving reads the profiles seldom, and adds up an ordinary user's nominations in one task."""
 
 import pytest
 
@@ -10,12 +10,14 @@ from gleanery.streaming.ratings import ServedRecommendations
 from tests.costs import measured
 from tests.support import assert_rows, settings, write_text
 
+MODEL_SCHEMA = "item_id string, neighbor_id string, similarity double"
+
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_nominations_are_not_shuffled_one_by_one(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(balance, "HOT_KEY_ROWS", 20)
     links = [("seed", f"n{n:02d}", 0.5) for n in range(50)]
-    model = spark.createDataFrame(links, "item_id string, neighbor_id string, similarity double")
+    model = spark.createDataFrame(links, MODEL_SCHEMA)
     huge_profile = [("u0", f"n{n:02d}", 3.0, "1") for n in range(30)]
     ratings = spark.createDataFrame(huge_profile, SCHEMAS["ratings"])
     write_text(tmp_path / "in/a.csv", [f"u{n},seed,4,2" for n in range(200)])
@@ -27,3 +29,34 @@ def test_nominations_are_not_shuffled_one_by_one(spark, tmp_path, monkeypatch, b
         job.start(lines, store(model), ratings).awaitTermination()
     assert_rows(job.table(), [(f"u{n}", 1, "n00" if n else "n30", 4.0, 0.5) for n in range(200)])
     assert 200 <= costs.most_shuffled_rows <= 2 * 200
+
+
+def test_merged_profiles_are_read_once_to_save_and_once_to_nominate(spark, tmp_path):
+    model = spark.createDataFrame([("seed", "next", 0.5)], MODEL_SCHEMA)
+    stored = [(f"u{n}", f"i{at}", 3.0, "1") for n in range(30) for at in range(6)]
+    ratings = spark.createDataFrame(stored, SCHEMAS["ratings"])
+    write_text(tmp_path / "in/a.csv", [f"u{n},seed,4,2" for n in range(20)])
+
+    job = ServedRecommendations(spark, str(tmp_path / "out"), interval=None)
+    lines = read_line_stream(spark, str(tmp_path / "in"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as costs:
+        job.start(lines, store(model), ratings).awaitTermination()
+    assert_rows(job.table(), [(f"u{n}", 1, "next", 4.0, 0.5) for n in range(20)])
+    assert costs.scans.count(20 * 7) == 2
+
+
+def test_only_delivered_keys_are_saved_among_nulls_repeats_and_bad_lines(spark, tmp_path):
+    model = store(spark.createDataFrame([("a", "x", 0.5), ("b", "y", 0.5)], MODEL_SCHEMA))
+    stored = [("u", "a", 5.0, "9"), ("u", "b", 1.0, None), (None, "a", 2.0, "1")]
+    ratings = spark.createDataFrame([*stored, *stored, ("u", None, 2.0, "1")], SCHEMAS["ratings"])
+    job = ServedRecommendations(spark, str(tmp_path / "out"), interval=None)
+    # The malformed lines are made up for the test.
+    for part, lines in enumerate([["u,a,2,3", "v,b,4,", "v,b,4,"], [",a,4,1", "u,b"]]):
+        write_text(tmp_path / f"in/{part}.csv", lines)
+        job.start(read_line_stream(spark, str(tmp_path / "in")), model, ratings).awaitTermination()
+
+    served = [("u", 1, "x", 5.0, 0.5), ("u", 2, "y", 1.0, 0.5), ("v", 1, "y", 4.0, 0.5)]
+    assert_rows(job.table(), served)
+    saved = spark.read.parquet(str(tmp_path / "out/profiles/*")).where("_version > 0")
+    winners = [("u", "a", 5.0, True), ("v", "b", 4.0, False)]
+    assert_rows(saved.select("user_id", "item_id", "rating", "was_stored"), winners)
