stream_pair_support: skip needless rereads

Symptom: The first increment read every pair count back to find those near the threshold, and baskets were rescanned for blocks even when none had been cut.
Evidence: On 3.5 million ratings, 19,467,149 of the 35,669,248 rows read were counts just written, of which 845,535 were kept; 4 of the 20 stages only looked for blocks.
Fix: Write the promising counts first in each file and filter by a plain comparison, so Parquet skips the other pages. Plan the pairing of blocks only when there is a huge basket.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1922 -> 1888 s, shuffle 7.28 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.88 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 10170 -> 10009 s, shuffle 46.16 -> 46.16 GB, spill 0.00 -> 0.00 GB, read 27.93 -> 17.04 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1462 -> 1744 s, shuffle 5.60 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.73 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -119,10 +119,14 @@ class KeyedTable(_Versions):
         """
         return self._merged(self._live(before), among)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def upsert(self, rows: DataFrame, version: int, leading: Column | None = None) -> None:
         """Insert or replace rows with distinct keys, as the given version.
 
         Rows that still have the column of ``with_bucket`` are written from the tasks they are in.
+
+        Args:
+            leading: true for the rows to put first in each file of a bucketed table. A scan that
+                filters by the same comparison then skips the Parquet pages of the others.
         """
         if version < self.next_version():
             return
@@ -132,7 +136,11 @@ class KeyedTable(_Versions):
         if self.bucket:
             if "_bucket" not in rows.columns:
                 rows = self.with_bucket(rows).hint("rebalance", "_bucket")
-            rows = rows.sortWithinPartitions("_bucket", *self.keys)
+            run = F.col("_bucket")
+            if leading is not None:
+                # Spark sorts fastest by the first column, so the flag does not get its own.
+                run = F.when(leading, run).otherwise(run + BUCKETS)
+            rows = rows.sortWithinPartitions(run, *self.keys)
         elif absorbed:
             rows = store(rows).orderBy(*self.keys)
         with writing as draft:

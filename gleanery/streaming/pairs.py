@@ -81,13 +81,15 @@ class PairSupport(StreamJob):
         holdings.upsert(new, number)
 
         counts = self._table("counts", _PAIR_SCHEMA, "paired bigint", bucket=by_hash)
-        gains = _count_pairs(_meetings(new, held, huge if huge_count else huge.limit(0)), counts)
+        gains = _count_pairs(_meetings(new, held, huge, huge_count), counts)
+        # Only a comparison of the bare column reaches the Parquet reader.
+        is_hopeful = F.col("paired") >= self.min_support - 2 * self._depth
         if number:
             grown = add_to_totals(counts, gains.drop("_bucket"), number)
         else:
-            counts.upsert(gains, number)
+            counts.upsert(gains, number, leading=is_hopeful)
             grown = counts.read(before=1)
-        changed = grown.where(F.col("paired") + 2 * self._depth >= self.min_support)
+        changed = grown.where(is_hopeful)
         if huge_count and number:
             items = store(entering.select("item_id").distinct())
             known = self._hopeful().read(number)
@@ -126,11 +128,12 @@ class PairSupport(StreamJob):
         return counted.select(*_PAIR, "paired", support.alias("support"), is_frequent)
 
 
-def _meetings(new: DataFrame, held: DataFrame, huge: DataFrame) -> DataFrame:
+def _meetings(new: DataFrame, held: DataFrame, huge: DataFrame, huge_count: int) -> DataFrame:
     """Arrays ``lefts`` and ``rights``, in which each new pair of a user meets once in id order.
 
     A huge basket is cut into blocks, and what one block has ``gained`` is sent to all of them.
     """
+    huge = huge if huge_count else huge.limit(0)
     entries = union_all([new.withColumn("is_new", F.lit(True)), held]).where("NOT is_aside")
     block = ["user_id", "block"]
     baskets = store(
@@ -145,7 +148,7 @@ def _meetings(new: DataFrame, held: DataFrame, huge: DataFrame) -> DataFrame:
         )
     )
     whole = baskets.where("blocks IS NULL").withColumn("gained", F.col("fresh"))
-    cut = baskets.where("blocks IS NOT NULL")
+    cut = baskets.where("blocks IS NOT NULL") if huge_count else baskets.limit(0)
     sent = cut.where("size(fresh) > 0").selectExpr(
         "user_id", "explode(sequence(0, blocks - 1)) AS block", "fresh AS gained"
     )

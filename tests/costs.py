@@ -18,7 +18,8 @@ class Costs:
     """Sums over all stages, and the most rows shuffled and tasks run by any one of them.
 
     ``lone_task_bytes`` is the most execution memory of a task that was the only one of its stage.
-    ``scans`` has the number of rows read by each stage that read any from files.
+    ``scans`` has the number of rows read by each stage that read any from files, and
+    ``idle_stages`` counts the stages that got no row, from files or from a shuffle.
     """
 
     shuffled_bytes: int = 0
@@ -27,6 +28,7 @@ class Costs:
     most_tasks: int = 0
     lone_task_bytes: int = 0
     scans: list[int] = field(default_factory=list)
+    idle_stages: int = 0
 
 
 @contextmanager
@@ -52,7 +54,7 @@ def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
 def measured(spark: SparkSession) -> Iterator[Costs]:
     """The costs of the block, its streams included. They are filled in when it ends."""
     costs, stage_rows, stage_tasks, stage_bytes = Costs(), Counter(), Counter(), Counter()
-    stage_reads = Counter()
+    stage_reads, stage_fetches = Counter(), Counter()
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
             yield costs
@@ -66,7 +68,9 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             stage_tasks[task["Stage ID"]] += 1
             stage_bytes[task["Stage ID"]] += metrics["Peak Execution Memory"]
             stage_reads[task["Stage ID"]] += metrics["Input Metrics"]["Records Read"]
+            stage_fetches[task["Stage ID"]] += metrics["Shuffle Read Metrics"]["Total Records Read"]
     costs.scans = [rows for rows in stage_reads.values() if rows]
+    costs.idle_stages = len(stage_tasks) - len(stage_reads + stage_fetches)
     costs.most_shuffled_rows = max(stage_rows.values())
     costs.most_tasks = max(stage_tasks.values())
     lone_stages = (stage for stage, tasks in stage_tasks.items() if tasks == 1)

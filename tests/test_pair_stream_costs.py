@@ -1,7 +1,8 @@
-"""The stream of pair counts shuffles no more rows than it has holdings."""
+"""The stream of pair counts shuffles no more rows than it has holdings, and rereads few."""
 
 from itertools import combinations
 
+from gleanery.operators import pairs
 from gleanery.sources.ratings import read_rating_stream
 from gleanery.streaming.pairs import PairSupport
 from tests.costs import measured
@@ -17,3 +18,34 @@ def test_first_pairs_are_not_shuffled_one_by_one(spark, tmp_path):
         job.start(read_rating_stream(spark, str(tmp_path / "in"))).awaitTermination()
     assert_rows(job.table(), [(*pair, 2) for pair in combinations(shelf, 2)])
     assert costs.most_shuffled_rows == len(lines)
+
+
+def test_rare_pairs_are_not_read_back_and_no_blocks_are_sought_in_vain(spark, tmp_path):
+    shelf = [f"i{n:03d}" for n in range(900)]
+    shared = shelf[::30]
+    lines = [f"{user},{item}" for user in "uvwx" for item in (shelf if user == "u" else shared)]
+    write_text(tmp_path / "in/a.csv", lines)
+    job = PairSupport(spark, str(tmp_path / "out"), interval=None, min_support=4)
+    with measured(spark) as costs:
+        job.start(read_rating_stream(spark, str(tmp_path / "in"))).awaitTermination()
+    assert_rows(job.table(), [(*pair, 4) for pair in combinations(shared, 2)])
+    pair_count = 900 * 899 // 2
+    assert spark.read.parquet(str(tmp_path / "out/counts/*")).count() == pair_count
+    assert sum(costs.scans) < pair_count / 4
+    # Only the search for hot items comes up empty.
+    assert costs.idle_stages <= 1
+
+
+def test_each_holding_is_saved_once_among_nulls_and_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", 2)
+    job = PairSupport(spark, str(tmp_path / "out"), interval=None, min_support=3)
+    # The lines that lack an id are made up for the test.
+    first = ["u,a", "u,b", "u,c", "u,c", "v,a", "v,b", "w,a", "w,b", "w,b", "x,a", ",a", "x,"]
+    for part, lines in enumerate([first, ["u,a", "v,a", ",b"]]):
+        write_text(tmp_path / f"in/{part}.csv", lines)
+        job.start(read_rating_stream(spark, str(tmp_path / "in"))).awaitTermination()
+
+    assert_rows(job.table(), [("a", "b", 3)])
+    saved = spark.read.parquet(str(tmp_path / "out/holdings/*"))
+    held = [(user, item, user == "u") for user, item in "ua ub uc va vb wa wb xa".split()]
+    assert_rows(saved.select("user_id", "item_id", "is_aside"), held)
