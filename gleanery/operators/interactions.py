@@ -1,5 +1,6 @@
 """The result of pruning: the rows that mining and recommending start from, and their skew."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators import balance, pairs
-from gleanery.operators.balance import lookup
+from gleanery.operators.balance import hot_shares, lookup
 
 # A user whose item pairs add this share to those of ordinary users is kept out of the counting.
 DOMINANT_SHARE = 0.05
@@ -54,17 +55,27 @@ class Interactions:
 
     @cached_property
     def _busy_codes(self) -> list[int]:
-        """The codes of the items with too many pairs for one task."""
-        if min(self.most_item_rows * self.most_user_rows, self.squared_user_rows) <= HOT_ITEM_PAIRS:
+        """The codes of the items with too many pairs for one task, if that makes any more hot."""
+        # An item with more users than this is hot by its rows alone.
+        users, squares = min(self.most_item_rows, balance.HOT_KEY_ROWS), self.squared_user_rows
+        # An item has no more pairs than its users have rows. The root bounds those by the
+        # Cauchy-Schwarz inequality, so a few heavy users do not force another pass over the input.
+        if min(users * self.most_user_rows, math.sqrt(users * squares), squares) <= HOT_ITEM_PAIRS:
             return []
         work = self.rows.groupBy("item_code").agg(F.sum("user_rows").alias("pairs"))
         busiest = work.where(F.col("pairs") > HOT_ITEM_PAIRS).orderBy(F.desc("pairs"))
         return [row.item_code for row in busiest.limit(balance.MAX_HOT_KEYS).collect()]
 
+    @cached_property
+    def _hot_item_count(self) -> int:
+        return len({*hot_shares(self.item_loads, "item_code"), *self._busy_codes})
+
     def all_hot(self, *code_columns: str) -> Column | None:
-        """A test that all these columns hold codes of hot items; None if no item is hot."""
+        """A test that these columns of different item codes are all hot; None if too few are."""
         if self.most_item_rows <= balance.HOT_KEY_ROWS and not self._busy_codes:
             return None
+        if len(code_columns) > 1 and len(code_columns) > self._hot_item_count:
+            return None
         codes = map(F.col, code_columns)
         return reduce(and_, [(code % 2 == 1) | code.isin(self._busy_codes) for code in codes])
 

@@ -18,7 +18,7 @@ def frequent_itemsets(
     count_repeats: bool = False,
 ) -> DataFrame:
     """``items``, ``k`` and ``support`` of the sets that ``mine`` finds."""
-    mined = mine(baskets, min_support, max_size, count_repeats)
+    mined = mine(baskets, min_support, max_size, count_repeats, keep_holders=False)
     return mined.table().select("items", "k", "support")
 
 

@@ -147,6 +147,7 @@ class _Miner:
     min_support: int
     max_size: int | None
     count_repeats: bool
+    keep_holders: bool
 
     def levels(self) -> Iterator[_Level]:
         singles, level = self._singles_and_pairs()
@@ -154,10 +155,15 @@ class _Miner:
         for size in count(3):
             if size - 1 == self.max_size or not level.can_grow:
                 break
-            # The tiles of one size hold all holders of the size before, who need no second search.
-            tiles = self._tiles(level.holders(), size).stored()
-            yield replace(level, holders=partial(tiles.members, f"c{size - 1}"))
-            level = self._tiled_level(tiles.with_pairs(), size)
+            tiles = self._tiles(level.holders(), size)
+            if self.keep_holders:
+                # These tiles hold all holders of the size before, who need no second search.
+                tiles = tiles.stored()
+                yield replace(level, holders=partial(tiles.members, f"c{size - 1}"))
+                level = self._tiled_level(tiles.with_pairs(), size)
+            else:
+                yield level
+                level = self._tiled_level(tiles.stored_with_pairs(), size)
         yield level
 
     @property
@@ -267,6 +273,7 @@ def mine(
     min_support: int = MIN_SUPPORT,
     max_size: int | None = MAX_SIZE,
     count_repeats: bool = False,
+    keep_holders: bool = True,
 ) -> Itemsets:
     """Find the sets of 2 to ``max_size`` items, or of any size, with at least ``min_support``.
 
@@ -274,10 +281,12 @@ def mine(
         count_repeats: let a basket count as the product of its row counts for the set's items,
             rather than once. A set can then outweigh its subsets, and counts as frequent only if
             the two subsets lacking one of its two greatest ids are.
+        keep_holders: store the holders of a set even where they can extend it no further. Without
+            that, mining writes and reads less, and ``Itemsets.holders`` searches for them again.
     """
     if min_support < 1 or (max_size is not None and max_size < 2):
         raise ValueError("min_support must be at least 1 and max_size at least 2")
     if count_repeats:
         baskets.require_id_order("counting repeats")
-    levels = _Miner(baskets, min_support, max_size, count_repeats).levels()
+    levels = _Miner(baskets, min_support, max_size, count_repeats, keep_holders).levels()
     return Itemsets(baskets, dict(enumerate(levels, start=1)))

@@ -11,7 +11,7 @@ A group that is too large to be paired at all is asked about given pairs instead
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gleanery.operators.balance import (
@@ -28,6 +28,7 @@ from gleanery.sources.scratch import store, store_measured
 # A group with more members is cut into blocks of about this many; a tile pairs two blocks.
 BLOCK_SIZE = 2_048
 
+_AREA = "sum(bigint(size(lefts)) * size(coalesce(rights, lefts)))"
 _SIEVE_BIT = "shiftleft(1L, pmod(hash(`right`), 64))"
 
 
@@ -52,14 +53,20 @@ class Tiles:
         """The same tiles, computed once for several uses, and measured."""
         if self.area is not None:
             return self
-        area = F.expr("sum(bigint(size(lefts)) * size(coalesce(rights, lefts)))")
-        rows, measured = store_measured(self.rows, area=area)
+        rows, measured = store_measured(self.rows, area=F.expr(_AREA))
         return replace(self, rows=rows, area=measured["area"] or 0)
 
     def with_pairs(self) -> "Tiles":
         """Without the groups that have a single member."""
         return replace(self, rows=self.rows.where("size(lefts) > 1 OR rights IS NOT NULL"))
 
+    def stored_with_pairs(self) -> "Tiles":
+        """Like ``stored().with_pairs()``, but the groups that it drops are never written."""
+        observation = Observation()
+        measured = replace(self, rows=self.rows.observe(observation, F.expr(f"{_AREA} AS area")))
+        rows = store(measured.with_pairs().rows)
+        return replace(self, rows=rows, area=observation.get["area"] or 0)
+
     def members(self, name: str) -> DataFrame:
         """One row per group and distinct member, which is called ``name``, with what it carries."""
         blocks = self.rows.where("rights IS NULL")
